@@ -11,7 +11,7 @@ from trastienda.sources.raw import read_raw
 
 def catalog_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the new, changed, unchanged and absent variants of each pull."""
-    variants = clean_variants(read_raw(spark, data_dir, "store_variants"))
+    variants = clean_variants(read_raw(spark, data_dir, "store_variants", spread=True))
     # Only equality matters here, so a digest of the long description is shuffled in its place.
     variants = variants.withColumn("body_html", F.sha2(blank_nulls("body_html"), 256))
     current, previous = F.col("current"), F.col("previous")
@@ -41,7 +41,7 @@ def catalog_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each tracked field that differs from the variant's previous appearance, with both values."""
-    variants = clean_variants(read_raw(spark, data_dir, "store_variants"))
+    variants = clean_variants(read_raw(spark, data_dir, "store_variants", spread=True))
     current, previous = F.col("current"), F.col("previous")
     changed = with_previous(variants, ["variant_id"], TRACKED_COLUMNS).where(current != previous)
     fields = [

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.catalog.variants import appearances
-from trastienda.functions.markup import plain_text, single_spaced_text
+from trastienda.catalog.variants import clean_variants
+from trastienda.functions.markup import single_spaced_text
 from trastienda.sources.feeds import identified_records
 from trastienda.sources.raw import read_raw
 
@@ -16,11 +16,11 @@ def with_article_text(posts: DataFrame) -> DataFrame:
 
 def product_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the description of each variant in each pull from HTML into plain text."""
-    variants = appearances(read_raw(spark, data_dir, "store_variants"))
-    return variants.select("variant_id", "pulled_at", plain_text("body_html").alias("body_text"))
+    variants = clean_variants(read_raw(spark, data_dir, "store_variants", spread=True))
+    return variants.select("variant_id", "pulled_at", F.col("body_html").alias("body_text"))
 
 
 def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the body and summary of each landed blog post from HTML into single-spaced plain text."""
-    posts = with_article_text(identified_records(read_raw(spark, data_dir, "api_records"), "posts"))
+    posts = with_article_text(identified_records(read_raw(spark, data_dir, "api_records", spread=True), "posts"))
     return posts.select("record_id", F.col("id").alias("post_id"), "body_text", "summary_text")

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.expressions import compute_once
 from trastienda.functions.markup import plain_text
 from trastienda.functions.text import MISSING_WORDS
 from trastienda.operators.changes import SyncCounts, sync_table
@@ -76,7 +75,7 @@ def newest_variants(variants: DataFrame) -> DataFrame:
 
 def clean_variants(variants: DataFrame, keep_default_title: bool = False) -> DataFrame:
     """Each appearance of a variant, with its product key and with `body_html` as plain text."""
-    cleaned = compute_once(appearances(variants), "body_html", plain_text("body_html"))
+    cleaned = appearances(variants.withColumn("body_html", plain_text("body_html")))
     return cleaned.withColumn("product_key", product_key(keep_default_title))
 
 
@@ -110,7 +109,7 @@ def product_catalog_sync(
 
     Earlier pulls are caught up on together, and the latest is applied alone, with counts of its own.
     """
-    variants = read_raw(spark, data_dir, "store_variants")
+    variants = read_raw(spark, data_dir, "store_variants", spread=True)
     table = variant_table(spark, root or scratch_folder(spark))
     for pulls in (earlier_snapshots(variants, "pulled_at"), latest_snapshot(variants, "pulled_at")):
         sync_variants(table, pulls, make_encoder, keep_default_title)

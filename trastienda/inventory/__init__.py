@@ -1 +1,27 @@
 """Stock on hand: its history, its value, and when it runs out."""
+
+from trastienda.inventory.levels import (
+    stock_days_of_cover,
+    stock_movements,
+    stockout_lost_sales,
+    stockout_spells,
+    store_stock_mismatch,
+)
+from trastienda.inventory.locations import stock_by_location
+from trastienda.inventory.sheets import load_stock_sheet
+from trastienda.inventory.stockouts import finished_stockout_report, materials_stockout_report
+from trastienda.inventory.valuation import inventory_value_history, load_inventory_value
+
+__all__ = [
+    "finished_stockout_report",
+    "inventory_value_history",
+    "load_inventory_value",
+    "load_stock_sheet",
+    "materials_stockout_report",
+    "stock_by_location",
+    "stock_days_of_cover",
+    "stock_movements",
+    "stockout_lost_sales",
+    "stockout_spells",
+    "store_stock_mismatch",
+]

@@ -60,9 +60,8 @@ def record_inventory_value(history: Table, records: DataFrame, accounts: Sequenc
         log.warning("%(incomplete)d readings lack an account, the last at %(last_incomplete)s", found)
     days = conform(first_by(readings.dropna(subset=["total"]), ["fecha"], ["pulled_at"]), history.schema)
     stored = history.read()
-    # With one row per day the history is small for good, so it is rewritten as one sorted file.
-    updated = stored.unionByName(new_rows(days, stored, ["fecha"]))
-    history.replace(updated.repartition(1).sortWithinPartitions("fecha"))
+    # A late reading may fill an old gap. With one row per day, rewriting all in order costs nothing.
+    history.replace(stored.unionByName(new_rows(days, stored, ["fecha"])).orderBy("fecha"))
 
 
 def load_inventory_value(

@@ -2,8 +2,8 @@
 
 A few items serve as pivots, and a cell is a pair of pivots. A vector goes to the cells formed by its
 nearest pivots, and is compared only within them (neighbourhood approximation; Tellez, Chávez and
-Navarro, 2013). The number of cells grows with the items. A small catalogue has so few pivots that
-every query meets every item, and the answer is exact.
+Navarro, 2013). The number of cells grows with the items. Items that fit in one tile share a single
+cell, and the answer is then exact.
 """
 
 import math
@@ -85,7 +85,7 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, count: int, tile_si
         return empty_table(spark, {**schema, "rank": "int"})
 
     wanted_cells = found["items"] * math.comb(ITEM_PIVOTS, 2) / ITEMS_PER_CELL
-    pivot_count = min(math.ceil(math.sqrt(2 * wanted_cells)), MAX_PIVOTS)
+    pivot_count = 1 if found["items"] <= tile_size else min(math.ceil(math.sqrt(2 * wanted_cells)), MAX_PIVOTS)
     drawn = items.orderBy(F.xxhash64("item"), "item").limit(pivot_count).toArrow()
     pivots = spark.sparkContext.broadcast(_unit_vectors(drawn["vector"].combine_chunks()))
 

@@ -1 +1,5 @@
 """Runs that chain jobs of several business areas."""
+
+from trastienda.plans.nightly import nightly_refresh, run_nightly
+
+__all__ = ["nightly_refresh", "run_nightly"]

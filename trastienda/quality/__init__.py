@@ -1 +1,7 @@
 """Checks across sources: what landed, what is loaded, and where the systems disagree."""
+
+from trastienda.quality.coverage import load_high_water_marks, sku_coverage_audit
+from trastienda.quality.drift import payload_field_drift
+from trastienda.quality.landing import landing_validation
+
+__all__ = ["landing_validation", "load_high_water_marks", "payload_field_drift", "sku_coverage_audit"]

@@ -40,7 +40,8 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads of the same shape have the same paths, so only one of each shape is taken apart.
     """
-    documents = with_documents(read_raw(spark, data_dir, "api_records")).where(F.col("document").isNotNull())
+    records = read_raw(spark, data_dir, "api_records", spread=True)
+    documents = with_documents(records).where(F.col("document").isNotNull())
     shapes = materialize(
         documents.groupBy("feed", F.sha2(F.schema_of_variant("document"), 256).alias("shape")).agg(
             F.count("*").alias("records"),

@@ -58,7 +58,8 @@ def landing_validation(spark: SparkSession, data_dir: str, root: str | None = No
     Each payload is parsed once. A record that is stored already is skipped, so the job can be rerun.
     """
     tables = landing_tables(spark, root or scratch_folder(spark))
-    routed = stage(route_records(read_raw(spark, data_dir, "api_records")), partition_by=["destination"])
+    landed = read_raw(spark, data_dir, "api_records", spread=True)
+    routed = stage(route_records(landed), partition_by=["destination"])
 
     @inheritable_thread_target(spark)
     def store(destination: str) -> DataFrame:

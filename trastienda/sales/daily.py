@@ -14,7 +14,7 @@ from trastienda.operators.rows import compare_rows, single_row
 from trastienda.sales.lines import INVOICE_LINES, invoice_lines, sales_channel, with_day
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import TIME
-from trastienda.sources.scratch import materialize_with, scratch_folder
+from trastienda.sources.scratch import broadcast_if_small, materialize_with, scratch_folder
 from trastienda.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -77,12 +77,14 @@ def load_new_sales(
         return LoadAudit(run_at, mark, rows_before)
 
     is_open = within_days("day", first_day, run_at.date())
-    visible = with_day(orders).where(is_open & (F.col("booked_at") <= moment(run_at)))
-    if first_day:
-        stored = stored.where(is_open & (F.col("month") >= first_day.replace(day=1)))
+    visible = broadcast_if_small(with_day(orders).where(is_open & (F.col("booked_at") <= moment(run_at))))
+    if mark and lookback_days:
+        reopened = stored.where(is_open & (F.col("month") >= first_day.replace(day=1)))
+    else:
+        reopened = stored.limit(0)
     is_new = ~F.col("is_stored")
     fetched, counts = materialize_with(
-        compare_rows(_as_stored(invoice_lines(visible, lines)), stored),
+        compare_rows(_as_stored(invoice_lines(visible, lines)), reopened),
         rows_fetched=sum_or_zero("copies"),
         rows_added=F.count_if(is_new),
         late_rows=F.count_if(is_new & (F.col("day") <= F.lit(mark))),

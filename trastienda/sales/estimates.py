@@ -67,15 +67,15 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_skus(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
     """Find the SKUs on at least about `min_share` of the order lines, in one pass and without a SKU shuffle."""
-    skus = read_raw(spark, data_dir, "erp_order_lines").select(F.col("items_product_sku").alias("sku")).dropna()
+    lines = read_raw(spark, data_dir, "erp_order_lines").where(F.col("items_product_sku").isNotNull())
+    sketch = F.expr(f"approx_top_k_accumulate(items_product_sku, {TRACKED_SKUS})")
     sketches = (
-        skus.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        lines.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(sku, {TRACKED_SKUS})").alias("sketch"), F.count("*").alias("lines"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
     )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_SKUS})").alias("sketch"), F.sum("lines").alias("total_lines")
-    )
-    estimates = F.when(F.col("total_lines") > 0, F.expr(f"approx_top_k_estimate(sketch, {TRACKED_SKUS})"))
-    frequent = merged.select(F.inline(estimates).alias("sku", "line_estimate"), "total_lines")
+    estimates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_SKUS}), {TRACKED_SKUS})")
+    # The merge fails on no sketches at all. With a constant key it does not run on an empty input.
+    merged = sketches.groupBy(F.lit("all")).agg(estimates.alias("estimates"), F.sum("lines").alias("total_lines"))
+    frequent = merged.select(F.inline("estimates").alias("sku", "line_estimate"), "total_lines")
     return frequent.where(F.col("line_estimate") >= F.col("total_lines") * min_share)

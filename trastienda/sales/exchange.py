@@ -29,7 +29,7 @@ def sales_csv_exchange(
 ) -> DataFrame:
     """Export the former ERP's lines, receipts first and other documents after, and read some columns back."""
     path = f"{root or scratch_folder(spark)}/exchange/legacy_lines"
-    lines = read_raw(spark, data_dir, "legacy_lines")
+    lines = read_raw(spark, data_dir, "legacy_lines", spread=True)
     append_csv(lines.where(F.col("doctype_name") == RECEIPT_TYPE), path, reset=True)
     append_csv(exclude_values(lines, "doctype_name", [RECEIPT_TYPE]), path)
     return scan_or_empty(spark, path, LEGACY_LINES, columns)

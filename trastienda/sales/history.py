@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.rows import union_sources, unseen_rows
@@ -37,13 +37,18 @@ def merged_history(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/history/merged_invoice_lines", INVOICE_LINES)
 
 
+def _read_all_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Both sides are whole fact tables. They compress so well that file size would suggest a broadcast.
+    orders = read_raw(spark, data_dir, "erp_orders").hint("merge")
+    return invoice_lines(orders, read_raw(spark, data_dir, "erp_order_lines"))
+
+
 def sales_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export every sale of the current ERP as invoice lines, replacing the previous export."""
-    orders = read_raw(spark, data_dir, "erp_orders")
     export = erp_lines_export(spark, root or scratch_folder(spark))
-    written = export.replace(invoice_lines(orders, read_raw(spark, data_dir, "erp_order_lines")))
+    written = export.replace(_read_all_invoice_lines(spark, data_dir))
     exported = export.read()
-    log.info("exported %d invoice lines for %d orders", written, orders.count())
+    log.info("exported %d invoice lines for %d orders", written, read_raw(spark, data_dir, "erp_orders").count())
     for line in exported.take(PREVIEW_ROWS):
         log.info("%s", line)
     return exported
@@ -81,15 +86,16 @@ def legacy_sales_refresh(
 
 def merge_histories(history: Table, legacy: DataFrame, current: DataFrame) -> DataFrame:
     """Replace the history by the invoice lines of both ERPs. Nothing is removed or changed."""
-    total = history.replace(union_sources(legacy, current))
-    from_current = current.count()
-    log.info("merged %d former and %d current lines into %d", total - from_current, from_current, total)
+    sources = Observation()
+    merged = union_sources(legacy.withColumn("from_legacy", F.lit(True)), current)
+    total = history.replace(merged.observe(sources, F.count("from_legacy").alias("legacy")))
+    from_legacy = sources.get["legacy"]
+    log.info("merged %d former and %d current lines into %d", from_legacy, total - from_legacy, total)
     return history.read()
 
 
 def sales_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the invoice lines of both ERPs into one stored sales history."""
     legacy = legacy_invoice_lines(read_raw(spark, data_dir, "legacy_lines"))
-    orders, lines = read_raw(spark, data_dir, "erp_orders"), read_raw(spark, data_dir, "erp_order_lines")
     history = merged_history(spark, root or scratch_folder(spark))
-    return merge_histories(history, legacy, invoice_lines(orders, lines))
+    return merge_histories(history, legacy, _read_all_invoice_lines(spark, data_dir))

@@ -32,21 +32,22 @@ def _is_nested(data_type: str) -> bool:
     return data_type.startswith(("array", "struct", "map"))
 
 
+def with_json_cells(rows: DataFrame) -> DataFrame:
+    """Turn lists, structs and maps into JSON text, for targets that hold only flat values."""
+    return rows.withColumns({name: F.to_json(quoted(name)) for name, kind in rows.dtypes if _is_nested(kind)})
+
+
 class CsvExport(Table):
     """A table of CSV files, each with a header. Lists and structs are written as JSON text."""
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        encoded = {name: F.to_json(quoted(name)) for name in self._nested_columns()}
-        return rows.withColumns(encoded).write.format("csv").options(**_DIALECT, lineSep="\n")
+        return with_json_cells(rows).write.format("csv").options(**_DIALECT, lineSep="\n")
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        nested = self._nested_columns()
+        nested = {name: kind for name, kind in self.schema.items() if _is_nested(kind)}
         flat = {**self.schema, **dict.fromkeys(nested, "string")}
         rows = self.spark.read.schema(ddl(flat)).options(**_READING, lineSep="\n").csv(folders)
-        return rows.withColumns({name: F.from_json(quoted(name), self.schema[name]) for name in nested})
-
-    def _nested_columns(self) -> list[str]:
-        return [name for name, data_type in self.schema.items() if _is_nested(data_type)]
+        return rows.withColumns({name: F.from_json(quoted(name), kind) for name, kind in nested.items()})
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

@@ -7,9 +7,15 @@ from trastienda.sources.schemas import RAW_TABLES, Schema, ddl
 UNREADABLE_LINE = "unreadable_line"
 
 
-def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<data_dir>/<table>.parquet`, which may be a file or a folder."""
-    return spark.read.schema(ddl(RAW_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
+def read_raw(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """Read `<data_dir>/<table>.parquet`, which may be a file or a folder.
+
+    Jobs with costly work per row ask to `spread` the rows. That shuffles only a table with so few
+    splits that it would leave most cores idle.
+    """
+    rows = spark.read.schema(ddl(RAW_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if spread and 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def scan_records(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

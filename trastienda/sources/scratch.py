@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES = 128 * 2**20
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,16 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return materialize(observed), observation.get
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Materialize a join side, and mark it for broadcast if it measures at most `limit` bytes as JSON.
+
+    Spark cannot foresee that a filter leaves few rows, and would shuffle the other side before it knew.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
+    rows, measured = materialize_with(rows, size=F.sum(row_bytes))
+    return F.broadcast(rows) if (measured["size"] or 0) <= limit else rows
+
+
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Materialize rows as Parquet, so that readers can skip columns and partitions and know the size."""
     spark = rows.sparkSession

@@ -5,3 +5,20 @@ checkpoint beside the job's table and is recorded only after a batch is stored.
 replayed after a crash leaves the same table, so nothing is lost or counted twice. There are no
 watermarks, because no record may be dropped for being late.
 """
+
+from trastienda.streaming.catalog import update_catalog_state
+from trastienda.streaming.customers import update_customer_totals
+from trastienda.streaming.orders import ingest_storefront_orders, update_daily_sku_units
+from trastienda.streaming.sales import append_booked_lines
+from trastienda.streaming.shipments import update_order_outcomes
+from trastienda.streaming.stock import append_stockout_alerts
+
+__all__ = [
+    "append_booked_lines",
+    "append_stockout_alerts",
+    "ingest_storefront_orders",
+    "update_catalog_state",
+    "update_customer_totals",
+    "update_daily_sku_units",
+    "update_order_outcomes",
+]
