@@ -14,7 +14,7 @@ from trastienda.operators.rows import earlier_snapshots, latest_snapshot
 from trastienda.sources.exports import CsvExport
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import STORE_VARIANTS, texts
-from trastienda.sources.scratch import scratch_folder
+from trastienda.sources.scratch import materialize, scratch_folder
 from trastienda.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
@@ -79,16 +79,11 @@ def clean_variants(variants: DataFrame, keep_default_title: bool = False) -> Dat
     return cleaned.withColumn("product_key", product_key(keep_default_title))
 
 
-def sync_variants(
-    table: KeyedTable,
-    pulls: DataFrame,
-    make_encoder: EncoderFactory = hashing_encoder,
-    keep_default_title: bool = False,
-) -> SyncCounts:
-    """Apply one or more pulls to the variant table, and embed only the rows that get written."""
+def sync_variants(table: KeyedTable, pulls: DataFrame, make_encoder: EncoderFactory = hashing_encoder) -> SyncCounts:
+    """Apply one or more cleaned pulls to the variant table, and embed only the rows that get written."""
     counts = sync_table(
         table,
-        clean_variants(pulls, keep_default_title),
+        pulls,
         TRACKED_COLUMNS,
         KEPT_COLUMNS,
         enrich=lambda rows: embed_column(rows, "product_key", "embedding", make_encoder),
@@ -112,7 +107,7 @@ def product_catalog_sync(
     variants = read_raw(spark, data_dir, "store_variants", spread=True)
     table = variant_table(spark, root or scratch_folder(spark))
     for pulls in (earlier_snapshots(variants, "pulled_at"), latest_snapshot(variants, "pulled_at")):
-        sync_variants(table, pulls, make_encoder, keep_default_title)
+        sync_variants(table, clean_variants(pulls, keep_default_title), make_encoder)
     return table.read().select(*VARIANT_COLUMNS)
 
 
@@ -128,11 +123,12 @@ def product_catalog_export(
     The pull is synced first, so that every variant has a vector. One that has is not embedded again.
     """
     root = root or scratch_folder(spark)
-    pull = latest_snapshot(read_raw(spark, data_dir, "store_variants"), "pulled_at")
+    variants = read_raw(spark, data_dir, "store_variants", spread=True)
+    pull = materialize(clean_variants(latest_snapshot(variants, "pulled_at"), keep_default_title))
     table = variant_table(spark, root)
-    sync_variants(table, pull, make_encoder, keep_default_title)
-    vectors = table.read().select("variant_id", "embedding")
-    catalog = clean_variants(pull, keep_default_title).join(vectors, "variant_id")
+    sync_variants(table, pull, make_encoder)
+    # Vectors can compress a hundredfold on disk, so their file size must not decide on a broadcast.
+    catalog = pull.join(table.read().select("variant_id", "embedding").hint("merge"), "variant_id")
     catalog_export(spark, root).replace(catalog)
     return catalog.select(*VARIANT_COLUMNS, F.size("embedding").alias("embedding_size"))
 

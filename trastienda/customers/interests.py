@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.text import fold_text
 from trastienda.sources.raw import read_raw
+from trastienda.sources.scratch import broadcast_if_small
 
 
 class Interest(NamedTuple):
@@ -39,12 +40,13 @@ INTERESTS = (
     Interest("Sales", names=["sal mineral", "sal epsom"]),
 )
 MAX_INTERESTS = 63
+PRODUCT = ("product_name", "category_name")
 
 
-def with_interest_mask(lines: DataFrame, interests: Sequence[Interest] = INTERESTS) -> DataFrame:
-    """Add `interest_mask`, with one bit for each interest that a cart line matches.
+def with_interest_mask(products: DataFrame, interests: Sequence[Interest] = INTERESTS) -> DataFrame:
+    """Add `interest_mask`, with one bit for each interest that a product's name or category matches.
 
-    The union of any number of lines is then a `bit_or`, which takes no memory however large the group.
+    The union of any number of masks is then a `bit_or`, which takes no memory however large the group.
     """
     if len(interests) > MAX_INTERESTS:
         raise ValueError(f"a mask holds at most {MAX_INTERESTS} interests")
@@ -56,10 +58,20 @@ def with_interest_mask(lines: DataFrame, interests: Sequence[Interest] = INTERES
         return reduce(operator.or_, tests, F.lit(False))
 
     bits = (F.when(matches(interest), 1 << bit).otherwise(0) for bit, interest in enumerate(interests))
-    folded = lines.withColumn("folded_name", fold_text("product_name"))
+    folded = products.withColumn("folded_name", fold_text("product_name"))
     return folded.withColumn("interest_mask", sum(bits, F.lit(0).cast("bigint"))).drop("folded_name")
 
 
+def label_cart_lines(carts: DataFrame, interests: Sequence[Interest]) -> DataFrame:
+    """Add `interest_mask` to cart lines. The patterns run once per product, not once per line."""
+    if not interests:
+        return carts.withColumn("interest_mask", F.lit(0))
+    # As a struct, a product without a name or category is a key like any other.
+    product = F.struct(*PRODUCT).alias("product")
+    masks = with_interest_mask(carts.select(*PRODUCT).distinct(), interests).select(product, "interest_mask")
+    return carts.select("*", product).join(broadcast_if_small(masks), "product").drop("product")
+
+
 def interest_labels(interests: Sequence[Interest] = INTERESTS) -> Column:
     """The sorted labels of the bits set in `interest_mask`."""
     mask = F.col("interest_mask")
@@ -69,7 +81,6 @@ def interest_labels(interests: Sequence[Interest] = INTERESTS) -> Column:
 
 def purchase_labels(spark: SparkSession, data_dir: str, interests: Sequence[Interest] = INTERESTS) -> DataFrame:
     """Label each purchased product with the interests that its name and category imply."""
-    product = ["product_name", "category_name"]
-    products = read_raw(spark, data_dir, "shop_carts").groupBy(*product).agg(F.count("*").alias("line_count"))
+    products = read_raw(spark, data_dir, "shop_carts").groupBy(*PRODUCT).agg(F.count("*").alias("line_count"))
     labelled = with_interest_mask(products, interests)
-    return labelled.select(*product, interest_labels(interests).alias("labels"), "line_count")
+    return labelled.select(*PRODUCT, interest_labels(interests).alias("labels"), "line_count")

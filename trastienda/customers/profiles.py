@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.customers.interests import interest_labels
+from trastienda.customers.interests import INTERESTS, interest_labels
 from trastienda.customers.purchases import OWN_EMAIL, customer_summary, read_purchases
 from trastienda.functions.documents import field, text_field
 from trastienda.functions.expressions import bind, compute_once
@@ -63,7 +63,7 @@ def profile_dimension(spark: SparkSession, data_dir: str, root: str | None = Non
 def campaign_audience(spark: SparkSession, data_dir: str, excluded_email: str = OWN_EMAIL) -> DataFrame:
     """Match profiles to shop customers by email, to target them by purchase history and interest."""
     buyers = (
-        customer_summary(read_purchases(spark, data_dir, excluded_email))
+        customer_summary(read_purchases(spark, data_dir, excluded_email, INTERESTS))
         .groupBy(normalize_email("email").alias("email"))
         .agg(
             F.count("*").alias("accounts"),

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trastienda.customers.interests import INTERESTS, Interest, with_interest_mask
+from trastienda.customers.interests import Interest, label_cart_lines
 from trastienda.functions.dates import recency_bucket, whole_days_between
 from trastienda.functions.expressions import sum_or_zero
 from trastienda.functions.money import MONEY_MEAN, money_mean
@@ -47,9 +47,9 @@ def real_customers(customers: DataFrame, excluded_email: str = OWN_EMAIL) -> Dat
     return exclude_values(customers, "email", [excluded_email])
 
 
-def orders_with_lines(orders: DataFrame, carts: DataFrame, interests: Sequence[Interest] = INTERESTS) -> DataFrame:
+def orders_with_lines(orders: DataFrame, carts: DataFrame, interests: Sequence[Interest] = ()) -> DataFrame:
     """The valid orders that have cart lines, with their number of `lines` and their `interest_mask`."""
-    per_order = with_interest_mask(carts, interests).groupBy("id_order")
+    per_order = label_cart_lines(carts, interests).groupBy("id_order")
     contents = per_order.agg(F.count("*").alias("lines"), F.bit_or("interest_mask").alias("interest_mask"))
     value = F.col("total_products")
     terms = {
@@ -63,7 +63,7 @@ def orders_with_lines(orders: DataFrame, carts: DataFrame, interests: Sequence[I
 
 
 def read_purchases(
-    spark: SparkSession, data_dir: str, excluded_email: str = OWN_EMAIL, interests: Sequence[Interest] = INTERESTS
+    spark: SparkSession, data_dir: str, excluded_email: str = OWN_EMAIL, interests: Sequence[Interest] = ()
 ) -> Purchases:
     orders, carts = read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "shop_carts")
     customers = real_customers(read_raw(spark, data_dir, "shop_customers"), excluded_email)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.catalog.posts import post_table, sync_posts
-from trastienda.catalog.variants import active_variants, sync_variants, variant_table
+from trastienda.catalog.variants import active_variants, clean_variants, sync_variants, variant_table
 from trastienda.customers.purchases import read_dated_orders
 from trastienda.models.customers import SCORING_DATE
 from trastienda.operators.embedding import EncoderFactory, hashing_encoder
 from trastienda.operators.keyed import first_by, top_rows
 from trastienda.operators.neighbours import nearest_neighbours
+from trastienda.operators.rows import latest_snapshot
 from trastienda.operators.running import running_totals
 from trastienda.sources.raw import read_raw
 from trastienda.sources.scratch import materialize, scratch_folder
@@ -84,15 +85,16 @@ def post_product_suggestions(
     root = root or scratch_folder(spark)
     pulls = read_raw(spark, data_dir, "store_variants")
     variants, posts = variant_table(spark, root), post_table(spark, root)
-    sync_variants(variants, pulls, make_encoder)
+    sync_variants(variants, clean_variants(latest_snapshot(pulls, "pulled_at")), make_encoder)
     sync_posts(posts, read_raw(spark, data_dir, "api_records"), make_encoder)
 
     on_sale = first_by(active_variants(pulls), ["id"], ["variant_id"]).select("variant_id")
+    products = variants.read().join(on_sale, "variant_id", "left_semi")
     product = F.struct(F.col("id").alias("product_id"), "variant_id", "product_key")
     post = F.struct(F.col("id").alias("post_id"), F.col("title").alias("post_title"))
     neighbours = nearest_neighbours(
         posts.read().select(post.alias("query"), F.col("title_embedding").alias("vector")),
-        variants.read().join(on_sale, "variant_id").select(product.alias("item"), F.col("embedding").alias("vector")),
+        products.select(product.alias("item"), F.col("embedding").alias("vector")),
         count,
     )
     return neighbours.select("query.*", F.col("rank").alias("suggestion_rank"), "item.*", "similarity")

@@ -52,25 +52,16 @@ def earliest_snapshot(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) == rows.agg(F.min(column)).scalar())
 
 
-def compare_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each distinct row of `batch`, with its number of `copies` and whether it `is_stored`.
+def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each row of `batch` that `stored` lacks, compared on the batch's columns with nulls equal.
 
-    Rows are compared on the batch's columns, with nulls equal. One aggregation does the work of a
-    DISTINCT and an anti join, and it merges copies before they are shuffled.
+    One aggregation does the work of a DISTINCT and an anti join, and it merges copies before they are
+    shuffled.
     """
     columns = [quoted(name) for name in batch.columns]
-    both = batch.withColumn("is_stored", F.lit(False)).unionByName(
-        stored.select(*columns, F.lit(True).alias("is_stored"))
-    )
-    counted = both.groupBy(*columns).agg(
-        F.count_if(~F.col("is_stored")).alias("copies"), F.bool_or("is_stored").alias("is_stored")
-    )
-    return counted.where(F.col("copies") > 0)
-
-
-def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each row of `batch` that `stored` lacks."""
-    return compare_rows(batch, stored).where(~F.col("is_stored")).drop("copies", "is_stored")
+    both = batch.withColumn("_stored", F.lit(False)).unionByName(stored.select(*columns, F.lit(True).alias("_stored")))
+    merged = both.groupBy(*columns).agg(F.bool_or("_stored").alias("_stored"))
+    return merged.where(~F.col("_stored")).drop("_stored")
 
 
 def pivot_sums(

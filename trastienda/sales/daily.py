@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.dates import moment, month_start, within_days
 from trastienda.functions.expressions import sum_or_zero
-from trastienda.operators.rows import compare_rows, single_row
-from trastienda.sales.lines import INVOICE_LINES, invoice_lines, sales_channel, with_day
+from trastienda.operators.rows import conform, single_row, unseen_rows
+from trastienda.sales.lines import ERP_DOCUMENT_TYPE, INVOICE_LINES, sales_channel, with_day, with_lines
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import TIME
 from trastienda.sources.scratch import broadcast_if_small, materialize_with, scratch_folder
@@ -77,21 +77,24 @@ def load_new_sales(
         return LoadAudit(run_at, mark, rows_before)
 
     is_open = within_days("day", first_day, run_at.date())
-    visible = broadcast_if_small(with_day(orders).where(is_open & (F.col("booked_at") <= moment(run_at))))
+    visible = broadcast_if_small(_as_stored(orders).where(is_open & (F.col("booked_at") <= moment(run_at))))
+    # An order's header is the same on all its lines, so equal lines are merged before it is added to them.
+    items = with_lines(visible.select("salesinvoiceid", "day", "docnumber"), lines).drop("docnumber")
+    items, counts = materialize_with(
+        items.groupBy(*items.columns).agg(F.count("*").alias("copies")),
+        fetched=sum_or_zero("copies"),
+        of_new_days=F.count_if(F.col("day") > mark) if mark else F.count("*"),
+    )
+    if not counts["fetched"]:
+        return LoadAudit(run_at, mark, rows_before)
+
+    sales = conform(items.join(visible, ["salesinvoiceid", "day"]), history.schema, doctype_name=ERP_DOCUMENT_TYPE)
     if mark and lookback_days:
         reopened = stored.where(is_open & (F.col("month") >= first_day.replace(day=1)))
-    else:
-        reopened = stored.limit(0)
-    is_new = ~F.col("is_stored")
-    fetched, counts = materialize_with(
-        compare_rows(_as_stored(invoice_lines(visible, lines)), reopened),
-        rows_fetched=sum_or_zero("copies"),
-        rows_added=F.count_if(is_new),
-        late_rows=F.count_if(is_new & (F.col("day") <= F.lit(mark))),
-    )
-    if counts["rows_added"]:
-        history.append(fetched.where(is_new))
-    return LoadAudit(run_at, mark, rows_before, **counts)
+        is_late = F.col("day") <= mark
+        sales = sales.where(~is_late).unionByName(unseen_rows(sales.where(is_late), reopened))
+    added = history.append(sales)
+    return LoadAudit(run_at, mark, rows_before, counts["fetched"], added, added - counts["of_new_days"])
 
 
 def load_daily_sales(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 128 * 2**20
+CELL_BYTES = 16
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -43,13 +44,16 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Materialize a join side, and mark it for broadcast if it measures at most `limit` bytes as JSON.
+    """Materialize a join side, and mark it for broadcast if it measures at most `limit` bytes.
 
-    Spark cannot foresee that a filter leaves few rows, and would shuffle the other side before it knew.
+    Spark cannot foresee that few rows are left, and would shuffle the other side before it knew. A
+    session that has switched broadcasts off gets none.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
-    rows, measured = materialize_with(rows, size=F.sum(row_bytes))
-    return F.broadcast(rows) if (measured["size"] or 0) <= limit else rows
+    variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
+    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
+    rows, measured = materialize_with(rows, size=F.sum(sum(lengths, F.lit(CELL_BYTES * len(rows.columns)))))
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(rows) if allowed and (measured["size"] or 0) <= limit else rows
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
