@@ -1,19 +1,25 @@
 """Building small inputs, and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trastienda.sources.schemas import RAW_TABLES, Schema, ddl
 
+_RECORD_IDS = count()
+
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -31,6 +37,21 @@ def frame(spark: SparkSession, schema: Schema | str, rows: Iterable[Mapping | tu
     return spark.createDataFrame(_arrow_table(schema, rows), schema if isinstance(schema, str) else ddl(schema))
 
 
+def landed(feed: str, payloads: Iterable[dict | str | None], pulled_at: datetime = datetime(2025, 6, 1)) -> list[dict]:
+    """Records of the landing table, in landing order. Text is taken as the raw payload."""
+    texts = (json.dumps(payload) if isinstance(payload, dict) else payload for payload in payloads)
+    return [{"record_id": next(_RECORD_IDS), "feed": feed, "pulled_at": pulled_at, "payload": text} for text in texts]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same table, except that the tasks that compute it fail."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "stopped").isNull())
+
+
+def stored_files(folder: str) -> list[Path]:
+    return sorted(Path(folder).rglob("*"))
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping | tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(RAW_TABLES[table], rows), path)

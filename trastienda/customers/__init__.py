@@ -4,7 +4,7 @@ from trastienda.customers.baskets import basket_pairs
 from trastienda.customers.cohorts import cohort_retention, recency_migration
 from trastienda.customers.interests import purchase_labels
 from trastienda.customers.profiles import campaign_audience, customer_identity, profile_dimension
-from trastienda.customers.purchases import customer_metrics, customer_recency, order_gaps
+from trastienda.customers.purchases import customer_metrics, customer_order_lines, customer_recency, order_gaps
 from trastienda.customers.segments import approx_pareto_tiers, customer_segments, customer_value_tiers, pareto_cutoff
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "cohort_retention",
     "customer_identity",
     "customer_metrics",
+    "customer_order_lines",
     "customer_recency",
     "customer_segments",
     "customer_value_tiers",

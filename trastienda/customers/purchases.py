@@ -100,6 +100,21 @@ def customer_recency(
     return customers.select("id_customer", "last_order_at", band.alias("last_purchase"))
 
 
+def customer_order_lines(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, excluded_email: str = OWN_EMAIL
+) -> DataFrame:
+    """List every cart line that counts, with its order, its customer and that customer's last purchase."""
+    purchases = read_purchases(spark, data_dir, excluded_email)
+    customers = customer_summary(purchases).select("id_customer", "email", "last_order_at")
+    orders = lookup(purchases.orders, customers, "id_customer", "inner")
+    lines = read_raw(spark, data_dir, "shop_carts").join(orders, "id_order")
+    return lines.select(
+        *("id_customer", "email", "id_order", "date_add", "total_products", "product_name", "category_name"),
+        "last_order_at",
+        recency_bucket("last_order_at", as_of).alias("last_purchase"),
+    )
+
+
 def order_gaps(spark: SparkSession, data_dir: str, excluded_email: str = OWN_EMAIL) -> DataFrame:
     """Number each customer's orders in time, and give each the whole days since the one before."""
     orders, customers = read_purchases(spark, data_dir, excluded_email)

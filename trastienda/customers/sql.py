@@ -61,6 +61,12 @@ CUSTOMER_RECENCY_SQL = f"""
 SELECT id_customer, last_order_at, {_band("last_order_at", "2025-07-01")} AS last_purchase FROM {_CUSTOMERS}
 """
 
+CUSTOMER_ORDER_LINES_SQL = f"""
+SELECT id_customer, email, id_order, date_add, total_products, product_name, category_name, last_order_at,
+       last_purchase
+FROM {_LINES} JOIN ({CUSTOMER_RECENCY_SQL}) USING (id_customer)
+"""
+
 ORDER_GAPS_SQL = f"""
 SELECT id_order, id_customer, date_add, row_number() OVER in_time AS order_rank,
        lag(date_add) OVER in_time AS previous_order_date,

@@ -7,9 +7,9 @@ from trastienda.inventory.levels import (
     stockout_spells,
     store_stock_mismatch,
 )
-from trastienda.inventory.locations import stock_by_location
+from trastienda.inventory.locations import stock_by_location, stock_sheet_discrepancies
 from trastienda.inventory.sheets import load_stock_sheet
-from trastienda.inventory.stockouts import finished_stockout_report, materials_stockout_report
+from trastienda.inventory.stockouts import finished_stockout_report, materials_stockout_report, unlisted_products
 from trastienda.inventory.valuation import inventory_value_history, load_inventory_value
 
 __all__ = [
@@ -21,7 +21,9 @@ __all__ = [
     "stock_by_location",
     "stock_days_of_cover",
     "stock_movements",
+    "stock_sheet_discrepancies",
     "stockout_lost_sales",
     "stockout_spells",
     "store_stock_mismatch",
+    "unlisted_products",
 ]

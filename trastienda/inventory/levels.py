@@ -45,10 +45,15 @@ def last_stock_date(sheets: DataFrame) -> date | None:
     return sheets.agg(F.max(_read_date())).first()[0]
 
 
+def levels_on(sheets: DataFrame, day: date | None) -> DataFrame:
+    """Each SKU listed on a day, with its level in every warehouse."""
+    return daily_levels(sheets.where(_read_date() == F.lit(day))).drop("date")
+
+
 def stock_on_hand(sheets: DataFrame, day: date | None) -> DataFrame:
     """Each SKU listed on a day, with `on_hand`, the sum of its levels in all warehouses."""
     total = sum(F.coalesce(name, F.lit(0.0)) for name in WAREHOUSES)
-    return daily_levels(sheets.where(_read_date() == F.lit(day))).select("sku", total.alias("on_hand"))
+    return levels_on(sheets, day).select("sku", total.alias("on_hand"))
 
 
 def _by_warehouse(levels: DataFrame, name: str, companions: dict[str, Column]) -> DataFrame:

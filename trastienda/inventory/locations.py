@@ -1,4 +1,4 @@
-"""Current stock as a matrix of products by location."""
+"""The ERP's current stock by location."""
 
 from collections.abc import Mapping
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.expressions import quoted
 from trastienda.functions.text import replace_all
+from trastienda.inventory.levels import last_stock_date, levels_on
+from trastienda.inventory.sheets import FAMILIES
 from trastienda.operators.rows import pivot_sums
 from trastienda.sources.exports import write_csv
 from trastienda.sources.feeds import read_feed
@@ -54,3 +56,26 @@ def stock_by_location(
     locations = F.lit(list(headers)).cast("array<string>")
     quantities = F.array(*map(quoted, headers.values())).cast("array<double>")
     return matrix.select(*PRODUCT_KEY, F.inline(F.arrays_zip(locations, quantities)).alias("location", "quantity"))
+
+
+def stock_sheet_discrepancies(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.001, site_codes: Mapping[str, str] = SITE_CODES
+) -> DataFrame:
+    """Find the cells of the last stock sheet that differ from the ERP's current stock in that location.
+
+    A SKU of which the ERP holds no lot in a location has 0 there. Blank cells are not compared.
+    """
+    sheets = read_raw(spark, data_dir, "stock_sheets")
+    locations = {name: path for family in FAMILIES.values() for name, path in family.warehouses.items()}
+    cells = (
+        levels_on(sheets, last_stock_date(sheets))
+        .withColumnsRenamed(locations)
+        .unpivot("sku", None, "location", "sheet_quantity")
+    )
+    lots = (
+        read_feed(read_raw(spark, data_dir, "api_records"), "stock")
+        .groupBy(F.col("internal_reference").alias("sku"), replace_all("location", site_codes).alias("location"))
+        .agg(F.sum("quantity").alias("erp_quantity"))
+    )
+    compared = cells.join(lots, ["sku", "location"], "left").fillna({"erp_quantity": 0.0})
+    return compared.where(F.abs(F.col("sheet_quantity") - F.col("erp_quantity")) > tolerance)

@@ -126,6 +126,28 @@ FROM (SELECT DISTINCT internal_reference, product_id, tags,
 LEFT JOIN lots USING (internal_reference, product_id, tags, location) GROUP BY ALL
 """
 
+STOCK_SHEET_DISCREPANCIES_SQL = f"""
+WITH lots AS (
+    SELECT doc ->> 'internal_reference' AS sku, CAST(doc ->> 'quantity' AS DOUBLE) AS quantity,
+           replace(replace(doc ->> 'location', 'Fundo Verde', 'FV'), 'Jardín Sur', 'JS') AS location
+    FROM {feed_records("stock")})
+SELECT sku, location, level AS sheet_quantity, coalesce(sum(quantity), 0) AS erp_quantity
+FROM (SELECT *, (MAP {_FINISHED | _MATERIALS})[warehouse] AS location FROM {_LEVELS} WHERE date = {_STOCK_DATE})
+LEFT JOIN lots USING (sku, location)
+GROUP BY sku, location, level HAVING abs(sheet_quantity - erp_quantity) > 0.001
+"""
+
+UNLISTED_PRODUCTS_SQL = f"""
+WITH tagged AS (
+    SELECT code, {pair_label("categ_id")} AS category, {tag_list("all_product_tag_ids")}[1] AS tag,
+           if(tag = 1, 'PT', 'ME-MP') AS own_tab
+    FROM erp_products)
+SELECT own_tab AS tab, code AS sku, category, count(*) AS products FROM tagged AS product
+WHERE NOT EXISTS (FROM stock_sheets WHERE tab = own_tab AND sku = code)
+  AND (tag IN (1, 2) OR tag = 3 AND NOT EXISTS (FROM tagged WHERE tag = 2 AND code = product.code))
+GROUP BY ALL
+"""
+
 INVENTORY_VALUE_HISTORY_SQL = f"""
 WITH balances AS (
     SELECT pulled_at, doc ->> 'account' AS account, CAST(doc ->> 'balance' AS DECIMAL(18,2)) AS balance

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trastienda.catalog.variants import active_variants
 from trastienda.functions.literals import first_tag, relation_label
-from trastienda.inventory.sheets import FINISHED_GOODS, MATERIALS, StockFamily, read_tab, snapshot_rows
+from trastienda.inventory.sheets import FAMILIES, FINISHED_GOODS, MATERIALS, StockFamily, read_tab, snapshot_rows
 from trastienda.operators.keyed import keep_matching, lookup
 from trastienda.operators.rows import union_sources
 from trastienda.sources.exports import CsvExport
@@ -49,15 +49,17 @@ def stockout_rates(
     """
     warehouses = list(family.warehouses)
     products = materialize(_product_counts(products, family))
-    listed, unlisted = history, _never_listed(products, history)
-    if on_sale is not None:
-        listed, unlisted = keep_matching(listed, on_sale, ["sku"]), keep_matching(unlisted, on_sale, ["sku"])
+    unlisted = _never_listed(products, history)
+    if on_sale is None:
+        listed = history.join(products, "sku", "left")
+    else:
+        unlisted = keep_matching(unlisted, on_sale, ["sku"])
+        listed = lookup(history, on_sale.distinct().join(products, "sku", "left"), "sku", "inner")
 
     # A row counts once for each product with its code. Weights stand in for those copies.
     weight = F.coalesce("products", F.lit(1))
     out_of_stock = (F.sum(F.when(F.col(name) <= 0, weight).otherwise(0)).alias(name) for name in warehouses)
-    categorised = listed.join(products, "sku", "left")
-    listed_counts = categorised.groupBy("date", "category").agg(F.sum(weight).alias("rows"), *out_of_stock)
+    listed_counts = listed.groupBy("date", "category").agg(F.sum(weight).alias("rows"), *out_of_stock)
     # Unlisted products are counted per category first. Only those counts are repeated for each date.
     unlisted_counts = (
         unlisted.groupBy("category")
@@ -97,3 +99,13 @@ def finished_stockout_report(spark: SparkSession, data_dir: str, root: str | Non
 def materials_stockout_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the stock-out rates of materials and packaging."""
     return _publish_report(spark, data_dir, root, MATERIALS)
+
+
+def unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products that their stock tab never mentions, and that the reports count as out of stock."""
+    products = read_raw(spark, data_dir, "erp_products")
+    per_tab = (
+        _never_listed(_product_counts(products, family), read_tab(spark, data_dir, family)).withColumn("tab", F.lit(tab))
+        for tab, family in FAMILIES.items()
+    )
+    return union_sources(*per_tab).select("tab", "sku", "category", "products")

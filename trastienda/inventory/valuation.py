@@ -54,7 +54,7 @@ def record_inventory_value(history: Table, records: DataFrame, accounts: Sequenc
     readings, found = materialize_with(
         ledger_readings(records, accounts).withColumn("fecha", F.col("pulled_at").cast("date")),
         incomplete=F.count_if(F.col("total").isNull()),
-        last_incomplete=F.max(F.when(F.col("total").isNull(), F.col("pulled_at").cast("string"))),
+        last_incomplete=F.max(F.when(F.col("total").isNull(), F.col("pulled_at"))),
     )
     if found["incomplete"]:
         log.warning("%(incomplete)d readings lack an account, the last at %(last_incomplete)s", found)

@@ -7,7 +7,7 @@ from trastienda.catalog.products import products_by_code
 from trastienda.functions.dates import month_start
 from trastienda.inventory.levels import last_stock_date, stock_on_hand
 from trastienda.manufacturing.structure import bom_structure, component_edges, explode_bom, material_paths
-from trastienda.operators.keyed import lookup
+from trastienda.operators.keyed import aggregate_joined, lookup
 from trastienda.sales.lines import read_erp_sales
 from trastienda.sources.raw import read_raw
 from trastienda.sources.scratch import materialize
@@ -32,12 +32,8 @@ def buildable_units(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("source").alias("product_id"), "target", (supply / F.col("weight")).alias("units"))
     )
     limits = yields.groupBy("product_id").agg(F.count("*").alias("components"), F.min("units").alias("buildable"))
-    return (
-        lookup(yields, limits, "product_id", "inner")
-        .where(F.col("units") <= F.col("buildable") * TIE_FACTOR)
-        .groupBy("product_id", "components", "buildable")
-        .agg(F.min("target").alias("limiting_component_id"))
-    )
+    limiting = lookup(yields, limits, "product_id", "inner").where(F.col("units") <= F.col("buildable") * TIE_FACTOR)
+    return aggregate_joined(limiting, limits.columns, F.min("target").alias("limiting_component_id"))
 
 
 def material_requirements(spark: SparkSession, data_dir: str) -> DataFrame:

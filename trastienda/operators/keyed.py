@@ -39,6 +39,16 @@ def lookup(
     return facts.join(dimension.hint("rebalance"), on, how)
 
 
+def aggregate_joined(joined: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """Aggregate a join by keys that include the join key.
+
+    A plain `groupBy` would reuse the join's partitions, and Spark then declines to split a hot one.
+    Grouping by a struct gives up that reuse, at the price of shuffling the partial aggregates.
+    """
+    grouped = joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", *grouped.columns[1:])
+
+
 def keep_matching(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, however often."""
     return lookup(rows, other.select(*key).distinct(), list(key), "left_semi")

@@ -72,10 +72,10 @@ def load_new_sales(
     """
     stored = history.read()
     mark, rows_before = stored.agg(F.max("day"), F.count("*")).first()
-    first_day = mark and mark + timedelta(days=1 - lookback_days)
-    if first_day and first_day > run_at.date():
+    if mark and (run_at.date() - mark).days + lookback_days <= 0:
         return LoadAudit(run_at, mark, rows_before)
 
+    first_day = mark and mark + timedelta(days=1 - lookback_days)
     is_open = within_days("day", first_day, run_at.date())
     visible = broadcast_if_small(_as_stored(orders).where(is_open & (F.col("booked_at") <= moment(run_at))))
     # An order's header is the same on all its lines, so equal lines are merged before it is added to them.
@@ -133,5 +133,6 @@ def sales_lookback_load(
     audit_log = Table(spark, f"{root}/history/daily_load_audit", LOAD_AUDIT)
     for run_at in run_times:
         audit = load_daily_sales(spark, data_dir, root, run_at, lookback_days)
-        audit_log.append(single_row(spark, LOAD_AUDIT, **asdict(audit), rows_after=audit.rows_after))
+        entry = {**asdict(audit), "run_at": moment(run_at), "rows_after": audit.rows_after}
+        audit_log.append(single_row(spark, LOAD_AUDIT, **entry))
     return audit_log.read()

@@ -1,5 +1,6 @@
 """Handing invoice lines to other tools as CSV."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import LEGACY_LINES
 from trastienda.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 RECEIPT_TYPE = "Boleta"
 EXCHANGED_COLUMNS = (
     "salesinvoiceid",
@@ -29,6 +32,8 @@ def sales_csv_exchange(
 ) -> DataFrame:
     """Export the former ERP's lines, receipts first and other documents after, and read some columns back."""
     path = f"{root or scratch_folder(spark)}/exchange/legacy_lines"
+    if not scan_or_empty(spark, path, LEGACY_LINES, columns).isEmpty():
+        log.info("replacing the earlier export in %s", path)
     lines = read_raw(spark, data_dir, "legacy_lines", spread=True)
     append_csv(lines.where(F.col("doctype_name") == RECEIPT_TYPE), path, reset=True)
     append_csv(exclude_values(lines, "doctype_name", [RECEIPT_TYPE]), path)

@@ -8,7 +8,7 @@ from trastienda.functions.dates import iso_year, month_start, week_start
 from trastienda.functions.expressions import first_match, sum_or_zero
 from trastienda.functions.literals import relation_label
 from trastienda.functions.money import line_amount, money_total, parse_price
-from trastienda.operators.keyed import lookup, top_rows
+from trastienda.operators.keyed import aggregate_joined, lookup, top_rows
 from trastienda.operators.rows import union_sources
 from trastienda.operators.running import running_totals
 from trastienda.sales.lines import dated, read_erp_sales, read_sku_sales, sales_channel
@@ -128,7 +128,9 @@ def discount_to_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     in_period = (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     priced = sales.join(periods, (F.col("items_product_sku") == F.col("sku")) & in_period)
     list_value, sold_value = F.sum(quantity * F.col("list_price")), F.sum(quantity * price)
-    return priced.groupBy(month_start(day).alias("month"), "sku").agg(
+    return aggregate_joined(
+        priced,
+        [month_start(day).alias("month"), "sku"],
         F.sum(quantity).alias("units"),
         list_value.alias("list_value"),
         sold_value.alias("sold_value"),

@@ -18,8 +18,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Incremental and iterative jobs run the same plans many times over.
+    # Incremental and iterative jobs run the same plans, and take checkpoints, many times over.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

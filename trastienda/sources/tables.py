@@ -38,7 +38,7 @@ class Table:
         return [batch for batch in batches if files.exists(self.spark, f"{batch}/_SUCCESS")]
 
     def superseded_folders(self) -> list[str]:
-        """Earlier versions, which a retention policy may remove once their readers are done."""
+        """Earlier versions, finished or not, which a retention policy may remove once their readers are done."""
         versions, current = self._versions(), self._current_version()
         return versions[: versions.index(current)] if current else []
 

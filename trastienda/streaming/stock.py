@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trastienda.functions.dates import moment
 from trastienda.inventory.levels import lowest_levels
 from trastienda.inventory.sheets import WAREHOUSES
 from trastienda.operators.keyed import new_rows
@@ -49,12 +50,11 @@ def append_stockout_alerts(spark: SparkSession, landing: str, root: str) -> Data
     def store(reads: DataFrame) -> None:
         is_alert = F.col("alert").isNotNull()
         changes, seen = materialize_with(
-            level_changes(reads, last_levels.read()),
-            first_alert=F.min(F.when(is_alert, F.col("read_at"))).cast("string"),
+            level_changes(reads, last_levels.read()), first_alert=F.min(F.when(is_alert, F.col("read_at")))
         )
         # Alerts go first: once the levels have moved on, a replayed batch raises none.
         if seen["first_alert"]:
-            recent = alerts.read().where(F.col("read_at") >= F.lit(seen["first_alert"]).cast(TIME))
+            recent = alerts.read().where(F.col("read_at") >= moment(seen["first_alert"]))
             alerts.append(new_rows(changes.where(is_alert), recent, [*SHELF, "read_at"]))
         last_levels.upsert(changes.where("is_newest"))
 
