@@ -42,7 +42,7 @@ def test_tickets_and_gaps_are_taken_over_cart_lines(spark, raw):
     [
         pytest.param([10, 20, 90, None], [], [2], id="the best customer exceeds the share alone"),
         pytest.param([10] * 10, [0, 1], list(range(10)), id="ties go to the lower id"),
-        pytest.param([5, -10, -20], [1, 2], [0], id="the total is negative"),
+        pytest.param([5, -10, -20], [2], [0], id="a negative total is its own cutoff"),
     ],
 )
 def test_value_tiers(spark, raw, as_on_a_cluster, values, high_monetary, high_ticket):

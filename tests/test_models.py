@@ -113,7 +113,8 @@ def test_a_customer_gets_all_unbought_products_if_there_are_few(spark, raw):
         shop_carts=2 * [(n, name, None if name == "a" else "X") for n, names in carts.items() for name in names],
     )
     recommended = models.product_recommendations(spark, data_dir)
-    assert_rows(recommended, [(1, 1, "d"), (2, 1, "b"), (2, 2, "c"), (2, 3, "d"), (3, 1, "a"), (3, 2, "b"), (3, 3, "c")])
+    expected = {1: "d", 2: "bcd", 3: "abc"}
+    assert_rows(recommended, [(n, *ranked) for n, names in expected.items() for ranked in enumerate(names, 1)])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -76,7 +76,8 @@ FULL JOIN {LATEST_PULL} AS new USING (variant_id)
 """
 
 VARIANT_PRICE_HISTORY_SQL = f"""
-WITH offers AS (SELECT DISTINCT variant_id, pulled_at, {price_of("variant_price")} AS price, status FROM store_variants),
+WITH offers AS (
+    SELECT DISTINCT variant_id, pulled_at, {price_of("variant_price")} AS price, status FROM store_variants),
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY variant_id ORDER BY pulled_at)
               - row_number() OVER (PARTITION BY variant_id, price, status ORDER BY pulled_at) AS run

@@ -1,6 +1,6 @@
 """What the customer jobs return, stated in DuckDB SQL over the raw tables."""
 
-from trastienda.functions.sql import SPACE, dict_entry, key_of, latest_feed_records, month_of
+from trastienda.functions.sql import SPACE, dict_entry, email_of, latest_feed_records, month_of
 
 _LABELS = f"""list_sort(list_distinct([
     if(category_name LIKE '%TENSIOACTIVOS%' OR folded LIKE '%prensa%', 'Shampoo', NULL),
@@ -154,17 +154,17 @@ _PROFILES = f"""(
     FROM {latest_feed_records("profiles")})"""
 
 CAMPAIGN_AUDIENCE_SQL = f"""
-SELECT profile.id AS profile_id, lower({key_of("profile.email")}) AS email, count(*) AS accounts,
+SELECT profile.id AS profile_id, {email_of("profile.email")} AS email, count(*) AS accounts,
        CAST(sum(num_orders) AS BIGINT) AS num_orders, max(last_order_at) AS last_order_at,
        list_sort(list_distinct(flatten(list(interests)))) AS labels
 FROM {_PROFILES} AS profile
-JOIN {_CUSTOMERS} AS customer ON lower({key_of("profile.email")}) = lower({key_of("customer.email")})
+JOIN {_CUSTOMERS} AS customer ON {email_of("profile.email")} = {email_of("customer.email")}
 GROUP BY 1, 2
 """
 
 CUSTOMER_IDENTITY_SQL = f"""
 WITH RECURSIVE contacts AS (
-    SELECT DISTINCT lower({key_of("email")}) AS address, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
+    SELECT DISTINCT {email_of("email")} AS address, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
     FROM (SELECT email, phone FROM {_PROFILES} UNION ALL SELECT customer.email, customer.phone FROM store_orders)
     WHERE address IS NOT NULL),
 links AS (

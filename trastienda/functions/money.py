@@ -18,7 +18,7 @@ def money_total(amount: Column | str) -> Column:
 def money_mean(total: Column, count: Column) -> Column:
     """`total / count` rounded half up to four decimals; null if the count is 0.
 
-    Decimal division rounds its own result, and rounding twice can go wrong. So the quotient is
+    A decimal quotient is already rounded, and rounding twice can go wrong. So the quotient is
     first cut off exactly after the fifth decimal.
     """
     count = F.nullif(count, F.lit(0))

@@ -19,6 +19,10 @@ def day_of(text: str) -> str:
         WHEN regexp_matches({text}, '^\d{{8}}') THEN try_strptime(left({text}, 8), '%Y%m%d') END AS DATE)"""
 
 
+def dashed_day_of(text: str) -> str:
+    return f"if({text}[5] = '-', {day_of(text)}, NULL)"
+
+
 def month_of(day: str) -> str:
     return f"CAST(date_trunc('month', {day}) AS DATE)"
 
@@ -31,6 +35,11 @@ def key_of(text: str) -> str:
     return f"nullif({stripped(text)}, '')"
 
 
+def email_of(text: str) -> str:
+    """Unicode keeps the dot of a dotted capital I in lower case, and DuckDB by itself does not."""
+    return f"lower(replace({key_of(text)}, chr(304), 'i' || chr(775)))"
+
+
 def blanked(value: str) -> str:
     return f"coalesce(nullif(nullif(CAST({value} AS VARCHAR), 'nan'), 'None'), '')"
 

@@ -104,8 +104,9 @@ def materials_stockout_report(spark: SparkSession, data_dir: str, root: str | No
 def unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products that their stock tab never mentions, and that the reports count as out of stock."""
     products = read_raw(spark, data_dir, "erp_products")
-    per_tab = (
-        _never_listed(_product_counts(products, family), read_tab(spark, data_dir, family)).withColumn("tab", F.lit(tab))
-        for tab, family in FAMILIES.items()
-    )
-    return union_sources(*per_tab).select("tab", "sku", "category", "products")
+
+    def missing_from(family: StockFamily) -> DataFrame:
+        unlisted = _never_listed(_product_counts(products, family), read_tab(spark, data_dir, family))
+        return unlisted.select(F.lit(family.tab).alias("tab"), "sku", "category", "products")
+
+    return union_sources(*map(missing_from, FAMILIES.values()))

@@ -19,8 +19,9 @@ TIE_FACTOR = 1 + 1e-9
 def _read_product_stock(spark: SparkSession, data_dir: str, id_column: str) -> DataFrame:
     """The stock `on_hand` of each product whose code is listed on the last stock date."""
     sheets = read_raw(spark, data_dir, "stock_sheets")
-    products = read_raw(spark, data_dir, "erp_products").select(F.col("id").alias(id_column), F.col("code").alias("sku"))
-    return lookup(products, stock_on_hand(sheets, last_stock_date(sheets)), "sku", "inner").drop("sku")
+    stock = stock_on_hand(sheets, last_stock_date(sheets))
+    products = lookup(read_raw(spark, data_dir, "erp_products"), stock, F.col("code") == F.col("sku"), "inner")
+    return products.select(F.col("id").alias(id_column), "on_hand")
 
 
 def buildable_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +45,10 @@ def material_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(month_start("day").alias("month"), F.col("items_product_sku").alias("code"))
         .agg(F.sum("items_quantity").alias("units"))
     )
-    products = products_by_code(read_raw(spark, data_dir, "erp_products")).select("code", F.col("id").alias("product_id"))
+    products = products_by_code(read_raw(spark, data_dir, "erp_products"))
     materials = explode_bom(bom_structure(read_raw(spark, data_dir, "bom_edges")))
     return (
-        monthly_units.join(products, "code")
+        monthly_units.join(products.select("code", F.col("id").alias("product_id")), "code")
         .join(materials, "product_id")
         .groupBy("month", "material_id")
         .agg(F.sum(F.col("units") * F.col("quantity")).alias("required"), F.count("*").alias("products"))

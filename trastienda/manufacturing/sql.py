@@ -52,7 +52,8 @@ FROM (SELECT parent AS node FROM edges UNION SELECT child FROM edges)
 BUILDABLE_UNITS_SQL = f"""{_GRAPH}
 SELECT parent AS product_id, count(*) AS components, buildable,
        min(child) FILTER (units <= buildable * (1 + 1e-9)) AS limiting_component_id
-FROM (SELECT *, greatest(coalesce(on_hand, 0), 0) / per_unit AS units, min(units) OVER (PARTITION BY parent) AS buildable
+FROM (SELECT *, greatest(coalesce(on_hand, 0), 0) / per_unit AS units,
+             min(units) OVER (PARTITION BY parent) AS buildable
       FROM edges LEFT JOIN {_PRODUCT_STOCK} ON id = child)
 GROUP BY parent, buildable
 """

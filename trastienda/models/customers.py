@@ -81,7 +81,8 @@ def customer_clusters(
     scales = zip(logarithms, overall["means"], overall["deviations"])
     point = [(value - mean) / deviation if deviation else F.lit(0.0) for value, mean, deviation in scales]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=clusters, seed=1, maxIter=40, tol=1e-2).fit(points)
+    # The block solver fails where there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=1, maxIter=40, tol=1e-2, solver="row").fit(points)
     spend_levels = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend_levels)), key=spend_levels.__getitem__)
     cluster = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")

@@ -44,7 +44,8 @@ def stockout_risk(spark: SparkSession, data_dir: str, as_of: date = SCORING_DATE
     """
     levels = main_warehouse_levels(read_tab(spark, data_dir, FINISHED_GOODS))
     level = F.col("level")
-    days = materialize(_stock_days(levels.where((F.col("date") <= as_of) & (F.abs(level) < float("inf"))), horizon_days))
+    usable = levels.where((F.col("date") <= as_of) & (F.abs(level) < float("inf")))
+    days = materialize(_stock_days(usable, horizon_days))
     cover = level / (F.col("daily_outflow") + MIN_DAILY_OUTFLOW)
     features = [F.log1p(level), F.log1p(cover), F.exp(-cover / horizon_days), level / F.col("peak"), F.col("share_out")]
     known = days.where(F.col("date") <= as_of - timedelta(days=horizon_days))

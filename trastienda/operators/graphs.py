@@ -91,7 +91,7 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """Move both ends of each link to their leaders, and keep the links that still join two nodes."""
     for end in ("left", "right"):
         moved = links.join(leaders.withColumnRenamed("node", end), end)
@@ -111,7 +111,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in count():
         # Staged as a table, since size estimates multiply without bound along a chain of checkpoints.
         passes.append(stage(_leaders(links, step)))
-        links, state = materialize_with(_contract(links, passes[-1]), remaining=F.count("*"))
+        links, state = materialize_with(_merge_into_leaders(links, passes[-1]), remaining=F.count("*"))
         if not state["remaining"]:
             break
     components = passes.pop().withColumnRenamed("leader", "component")

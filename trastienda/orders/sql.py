@@ -1,6 +1,6 @@
 """What the online order jobs return, stated in DuckDB SQL over the raw tables."""
 
-from trastienda.functions.sql import key_of, latest_feed_records, month_of
+from trastienda.functions.sql import dashed_day_of, key_of, latest_feed_records, month_of
 
 _ITEMS = """from_json(sale.doc -> 'order_items',
     '[{"sku": "VARCHAR", "quantity": "INT", "unit_price": "DECIMAL(18,2)"}]')"""
@@ -40,7 +40,7 @@ WITH items AS (
     SELECT date_created, item.sku, NULL, item.quantity
     FROM (SELECT date_created, unnest(order_items) AS item FROM ({MARKETPLACE_ORDERS_SQL})
           WHERE status IS DISTINCT FROM 'cancelled'))
-SELECT {month_of("try_strptime(left(placed, 10), '%Y-%m-%d')")} AS month, {key_of("code")} AS sku,
+SELECT {month_of(dashed_day_of("placed"))} AS month, {key_of("code")} AS sku,
        CAST(coalesce(sum(store), 0) AS BIGINT) AS store_units, CAST(coalesce(sum(market), 0) AS BIGINT) AS market_units
 FROM items WHERE month IS NOT NULL AND sku IS NOT NULL GROUP BY ALL
 """

@@ -124,6 +124,11 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job], progress_folder: str) ->
         outcome.result()
 
 
+def _stored_rows(job: Job) -> DataFrame:
+    labels = F.lit(job.name).alias("job"), F.lit(job.zone).alias("zone")
+    return job.output.read().agg(*labels, F.count("*").alias("row_count"))
+
+
 def run_nightly(
     spark: SparkSession, data_dir: str, root: str, night: date | None = None, loads_only: bool = False
 ) -> DataFrame:
@@ -134,11 +139,7 @@ def run_nightly(
     """
     jobs = [job for job in nightly_jobs(spark, data_dir, root) if not (loads_only and job.needs)]
     run_jobs(spark, jobs, f"{root}/runs/{night or date.today()}")
-    counts = (
-        job.output.read().agg(F.lit(job.name).alias("job"), F.lit(job.zone).alias("zone"), F.count("*").alias("row_count"))
-        for job in jobs
-    )
-    return union_sources(*counts)
+    return union_sources(*map(_stored_rows, jobs))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from trastienda.sources.feeds import with_documents
 from trastienda.sources.raw import read_raw
 from trastienda.sources.scratch import materialize, materialize_with
 
+_FIELDS = "map<string,variant>"
+
 
 def leaf_paths(objects: DataFrame) -> DataFrame:
     """Replace the variant object `value` by one row per distinct dotted `path` to a leaf that is not null.
@@ -19,14 +21,11 @@ def leaf_paths(objects: DataFrame) -> DataFrame:
     pending = objects.withColumn("path", F.lit(None).cast("string"))
     leaves = []
     while True:
-        entries = pending.select(
-            *carried, "path", F.explode(F.col("value").cast("map<string,variant>")).alias("name", "child")
-        ).where(~F.is_variant_null("child"))
-        is_object = F.col("child").try_cast("map<string,variant>").isNotNull()
+        entries = pending.select(*carried, "path", F.explode(F.col("value").cast(_FIELDS)).alias("name", "child"))
+        entries = entries.where(~F.is_variant_null("child"))
+        inner_object = F.when(F.col("child").try_cast(_FIELDS).isNotNull(), F.col("child"))
         level, found = materialize_with(
-            entries.select(
-                *carried, F.concat_ws(".", "path", "name").alias("path"), F.when(is_object, F.col("child")).alias("value")
-            ),
+            entries.select(*carried, F.concat_ws(".", "path", "name").alias("path"), inner_object.alias("value")),
             objects=F.count("value"),
         )
         leaves.append(level.where(F.col("value").isNull()).drop("value"))
@@ -51,7 +50,9 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     fields = leaf_paths(shapes).groupBy("feed", "path").agg(
-        F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     feed_sizes = shapes.groupBy("feed").agg(F.sum("records").alias("feed_records"))
     share = F.col("records") / F.col("feed_records")
