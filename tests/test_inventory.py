@@ -68,7 +68,7 @@ def test_finished_goods_count_only_while_on_sale(spark, raw):
 def test_a_stock_history_keeps_earlier_days_and_outlasts_an_unreadable_sheet(spark, tmp_path, root):
     sheet = tmp_path / "sheet.csv"
     for day, stock in ((1, 5), (2, 5), (2, 5), (2, 4)):
-        sheet.write_text(f"SKU,Nombre,js_materias,fv_materias\n007,Cera,,{stock}\n")
+        sheet.write_text(f"SKU,Nombre,js_materias,FV/Materias Primas y Envases\n007,Cera,,{stock}\n")
         inventory.load_stock_sheet(spark, str(sheet), root, "ME-MP", datetime(2025, 6, day, 7))
     sheet.write_text("SKU,js_materias,fv_materias\n008,1,1\n009,#REF!,1\n")
     with pytest.raises(Exception, match="#REF!"):

@@ -15,7 +15,7 @@ from tests.support import assert_rows, frame, tuples
 from trastienda.operators.changes import sync_table
 from trastienda.operators.embedding import embed_column
 from trastienda.operators.graphs import all_paths, connected_components
-from trastienda.operators.keyed import aggregate_joined, lookup, update_by_key
+from trastienda.operators.keyed import aggregate_joined, append_once, lookup, update_by_key
 from trastienda.operators.neighbours import nearest_neighbours
 from trastienda.operators.pairs import frequent_pairs
 from trastienda.operators.rows import conform, unseen_rows
@@ -43,6 +43,12 @@ def test_update_by_key_writes_nulls_and_leaves_the_rest(spark):
     assert_rows(update_by_key(target, changes, ["id"], ["a"]), [(1, None, "b"), (2, "a", "b")])
 
 
+def test_append_once_lets_the_first_write_win(spark):
+    history = frame(spark, "id int, a string", [(1, None)])
+    batch = frame(spark, "a string, id int", [("again", 1), ("new", 2)])
+    assert_rows(append_once(history, batch, ["id"]), [(1, None), (2, "new")])
+
+
 def test_a_hot_key_is_split_between_a_grouped_table_and_an_aggregation(spark, as_on_a_cluster, configure):
     configure(
         {

@@ -47,7 +47,6 @@ def test_appends_skip_what_is_stored_and_read_only_their_own_partitions(spark, r
     for file in Path(root).glob(f"**/day={monday}/*.parquet"):
         file.write_text("must not be opened")
     assert table.append_distinct(frame(spark, schema, [*rows, (1, "c", tuesday)])) == 1
-    assert table.append_once(frame(spark, schema, [(1, "d", tuesday), (3, "e", tuesday)]), ["id", "day"]) == 1
 
 
 def test_a_keyed_table_keeps_the_newest_row_through_compaction_and_new_columns(spark, root):

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -27,17 +28,26 @@ def landing(tmp_path: Path) -> str:
 
 
 def crash_and_restart(job: Callable[[], DataFrame]) -> DataFrame:
-    """Stop a job right after its first write, before it can record any progress, and run it again."""
+    """Stop a job right after its first write, then after its second, and so on until it gets through."""
     append = Table.append
-
-    def append_and_crash(table: Table, rows: DataFrame) -> None:
-        append(table, rows)
-        raise RuntimeError("crashed")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(Table, "append", append_and_crash)
-        job()
-    return job()
+    for fatal_write in count(1):
+        writes = count(1)
+
+        def append_then_crash(table: Table, rows: DataFrame) -> int:
+            written = append(table, rows)
+            if next(writes) == fatal_write:
+                raise RuntimeError("crashed")
+            return written
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Table, "append", append_then_crash)
+            try:
+                result = job()
+            except StreamingQueryException as failure:
+                assert "crashed" in str(failure)
+            else:
+                assert fatal_write > 1
+                return result
 
 
 def deliver(landing: str, table: str, first: list, second: list, job: Callable[[], DataFrame]) -> DataFrame:
@@ -92,7 +102,7 @@ def test_customer_totals_survive_a_replayed_batch(spark, raw, landing, root):
     first = [(1, 1, june(5), 1, Decimal(10)), (2, 2, june(5), 1, Decimal(10)), (3, 404, june(5), 1, Decimal(10))]
     second = [(4, 1, june(1), 1, Decimal(1)), (5, 1, None, 1, None), (6, 1, june(9), 0, Decimal(10))]
     job = streaming.update_customer_totals
-    totals = deliver(landing, "shop_orders", first, second, lambda: job(spark, landing, data_dir, root))
+    totals = deliver(landing, "shop_orders", first, second, lambda: job(spark, data_dir, landing, root))
     assert tuples(totals) == [(1, 3, 11, june(1), june(5))]
 
 
@@ -133,5 +143,5 @@ def test_a_late_booking_gets_its_lines_once(spark, raw, landing, root):
     for number, issued in (("new", "2025-06-09"), ("late", "2025-04-30"), ("undated", None), ("no lines", None)):
         header = {"salesinvoiceid": number, "docnumber": number, "issueddate": issued, "booked_at": june(9)}
         write_rows(Path(landing) / f"{number}.parquet", "erp_orders", [header])
-        history = streaming.append_booked_lines(spark, landing, data_dir, root)
+        history = streaming.append_booked_lines(spark, data_dir, landing, root)
     assert tuples(history, "docnumber", "days_late") == [("late", 40), ("late", 40), ("new", 0), ("undated", None)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trastienda.catalog.descriptions import with_article_text
 from trastienda.functions.dates import parse_timestamp
-from trastienda.operators.changes import SyncCounts, sync_table
+from trastienda.operators.changes import SyncCounts, sync_table, unsynced
 from trastienda.operators.embedding import EncoderFactory, embed_column, hashing_encoder
 from trastienda.operators.keyed import latest_by, lookup
 from trastienda.operators.rows import earlier_snapshots, latest_snapshot
@@ -77,8 +77,8 @@ def blog_sync(
 
     Earlier pulls are caught up on together, and the latest is applied alone, with counts of its own.
     """
-    records = read_raw(spark, data_dir, "api_records").where(F.col("feed").isin("blogs", "posts"))
     table = post_table(spark, root or scratch_folder(spark))
+    records = unsynced(read_raw(spark, data_dir, "api_records").where(F.col("feed").isin("blogs", "posts")), table)
     for pulls in (earlier_snapshots(records, "pulled_at"), latest_snapshot(records, "pulled_at")):
         sync_posts(table, pulls, make_encoder)
     return table.read().select(*POSTS)

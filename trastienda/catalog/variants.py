@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.markup import plain_text
 from trastienda.functions.text import MISSING_WORDS
-from trastienda.operators.changes import SyncCounts, sync_table
+from trastienda.operators.changes import SyncCounts, sync_table, unsynced
 from trastienda.operators.embedding import EncoderFactory, embed_column, hashing_encoder
 from trastienda.operators.keyed import latest_by
 from trastienda.operators.rows import earlier_snapshots, latest_snapshot
@@ -104,8 +104,8 @@ def product_catalog_sync(
 
     Earlier pulls are caught up on together, and the latest is applied alone, with counts of its own.
     """
-    variants = read_raw(spark, data_dir, "store_variants", spread=True)
     table = variant_table(spark, root or scratch_folder(spark))
+    variants = unsynced(read_raw(spark, data_dir, "store_variants", spread=True), table)
     for pulls in (earlier_snapshots(variants, "pulled_at"), latest_snapshot(variants, "pulled_at")):
         sync_variants(table, clean_variants(pulls, keep_default_title), make_encoder)
     return table.read().select(*VARIANT_COLUMNS)
@@ -120,13 +120,12 @@ def product_catalog_export(
 ) -> DataFrame:
     """Export the latest pull with clean text and the stored vectors, whether or not anything changed.
 
-    The pull is synced first, so that every variant has a vector. One that has is not embedded again.
+    The table is synced first, so that every variant has a vector. One that has is not embedded again.
     """
     root = root or scratch_folder(spark)
-    variants = read_raw(spark, data_dir, "store_variants", spread=True)
+    variants, table = read_raw(spark, data_dir, "store_variants", spread=True), variant_table(spark, root)
+    sync_variants(table, clean_variants(unsynced(variants, table), keep_default_title), make_encoder)
     pull = materialize(clean_variants(latest_snapshot(variants, "pulled_at"), keep_default_title))
-    table = variant_table(spark, root)
-    sync_variants(table, pull, make_encoder)
     # Vectors can compress a hundredfold on disk, so their file size must not decide on a broadcast.
     catalog = pull.join(table.read().select("variant_id", "embedding").hint("merge"), "variant_id")
     catalog_export(spark, root).replace(catalog)

@@ -81,12 +81,14 @@ def load_stock_sheet(
 ) -> DataFrame:
     """Add the CSV export of a stock tab to its daily history. An unreadable export adds nothing.
 
-    The rows are dated by `read_at` if it is given, and otherwise by the export's own `read_at` column.
+    A warehouse column may be headed by its name or by its location path. The rows are dated by `read_at`
+    if it is given, and otherwise by the export's own `read_at` column.
     """
     family = FAMILIES[tab]
     columns = {"sku": "string", **doubles(*family.warehouses)}
+    aliases = {path: name for name, path in family.warehouses.items()}
     if read_at is None:
-        reads = scan_csv(spark, sheet_path, {**columns, "read_at": TIME})
+        reads = scan_csv(spark, sheet_path, {**columns, "read_at": TIME}, aliases)
     else:
-        reads = scan_csv(spark, sheet_path, columns).withColumn("read_at", moment(read_at))
+        reads = scan_csv(spark, sheet_path, columns, aliases).withColumn("read_at", moment(read_at))
     return record_stock(reads, root, family)

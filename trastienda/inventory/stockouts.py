@@ -107,6 +107,7 @@ def unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def missing_from(family: StockFamily) -> DataFrame:
         unlisted = _never_listed(_product_counts(products, family), read_tab(spark, data_dir, family))
-        return unlisted.select(F.lit(family.tab).alias("tab"), "sku", "category", "products")
+        return unlisted.withColumn("tab", F.lit(family.tab))
 
-    return union_sources(*map(missing_from, FAMILIES.values()))
+    missing = union_sources(*map(missing_from, FAMILIES.values()))
+    return missing.groupBy("tab", "sku", "category").agg(F.sum("products").alias("products"))

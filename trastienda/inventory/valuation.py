@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trastienda.functions.dates import moment
 from trastienda.functions.documents import number_field, text_field
 from trastienda.functions.money import MONEY
-from trastienda.operators.keyed import first_by, new_rows
+from trastienda.operators.keyed import append_once, first_by
 from trastienda.operators.rows import conform
 from trastienda.sources.feeds import feed_documents
 from trastienda.sources.raw import read_raw
@@ -59,9 +59,8 @@ def record_inventory_value(history: Table, records: DataFrame, accounts: Sequenc
     if found["incomplete"]:
         log.warning("%(incomplete)d readings lack an account, the last at %(last_incomplete)s", found)
     days = conform(first_by(readings.dropna(subset=["total"]), ["fecha"], ["pulled_at"]), history.schema)
-    stored = history.read()
     # A late reading may fill an old gap. With one row per day, rewriting all in order costs nothing.
-    history.replace(stored.unionByName(new_rows(days, stored, ["fecha"])).orderBy("fecha"))
+    history.replace(append_once(history.read(), days, ["fecha"]).orderBy("fecha"))
 
 
 def load_inventory_value(

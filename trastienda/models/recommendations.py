@@ -2,17 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.catalog.posts import post_table, sync_posts
 from trastienda.catalog.variants import active_variants, clean_variants, sync_variants, variant_table
 from trastienda.customers.purchases import read_dated_orders
 from trastienda.models.customers import SCORING_DATE
+from trastienda.operators.changes import unsynced
 from trastienda.operators.embedding import EncoderFactory, hashing_encoder
 from trastienda.operators.keyed import first_by, top_rows
 from trastienda.operators.neighbours import nearest_neighbours
-from trastienda.operators.rows import latest_snapshot
 from trastienda.operators.running import running_totals
 from trastienda.sources.raw import read_raw
 from trastienda.sources.scratch import materialize, scratch_folder
@@ -22,6 +22,23 @@ SHOP_WEIGHT = 4.0
 WHOLE_SHOP = 0
 
 
+def _shelved_products(owned: DataFrame) -> DataFrame:
+    """Each product with its `buyers`, once on the `shelf` of its usual category and once on the whole shop's."""
+    shelves = F.array(F.xxhash64("category"), F.lit(WHOLE_SHOP))
+    return (
+        owned.groupBy("product_name", "category")
+        .agg(F.count("*").alias("buyers"))
+        .groupBy("product_name")
+        .agg(F.sum("buyers").alias("buyers"), F.max(F.struct("buyers", "category"))["category"].alias("category"))
+        .select("product_name", "buyers", F.explode(shelves).alias("shelf"))
+    )
+
+
+def _tier(position: Column) -> Column:
+    """Positions 1 to 15 are tier 0, and each further tier is twice as long as the one before."""
+    return F.greatest(F.length(F.bin(position)) - 4, F.lit(0))
+
+
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """Each customer's `count` best unbought products, from `purchases(id_customer, product_name, category_name)`.
 
@@ -30,33 +47,24 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     do. A product scores by the better of its two shelves.
 
     Someone who owns n products of a shelf finds its best unbought ones among the first n + `count`.
-    Only those are scored, and the result is the same as from scoring every product.
+    Only those are scored, and the result is the same as from scoring every product. They are asked for
+    by tier, so that even a customer who owns nearly everything needs only a few rows.
     """
-    owned = materialize(
-        purchases.groupBy("id_customer", "product_name").agg(F.min("category_name").alias("category"))
-    )
-    products = materialize(
-        owned.groupBy("product_name", "category")
-        .agg(F.count("*").alias("buyers"))
-        .groupBy("product_name")
-        .agg(F.sum("buyers").alias("buyers"), F.max(F.struct("buyers", "category"))["category"].alias("category"))
-        .select("product_name", "buyers", F.explode(F.array(F.xxhash64("category"), F.lit(WHOLE_SHOP))).alias("shelf"))
-    )
-    shelves = materialize(
-        running_totals(products, [F.desc("buyers"), "product_name"], partition_by=["shelf"], sums=["buyers"]).select(
-            "shelf", "position", "product_name", (F.col("buyers") / F.col("buyers_overall")).alias("share")
-        )
-    )
+    owned = materialize(purchases.groupBy("id_customer", "product_name").agg(F.min("category_name").alias("category")))
+    products = materialize(_shelved_products(owned))
+    ranked = running_totals(products, [F.desc("buyers"), "product_name"], partition_by=["shelf"], sums=["buyers"])
 
     visits = owned.join(products, "product_name").groupBy("id_customer", "shelf").agg(F.count("*").alias("owned"))
+    reach = F.col("owned") + count
     weight = F.when(F.col("shelf") == WHOLE_SHOP, F.col("owned") + SHOP_WEIGHT).otherwise(F.col("owned"))
-    offers = (
-        visits.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
-        .join(shelves, ["shelf", "position"])
-        .select("id_customer", "product_name", (weight * F.col("share")).alias("score"))
+    unbought = (
+        visits.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(reach))))
+        .join(ranked.withColumn("tier", _tier(F.col("position"))), ["shelf", "tier"])
+        .where(F.col("position") <= reach)
+        .groupBy("id_customer", "product_name")
+        .agg(F.max(weight * F.col("buyers") / F.col("buyers_overall")).alias("score"))
+        .join(owned, ["id_customer", "product_name"], "left_anti")
     )
-    scores = offers.groupBy("id_customer", "product_name").agg(F.max("score").alias("score"))
-    unbought = scores.join(owned, ["id_customer", "product_name"], "left_anti")
     best = top_rows(unbought, ["id_customer"], [F.desc("score"), "product_name"], count, "product_rank")
     return best.select("id_customer", "product_rank", "product_name")
 
@@ -83,10 +91,10 @@ def post_product_suggestions(
     variant, so that the sizes of one product do not fill a post's list.
     """
     root = root or scratch_folder(spark)
-    pulls = read_raw(spark, data_dir, "store_variants")
+    pulls = read_raw(spark, data_dir, "store_variants", spread=True)
     variants, posts = variant_table(spark, root), post_table(spark, root)
-    sync_variants(variants, clean_variants(latest_snapshot(pulls, "pulled_at")), make_encoder)
-    sync_posts(posts, read_raw(spark, data_dir, "api_records"), make_encoder)
+    sync_variants(variants, clean_variants(unsynced(pulls, variants)), make_encoder)
+    sync_posts(posts, unsynced(read_raw(spark, data_dir, "api_records"), posts), make_encoder)
 
     on_sale = first_by(active_variants(pulls), ["id"], ["variant_id"]).select("variant_id")
     products = variants.read().join(on_sale, "variant_id", "left_semi")

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trastienda.functions.dates import moment
 from trastienda.functions.text import blank_nulls
 from trastienda.operators.keyed import latest_by
 from trastienda.sources.scratch import materialize_with
@@ -34,6 +35,12 @@ def with_previous(pulls: DataFrame, key: Sequence[str], tracked: Sequence[str])
     return compared.withColumn("previous", F.lag("current").over(appearances))
 
 
+def unsynced(pulls: DataFrame, table: KeyedTable) -> DataFrame:
+    """The pulls after the last one that changed the table. Older ones need not even be read."""
+    last_change = table.read().agg(F.max(PULLED_AT)).first()[0] if table.exists() else None
+    return pulls.where(F.col(PULLED_AT) > moment(last_change)) if last_change else pulls
+
+
 def changed_rows(
     pulls: DataFrame, stored: DataFrame, key: Sequence[str], tracked: Sequence[str], kept: Sequence[str]
 ) -> DataFrame:

@@ -59,6 +59,11 @@ def new_rows(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFr
     return source.join(target.select(*key), list(key), "left_anti").select(*source.columns)
 
 
+def append_once(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the rows of `batch` whose key `history` lacks, so that the first write of a key wins."""
+    return history.unionByName(new_rows(batch, history, key))
+
+
 def update_by_key(
     target: DataFrame, changes: DataFrame, key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Validation of landed JSON records."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.documents import field
 from trastienda.functions.expressions import first_match
+from trastienda.operators.keyed import new_rows
 from trastienda.operators.rows import union_sources
 from trastienda.sources.feeds import FEEDS, typed_fields, with_documents
 from trastienda.sources.raw import read_raw
@@ -15,6 +17,9 @@ from trastienda.sources.schemas import API_RECORDS, TIME
 from trastienda.sources.scratch import scratch_folder, stage
 from trastienda.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
+ORIGIN = {"record_id": "bigint", "feed": "string", "pulled_at": TIME}
 # The field that identifies a record, for the feeds in which it is not `id`.
 KEY_FIELDS = {"balances": "account", "stock": "product_id"}
 VERDICTS = ("accepted", "unreadable", "keyless")
@@ -25,8 +30,7 @@ UNDECLARED = "undeclared"
 
 def landing_tables(spark: SparkSession, root: str) -> dict[str, Table]:
     """A typed table for each declared feed, one for the quarantine, and a raw one for all other feeds."""
-    origin = {"record_id": "bigint", "feed": "string", "pulled_at": TIME}
-    schemas = {feed: {**origin, **fields} for feed, fields in FEEDS.items()}
+    schemas = {feed: {**ORIGIN, **fields} for feed, fields in FEEDS.items()}
     schemas[UNDECLARED] = API_RECORDS
     schemas[QUARANTINE] = {**API_RECORDS, "reason": "string"}
     return {name: Table(spark, f"{root}/feeds/{name}", schema) for name, schema in schemas.items()}
@@ -52,26 +56,31 @@ def route_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _verdicts(tables: dict[str, Table]) -> DataFrame:
+    """Every stored record, and whether it was accepted or why not."""
+    verdicts = {name: F.col("reason") if name == QUARANTINE else F.lit("accepted") for name in tables}
+    return union_sources(
+        *(tables[name].read().select(*ORIGIN, verdict.alias("verdict")) for name, verdict in verdicts.items())
+    )
+
+
 def landing_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store good records in typed tables and quarantine the rest. Return the stored counts per feed.
 
-    Each payload is parsed once. A record that is stored already is skipped, so the job can be rerun.
+    Records that are stored already are skipped before anything is parsed, so the job can be rerun.
     """
     tables = landing_tables(spark, root or scratch_folder(spark))
     landed = read_raw(spark, data_dir, "api_records", spread=True)
-    routed = stage(route_records(landed), partition_by=["destination"])
+    routed = stage(route_records(new_rows(landed, _verdicts(tables), ["record_id"])), partition_by=["destination"])
 
     @inheritable_thread_target(spark)
-    def store(destination: str) -> DataFrame:
+    def store(destination: str) -> int:
         records = routed.where(F.col("destination") == destination)
         if destination in FEEDS:
-            records = records.select("record_id", "feed", "pulled_at", f"{destination}.*")
-        tables[destination].append_once(records, ["record_id"])
-        verdict = F.col("reason") if destination == QUARANTINE else F.lit("accepted")
-        return tables[destination].read().select("feed", verdict.alias("verdict"))
+            records = records.select(*ORIGIN, f"{destination}.*")
+        return tables[destination].append(records)
 
     with ThreadPoolExecutor(len(tables)) as pool:
-        stored = union_sources(*pool.map(store, tables))
-    return stored.groupBy("feed").agg(
-        F.count("*").alias("records"), *(F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS)
-    )
+        log.info("new records: %s", dict(zip(tables, pool.map(store, tables))))
+    counts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS)
+    return _verdicts(tables).groupBy("feed").agg(F.count("*").alias("records"), *counts)

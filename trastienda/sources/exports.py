@@ -1,6 +1,6 @@
 """CSV exchange with spreadsheets and other tools."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from trastienda.sources.schemas import Schema, ddl
 from trastienda.sources.tables import Table
 
 # RFC 4180 quoting with a header. Null is written as an empty field and empty text as "".
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -18,7 +18,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _READING = {
-    **_DIALECT,
+    **DIALECT,
     "multiLine": True,
     "recursiveFileLookup": True,
     # A damaged line, or a file whose header differs, fails the read instead of giving nulls.
@@ -27,6 +27,8 @@ _READING = {
     # With a Unicode noncharacter as the null marker, the reader does not turn "" into null.
     "nullValue": chr(0xFFFF),
 }
+# A file whose cells may span lines is read by a single task, and a spreadsheet holds little more.
+ROWS_PER_FILE = 1_000_000
 
 
 def _is_nested(data_type: str) -> bool:
@@ -42,7 +44,8 @@ class CsvExport(Table):
     """A table of CSV files, each with a header. Lists and structs are written as JSON text."""
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return with_json_cells(rows).write.format("csv").options(**_DIALECT, lineSep="\n")
+        writer = with_json_cells(rows).write.format("csv")
+        return writer.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         nested = {name: kind for name, kind in self.schema.items() if _is_nested(kind)}
@@ -71,12 +74,15 @@ def _typed_cell(name: str, data_type: str) -> Column:
     return F.coalesce(value, F.when(F.trim(cell) != "", failure)).alias(name)
 
 
-def scan_csv(spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str | list[str], schema: Schema, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read the columns of `schema` by name from CSV files, whatever else they hold and in any order.
 
-    Blank cells are null. A missing column or a cell of the wrong type fails.
+    `aliases` maps other headers to those names. Blank cells are null. A missing column or a cell of
+    the wrong type fails.
     """
-    cells = spark.read.options(**_READING).csv(path)
+    cells = spark.read.options(**_READING).csv(path).withColumnsRenamed(dict(aliases or {}))
     return cells.select(*(_typed_cell(name, data_type) for name, data_type in schema.items()))
 
 

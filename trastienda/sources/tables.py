@@ -65,26 +65,18 @@ class Table:
         return self._write(rows, self._next_folder(version, "batch")) if version else self.replace(rows)
 
     def append_distinct(self, rows: DataFrame) -> int:
-        """Add one copy of each row that is not stored yet."""
-        return self.append(unseen_rows(*self._with_neighbours(rows)))
-
-    def append_once(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add the rows whose key is not stored yet, so that the first write of a key wins."""
-        return self.append(new_rows(*self._with_neighbours(rows), key))
+        """Add one copy of each row that is not stored yet. Only the partitions that `rows` touch are read."""
+        rows, stored = conform(rows, self.schema), self.read()
+        if self.partition_by is not None and self.exists():
+            partition = F.col(self.partition_by)
+            rows, touched = materialize_with(rows, partitions=F.collect_set(partition))
+            stored = stored.where(partition.isin(touched["partitions"]) | partition.isNull())
+        return self.append(unseen_rows(rows, stored))
 
     def compact(self) -> None:
         """Rewrite all batches as one."""
         self.replace(self.read())
 
-    def _with_neighbours(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Incoming rows, and the stored rows of just those partitions into which they fall."""
-        rows = conform(rows, self.schema)
-        if self.partition_by is None or not self.exists():
-            return rows, self.read()
-        partition = F.col(self.partition_by)
-        rows, seen = materialize_with(rows, partitions=F.collect_set(partition))
-        return rows, self.read().where(partition.isin(seen["partitions"]) | partition.isNull())
-
     def _scan(self, folders: list[str]) -> DataFrame:
         return self._scan_batches(folders).select(*self.schema)
 

@@ -3,7 +3,8 @@
 Each call works off the files that have landed since the last one, and returns. Progress is kept in a
 checkpoint beside the job's table and is recorded only after a batch is stored. A batch that is
 replayed after a crash leaves the same table, so nothing is lost or counted twice. There are no
-watermarks, because no record may be dropped for being late.
+watermarks, because no record may be dropped for being late. A table and its checkpoint belong
+together: to start over, use a new root.
 """
 
 from trastienda.streaming.catalog import update_catalog_state

@@ -11,7 +11,7 @@ from trastienda.streaming.runs import store_batches
 
 
 def update_customer_totals(
-    spark: SparkSession, landing: str, data_dir: str, root: str, excluded_email: str = OWN_EMAIL
+    spark: SparkSession, data_dir: str, landing: str, root: str, excluded_email: str = OWN_EMAIL
 ) -> DataFrame:
     """Keep each customer's order count, spend, and first and last purchase current."""
     totals = (

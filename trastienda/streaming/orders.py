@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from trastienda.functions.dates import leading_date
 from trastienda.functions.expressions import sum_or_zero
 from trastienda.operators.keyed import new_rows
+from trastienda.operators.rows import conform
 from trastienda.orders.storefront import flatten_orders
 from trastienda.sources.raw import UNREADABLE_LINE, stream_raw, stream_records
 from trastienda.sources.schemas import STORE_ORDERS
 from trastienda.sources.scratch import materialize_with
 from trastienda.sources.tables import KeyedTable, Table
-from trastienda.streaming.runs import store_batches
+from trastienda.streaming.runs import catch_up, materialize_with_ranges, store_batches
 
 log = logging.getLogger(__name__)
 
-DAILY_SKU_UNITS = {"day": "date", "sku": "string", "units": "bigint", "order_count": "bigint"}
+DAILY_SKU_UNITS = {"day": "date", "sku": "string", "units": "bigint", "order_count": "bigint", "written_by": "bigint"}
 
 
 def ingest_storefront_orders(
@@ -53,25 +54,31 @@ def ingest_storefront_orders(
 
 
 def update_daily_sku_units(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """Keep the storefront's units and orders per day and SKU current, despite repeated and late orders."""
-    table = KeyedTable(spark, f"{root}/current/daily_sku_units", DAILY_SKU_UNITS, ["day", "sku"])
-    orders = (
-        stream_raw(spark, landing, "store_orders")
-        .select("id", leading_date("processed_at", compact=False).alias("day"), "line_items")
-        .where(F.col("day").isNotNull())
-        .dropDuplicates(["id"])
-    )
-    # A stream has no distinct count, so each order also emits one marker for each of its SKUs.
-    items = F.transform("line_items", lambda item: item.withField("is_marker", F.lit(False)))
-    markers = F.transform(
-        F.array_distinct("line_items.sku"),
-        lambda sku: F.struct(sku.alias("sku"), F.lit(0).alias("quantity"), F.lit(True).alias("is_marker")),
-    )
-    totals = (
-        orders.select("day", F.inline(F.concat(items, markers)))
-        .where(F.col("sku").isNotNull())
-        .groupBy("day", "sku")
-        .agg(sum_or_zero("quantity").alias("units"), F.count_if("is_marker").alias("order_count"))
-    )
-    store_batches(totals, table.path, table.upsert)
-    return table.read()
+    """Keep the storefront's units and orders per day and SKU current, despite repeated and late orders.
+
+    An order may come again at any time, so the counted ids are kept in a table and not in streaming
+    state. They and the totals carry the batch that wrote them, which makes a replay harmless.
+    """
+    totals = KeyedTable(spark, f"{root}/current/daily_sku_units", DAILY_SKU_UNITS, ["day", "sku"])
+    counted = Table(spark, f"{totals.path}_orders", {"id": "bigint", "written_by": "bigint"})
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        orders, nearby = materialize_with_ranges(batch.dropDuplicates(["id"]), "id", "day")
+        counted_before = counted.read().where(nearby["id"] & (F.col("written_by") < batch_id))
+        additions = (
+            new_rows(orders, counted_before, ["id"])
+            .select("id", "day", F.inline("line_items"))
+            .where(F.col("sku").isNotNull())
+            .groupBy(*totals.key)
+            .agg(sum_or_zero("quantity").alias("new_units"), F.count_distinct("id").alias("new_order_count"))
+        )
+        stored = additions.join(totals.read().where(nearby["day"]), totals.key, "left")
+        behind = stored.fillna({"units": 0, "order_count": 0, "written_by": -1}).where(F.col("written_by") < batch_id)
+        raised = {name: F.col(name) + F.col(f"new_{name}") for name in ("units", "order_count")}
+        totals.upsert(conform(behind, totals.schema, **raised, written_by=batch_id))
+        counted.append(conform(orders, counted.schema, written_by=batch_id))
+
+    day = leading_date("processed_at", compact=False).alias("day")
+    dated = stream_raw(spark, landing, "store_orders").select("id", day, "line_items").dropna(subset=["day"])
+    catch_up(dated.writeStream.foreachBatch(store), totals.path)
+    return totals.read().drop("written_by")

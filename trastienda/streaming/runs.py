@@ -2,9 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from trastienda.sources.scratch import materialize_with
+
 
 def catch_up(writer: DataStreamWriter, table_path: str) -> None:
     """Process all that has landed, resuming from the checkpoint of the table at `table_path`."""
@@ -18,3 +21,12 @@ def catch_up(writer: DataStreamWriter, table_path: str) -> None:
 def store_batches(stream: DataFrame, table_path: str, store: Callable[[DataFrame], object]) -> None:
     """Catch up, and pass the new or changed rows of each batch to `store`, which must be idempotent."""
     catch_up(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch)), table_path)
+
+
+def materialize_with_ranges(batch: DataFrame, *columns: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Materialize a batch, and give for each column the condition of lying within the batch's range.
+
+    Ids and days land roughly in order, so such a condition lets Parquet skip nearly all of a stored table.
+    """
+    batch, bounds = materialize_with(batch, **{name: F.array(F.min(name), F.max(name)) for name in columns})
+    return batch, {name: F.col(name).between(*map(F.lit, bounds[name])) for name in columns}

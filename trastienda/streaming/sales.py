@@ -8,7 +8,7 @@ from trastienda.sources.raw import read_raw, stream_raw
 from trastienda.streaming.runs import catch_up
 
 
-def append_booked_lines(spark: SparkSession, landing: str, data_dir: str, root: str) -> DataFrame:
+def append_booked_lines(spark: SparkSession, data_dir: str, landing: str, root: str) -> DataFrame:
     """Append the lines of each newly landed header to a history, however late the sale was booked."""
     headers = with_day(stream_raw(spark, landing, "erp_orders"))
     lines = with_lines(headers, read_raw(spark, data_dir, "erp_order_lines")).select(

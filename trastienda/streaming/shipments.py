@@ -10,9 +10,8 @@ from trastienda.operators.timeline import next_event_within
 from trastienda.sources.feeds import identified_records
 from trastienda.sources.raw import stream_raw
 from trastienda.sources.schemas import TIME
-from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import KeyedTable, Table
-from trastienda.streaming.runs import store_batches
+from trastienda.streaming.runs import materialize_with_ranges, store_batches
 
 SIGHTINGS = {"order_id": "bigint", "first_seen": TIME, "record_id": "bigint", "shipping_id": "bigint"}
 DELIVERIES = {"shipping_id": "bigint", "delivered_seen": TIME}
@@ -21,8 +20,9 @@ OUTCOMES = {**SIGHTINGS, **DELIVERIES, "outcome": "string"}
 
 def order_outcomes(sightings: DataFrame, deliveries: DataFrame, days: int) -> DataFrame:
     """Judge each order by its earliest sighting: was its shipment seen delivered within `days` of it?"""
-    orders = materialize(first_by(sightings, ["order_id"], ["first_seen", "record_id"]))
-    relevant = keep_matching(deliveries, orders, ["shipping_id"])
+    earliest = first_by(sightings, ["order_id"], ["first_seen", "record_id"])
+    orders, nearby = materialize_with_ranges(earliest, "shipping_id")
+    relevant = deliveries.where(nearby["shipping_id"])
     matched = next_event_within(orders, relevant, "shipping_id", "first_seen", "delivered_seen", days)
     outcomes = [(F.col("shipping_id").isNull(), "no_shipment"), (F.col("delivered_seen").isNotNull(), "delivered")]
     return matched.withColumn("outcome", first_match(outcomes, "unconfirmed"))
@@ -51,14 +51,16 @@ def update_order_outcomes(spark: SparkSession, landing: str, root: str, days: in
     )
 
     def store(batch: DataFrame) -> None:
-        batch = materialize(batch)
+        batch, nearby = materialize_with_ranges(batch, "order_id", "shipping_id")
         sightings = batch.where(F.col("order_id").isNotNull()).select(*SIGHTINGS)
         delivered = batch.where(F.col("order_id").isNull()).select(*DELIVERIES).distinct()
         # Only the earliest fitting delivery counts, so one that is stored twice does no harm.
         deliveries.append(delivered)
         known = outcomes.read().select(*SIGHTINGS)
         touched = union_sources(
-            sightings, keep_matching(known, sightings, ["order_id"]), keep_matching(known, delivered, ["shipping_id"])
+            sightings,
+            keep_matching(known.where(nearby["order_id"]), sightings, ["order_id"]),
+            keep_matching(known.where(nearby["shipping_id"]), delivered, ["shipping_id"]),
         )
         outcomes.upsert(order_outcomes(touched, deliveries.read(), days))
 
