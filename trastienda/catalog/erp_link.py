@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.catalog.products import products_by_code
-from trastienda.catalog.variants import newest_variants, variant_table
+from trastienda.catalog.variants import variant_table
 from trastienda.functions.literals import relation_id
 from trastienda.functions.text import normalize_key
 from trastienda.operators.keyed import lookup
 from trastienda.sources.raw import read_raw
-from trastienda.sources.schemas import STORE_VARIANTS, texts
-from trastienda.sources.scratch import materialize_with, scratch_folder
+from trastienda.sources.schemas import texts
+from trastienda.sources.scratch import materialize_with
 from trastienda.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,8 @@ def link_variants(table: KeyedTable, products: DataFrame) -> DataFrame:
         changed=F.count_if("changed"),
     )
     if counts["changed"]:
-        table.upsert(stored.drop(*ERP_COLUMNS).join(links.where("changed"), "variant_id"))
+        # Stored rows may hold vectors, whose file size says nothing about their size in a broadcast.
+        table.upsert(stored.drop(*ERP_COLUMNS).hint("merge").join(links.where("changed"), "variant_id"))
     log.info("%d variants, %d products, %d unmatched", counts["variants"], products.count(), counts["unmatched"])
 
     linked = table.read().select("variant_id", "variant_sku", *ERP_COLUMNS)
@@ -59,14 +60,6 @@ def link_variants(table: KeyedTable, products: DataFrame) -> DataFrame:
     return linked
 
 
-def catalog_erp_link(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Link each stored variant to its ERP product by SKU.
-
-    Where the catalogue is not synced, a plain table of each variant's newest row is linked instead.
-    """
-    root = root or scratch_folder(spark)
-    table = variant_table(spark, root)
-    if not table.exists():
-        table = KeyedTable(spark, f"{root}/dim/newest_variants", STORE_VARIANTS, ["variant_id"])
-        table.replace(newest_variants(read_raw(spark, data_dir, "store_variants")))
-    return link_variants(table, read_raw(spark, data_dir, "erp_products"))
+def catalog_erp_link(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Link each variant that the catalogue sync has stored under `root` to its ERP product, by SKU."""
+    return link_variants(variant_table(spark, root), read_raw(spark, data_dir, "erp_products"))

@@ -3,7 +3,6 @@
 from trastienda.functions.sql import (
     blanked,
     feed_records,
-    key_of,
     pair_id,
     pair_label,
     plain_text_of,
@@ -58,14 +57,6 @@ SELECT * EXCLUDE (pulled_at), 1536 AS embedding_size FROM {_CLEAN_VARIANTS}
 WHERE pulled_at = (SELECT max(pulled_at) FROM store_variants)
 """
 
-CATALOG_ERP_LINK_SQL = f"""
-SELECT variant_id, variant_sku, product.id AS erp_id, {pair_id("product_tmpl_id")} AS erp_parent_id,
-       name AS erp_name, default_code AS erp_default_code, {key_of("code")} AS erp_code, barcode AS erp_barcode,
-       is_product_variant AS erp_is_variant
-FROM store_variants LEFT JOIN erp_products AS product ON {key_of("variant_sku")} = {key_of("code")}
-QUALIFY row_number() OVER (PARTITION BY variant_id ORDER BY pulled_at DESC, product.id DESC) = 1
-"""
-
 VARIANT_TABLE_UPSERT_SQL = f"""
 SELECT variant_id, coalesce(old.title, new.title) AS title,
        if(new.id IS NULL, old.variant_price, new.variant_price) AS variant_price,

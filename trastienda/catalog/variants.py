@@ -126,10 +126,11 @@ def product_catalog_export(
     variants, table = read_raw(spark, data_dir, "store_variants", spread=True), variant_table(spark, root)
     sync_variants(table, clean_variants(unsynced(variants, table), keep_default_title), make_encoder)
     pull = materialize(clean_variants(latest_snapshot(variants, "pulled_at"), keep_default_title))
+    vectors = table.read().select("variant_id", "embedding", F.size("embedding").alias("embedding_size"))
     # Vectors can compress a hundredfold on disk, so their file size must not decide on a broadcast.
-    catalog = pull.join(table.read().select("variant_id", "embedding").hint("merge"), "variant_id")
+    catalog = pull.join(vectors.hint("merge"), "variant_id")
     catalog_export(spark, root).replace(catalog)
-    return catalog.select(*VARIANT_COLUMNS, F.size("embedding").alias("embedding_size"))
+    return catalog.select(*VARIANT_COLUMNS, "embedding_size")
 
 
 def product_embeddings(

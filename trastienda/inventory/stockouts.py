@@ -32,7 +32,9 @@ def _product_counts(products: DataFrame, family: StockFamily) -> DataFrame:
 def _never_listed(products: DataFrame, history: DataFrame) -> DataFrame:
     """The family's products that are on the tab on no date. A code counts under its earliest tag only."""
     members = products.where(F.col("tag_rank").isNotNull())
-    claims = union_sources(history.select("sku", F.lit(0).alias("tag_rank")), members.select("sku", "tag_rank"))
+    # Being listed is a claim on the code that comes before every tag's.
+    listed = history.select("sku").distinct().withColumn("tag_rank", F.lit(0))
+    claims = union_sources(listed, members.select("sku", "tag_rank"))
     first_claims = claims.groupBy("sku").agg(F.min("tag_rank").alias("first_claim"))
     claimed = lookup(members, first_claims, "sku")
     return claimed.where(F.col("sku").isNull() | (F.col("tag_rank") == F.col("first_claim")))

@@ -24,7 +24,7 @@ WHOLE_SHOP = 0
 
 def _shelved_products(owned: DataFrame) -> DataFrame:
     """Each product with its `buyers`, once on the `shelf` of its usual category and once on the whole shop's."""
-    shelves = F.array(F.xxhash64("category"), F.lit(WHOLE_SHOP))
+    shelves = F.array("category", F.lit(WHOLE_SHOP))
     return (
         owned.groupBy("product_name", "category")
         .agg(F.count("*").alias("buyers"))
@@ -50,7 +50,8 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     Only those are scored, and the result is the same as from scoring every product. They are asked for
     by tier, so that even a customer who owns nearly everything needs only a few rows.
     """
-    owned = materialize(purchases.groupBy("id_customer", "product_name").agg(F.min("category_name").alias("category")))
+    category = F.min(F.xxhash64("category_name")).alias("category")
+    owned = materialize(purchases.groupBy("id_customer", "product_name").agg(category))
     products = materialize(_shelved_products(owned))
     ranked = running_totals(products, [F.desc("buyers"), "product_name"], partition_by=["shelf"], sums=["buyers"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trastienda.operators.keyed import top_rows
 from trastienda.operators.rows import empty_table
-from trastienda.sources.scratch import materialize, materialize_with
+from trastienda.sources.scratch import broadcast_if_small, materialize, materialize_with
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,7 +91,7 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, count: int, tile_si
 
     items = materialize(items.withColumn("cells", _cells(pivots, ITEM_PIVOTS)))
     queries = materialize(queries.withColumn("cells", _cells(pivots, QUERY_PIVOTS)))
-    tiles = materialize(
+    tiles = broadcast_if_small(
         items.unionByName(queries, allowMissingColumns=True)
         .select("item", "query", F.explode("cells").alias("cell"))
         .groupBy("cell")

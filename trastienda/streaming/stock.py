@@ -1,6 +1,6 @@
 """Reads of the stock sheets as they land."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions.dates import moment
@@ -13,30 +13,43 @@ from trastienda.sources.scratch import materialize_with
 from trastienda.sources.tables import KeyedTable, Table
 from trastienda.streaming.runs import store_batches
 
-SHELF = ["sku", "warehouse"]
-LAST_LEVELS = {**texts(*SHELF), "read_at": TIME, "level": "double"}
-ALERTS = {**texts(*SHELF), "read_at": TIME, "alert": "string", **doubles("previous_level", "level")}
+LAST_LEVELS = {"sku": "string", "read_at": TIME, **doubles(*WAREHOUSES)}
+ALERT_KEY = {**texts("sku", "warehouse"), "read_at": TIME}
+ALERTS = {**ALERT_KEY, "alert": "string", **doubles("previous_level", "level")}
 
 
-def level_changes(reads: DataFrame, last_levels: DataFrame) -> DataFrame:
-    """The levels in `reads` that raise an `alert`, and the newest of each shelf (`is_newest`).
+def _alert(warehouse: str) -> Column:
+    """The warehouse's alert if its level has crossed zero, else null."""
+    level, previous = F.col(warehouse), F.col("previous")[warehouse]
+    alert = F.struct(
+        F.lit(warehouse).alias("warehouse"),
+        F.when(level > 0, "back").otherwise("out").alias("alert"),
+        previous.alias("previous_level"),
+        level.alias("level"),
+    )
+    return F.when((level > 0) != (previous > 0), alert)
+
+
+def follow_levels(reads: DataFrame, last_levels: DataFrame) -> DataFrame:
+    """The reads of a SKU that raise `alerts`, and its newest (`is_newest`), with the levels known by then.
 
-    Levels no newer than the one in `last_levels` have been seen before and are ignored.
+    Reads no newer than the SKU's row in `last_levels` have been seen before and are ignored.
     """
-    levels = lowest_levels(reads, "read_at").unpivot(["sku", "read_at"], WAREHOUSES, "warehouse", "level")
-    known = last_levels.withColumnsRenamed({"read_at": "known_at", "level": "known_level"})
-    unseen = F.col("known_at").isNull() | (F.col("read_at") > F.col("known_at"))
-    fresh = levels.where(F.col("level").isNotNull()).join(known, SHELF, "left").where(unseen)
-
-    in_order = Window.partitionBy(*SHELF).orderBy("read_at")
-    level, previous = F.col("level"), F.col("previous_level")
-    alert = F.when((previous > 0) & (level <= 0), "out").when((previous <= 0) & (level > 0), "back")
-    sequenced = fresh.select(
-        *LAST_LEVELS,
-        F.coalesce(F.lag(level).over(in_order), "known_level").alias("previous_level"),
-        F.lead(level).over(in_order).isNull().alias("is_newest"),
-    )
-    return sequenced.withColumn("alert", alert).where(F.col("alert").isNotNull() | F.col("is_newest"))
+    known = last_levels.select("sku", F.struct("read_at", *WAREHOUSES).alias("known"))
+    unseen = F.col("known").isNull() | (F.col("read_at") > F.col("known.read_at"))
+    fresh = lowest_levels(reads, "read_at").join(known, "sku", "left").where(unseen)
+
+    in_order = Window.partitionBy("sku").orderBy("read_at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    previous = (F.coalesce(F.last(name, True).over(earlier), f"known.{name}").alias(name) for name in WAREHOUSES)
+    sequenced = fresh.withColumns({"previous": F.struct(*previous), "next_at": F.lead("read_at").over(in_order)})
+    return sequenced.select(
+        "sku",
+        "read_at",
+        *(F.coalesce(name, f"previous.{name}").alias(name) for name in WAREHOUSES),
+        F.array_compact(F.array(*map(_alert, WAREHOUSES))).alias("alerts"),
+        F.col("next_at").isNull().alias("is_newest"),
+    ).where((F.size("alerts") > 0) | F.col("is_newest"))
 
 
 def append_stockout_alerts(spark: SparkSession, landing: str, root: str) -> DataFrame:
@@ -45,17 +58,16 @@ def append_stockout_alerts(spark: SparkSession, landing: str, root: str) -> Data
     Reads must land whole and in the order in which they were taken.
     """
     alerts = Table(spark, f"{root}/history/stockout_alerts", ALERTS)
-    last_levels = KeyedTable(spark, f"{root}/current/stock_levels", LAST_LEVELS, SHELF)
+    last_levels = KeyedTable(spark, f"{root}/current/stock_levels", LAST_LEVELS, ["sku"])
 
     def store(reads: DataFrame) -> None:
-        is_alert = F.col("alert").isNotNull()
         changes, seen = materialize_with(
-            level_changes(reads, last_levels.read()), first_alert=F.min(F.when(is_alert, F.col("read_at")))
+            follow_levels(reads, last_levels.read()), first_alert=F.min(F.when(F.size("alerts") > 0, F.col("read_at")))
         )
         # Alerts go first: once the levels have moved on, a replayed batch raises none.
         if seen["first_alert"]:
             recent = alerts.read().where(F.col("read_at") >= moment(seen["first_alert"]))
-            alerts.append(new_rows(changes.where(is_alert), recent, [*SHELF, "read_at"]))
+            alerts.append(new_rows(changes.select("sku", "read_at", F.inline("alerts")), recent, list(ALERT_KEY)))
         last_levels.upsert(changes.where("is_newest"))
 
     store_batches(stream_raw(spark, landing, "stock_sheets"), alerts.path, store)
