@@ -127,6 +127,12 @@ def test_another_spelling_of_a_time_does_not_change_a_post(spark, raw, root):
     )
 
 
+def test_the_late_part_of_a_pull_is_still_synced(spark, raw, root):
+    catalog.product_catalog_sync(spark, raw(store_variants=[variant("early")]), root)
+    synced = catalog.product_catalog_sync(spark, raw(store_variants=[variant("early"), variant("late")]), root)
+    assert tuples(synced, "variant_id") == [("early",), ("late",)]
+
+
 def test_a_price_that_returns_starts_a_new_period(spark, raw):
     pulls = {datetime(2025, 1, 1): "5", FEBRUARY: "5.00", MARCH: "nan", APRIL: "5"}
     data_dir = raw(store_variants=2 * [variant("a", time, variant_price=price) for time, price in pulls.items()])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 from trastienda.functions import dates, documents, literals, markup, money, nested, text
+from trastienda.functions.expressions import literal
 
 
 @pytest.fixture
@@ -64,7 +65,7 @@ def test_recency_limits_are_inclusive(check):
 def test_whole_days_are_24_hours_even_across_a_clock_change(check):
     start = datetime(2024, 9, 7, 23)
     cases = {start + timedelta(hours=hours): hours // 24 for hours in (0, 2, 23, 24, 47, 48, 9000)}
-    check(lambda value: dates.whole_days_between(dates.moment(start), value), cases, "timestamp_ntz")
+    check(lambda value: dates.whole_days_between(literal(start), value), cases, "timestamp_ntz")
 
 
 def test_keys_and_contacts_are_normalized(check):
@@ -142,16 +143,16 @@ def test_dict_entries_agree_with_python(check):
         inner = random_value(depth + 1)
         return generator.choice([*simple, [inner], (inner,), {"email": inner, 7: inner, None: 0}])
 
-    def expected(literal: str) -> str | None:
+    def expected(source: str) -> str | None:
         try:
-            email = ast.literal_eval(literal).get("email")
+            email = ast.literal_eval(source).get("email")
         except SyntaxError:
             return None
         return email if isinstance(email, str) else None
 
     whole = [repr({"before": random_value(), "email": random_value(), "after": random_value()}) for _ in range(300)]
-    cut_off = [literal[: generator.randrange(len(literal))] for literal in whole]
-    cases = {literal: expected(literal) for literal in whole + cut_off}
+    cut_off = [source[: generator.randrange(len(source))] for source in whole]
+    cases = {source: expected(source) for source in whole + cut_off}
     check(lambda value: literals.dict_texts(value, ["email"])["email"], {**cases, "{'email': 'a', 'b': true}": None})
 
 

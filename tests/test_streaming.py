@@ -79,11 +79,11 @@ def test_daily_units_count_a_repeated_order_once_and_a_late_one_too(spark, landi
     def order(number: int, day: str, *items: tuple) -> dict:
         return {"id": number, "processed_at": day, "line_items": [{"sku": s, "quantity": q} for s, q in items]}
 
-    first = [order(1, "2020-01-01T23:00:00-03:00", ("A", 1), ("A", 2), (None, 5)), order(2, "2025-06-01", ("", None))]
+    first = [order(1, "2020-01-01T23:00:00-03:00", ("A", 1), ("A", 2), (None, 5)), order(2, "0001-01-01", ("", None))]
     second = [first[0], order(3, "2020-01-01", ("A", 4)), order(4, "20200101", ("A", 8))]
     job = streaming.update_daily_sku_units
     totals = deliver(landing, "store_orders", first, second, lambda: job(spark, landing, root))
-    assert_rows(totals, [(date(2020, 1, 1), "A", 7, 2), (date(2025, 6, 1), "", 0, 1)])
+    assert_rows(totals, [(date(2020, 1, 1), "A", 7, 2), (date.min, "", 0, 1)])
 
 
 def test_an_old_pull_does_not_overwrite_the_catalog_state(spark, landing, root):

@@ -10,7 +10,7 @@ from trastienda.functions.text import MISSING_WORDS
 from trastienda.operators.changes import SyncCounts, sync_table, unsynced
 from trastienda.operators.embedding import EncoderFactory, embed_column, hashing_encoder
 from trastienda.operators.keyed import latest_by
-from trastienda.operators.rows import earlier_snapshots, latest_snapshot
+from trastienda.operators.rows import earlier_snapshots, latest_snapshot, split_for_costly_work
 from trastienda.sources.exports import CsvExport
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import STORE_VARIANTS, texts
@@ -138,7 +138,7 @@ def product_embeddings(
 ) -> DataFrame:
     """Embed every variant's product key afresh, as a new encoder calls for, and store the vectors."""
     variants = newest_variants(read_raw(spark, data_dir, "store_variants"))
-    keys = variants.select("variant_id", product_key().alias("product_key"))
-    embedded = embed_column(keys, "product_key", "embedding", make_encoder)
+    keys, found = materialize_with(variants.select("variant_id", product_key().alias("product_key")), rows=F.count("*"))
+    embedded = embed_column(split_for_costly_work(keys, found["rows"]), "product_key", "embedding", make_encoder)
     path = f"{root or scratch_folder(spark)}/dim/variant_embeddings"
     return Table(spark, path, dict(embedded.dtypes)).publish(embedded)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.customers.purchases import AS_OF, read_dated_orders
-from trastienda.functions.dates import moment, month_start, recency_bucket
+from trastienda.functions.dates import month_start, recency_bucket
+from trastienda.functions.expressions import literal
 from trastienda.functions.money import money_total
 
 YEAR_BEFORE = AS_OF.replace(year=AS_OF.year - 1)
@@ -43,10 +44,10 @@ def recency_migration(
     """Count how customers moved between recency bands from one moment to a later one."""
 
     def last_order_before(limit: datetime) -> Column:
-        return F.max(F.when(F.col("date_add") < moment(limit), F.col("date_add")))
+        return F.max(F.when(F.col("date_add") < literal(limit), F.col("date_add")))
 
     then, now = last_order_before(start), last_order_before(end)
-    orders = read_dated_orders(spark, data_dir).where(F.col("date_add") < moment(end))
+    orders = read_dated_orders(spark, data_dir).where(F.col("date_add") < literal(end))
     moves = orders.groupBy("id_customer").agg(
         F.when(then.isNull(), NEW_CUSTOMER_BAND).otherwise(recency_bucket(then, start)).alias("from_band"),
         recency_bucket(now, end).alias("to_band"),

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trastienda.functions.expressions import as_column, first_match
+from trastienda.functions.expressions import as_column, first_match, literal
 
 _DASHED_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _COMPACT_DATE = r"(?!0000)\d{8}"
@@ -25,11 +25,6 @@ RECENCY_BANDS = (
 OLDEST_BAND = "más de 4 años"
 
 
-def moment(value: datetime) -> Column:
-    """A wall-clock literal."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
-
-
 def leading_date(text: Column | str, compact: bool = True) -> Column:
     """The real date that a text starts with, as yyyy-MM-dd or, if `compact`, yyyyMMdd; else null.
 
@@ -61,7 +56,7 @@ def parse_timestamp(text: Column | str, strict: bool = False) -> Column:
 def within_days(day: Column | str, first: date | None, last: date) -> Column:
     """Whether a day lies in a range that includes both ends. Without `first` it has no start."""
     day = as_column(day)
-    return day <= last if first is None else day.between(first, last)
+    return day <= literal(last) if first is None else day.between(literal(first), literal(last))
 
 
 def month_start(day: Column | str) -> Column:
@@ -86,5 +81,5 @@ def whole_days_between(earlier: Column | str, later: Column | str) -> Column:
 def recency_bucket(last_time: Column | str, as_of: datetime) -> Column:
     """The first recency band that a time is not too old for. A null time is in the oldest band."""
     last_time = as_column(last_time)
-    bands = [(last_time >= moment(as_of - timedelta(days=days)), label) for days, label in RECENCY_BANDS]
+    bands = [(last_time >= literal(as_of - timedelta(days=days)), label) for days, label in RECENCY_BANDS]
     return first_match(bands, OLDEST_BAND)

@@ -1,6 +1,7 @@
 """Helpers for writing column expressions."""
 
 from collections.abc import Callable, Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: object) -> Column:
+    """Like `lit`, but a time is a wall-clock value whatever the zone, and a date may be of any year."""
+    if isinstance(value, date):
+        return F.lit(value.isoformat()).cast("timestamp_ntz" if isinstance(value, datetime) else "date")
+    return F.lit(value)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, however often `body` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.catalog.variants import active_variants
-from trastienda.functions.expressions import first_match, sum_or_zero
+from trastienda.functions.expressions import first_match, literal, sum_or_zero
 from trastienda.functions.text import normalize_key
 from trastienda.inventory.sheets import FINISHED_GOODS, MAIN_WAREHOUSE, ONLINE_WAREHOUSE, WAREHOUSES, read_tab
 from trastienda.operators.keyed import lookup
@@ -47,7 +47,7 @@ def last_stock_date(sheets: DataFrame) -> date | None:
 
 def levels_on(sheets: DataFrame, day: date | None) -> DataFrame:
     """Each SKU listed on a day, with its level in every warehouse."""
-    return daily_levels(sheets.where(_read_date() == F.lit(day))).drop("date")
+    return daily_levels(sheets.where(_read_date() == literal(day))).drop("date")
 
 
 def stock_on_hand(sheets: DataFrame, day: date | None) -> DataFrame:
@@ -102,7 +102,7 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     stock_date = last_stock_date(sheets)
     recent_units = (
         read_erp_sales(spark, data_dir)
-        .where(F.date_diff(F.lit(stock_date), "day").between(0, COVER_DAYS - 1))
+        .where(F.date_diff(literal(stock_date), "day").between(0, COVER_DAYS - 1))
         .groupBy(F.col("items_product_sku").alias("sku"))
         .agg(F.sum("items_quantity").alias("units"))
     )

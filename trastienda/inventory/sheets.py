@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.dates import moment
+from trastienda.functions.expressions import literal
 from trastienda.sources.exports import scan_csv
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import TIME, doubles
@@ -90,5 +90,5 @@ def load_stock_sheet(
     if read_at is None:
         reads = scan_csv(spark, sheet_path, {**columns, "read_at": TIME}, aliases)
     else:
-        reads = scan_csv(spark, sheet_path, columns, aliases).withColumn("read_at", moment(read_at))
+        reads = scan_csv(spark, sheet_path, columns, aliases).withColumn("read_at", literal(read_at))
     return record_stock(reads, root, family)

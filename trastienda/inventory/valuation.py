@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.dates import moment
 from trastienda.functions.documents import number_field, text_field
+from trastienda.functions.expressions import literal
 from trastienda.functions.money import MONEY
 from trastienda.operators.keyed import append_once, first_by
 from trastienda.operators.rows import conform
@@ -77,6 +77,6 @@ def inventory_value_history(
 ) -> DataFrame:
     """Rebuild the daily inventory value from the ledger readings, in a first load and an increment."""
     root = root or scratch_folder(spark)
-    early = read_raw(spark, data_dir, "api_records").where(F.col("pulled_at") < moment(first_load_at))
+    early = read_raw(spark, data_dir, "api_records").where(F.col("pulled_at") < literal(first_load_at))
     record_inventory_value(value_history(spark, root), early)
     return load_inventory_value(spark, data_dir, root)

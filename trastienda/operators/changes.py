@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.functions.dates import moment
+from trastienda.functions.expressions import literal
 from trastienda.functions.text import blank_nulls
 from trastienda.operators.keyed import latest_by
+from trastienda.operators.rows import split_for_costly_work
 from trastienda.sources.scratch import materialize_with
 from trastienda.sources.tables import KeyedTable
 
@@ -36,9 +37,9 @@ def with_previous(pulls: DataFrame, key: Sequence[str], tracked: Sequence[str])
 
 
 def unsynced(pulls: DataFrame, table: KeyedTable) -> DataFrame:
-    """The pulls after the last one that changed the table. Older ones need not even be read."""
+    """The pulls from the last one that changed the table onwards, since parts of that one may land late."""
     last_change = table.read().agg(F.max(PULLED_AT)).first()[0] if table.exists() else None
-    return pulls.where(F.col(PULLED_AT) > moment(last_change)) if last_change else pulls
+    return pulls.where(F.col(PULLED_AT) >= literal(last_change)) if last_change else pulls
 
 
 def changed_rows(
@@ -86,8 +87,8 @@ def sync_table(
         inserted=F.count_if("is_new"),
         updated=F.count_if(~F.col("is_new")),
     )
-    if any(counts.values()):
-        table.upsert(enrich(changes))
+    if written := sum(counts.values()):
+        table.upsert(enrich(split_for_costly_work(changes, written)))
     else:
         table.create()
     return SyncCounts(**counts)

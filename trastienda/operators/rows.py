@@ -1,12 +1,16 @@
 """Shaping, stacking and comparing whole rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.expressions import quoted
+from trastienda.functions.expressions import literal, quoted
+
+MIN_COSTLY_ROWS_PER_TASK = 1_000
+MAX_COSTLY_ROWS_PER_TASK = 40_000
 
 
 def conform(rows: DataFrame, schema: Mapping[str, str], **values: object) -> DataFrame:
@@ -16,7 +20,7 @@ def conform(rows: DataFrame, schema: Mapping[str, str], **values: object) -> Dat
     `rows` is null.
     """
     sources = {**{name: F.col(quoted(name)) for name in rows.columns if name in schema}, **values}
-    return rows.select(*(F.lit(sources.get(name)).cast(kind).alias(name) for name, kind in schema.items()))
+    return rows.select(*(literal(sources.get(name)).cast(kind).alias(name) for name, kind in schema.items()))
 
 
 def empty_table(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
@@ -64,6 +68,13 @@ def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return merged.where(~F.col("_stored")).drop("_stored")
 
 
+def split_for_costly_work(rows: DataFrame, count: int) -> DataFrame:
+    """Partition `count` rows by their number, where Spark would go by their bytes and make too few tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    fewest, most = (math.ceil(count / size) for size in (MAX_COSTLY_ROWS_PER_TASK, MIN_COSTLY_ROWS_PER_TASK))
+    return rows.repartition(max(1, fewest, min(cores, most)))
+
+
 def pivot_sums(
     rows: DataFrame, keys: Sequence[str], column: str, headers: Mapping[object, str], amount: str
 ) -> DataFrame:

@@ -52,10 +52,11 @@ def running_totals(
     )
 
     earlier_rows = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    within = {f"{name}_within": fold(name).over(earlier_rows) for name, (fold, _) in measures.items()}
     before = {
-        f"{name}_before": combine(F.col(f"{name}_before"), fold(name).over(earlier_rows))
-        for name, (fold, combine) in measures.items()
+        f"{name}_before": combine(F.col(f"{name}_before"), F.col(f"{name}_within"))
+        for name, (_, combine) in measures.items()
     }
-    accumulated = pieces.join(offsets, "_piece").withColumns(before)
+    accumulated = pieces.withColumns(within).join(offsets, "_piece").withColumns(before)
     numbered = accumulated.withColumn("position", F.col("_one_before") + 1)
-    return numbered.drop("_piece", "_one", "_one_before", "_one_overall")
+    return numbered.drop("_piece", "_one", "_one_before", "_one_overall", *within)

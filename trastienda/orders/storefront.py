@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def flatten_orders(orders: DataFrame) -> DataFrame:
-    """One flat row per order document, with '' for any missing text.
+    """One flat row per order document, with '' for any missing text. Other columns are passed on.
 
     The checkout has no field for the tax id (RUT), so buyers enter it as the postal code.
     """
@@ -49,7 +49,8 @@ def flatten_orders(orders: DataFrame) -> DataFrame:
         "items_number": item_count("line_items"),
         "cart": cart_text("line_items"),
     }
-    return orders.select(*(value.alias(name) for name, value in columns.items()))
+    others = [name for name in orders.columns if name not in STORE_ORDERS]
+    return orders.select(*(value.alias(name) for name, value in columns.items()), *others)
 
 
 def backfill_storefront_orders(spark: SparkSession, page_folders: Sequence[str], root: str) -> DataFrame:
@@ -62,10 +63,10 @@ def backfill_storefront_orders(spark: SparkSession, page_folders: Sequence[str],
     if not page_folders:
         raise ValueError("a backfill needs at least one folder of pages")
     batches = (
-        flatten_orders(scan_records(spark, folder, STORE_ORDERS)).withColumn("batch", F.lit(number))
+        scan_records(spark, folder, STORE_ORDERS).withColumn("batch", F.lit(number))
         for number, folder in enumerate(page_folders)
     )
-    orders = stage(first_by(union_sources(*batches), ["order_id"], ["batch"]), partition_by=["batch"])
+    orders = stage(flatten_orders(first_by(union_sources(*batches), ["id"], ["batch"])), partition_by=["batch"])
     path = f"{root}/history/storefront_orders"
     for number, folder in enumerate(page_folders):
         written = append_csv(orders.where(F.col("batch") == number).drop("batch"), path, reset=number == 0)

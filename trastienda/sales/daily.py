@@ -8,8 +8,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.dates import moment, month_start, within_days
-from trastienda.functions.expressions import sum_or_zero
+from trastienda.functions.dates import month_start, within_days
+from trastienda.functions.expressions import literal, sum_or_zero
 from trastienda.operators.rows import conform, single_row, unseen_rows
 from trastienda.sales.lines import ERP_DOCUMENT_TYPE, INVOICE_LINES, sales_channel, with_day, with_lines
 from trastienda.sources.raw import read_raw
@@ -77,21 +77,21 @@ def load_new_sales(
 
     first_day = mark and mark + timedelta(days=1 - lookback_days)
     is_open = within_days("day", first_day, run_at.date())
-    visible = broadcast_if_small(_as_stored(orders).where(is_open & (F.col("booked_at") <= moment(run_at))))
+    is_late = F.col("day") <= literal(mark) if mark else F.lit(False)
+    visible = broadcast_if_small(_as_stored(orders).where(is_open & (F.col("booked_at") <= literal(run_at))))
     # An order's header is the same on all its lines, so equal lines are merged before it is added to them.
     items = with_lines(visible.select("salesinvoiceid", "day", "docnumber"), lines).drop("docnumber")
     items, counts = materialize_with(
         items.groupBy(*items.columns).agg(F.count("*").alias("copies")),
         fetched=sum_or_zero("copies"),
-        of_new_days=F.count_if(F.col("day") > mark) if mark else F.count("*"),
+        of_new_days=F.count_if(~is_late),
     )
     if not counts["fetched"]:
         return LoadAudit(run_at, mark, rows_before)
 
     sales = conform(items.join(visible, ["salesinvoiceid", "day"]), history.schema, doctype_name=ERP_DOCUMENT_TYPE)
     if mark and lookback_days:
-        reopened = stored.where(is_open & (F.col("month") >= first_day.replace(day=1)))
-        is_late = F.col("day") <= mark
+        reopened = stored.where(is_open & (F.col("month") >= literal(first_day.replace(day=1))))
         sales = sales.where(~is_late).unionByName(unseen_rows(sales.where(is_late), reopened))
     added = history.append(sales)
     return LoadAudit(run_at, mark, rows_before, counts["fetched"], added, added - counts["of_new_days"])
@@ -133,6 +133,5 @@ def sales_lookback_load(
     audit_log = Table(spark, f"{root}/history/daily_load_audit", LOAD_AUDIT)
     for run_at in run_times:
         audit = load_daily_sales(spark, data_dir, root, run_at, lookback_days)
-        entry = {**asdict(audit), "run_at": moment(run_at), "rows_after": audit.rows_after}
-        audit_log.append(single_row(spark, LOAD_AUDIT, **entry))
+        audit_log.append(single_row(spark, LOAD_AUDIT, **asdict(audit), rows_after=audit.rows_after))
     return audit_log.read()

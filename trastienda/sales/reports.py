@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trastienda.catalog.products import products_by_code
 from trastienda.functions.dates import iso_year, month_start, week_start
-from trastienda.functions.expressions import first_match, sum_or_zero
+from trastienda.functions.expressions import first_match, literal, sum_or_zero
 from trastienda.functions.literals import relation_label
 from trastienda.functions.money import line_amount, money_total, parse_price
 from trastienda.operators.keyed import aggregate_joined, lookup, top_rows
@@ -123,7 +123,7 @@ def discount_to_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     day, quantity, price = F.col("day"), F.col("items_quantity"), F.col("items_unitprice")
     sales = read_erp_sales(spark, data_dir).where(
-        (day >= F.lit(quoted["since"])) & (quantity > 0) & price.isNotNull()
+        (day >= literal(quoted["since"])) & (quantity > 0) & price.isNotNull()
     )
     in_period = (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     priced = sales.join(periods, (F.col("items_product_sku") == F.col("sku")) & in_period)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.functions.expressions import literal
 from trastienda.operators.keyed import latest_by, new_rows
 from trastienda.operators.rows import conform, empty_table, unseen_rows
 from trastienda.sources import files
@@ -70,7 +71,7 @@ class Table:
         if self.partition_by is not None and self.exists():
             partition = F.col(self.partition_by)
             rows, touched = materialize_with(rows, partitions=F.collect_set(partition))
-            stored = stored.where(partition.isin(touched["partitions"]) | partition.isNull())
+            stored = stored.where(partition.isin(*map(literal, touched["partitions"])) | partition.isNull())
         return self.append(unseen_rows(rows, stored))
 
     def compact(self) -> None:

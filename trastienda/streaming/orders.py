@@ -29,14 +29,14 @@ def ingest_storefront_orders(
     `since_id` skips the orders up to that id. Beyond it, an order is loaded even if it lands after
     higher ids. Lines that cannot be read go to a table beside the target.
     """
-    pages = stream_records(spark, landing, STORE_ORDERS, pages_per_batch)
-    table = Table(spark, target, dict(flatten_orders(pages).drop("date").dtypes))
+    orders = flatten_orders(stream_records(spark, landing, STORE_ORDERS, pages_per_batch)).drop("date")
+    table = Table(spark, target, dict(orders.drop(UNREADABLE_LINE).dtypes))
     rejects = Table(spark, f"{target}_unreadable", {UNREADABLE_LINE: "string"})
-    readable = F.col(UNREADABLE_LINE).isNull()
-    wanted = readable & (F.col("id").isNotNull() if since_id is None else F.col("id") > since_id)
+    order_id, readable = F.col("order_id"), F.col(UNREADABLE_LINE).isNull()
+    wanted = readable & (order_id.isNotNull() if since_id is None else order_id > since_id)
 
     def store(batch: DataFrame) -> None:
-        wanted_id = F.when(wanted, F.col("id"))
+        wanted_id = F.when(wanted, order_id)
         batch, seen = materialize_with(
             batch, first=F.min(wanted_id), last=F.max(wanted_id), unreadable=F.count_if(~readable)
         )
@@ -45,11 +45,11 @@ def ingest_storefront_orders(
             log.warning("%d unreadable lines are set aside in %s", seen["unreadable"], rejects.path)
         if seen["first"] is not None:
             # Ids land roughly in order, so the range lets Parquet skip nearly all stored rows.
-            nearby = table.read().where(F.col("order_id").between(seen["first"], seen["last"]))
-            orders = flatten_orders(batch.where(wanted)).dropDuplicates(["order_id"])
-            log.info("added %d orders", table.append(new_rows(orders, nearby, ["order_id"])))
+            nearby = table.read().where(order_id.between(seen["first"], seen["last"]))
+            incoming = batch.where(wanted).dropDuplicates(["order_id"])
+            log.info("added %d orders", table.append(new_rows(incoming, nearby, ["order_id"])))
 
-    store_batches(pages, target, store)
+    store_batches(orders, target, store)
     return table.read()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from trastienda.functions.expressions import literal
 from trastienda.sources.scratch import materialize_with
 
 
@@ -29,4 +30,4 @@ def materialize_with_ranges(batch: DataFrame, *columns: str) -> tuple[DataFrame,
     Ids and days land roughly in order, so such a condition lets Parquet skip nearly all of a stored table.
     """
     batch, bounds = materialize_with(batch, **{name: F.array(F.min(name), F.max(name)) for name in columns})
-    return batch, {name: F.col(name).between(*map(F.lit, bounds[name])) for name in columns}
+    return batch, {name: F.col(name).between(*map(literal, bounds[name])) for name in columns}

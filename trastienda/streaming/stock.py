@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trastienda.functions.dates import moment
+from trastienda.functions.expressions import literal
 from trastienda.inventory.levels import lowest_levels
 from trastienda.inventory.sheets import WAREHOUSES
 from trastienda.operators.keyed import new_rows
@@ -66,7 +66,7 @@ def append_stockout_alerts(spark: SparkSession, landing: str, root: str) -> Data
         )
         # Alerts go first: once the levels have moved on, a replayed batch raises none.
         if seen["first_alert"]:
-            recent = alerts.read().where(F.col("read_at") >= moment(seen["first_alert"]))
+            recent = alerts.read().where(F.col("read_at") >= literal(seen["first_alert"]))
             alerts.append(new_rows(changes.select("sku", "read_at", F.inline("alerts")), recent, list(ALERT_KEY)))
         last_levels.upsert(changes.where("is_newest"))
 
