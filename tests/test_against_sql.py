@@ -18,7 +18,7 @@ def stated_jobs():
                 yield pytest.param(getattr(jobs, name), sql, id=name)
 
 
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
+@pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
 def test_job_matches_its_sql(spark, job, sql):
     data_dir = sample_folder("sf0.01")
     assert_matches_sql(job(spark, data_dir), sql, data_dir)

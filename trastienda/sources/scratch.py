@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize rows, and compute whole-table aggregates of them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
