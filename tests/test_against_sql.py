@@ -5,20 +5,18 @@ from importlib import import_module
 import pytest
 
 from tests.support import assert_matches_sql, sample_folder
+from trastienda.cli import JOBS
 
 AREAS = ("sales", "orders", "customers", "inventory", "manufacturing", "catalog", "quality", "plans")
+STATEMENTS = {
+    constant.removesuffix("_SQL").lower(): sql
+    for area in AREAS
+    for constant, sql in vars(import_module(f"trastienda.{area}.sql")).items()
+    if constant.endswith("_SQL")
+}
 
 
-def stated_jobs():
-    for area in AREAS:
-        for constant, sql in vars(import_module(f"trastienda.{area}.sql")).items():
-            name = constant.removesuffix("_SQL").lower()
-            jobs = import_module(f"trastienda.{area}")
-            if constant.endswith("_SQL") and name in jobs.__all__:
-                yield pytest.param(getattr(jobs, name), sql, id=name)
-
-
-@pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_job_matches_its_sql(spark, job, sql):
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_sql(spark, job):
     data_dir = sample_folder("sf0.01")
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    assert_matches_sql(JOBS[job](spark, data_dir), STATEMENTS[job], data_dir)

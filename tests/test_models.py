@@ -1,7 +1,8 @@
 """The models: accuracy on data that they did not see, and behaviour on tiny and odd inputs."""
 
+import random
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import islice
 
@@ -14,6 +15,7 @@ from trastienda import models
 from trastienda.customers.sql import DATED_ORDERS
 from trastienda.inventory.sql import MAIN_LEVELS
 from trastienda.models.categories import predict_categories
+from trastienda.models.recommendations import SHOP_WEIGHT, recommend
 from trastienda.sales.sql import SKU_SALES
 
 
@@ -40,6 +42,16 @@ def test_the_forecast_beats_repeating_last_week(spark, sample):
     assert np.abs(predicted - actual).sum() <= 0.95 * np.abs(naive - actual).sum()
 
 
+def test_the_forecast_follows_steady_and_discontinued_skus(spark, raw):
+    def weekly(sku: str, weeks_ago: range) -> list[dict]:
+        days = (date(2025, 6, 1) - timedelta(weeks=week) for week in weeks_ago)
+        return [{"items_product_sku": sku, "issueddate": str(day), "items_quantity": 10.0} for day in days]
+
+    data_dir = raw(legacy_lines=2 * weekly("steady", range(100)) + weekly("discontinued", range(20, 100)))
+    forecast = dict(tuples(models.demand_forecast(spark, data_dir), "sku", "forecast_units"))
+    assert forecast == pytest.approx({"steady": 10, "discontinued": 0}, abs=0.1)
+
+
 def test_the_forecast_sees_no_later_sales_and_stays_finite(spark, raw):
     sold = [("returned", "2025-06-01", -5.0), ("blank", "2025-06-01", None), ("odd", "2025-06-01", float("nan"))]
     later = [("blank", "2025-06-02", 100.0), ("launched", "2025-06-02", 1.0), (None, "2025-06-01", 1.0)]
@@ -64,6 +76,40 @@ def test_stockout_risk_ranks_the_skus_that_ran_out_higher(spark, scale):
     assert area_under_curve(risks.risk, risks.sku.isin(ran_out["sku"].to_pylist())) >= 0.75
 
 
+def test_regulars_score_above_one_time_buyers(spark, raw):
+    regulars = [(n, datetime(2023, 1, 1) + timedelta(days=n + 40 * visit)) for n in range(20) for visit in range(22)]
+    one_timers = [(n, datetime(2023, 1, 1) + timedelta(days=9 * n)) for n in range(20, 60)]
+    orders = [(n, *visit, 1, Decimal(10) if n % 5 else None) for n, visit in enumerate(regulars + one_timers)]
+    scores = models.repeat_purchase_scores(spark, raw(shop_orders=[*orders, (-1, 99, None, 1, None)])).toPandas()
+    assert len(scores) == 60 and ((scores.score > 0.5) == (scores.id_customer < 20)).all()
+
+
+def test_the_skus_that_are_nearly_drained_are_at_risk(spark, raw):
+    def level(sku: int, days_ago: int) -> int:
+        return (sku + days_ago) % 40
+
+    reads = [
+        {"sku": str(sku), "tab": "PT", "read_at": datetime(2025, 6, 23) - timedelta(days=ago), "fv_stock": stock}
+        for sku in range(1, 40)
+        for ago in range(30)
+        for stock in (level(sku, ago), None)
+    ]
+    risks = models.stockout_risk(spark, raw(stock_sheets=reads)).toPandas()
+    assert area_under_curve(risks.risk, risks.on_hand <= 7) >= 0.95
+
+
+def test_five_planted_groups_are_found_and_numbered_by_spend(spark, raw):
+    habits = [(1500, 1, None), (10, 1, 50), (900, 4, 200), (60, 6, 2_000), (2, 30, 9_000)]
+    visits = [
+        (100 * group + n, datetime(2025, 6, 30) - timedelta(days=days_ago + n % 2), 1, value and Decimal(value + n))
+        for group, (days_ago, orders, value) in enumerate(habits)
+        for n in range(12)
+        for _ in range(orders)
+    ]
+    result = models.customer_clusters(spark, raw(shop_orders=[(n, *visit) for n, visit in enumerate(visits)]))
+    assert all(customer // 100 == cluster for customer, cluster in tuples(result, "id_customer", "cluster"))
+
+
 def test_scores_exist_where_there_is_nothing_to_learn_from(spark, raw):
     data_dir = raw(
         shop_orders=[(1, 1, datetime(2024, 12, 31), 1, None), (2, 2, datetime(2025, 1, 1), 1, Decimal(-5))],
@@ -106,6 +152,28 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
     assert len(recommended & later) > len(best_sellers & later)
 
 
+def test_recommendations_equal_scoring_every_product(spark, as_on_a_cluster):
+    generator = random.Random(10)
+    category = {f"p{n:02}": [None, "X", "Y", "Y"][n % 4] for n in range(90)}
+    weights = [1 / rank for rank in range(1, 91)]
+    owned = {n: set(generator.choices(list(category), weights, k=generator.choice([1, 5, 200]))) for n in range(40)}
+    buyers = Counter(product for products in owned.values() for product in products)
+
+    def score(products: set[str], product: str) -> float:
+        shelf = [other for other in buyers if category[other] == category[product]]
+        from_shelf = len(products.intersection(shelf)) * buyers[product] / sum(buyers[other] for other in shelf)
+        return max(from_shelf, (len(products) + SHOP_WEIGHT) * buyers[product] / buyers.total())
+
+    expected = [
+        (customer, *ranked)
+        for customer, products in owned.items()
+        for ranked in enumerate(sorted(set(buyers) - products, key=lambda p: (-score(products, p), p))[:10], 1)
+    ]
+    rows = [(customer, product, category[product]) for customer, products in owned.items() for product in products]
+    purchases = frame(spark, "id_customer int, product_name string, category_name string", rows)
+    assert_rows(recommend(purchases, 10), expected)
+
+
 def test_a_customer_gets_all_unbought_products_if_there_are_few(spark, raw):
     carts = {1: "abc", 2: "a", 3: ["d", None], 4: "z"}
     data_dir = raw(

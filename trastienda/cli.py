@@ -63,4 +63,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=40)

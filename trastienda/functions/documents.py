@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trastienda.functions.expressions import as_column, bind
+from trastienda.functions.expressions import bind
 
 _END_MARK = "end of document"
 
@@ -14,7 +14,7 @@ def json_object(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
     as the head of a list, whose second element is reached only if nothing else follows the object.
     """
-    listed = F.concat(F.lit("["), F.ltrim(as_column(text), F.lit(" \t\r\n")), F.lit(f',"{_END_MARK}"]'))
+    listed = F.concat(F.lit("["), F.btrim(text, F.lit(" \t\r\n")), F.lit(f',"{_END_MARK}"]'))
 
     def head(parsed: Column) -> Column:
         complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK

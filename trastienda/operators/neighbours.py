@@ -25,10 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ITEM_PIVOTS = 3
 QUERY_PIVOTS = 5
-ITEMS_PER_CELL = 256
 # The pivots are broadcast, so their number is limited: 25 MB at 1,536 values each.
 MAX_PIVOTS = 4096
-# A crowded cell is cut into tiles of about this many vectors per side.
+# A task compares about this many vectors per side. An average cell has half as many items, and a
+# crowded one is cut into tiles.
 TILE_SIZE = 2048
 
 
@@ -84,7 +84,7 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, count: int, tile_si
     if not found["items"]:
         return empty_table(spark, {**schema, "rank": "int"})
 
-    wanted_cells = found["items"] * math.comb(ITEM_PIVOTS, 2) / ITEMS_PER_CELL
+    wanted_cells = found["items"] * math.comb(ITEM_PIVOTS, 2) / (tile_size / 2)
     pivot_count = 1 if found["items"] <= tile_size else min(math.ceil(math.sqrt(2 * wanted_cells)), MAX_PIVOTS)
     drawn = items.orderBy(F.xxhash64("item"), "item").limit(pivot_count).toArrow()
     pivots = spark.sparkContext.broadcast(_unit_vectors(drawn["vector"].combine_chunks()))

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.expressions import literal, quoted
@@ -19,8 +19,15 @@ def conform(rows: DataFrame, schema: Mapping[str, str], **values: object) -> Dat
     `values` gives a constant or an expression for a column. A column that is neither there nor in
     `rows` is null.
     """
-    sources = {**{name: F.col(quoted(name)) for name in rows.columns if name in schema}, **values}
-    return rows.select(*(literal(sources.get(name)).cast(kind).alias(name) for name, kind in schema.items()))
+    present = dict(rows.dtypes)
+
+    def column(name: str, kind: str) -> Column:
+        if name in values or name not in present:
+            return literal(values.get(name)).cast(kind).alias(name)
+        source = F.col(quoted(name))
+        return source if present[name] == kind else source.cast(kind).alias(name)
+
+    return rows.select(*(column(name, kind) for name, kind in schema.items()))
 
 
 def empty_table(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
