@@ -48,6 +48,10 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "stopped").isNull())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def stored_files(folder: str) -> list[Path]:
     return sorted(Path(folder).rglob("*"))
 

@@ -1,11 +1,15 @@
 """Every job that has a SQL statement returns what the statement does, on the sample tables."""
 
+import re
 from importlib import import_module
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import assert_matches_sql, physical_plan, sample_folder
 from trastienda.cli import JOBS
+from trastienda.sources.schemas import RAW_TABLES
 
 AREAS = ("sales", "orders", "customers", "inventory", "manufacturing", "catalog", "quality", "plans")
 STATEMENTS = {
@@ -15,8 +19,48 @@ STATEMENTS = {
     if constant.endswith("_SQL")
 }
 
+HOT_COLUMNS = {
+    "erp_order_lines": ["items_product_sku", "sale_order"],
+    "shop_orders": ["id_customer", "date_add", "total_products"],
+    "shop_carts": ["product_name", "id_order"],
+    "erp_products": ["code"],
+    "bom_edges": ["component_product_id", "manufactured_product_id"],
+    "stock_sheets": ["sku"],
+}
+JOBS_WITH_HOT_KEYS = [
+    "invoice_reconciliation",
+    "category_best_sellers",
+    "order_gaps",
+    "customer_metrics",
+    "customer_segments",
+    "basket_pairs",
+    "materials_stockout_report",
+    "bom_levels",
+]
+
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(spark, job):
     data_dir = sample_folder("sf0.01")
-    assert_matches_sql(JOBS[job](spark, data_dir), STATEMENTS[job], data_dir)
+    result = JOBS[job](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[job], data_dir)
+    assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
+
+
+@pytest.fixture(scope="module")
+def crowded_data_dir(tmp_path_factory) -> str:
+    """The smallest sample, in which each hot column has its first value on a third of the rows."""
+    folder = tmp_path_factory.mktemp("crowded")
+    for name in RAW_TABLES:
+        table = pq.read_table(f"{sample_folder('sf0.001')}/{name}.parquet")
+        rows = table.to_pylist()
+        for offset, column in enumerate(HOT_COLUMNS.get(name, ())):
+            for row in rows[offset::3]:
+                row[column] = table[column].drop_null()[0].as_py()
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", JOBS_WITH_HOT_KEYS)
+def test_job_is_exact_when_one_key_holds_a_third_of_the_rows(spark, as_on_a_cluster, crowded_data_dir, job):
+    assert_matches_sql(JOBS[job](spark, crowded_data_dir), STATEMENTS[job], crowded_data_dir)

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import assert_rows, landed, stored_files, tuples
+from tests.support import assert_rows, landed, physical_plan, stored_files, tuples
 from trastienda import catalog
 from trastienda.catalog.posts import post_table
 from trastienda.catalog.variants import catalog_export, variant_table
@@ -78,7 +78,7 @@ def test_stored_embeddings_are_read_without_encoding_again(spark, raw):
     data_dir = raw(store_variants=[variant("a"), variant("a", MARCH, variant_title="1 L")])
     embedded = catalog.product_embeddings(spark, data_dir, make_encoder=marking(3))
     assert tuples(embedded) == [("a", "Serum - 1 L", [3.0] * 1536)]
-    assert "Python" not in embedded._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in physical_plan(embedded)
 
 
 def test_links_follow_the_product_master_and_outlast_a_sync(spark, raw, root):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, physical_plan, tuples
 from trastienda.operators.changes import sync_table
 from trastienda.operators.embedding import embed_column
 from trastienda.operators.graphs import all_paths, connected_components
@@ -62,7 +62,7 @@ def test_a_hot_key_is_split_between_a_grouped_table_and_an_aggregation(spark, as
     joined = lookup(facts, facts.groupBy("key").agg(F.max("id").alias("last")), "key")
     result = aggregate_joined(joined, ["key"], F.count_if(F.col("id") < F.col("last")))
     assert dict(result.collect())[0] == 9_999
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(result)
 
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]])

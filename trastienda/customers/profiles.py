@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trastienda.customers.interests import INTERESTS, interest_labels
 from trastienda.customers.purchases import OWN_EMAIL, customer_summary, read_purchases
 from trastienda.functions.documents import field, text_field
-from trastienda.functions.expressions import bind, compute_once
+from trastienda.functions.expressions import compute_once
 from trastienda.functions.literals import dict_texts
 from trastienda.functions.nested import nested_value
 from trastienda.functions.text import normalize_email, normalize_phone
@@ -27,13 +27,11 @@ CONTACT_FIELDS = ("email", "phone_number")
 def profile_contact(document: Column | str) -> Column:
     """The `email` and `phone_number` of a profile, whose attributes are an object or a dict literal.
 
-    The struct itself is null if the attributes are text that is not a complete dict.
+    The struct itself is null if the attributes are missing, or are neither an object nor a complete dict.
     """
+    is_object = field(document, "attributes", "struct<email:variant>").isNotNull()
     from_object = F.struct(*(text_field(field(document, "attributes"), name).alias(name) for name in CONTACT_FIELDS))
-    return bind(
-        text_field(document, "attributes"),
-        lambda literal: F.when(literal.isNull(), from_object).otherwise(dict_texts(literal, CONTACT_FIELDS)),
-    )
+    return F.when(is_object, from_object).otherwise(dict_texts(text_field(document, "attributes"), CONTACT_FIELDS))
 
 
 def profile_contacts(records: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def profile_dimension(spark: SparkSession, data_dir: str, root: str | None = Non
         unreadable=F.count_if(F.col("contact").isNull()),
     )
     if found["unreadable"]:
-        log.warning("%d profiles have unreadable attributes and get no email", found["unreadable"])
+        log.warning("%d profiles have no readable attributes and get no email", found["unreadable"])
     dimension = profiles.select(nested_value("contact", "email").alias("email"), *FEEDS["profiles"])
     return write_csv(dimension, f"{root or scratch_folder(spark)}/dim/profiles")
 

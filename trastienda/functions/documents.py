@@ -31,16 +31,13 @@ def field(document: Column | str, name: str, data_type: str = "variant") -> Colu
     return F.try_variant_get(document, f"$.{name}", data_type)
 
 
-def _field_of_kind(document: Column | str, name: str, kinds: str, data_type: str) -> Column:
-    kind = F.schema_of_variant(field(document, name))
-    return F.when(kind.rlike(f"^({kinds})"), field(document, name, data_type))
-
-
 def text_field(document: Column | str, name: str) -> Column:
     """A top-level field if it is JSON text, else null."""
-    return _field_of_kind(document, name, "STRING", "string")
+    is_text = F.schema_of_variant(field(document, name)) == "STRING"
+    return F.when(is_text, field(document, name, "string"))
 
 
 def number_field(document: Column | str, name: str, data_type: str) -> Column:
     """A top-level field if it is a JSON number, else null."""
-    return _field_of_kind(document, name, "BIGINT|DECIMAL|DOUBLE", data_type)
+    is_number = F.schema_of_variant(field(document, name)).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, field(document, name, data_type))
