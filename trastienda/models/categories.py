@@ -52,5 +52,5 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each product's category from its name, to fill gaps and to reveal wrong categories."""
-    products = read_raw(spark, data_dir, "erp_products")
+    products = read_raw(spark, data_dir, "erp_products", spread=True)
     return predict_categories(products.select("id", "name", relation_label("categ_id").alias("category")))
