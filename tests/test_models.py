@@ -12,12 +12,25 @@ import pytest
 
 from tests.support import assert_rows, frame, landed, run_sql, sample_folder, tuples
 from trastienda import models
+from trastienda.catalog.sql import ERP_PRODUCT_ATTRIBUTES_SQL
 from trastienda.customers.sql import DATED_ORDERS
 from trastienda.inventory.sql import MAIN_LEVELS
 from trastienda.models.categories import predict_categories
 from trastienda.models.recommendations import SHOP_WEIGHT, recommend
 from trastienda.sales.sql import SKU_SALES
 
+# The columns of each model's result that do not depend on what it has learned.
+FACTS = {
+    models.repeat_purchase_scores: f"""
+        SELECT id_customer, count(*) AS past_orders FROM {DATED_ORDERS} WHERE date_add < '2025-01-01' GROUP BY ALL""",
+    models.customer_clusters: f"""
+        SELECT id_customer, DATE '2025-07-01' - CAST(max(date_add) AS DATE) AS recency_days, count(*) AS num_orders,
+               coalesce(sum(total_products), 0) AS spend
+        FROM {DATED_ORDERS} WHERE date_add < '2025-07-01' GROUP BY ALL""",
+    models.stockout_risk: f"SELECT sku, level AS on_hand FROM {MAIN_LEVELS} WHERE day = '2025-06-23' AND level > 0",
+    models.product_category_model: f"SELECT id, category FROM ({ERP_PRODUCT_ATTRIBUTES_SQL})",
+}
+
 
 @pytest.fixture
 def sample() -> str:
@@ -29,6 +42,13 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+@pytest.mark.parametrize("job", FACTS, ids=lambda job: job.__name__)
+def test_a_model_returns_the_right_rows_and_facts(spark, job):
+    data_dir = sample_folder("sf0.01")
+    facts = run_sql(FACTS[job], data_dir)
+    assert_rows(job(spark, data_dir).select(facts.column_names), tuples(facts))
+
+
 def test_the_forecast_beats_repeating_last_week(spark, sample):
     weekly = f"""SELECT sku, CAST(date_trunc('week', day) AS DATE) AS week, coalesce(sum(items_quantity), 0) AS units
                  FROM {SKU_SALES} GROUP BY ALL"""
