@@ -12,9 +12,10 @@ nothing if that holds and is forbidden otherwise. Both kinds of model give the i
 
 import math
 import os
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import takewhile
 from pathlib import Path
 from typing import NamedTuple
@@ -31,21 +32,21 @@ from trastienda.llm.words import list_array, offsets_of, slices, text_chunks
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-REMEMBERED_STATES = 100_000
+REMEMBERED_STATES = 120_000
+REMEMBERED_DEPTH = 16
 REMEMBERED_PAIRS = 100_000
 CHUNK_IDS = 2**20
 
 
 class _Path(NamedTuple):
-    """The best way to a boundary: its score, its last piece, the way before that, and its first piece."""
+    """A segmentation, by backpointers. Its `first` piece tells at once whether two paths have converged."""
 
-    score: float
-    last: str
     before: "_Path | None"
+    last: str
     first: str
 
-    def then(self, piece: str, score: float) -> "_Path":
-        return _Path(score, piece, self, self.first or piece)
+    def then(self, piece: str) -> "_Path":
+        return _Path(self, piece, self.first or piece)
 
     def pieces(self) -> list[str]:
         backwards, path = [], self
@@ -55,28 +56,27 @@ class _Path(NamedTuple):
         return backwards[::-1]
 
 
-_START = _Path(0.0, "", None, "")
+# For each boundary still alive: the text read since, and the best path to it with its score. The last is the end.
+_Window = tuple[tuple[str, _Path, float], ...]
+_EMPTY_PATH = _Path(None, "", "")
+_EMPTY_WINDOW = (("", _EMPTY_PATH, 0.0),)
 
 
 @dataclass(slots=True)
 class _State:
-    """The text since the last commit: where each next character leads, and its ids if none follows."""
+    """The search since its last commit, with the steps taken from it so far and its ids if nothing follows."""
 
-    steps: dict[str, tuple[tuple[int, ...], "_State"]]
-    undecided: str
+    window: _Window
     last_ids: tuple[int, ...]
+    steps: dict[str, tuple[tuple[int, ...], "_State"]]
 
 
-def _commit(window: dict[str, _Path]) -> list[str]:
-    """Take from the window's paths the pieces with which all of them begin."""
-    routes = {text: path.pieces() for text, path in window.items()}
-    agreed = [column[0] for column in takewhile(lambda column: len(set(column)) == 1, zip(*routes.values()))]
-    for text, route in routes.items():
-        path = _START
-        for piece in route[len(agreed) :]:
-            path = path.then(piece, 0.0)
-        window[text] = _Path(window[text].score, window[text].last, path.before, path.first)
-    return agreed
+def _commit(window: _Window) -> tuple[list[str], _Window]:
+    """The pieces with which all paths begin, and the window without them."""
+    routes = [path.pieces() for _, path, _ in window]
+    agreed = [column[0] for column in takewhile(lambda column: len(set(column)) == 1, zip(*routes))]
+    rests = (reduce(_Path.then, route[len(agreed) :], _EMPTY_PATH) for route in routes)
+    return agreed, tuple((since, rest, score) for (since, _, score), rest in zip(window, rests))
 
 
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
@@ -106,8 +106,7 @@ class PieceModel:
                 self._ids[piece], self._scores[piece] = number, model.get_score(number)
         self._surfaces = pa.array(surfaces, pa.binary())
         self._beginnings = {piece[:end] for piece in self._ids for end in range(1, len(piece))}
-        self._longest = max(map(len, self._ids))
-        self._unknown_score = min(self._scores.values()) - 10
+        self._unknown_id, self._unknown_score = model.unk_id(), min(self._scores.values()) - 10
         self._adds_space = model.normalize("a").startswith(SPACE_MARK)
         self._spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
         self._step_score = self._likelihood if _is_unigram(model) else lru_cache(REMEMBERED_PAIRS)(self._stability)
@@ -127,65 +126,72 @@ class PieceModel:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return 0.0 if symbols[-1] == piece else -math.inf
 
-    def _numbers(self, pieces: list[str]) -> Iterator[int]:
+    def _numbers(self, pieces: list[str]) -> tuple[int, ...]:
+        numbers = []
         for piece in pieces:
-            if piece in self._ids:
-                yield self._ids[piece]
-            elif self._byte_ids:
-                yield from (self._byte_ids[byte] for byte in piece.encode())
+            if piece in self._ids or not self._byte_ids:
+                numbers.append(self._ids.get(piece, self._unknown_id))
             else:
-                yield self._processor.unk_id()
-
-    def stream(self, text: str, ends: bool) -> tuple[tuple[int, ...], str]:
-        """The ids that are final once `text` is read, and the rest of it. If the text `ends`, all are final."""
-        committed: list[int] = []
-        window = {"": _START}
-        for character in text:
-            best, alive = None, {}
-            for since, path in window.items():
-                since += character
-                if since in self._ids or len(since) == 1:
-                    score = path.score + self._step_score(path.last, since)
-                    if best is None or score > best.score:
-                        best = path.then(since, score)
-                if since in self._beginnings:
-                    alive[since] = path
-            window = {**alive, "": best}
-            if all(path.first == best.first for path in alive.values()):
-                committed.extend(self._numbers(_commit(window)))
-        undecided = window[""].pieces()
-        return ((*committed, *self._numbers(undecided)), "") if ends else (tuple(committed), "".join(undecided))
-
-    def _state(self, undecided: str) -> _State:
+                numbers.extend(self._byte_ids[byte] for byte in piece.encode())
+        return tuple(numbers)
+
+    def advance(self, window: _Window, character: str) -> tuple[tuple[int, ...], _Window]:
+        """One step of the search: the ids that the character makes final, and the window after it."""
+        alive, best, best_score = [], None, -math.inf
+        for since, path, score in window:
+            since = sys.intern(since + character)
+            if since in self._beginnings:
+                alive.append((since, path, score))
+            if since in self._ids or len(since) == 1:
+                score += self._step_score(path.last, since)
+                if score > best_score:
+                    best, best_score = path.then(since), score
+        window = (*alive, ("", best, best_score))
+        if any(path.first != best.first for _, path, _ in alive):
+            return (), window
+        pieces, window = _commit(window)
+        return self._numbers(pieces), window
+
+    def _state(self, window: _Window) -> _State:
+        pieces = window[-1][1].pieces()
+        undecided = "".join(pieces)
         if undecided not in self._states:
-            self._states[undecided] = _State({}, undecided, self.stream(undecided, ends=True)[0])
+            self._states[undecided] = _State(window, self._numbers(pieces), {})
         return self._states[undecided]
 
+    def _forget_states(self) -> None:
+        while self._states:
+            self._states.popitem()[1].steps.clear()
+
+    def _learn_step(self, state: _State, character: str, rest: Iterator[str]) -> tuple[tuple[int, ...], _State]:
+        committed, window = self.advance(state.window, character)
+        if len(state.last_ids) <= REMEMBERED_DEPTH:
+            return state.steps.setdefault(character, (committed, self._state(window)))
+        # Paths may stay apart all along a periodic word. Such steps do not recur, so the rest is just read on.
+        ids = list(committed)
+        for character in rest:
+            committed, window = self.advance(window, character)
+            ids += committed
+        return (*ids, *self._numbers(window[-1][1].pieces())), self._state(_EMPTY_WINDOW)
+
     def _encode_words(self, words: Iterable[str]) -> pa.ListArray:
         """Stream each word. A step depends only on the undecided text and the character, so it is remembered."""
-        ids, offsets, start = [], [0], self._state("")
+        ids, offsets, start = [], [0], self._state(_EMPTY_WINDOW)
         for word in words:
-            if len(self._states) > REMEMBERED_STATES:
-                self._states = {}
-                start = self._state("")
             state, characters = start, iter(word)
             for character in characters:
                 try:
                     committed, state = state.steps[character]
                 except KeyError:
+                    if len(self._states) > REMEMBERED_STATES:
+                        self._forget_states()
+                        start = self._state(_EMPTY_WINDOW)
                     committed, state = self._learn_step(state, character, characters)
                 ids += committed
             ids += state.last_ids
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    def _learn_step(self, state: _State, character: str, rest: Iterator[str]) -> tuple[tuple[int, ...], _State]:
-        """Paths may stay apart all along a periodic text. That is not worth remembering, and is read in one go."""
-        if len(state.undecided) > 2 * self._longest:
-            return self.stream(state.undecided + character + "".join(rest), ends=True)[0], self._state("")
-        committed, undecided = self.stream(state.undecided + character, ends=False)
-        return state.steps.setdefault(character, (committed, self._state(undecided)))
-
     def _normalize(self, text: str) -> str:
         """A literal space mark, which the library would turn into a space, is kept where nothing else changes."""
         normal = self._processor.normalize(text).replace(SPACE_MARK, " ")
@@ -213,13 +219,16 @@ class PieceModel:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         known = (numbers >= 0) & (numbers < len(self._surfaces))
-        surfaces = self._surfaces.take(np.where(known, numbers, self._processor.unk_id()))
+        surfaces = self._surfaces.take(np.where(known, numbers, self._unknown_id))
         joined = pc.binary_join(list_array(surfaces, pc.list_value_length(ids).fill_null(0).to_numpy()), b"")
         texts = [data.removeprefix(b" " * self._adds_space).decode(errors="replace") for data in joined.to_pylist()]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
-_load_model = lru_cache(1)(PieceModel)
+@lru_cache(1)
+def _load_model(serialized: bytes) -> PieceModel:
+    """One model per Python worker, so that its remembered steps outlive a task."""
+    return PieceModel(serialized)
 
 
 class PieceTokenizer:
