@@ -6,11 +6,12 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trastienda.functions.expressions import bind
+from trastienda.functions.expressions import as_column, bind
 from trastienda.functions.text import character, strip
 
 # A run of comments, script or style elements with their content, and tags. Any other '<' is text.
-_MARKUP_RUN = r"(?is)(?:<(?:!--.*?-->|(script|style)(?=[\s/>]).*?</\1\s*>|[a-z/!?][^>]*+>))++"
+# A comment, script or style that is never closed runs to the end.
+_MARKUP_RUN = r"(?is)(?:<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*+>|\z)|[a-z/!?][^>]*+>))++"
 
 
 def _code_point(entity: Column) -> Column:
@@ -43,7 +44,10 @@ def decode_entities(text: Column | str) -> Column:
 
 
 def _visible_text(html: Column | str) -> Column:
-    return F.coalesce(decode_entities(F.regexp_replace(html, _MARKUP_RUN, " ")), F.lit(""))
+    """Markup is sought only up to the last '>', where no attempt to match can fail. That keeps the time linear."""
+    tail = F.substring_index(html, ">", -1)
+    head = F.left(as_column(html), F.length(html) - F.length(tail))
+    return F.coalesce(decode_entities(F.concat(F.regexp_replace(head, _MARKUP_RUN, " "), tail)), F.lit(""))
 
 
 def plain_text(html: Column | str) -> Column:
