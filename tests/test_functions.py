@@ -2,6 +2,7 @@
 
 import ast
 import random
+import time
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -170,7 +171,7 @@ def test_money_mean_rounds_half_up_exactly(check):
 
 
 def test_amounts_and_prices(check):
-    amounts = {1.005: "1.01", -1.005: "-1.01", 0.004: "0", None: "0", float("inf"): "0"}
+    amounts = {1.005: "1.01", -1.005: "-1.01", 0.004: "0", None: "0", 7801234567890.5: "7801234567890.5"}
     cases = {quantity: Decimal(amount) for quantity, amount in amounts.items()}
     check(lambda value: money.line_amount(value, F.lit(Decimal("1.00"))), cases, "double")
     refused = dict.fromkeys([None, "", "nan", "-1", "1.", "1.234", "1e3", " 1", "1\n", "1" * 17])
@@ -185,3 +186,17 @@ def test_carts_and_notes(check):
     first, second, blank = ({"name": "giro", "value": value} for value in ("a", "b", None))
     notes = [([first, second, None], "b"), ([first, blank], ""), ([], ""), (None, "")]
     check(lambda value: nested.note_value(value, "giro"), notes, "array<struct<name:string,value:string>>")
+
+
+@pytest.mark.parametrize("quantity", [float("inf"), float("nan"), 1e27])
+def test_an_amount_that_cannot_be_held_fails_instead_of_counting_as_zero(check, quantity):
+    with pytest.raises(SparkRuntimeException, match="no amount of money"):
+        check(lambda value: money.line_amount(value, F.lit(Decimal("1.00"))), {quantity: None}, "double")
+
+
+def test_a_megabyte_of_unclosed_markup_is_cleaned_in_linear_time(check):
+    texts = {"a<b " * 250_000: ("a<b " * 250_000).strip(), "<!--" * 250_000: "<!--" * 250_000}
+    texts |= {"a" + "<!-- >" * 170_000: "a", "a" + "<script>" * 125_000: "a"}
+    started = time.monotonic()
+    check(markup.plain_text, texts)
+    assert time.monotonic() - started < 30

@@ -28,9 +28,16 @@ def money_mean(total: Column, count: Column) -> Column:
 
 
 def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:
-    """Quantity times price, rounded half away from zero to cents; 0 if either is missing."""
-    amount = as_column(quantity).try_cast("decimal(28,16)") * as_column(unit_price)
-    return F.coalesce(amount, F.lit(0)).cast(MONEY_TOTAL)
+    """Quantity times price, rounded half away from zero to cents; 0 if either is null.
+
+    An amount that is not a number, or too large for `MONEY_TOTAL`, fails the job rather than distort a sum.
+    """
+    quantity, unit_price = as_column(quantity), as_column(unit_price)
+    # A double has 17 significant digits, so a quantity too large for the first type loses none in the second.
+    products = (F.try_multiply(quantity.try_cast(exact), unit_price) for exact in ("decimal(28,16)", "decimal(38,6)"))
+    failure = F.raise_error(F.format_string("%s units at %s are no amount of money", quantity, unit_price))
+    missing = F.when(quantity.isNull() | unit_price.isNull(), F.lit(0).cast(MONEY_TOTAL))
+    return F.coalesce(missing, *(product.try_cast(MONEY_TOTAL) for product in products), failure)
 
 
 def parse_price(text: Column | str) -> Column:
