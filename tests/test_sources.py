@@ -148,3 +148,26 @@ def test_scratch_space_is_never_machine_local_on_a_cluster():
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})).startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}))
+
+
+def test_small_batches_are_merged_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "a table"), SCHEMA, partition_by="name")
+    table.MAX_BATCHES = 3
+    table.append(frame(spark, SCHEMA, [(number, "old") for number in range(100)]), delivery=0)
+    first = table.folders()[0]
+    for delivery in range(1, 6):
+        table.append(frame(spark, SCHEMA, [(-delivery, None)]), delivery=delivery)
+        assert table.folders()[0] == first and len(table.folders()) <= 3
+    assert sorted(tuples(table.read(), "id")) == [(number,) for number in range(-5, 100)]
+    assert (table.count(), table.last_tag("delivery"), table.partitions()) == (105, 5, ["old"])
+    # Three single rows were merged first. They outweigh the next two, which were therefore merged alone.
+    assert len(table.superseded_folders()) == 3 + 2
+
+
+def test_a_file_without_line_breaks_in_its_cells_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    sheet = tmp_path / "large.csv"
+    sheet.write_text("name,id\n" + "".join(f'"a, ""b""",{number}\n' for number in range(5000)))
+    rows = scan_csv(spark, str(sheet), SCHEMA, single_line=True)
+    assert rows.rdd.getNumPartitions() > 5
+    assert_rows(rows, [(number, 'a, "b"') for number in range(5000)])

@@ -43,6 +43,12 @@ def union_sources(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def drop_columns(rows: DataFrame, names: Sequence[str] = (), suffixes: Sequence[str] = ()) -> DataFrame:
+    """Drop the columns that have one of these names or endings, in any case. Absent ones are ignored."""
+    endings = tuple(suffix.lower() for suffix in suffixes)
+    return rows.drop(*names, *(name for name in rows.columns if name.lower().endswith(endings)))
+
+
 def exclude_values(rows: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
     """Remove the rows that hold one of `values`. Rows with a null stay."""
     return rows.where(F.col(column).isNull() | ~F.col(column).isin(list(values)))
@@ -82,6 +88,23 @@ def split_for_costly_work(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartition(max(1, fewest, min(cores, most)))
 
 
+def pivot_headers(rows: DataFrame, column: str, reserved: Sequence[str]) -> dict[str, str]:
+    """A column name for each text in `column`. Names that are empty, reserved or equal but for case get a `_`."""
+    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    values = sorted(value for (value,) in rows.select(column).distinct().take(limit + 1))
+    if len(values) > limit:
+        raise ValueError(f"there are over {limit} {column}s; raise spark.sql.pivotMaxValues to publish them")
+    taken = {"", *(name.lower() for name in reserved)}
+    headers = {}
+    for value in values:
+        header = value
+        while header.lower() in taken:
+            header += "_"
+        taken.add(header.lower())
+        headers[value] = header
+    return headers
+
+
 def pivot_sums(
     rows: DataFrame, keys: Sequence[str], column: str, headers: Mapping[object, str], amount: str
 ) -> DataFrame:

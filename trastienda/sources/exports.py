@@ -1,5 +1,6 @@
 """CSV exchange with spreadsheets and other tools."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -43,6 +44,9 @@ def with_json_cells(rows: DataFrame) -> DataFrame:
 class CsvExport(Table):
     """A table of CSV files, each with a header. Lists and structs are written as JSON text."""
 
+    # Other tools pick the batches up one by one, so they are never merged.
+    MAX_BATCHES = math.inf
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = with_json_cells(rows).write.format("csv")
         return writer.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
@@ -74,16 +78,31 @@ def _typed_cell(name: str, data_type: str) -> Column:
     return F.coalesce(value, F.when(F.trim(cell) != "", failure)).alias(name)
 
 
+def read_cells(spark: SparkSession, path: str | list[str], single_line: bool = False) -> DataFrame:
+    """Every column of CSV files as text.
+
+    A file is read by one task, unless `single_line` declares that no cell holds a line break.
+    """
+    return spark.read.options(**_READING).csv(path, multiLine=not single_line)
+
+
+def typed_cells(cells: DataFrame, schema: Schema) -> DataFrame:
+    """The columns of `schema`. Blank cells are null. A missing column or a cell of the wrong type fails."""
+    return cells.select(*(_typed_cell(name, data_type) for name, data_type in schema.items()))
+
+
 def scan_csv(
-    spark: SparkSession, path: str | list[str], schema: Schema, aliases: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    schema: Schema,
+    aliases: Mapping[str, str] | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read the columns of `schema` by name from CSV files, whatever else they hold and in any order.
 
-    `aliases` maps other headers to those names. Blank cells are null. A missing column or a cell of
-    the wrong type fails.
+    `aliases` maps other headers to those names.
     """
-    cells = spark.read.options(**_READING).csv(path).withColumnsRenamed(dict(aliases or {}))
-    return cells.select(*(_typed_cell(name, data_type) for name, data_type in schema.items()))
+    return typed_cells(read_cells(spark, path, single_line).withColumnsRenamed(dict(aliases or {})), schema)
 
 
 def scan_or_empty(

@@ -1,5 +1,7 @@
 """Folder listings and markers on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, found in one call."""
+    file_system, location = _locate(spark, re.sub(r"([][{}*?\\])", r"\\\1", folder) + "/" + pattern)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    return [path.toString() for path in paths or ()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it exists."""
     file_system, location = _locate(spark, path)

@@ -33,6 +33,9 @@ def stream_records(spark: SparkSession, landing: str, schema: Schema, pages_per_
     return reader.json(landing, columnNameOfCorruptRecord=UNREADABLE_LINE, recursiveFileLookup=True)
 
 
-def stream_raw(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """Read the Parquet files of a raw table as they land. A batch holds every file not seen yet."""
-    return spark.readStream.schema(ddl(RAW_TABLES[table])).parquet(landing, recursiveFileLookup=True)
+def stream_raw(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet files of a raw table as they land. Without a limit, a batch holds every file not seen yet."""
+    reader = spark.readStream.schema(ddl(RAW_TABLES[table]))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing, recursiveFileLookup=True)

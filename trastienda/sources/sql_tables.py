@@ -1,6 +1,5 @@
 """Keyed tables in Spark's SQL catalog, for consumers that query by name."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trastienda.functions.expressions import quoted
 from trastienda.operators.keyed import new_rows, update_by_key
 from trastienda.operators.rows import conform
+from trastienda.sources import files
 from trastienda.sources.schemas import Schema, ddl
 
 
@@ -16,7 +16,10 @@ def _string_literal(text: str) -> str:
 
 
 class SqlTable:
-    """An external Parquet table whose files lie under `path`."""
+    """An external Parquet table whose files lie in numbered folders under `path`.
+
+    The last finished folder is the table, so it outlives a catalog that is held only in memory.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark = spark
@@ -27,11 +30,15 @@ class SqlTable:
         return self.spark.catalog.tableExists(self.name)
 
     def create(self, schema: Schema) -> None:
-        """Create the typed table, unless it exists."""
-        location = _string_literal(self._new_location())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(schema)}) USING parquet LOCATION {location}"
-        )
+        """Create the typed table, unless it exists. Files that an earlier process left are registered again."""
+        finished = [place for place in self._locations() if files.exists(self.spark, f"{place}/_SUCCESS")]
+        if finished:
+            schema = {**schema, **dict(self.spark.read.parquet(finished[-1], mergeSchema=True).dtypes)}
+        location = _string_literal(finished[-1] if finished else self._new_location())
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(schema)}) USING parquet LOCATION {location}")
+        if finished:
+            self._point_to(finished[-1])
+            self.add_columns(schema)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -57,8 +64,17 @@ class SqlTable:
         inserted = conform(new_rows(changes, stored, key), dict(stored.dtypes))
         location = self._new_location()
         update_by_key(stored, changes, key, columns).unionByName(inserted).write.parquet(location)
+        self._point_to(location)
+
+    def _point_to(self, location: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_string_literal(location)}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in files.child_names(self.spark, self.path) if name.isdigit())
+
+    def _locations(self) -> list[str]:
+        return [f"{self.path}/{number}" for number in self._numbers()]
+
     def _new_location(self) -> str:
-        return f"{self.path}/{uuid.uuid4().hex}"
+        return f"{self.path}/{max(self._numbers(), default=-1) + 1}"

@@ -3,10 +3,11 @@
 A table is a folder of ordinary Spark outputs, `version=<n>/batch=<m>`. Replacing starts a version and
 appending adds a batch to the current one. A batch counts once Spark has put `_SUCCESS` in it, so a
 run that stops half-way leaves the table as it was. Nothing is overwritten or deleted. A table has one
-writer at a time.
+writer at a time. A batch may carry tags, which are empty files named `_<tag>-<number>`.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,24 @@ from trastienda.operators.keyed import latest_by, new_rows
 from trastienda.operators.rows import conform, empty_table, unseen_rows
 from trastienda.sources import files
 from trastienda.sources.schemas import Schema, ddl
-from trastienda.sources.scratch import materialize_with
+from trastienda.sources.scratch import materialize
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partitioned batch without rows has no files, so its columns are kept in this hidden folder.
+_BLANK = "_blank/columns"
+_SUCCESS, _ROWS, _MERGED_FROM = "SUCCESS", "rows", "merged_from"
+
+
+def _batch_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 class Table:
     """A Parquet table, optionally split into folders by one low-cardinality column."""
 
+    MAX_BATCHES = 32
+
     def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None):
         self.spark = spark
         self.path = path
@@ -32,16 +43,13 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, oldest first."""
-        version = self._current_version()
-        if version is None:
-            return []
-        batches = (f"{version}/batch={number}" for number in self._numbers(version, "batch"))
-        return [batch for batch in batches if files.exists(self.spark, f"{batch}/_SUCCESS")]
+        return list(self._live_batches())
 
     def superseded_folders(self) -> list[str]:
-        """Earlier versions, finished or not, which a retention policy may remove once their readers are done."""
-        versions, current = self._versions(), self._current_version()
-        return versions[: versions.index(current)] if current else []
+        """Earlier versions and merged batches, which a retention policy may remove once their readers are done."""
+        versions, current, live = self._versions(), self._current_version(), self.folders()
+        merged = [folder for folder in self._batches() if folder not in live]
+        return [*versions[: versions.index(current)], *merged] if current else []
 
     def exists(self) -> bool:
         return self._current_version() is not None
@@ -51,32 +59,97 @@ class Table:
         folders = self.folders()
         return self._scan(folders) if folders else empty_table(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame) -> int:
+    def stored_columns(self) -> Schema:
+        """The columns with which the newest batch was written, whatever the declared ones are."""
+        if not (folders := self.folders()):
+            return {}
+        blank = f"{folders[-1]}/{_BLANK}"
+        return dict(self.spark.read.parquet(blank if files.exists(self.spark, blank) else folders[-1]).dtypes)
+
+    def count(self) -> int:
+        """The number of rows written. It is known without reading any, unless a run stopped just after a write."""
+        return sum(self._batch_sizes().values())
+
+    def last_tag(self, name: str) -> int | None:
+        """The number that the newest batch with this tag was given."""
+        return next((tags[name] for tags in reversed(self._live_batches().values()) if name in tags), None)
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column other than null, as they are spelt in folder names."""
+        names = (name for folder in self.folders() for name in files.child_names(self.spark, folder))
+        return sorted({name.partition("=")[2] for name in names} - {"", _NULL_PARTITION})
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that `rows` would go to."""
+        if self.partition_by is None or not self.exists():
+            return self.read()
+        partition = F.col(self.partition_by)
+        touched = rows.agg(F.collect_set(partition)).first()[0]
+        return self.read().where(partition.isin(*map(literal, touched)) | partition.isNull())
+
+    def replace(self, rows: DataFrame, **tags: int) -> int:
         """Make `rows` the whole table, and return their number."""
-        return self._write(rows, f"{self._next_folder(self.path, 'version')}/batch=0")
+        return self._write(rows, f"{self._next_folder(self.path, 'version')}/batch=0", tags)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the table, and return what a consumer reads from it."""
         self.replace(rows)
         return self.read()
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows, and return their number."""
-        version = self._current_version()
-        return self._write(rows, self._next_folder(version, "batch")) if version else self.replace(rows)
+    def append(self, rows: DataFrame, **tags: int) -> int:
+        """Add rows, and return their number. The tags take effect together with the rows."""
+        count = self._add_batch(rows, tags)
+        if len(self.folders()) > self.MAX_BATCHES:
+            self._reduce_batches()
+        return count
 
     def append_distinct(self, rows: DataFrame) -> int:
         """Add one copy of each row that is not stored yet. Only the partitions that `rows` touch are read."""
-        rows, stored = conform(rows, self.schema), self.read()
+        rows = conform(rows, self.schema)
         if self.partition_by is not None and self.exists():
-            partition = F.col(self.partition_by)
-            rows, touched = materialize_with(rows, partitions=F.collect_set(partition))
-            stored = stored.where(partition.isin(*map(literal, touched["partitions"])) | partition.isNull())
-        return self.append(unseen_rows(rows, stored))
+            rows = materialize(rows)
+        return self.append(unseen_rows(rows, self.read_partitions_of(rows)))
 
     def compact(self) -> None:
         """Rewrite all batches as one."""
-        self.replace(self.read())
+        self.replace(self.read(), **self._own_tags())
+
+    def _add_batch(self, rows: DataFrame, tags: Mapping[str, int]) -> int:
+        version = self._current_version()
+        return self._write(rows, self._next_folder(version, "batch"), tags) if version else self.replace(rows, **tags)
+
+    def _reduce_batches(self) -> None:
+        """Merge the newest batches. One that outweighs all after it stays, so a long history is seldom rewritten."""
+        folders, sizes = zip(*self._batch_sizes().items())
+        first = next((n for n in range(len(sizes) - 1) if sizes[n] <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        tags = {**self._own_tags(), _MERGED_FROM: _batch_number(folders[first])}
+        self._add_batch(self._scan(list(folders[first:])), tags)
+
+    def _batches(self) -> dict[str, dict[str, int]]:
+        """The finished batches of the current version, oldest first, with their tags."""
+        version, found = self._current_version(), defaultdict(dict)
+        for path in files.matching_paths(self.spark, version, "batch=*/_*") if version else ():
+            folder, _, name = path.rpartition("/_")
+            tag, _, number = name.partition("-")
+            if number.isdigit() or tag == _SUCCESS:
+                found[_batch_number(folder)][tag] = int(number or 0)
+        return {f"{version}/batch={number}": found[number] for number in sorted(found) if _SUCCESS in found[number]}
+
+    def _live_batches(self) -> dict[str, dict[str, int]]:
+        live = {}
+        for folder, tags in self._batches().items():
+            if _MERGED_FROM in tags:
+                live = {older: live[older] for older in live if _batch_number(older) < tags[_MERGED_FROM]}
+            live[folder] = tags
+        return live
+
+    def _own_tags(self) -> dict[str, int]:
+        tags = (tag for batch in self._live_batches().values() for tag in batch.items())
+        return {name: number for name, number in tags if name not in (_SUCCESS, _ROWS, _MERGED_FROM)}
+
+    def _batch_sizes(self) -> dict[str, int]:
+        batches = self._live_batches().items()
+        return {folder: tags[_ROWS] if _ROWS in tags else self._scan([folder]).count() for folder, tags in batches}
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self._scan_batches(folders).select(*self.schema)
@@ -90,14 +163,19 @@ class Table:
             return rows.write.format("parquet")
         return rows.write.format("parquet").partitionBy(self.partition_by)
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
+    def _write(self, rows: DataFrame, folder: str, tags: Mapping[str, int]) -> int:
+        for name, number in tags.items():
+            files.touch(self.spark, f"{folder}/_{name}-{number}")
         rows = conform(rows, self.schema)
         if self.partition_by is not None:
             # Few files per partition, while a large partition is still written by many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
         writer = self._writer(rows.observe(written, F.count("*").alias("rows")))
-        writer.option(_MARK_SUCCESS, "true").mode("errorifexists").save(folder)
+        writer.option(_MARK_SUCCESS, "true").mode("append" if tags else "errorifexists").save(folder)
+        if self.partition_by is not None and not written.get["rows"]:
+            empty_table(self.spark, self.schema).write.parquet(f"{folder}/{_BLANK}")
+        files.touch(self.spark, f"{folder}/_{_ROWS}-{written.get['rows']}")
         return written.get["rows"]
 
     def _numbers(self, folder: str, level: str) -> list[int]:
@@ -124,13 +202,10 @@ class KeyedTable(Table):
     columns are those of the newest batch, so a column that one job adds is kept by the others.
     """
 
-    MAX_BATCHES = 32
-
     def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        if folders := self.folders():
-            self.schema = {**schema, **dict(spark.read.parquet(folders[-1]).dtypes)}
+        self.schema = {**schema, **self.stored_columns()}
 
     def create(self) -> None:
         """Write the empty typed table, unless it exists."""
@@ -142,14 +217,17 @@ class KeyedTable(Table):
         absent = {name: data_type for name, data_type in fields.items() if name not in self.schema}
         if absent:
             self.schema = {**self.schema, **absent}
-            self.append(empty_table(self.spark, self.schema))
+            self._add_batch(empty_table(self.spark, self.schema), {})
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or overwrite whole rows, at most one per key. Doing so twice changes nothing."""
-        count = self.append(rows)
-        if len(self.folders()) > self.MAX_BATCHES:
-            self.compact()
-        return count
+        return self.append(rows)
+
+    def count(self) -> int:
+        return self.read().count()
+
+    def _reduce_batches(self) -> None:
+        self.compact()
 
     def _scan(self, folders: list[str]) -> DataFrame:
         base = super()._scan(folders[:1])
