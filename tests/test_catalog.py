@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from tests.support import assert_rows, landed, physical_plan, stored_files, tuples
 from trastienda import catalog
 from trastienda.catalog.posts import post_table
-from trastienda.catalog.variants import catalog_export, variant_table
+from trastienda.catalog.variants import catalog_export, description_table, variant_table
 from trastienda.sources.exports import scan_csv
 
 FEBRUARY, MARCH, APRIL = (datetime(2025, month, 1) for month in (2, 3, 4))
@@ -150,3 +150,81 @@ def test_dimensions_are_replaced_in_full(spark, raw, root):
     products = catalog.erp_product_dimension(spark, data_dir, root)
     assert tuples(products, "id", "code", "barcode", "categ_id") == [(2, " 007", None, "False")]
     assert tuples(catalog.erp_tag_dimension(spark, data_dir, root)) == [(2, ""), (3, None)]
+
+
+def test_late_and_corrected_records_give_the_table_of_one_fresh_run(spark, raw, root):
+    def posts(pulled_at: datetime, *titles: tuple[int, str]) -> list[dict]:
+        rows = ({"id": n, "blog_id": 1, "title": title, "body_html": 50 * title, "tags": title} for n, title in titles)
+        return landed("posts", rows, pulled_at)
+
+    blogs = [record for time in (FEBRUARY, MARCH) for record in landed("blogs", [{"id": 1}], time)]
+    on_time = blogs + posts(FEBRUARY, (1, "x")) + posts(MARCH, (1, "x"), (2, "old"), (4, "second"))
+    catalog.blog_sync(spark, raw(api_records=on_time), root, marking(1))
+    data_dir = raw(api_records=on_time + posts(FEBRUARY, (3, "late"), (4, "first")) + posts(MARCH, (2, "corrected")))
+    synced = catalog.blog_sync(spark, data_dir, root, marking(2))
+    assert tuples(synced) == tuples(catalog.blog_sync(spark, data_dir))
+    catalog.blog_sync(spark, data_dir, root, broken())
+    stored = post_table(spark, root).read()
+    expected = [(1, "x", "x", 1), (2, "corrected", "corrected", 2), (3, "late", "late", 2), (4, "second", "first", 2)]
+    assert_rows(stored.select("id", "title", "tags", stored.title_embedding[0]), expected)
+    assert all(body == 50 * title for title, body in tuples(stored, "title", "body_html"))
+
+
+def test_a_variant_that_lands_after_a_later_pull_is_inserted(spark, raw, root):
+    on_time = [variant("a"), variant("b", MARCH)]
+    catalog.product_catalog_sync(spark, raw(store_variants=on_time), root)
+    synced = catalog.product_catalog_sync(spark, raw(store_variants=[*on_time, variant("late")]), root)
+    assert tuples(synced, "variant_id") == [("a",), ("b",), ("late",)]
+    assert description_table(variant_table(spark, root)).count() == 1
+
+
+def test_changes_are_counted_and_logged_across_a_pull_that_lacks_the_variant(spark, raw):
+    long_text = 20 * "wax & "
+    pulls = [
+        *2 * [variant("back", body_html=f"<p>{long_text}a</p>", tags="nan", vendor="None")],
+        variant("back", APRIL, body_html=f"{long_text}b", tags="new"),
+        variant("same", body_html=f"<b>{long_text.replace('&', '&amp;')}</b>"),
+        variant("same", MARCH, body_html=long_text, variant_inventory_quantity=3),
+        variant("new", APRIL),
+    ]
+    data_dir = raw(store_variants=pulls)
+    counts = [(FEBRUARY, 0, 2, 2, 0, 0, 0, 2), (MARCH, 2, 1, 0, 0, 1, 1, 2), (APRIL, 2, 2, 1, 1, 0, 1, 3)]
+    assert_rows(catalog.catalog_sync_audit(spark, data_dir), counts)
+    changes = [("back", APRIL, "body_html", f"{long_text}a", f"{long_text}b"), ("back", APRIL, "tags", "", "new")]
+    assert_rows(catalog.catalog_field_changes(spark, data_dir), changes)
+
+
+def test_a_skipped_post_is_compared_with_its_last_accepted_appearance(spark, raw):
+    def post(number: int, title: str | None = None, blog: int = 1) -> dict:
+        return {"id": number, "blog_id": blog, "title": title}
+
+    records = [record for time in (FEBRUARY, APRIL) for record in landed("blogs", [{"id": 1}], time)]
+    # The cut-off payloads are made up for the test.
+    records += landed("posts", ['{"id": 1', '{"id": 1', {"title": "no id"}], datetime(2025, 1, 1))
+    records += landed("posts", [post(1, "draft"), post(1), post(2), post(3, blog=404)], FEBRUARY)
+    records += landed("posts", [post(1, "unseen")], MARCH)
+    records += landed("posts", [post(1, "nan"), post(2, "edited"), post(3)], APRIL)
+    assert_rows(
+        catalog.blog_sync_audit(spark, raw(api_records=records)),
+        [
+            (datetime(2025, 1, 1), 0, 0, 0, 0, 0, 0, 3, 0),
+            (FEBRUARY, 0, 3, 2, 0, 0, 1, 0, 2),
+            (MARCH, 2, 1, 0, 0, 0, 1, 0, 2),
+            (APRIL, 2, 3, 1, 1, 1, 0, 0, 3),
+        ],
+    )
+
+
+def test_the_price_table_outlives_the_catalog_that_held_it(spark, raw, root):
+    pulls = [variant("a"), variant("b", MARCH, status="active"), variant("c", APRIL)]
+    for known in (2, 3):
+        spark.sql("DROP TABLE IF EXISTS restarted_prices")
+        table = catalog.variant_table_upsert(spark, raw(store_variants=pulls[:known]), root, "restarted_prices")
+    assert tuples(table, "variant_id", "status") == [("a", None), ("b", "active"), ("c", None)]
+
+
+def test_an_upsert_overwrites_prices_with_null_and_keeps_the_title(spark, raw):
+    first = [variant(name, variant_price="1", variant_compare_at_price="2", status="draft") for name in ("a", "gone")]
+    last = variant("a", APRIL, title="Renamed", variant_price="3", status="active")
+    table = catalog.variant_table_upsert(spark, raw(store_variants=[*first, variant("between", MARCH), last, last]))
+    assert_rows(table, [("a", "Serum", "3", None, "active"), ("gone", "Serum", "1", "2", None)])

@@ -1,6 +1,6 @@
 """The ERP's product master, the storefront's variants and the blog."""
 
-from trastienda.catalog.audits import catalog_field_changes, catalog_sync_audit
+from trastienda.catalog.audits import blog_sync_audit, catalog_field_changes, catalog_sync_audit
 from trastienda.catalog.descriptions import article_text, product_text
 from trastienda.catalog.erp_link import catalog_erp_link
 from trastienda.catalog.posts import blog_sync
@@ -11,6 +11,7 @@ from trastienda.catalog.variants import product_catalog_export, product_catalog_
 __all__ = [
     "article_text",
     "blog_sync",
+    "blog_sync_audit",
     "catalog_erp_link",
     "catalog_field_changes",
     "catalog_sync_audit",

@@ -1,47 +1,55 @@
-"""What changed in the storefront catalogue from one pull to the next."""
+"""What changed in the storefront's catalogue and blog from one pull to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.catalog.variants import TRACKED_COLUMNS, clean_variants
+from trastienda.catalog import posts
+from trastienda.catalog.variants import TRACKED_COLUMNS, clean_markup, distinct_markup, slim_appearances, with_body
 from trastienda.functions.text import blank_nulls
-from trastienda.operators.changes import with_previous
+from trastienda.operators.changes import pull_counts, with_previous, with_table_sizes
+from trastienda.operators.keyed import lookup
+from trastienda.sources.feeds import feed_documents, typed_fields
 from trastienda.sources.raw import read_raw
+from trastienda.sources.scratch import stage
+
+OUTCOMES = ("inserted", "updated", "unchanged")
 
 
 def catalog_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the new, changed, unchanged and absent variants of each pull."""
-    variants = clean_variants(read_raw(spark, data_dir, "store_variants", spread=True))
-    # Only equality matters here, so a digest of the long description is shuffled in its place.
-    variants = variants.withColumn("body_html", F.sha2(blank_nulls("body_html"), 256))
-    current, previous = F.col("current"), F.col("previous")
-    pulls = (
-        with_previous(variants, ["variant_id"], TRACKED_COLUMNS)
-        .groupBy("pulled_at")
-        .agg(
-            F.count("*").alias("incoming"),
-            F.count_if(previous.isNull()).alias("inserted"),
-            F.count_if(current != previous).alias("updated"),
-            F.count_if(current == previous).alias("unchanged"),
-        )
-    )
-    # This window has one row per pull.
-    rows_after = F.sum("inserted").over(Window.orderBy("pulled_at"))
-    return pulls.withColumn("rows_after", rows_after).select(
-        "pulled_at",
-        (F.col("rows_after") - F.col("inserted")).alias("rows_before"),
-        "incoming",
-        "inserted",
-        "updated",
-        "unchanged",
-        (F.col("rows_after") - F.col("incoming")).alias("absent"),
-        "rows_after",
-    )
+    variants = read_raw(spark, data_dir, "store_variants")
+    variants = with_body(slim_appearances(variants), clean_markup(distinct_markup(variants)), "text_key")
+    pulls = with_table_sizes(pull_counts(variants, ["variant_id"], TRACKED_COLUMNS))
+    incoming = sum(map(F.col, OUTCOMES)).alias("incoming")
+    absent = (F.col("rows_after") - incoming).alias("absent")
+    return pulls.select("pulled_at", "rows_before", incoming, *OUTCOMES, absent, "rows_after")
+
+
+def blog_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the new, changed, unchanged and skipped posts of each pull, and its records that are no post at all."""
+    records = read_raw(spark, data_dir, "api_records")
+    landed = feed_documents(records, "posts").select("pulled_at", *typed_fields("posts"))
+    rejected = landed.groupBy("pulled_at").agg(F.count_if(F.col("id").isNull()).alias("rejected"))
+    pulled = stage(posts.posts_with_blogs(records).select("id", "pulled_at", "skipped", *posts.TRACKED_COLUMNS))
+    skipped = pulled.groupBy("pulled_at").agg(F.count_if("skipped").alias("skipped"))
+    accepted = pull_counts(pulled.where(~F.col("skipped")), ["id"], posts.TRACKED_COLUMNS)
+    pulls = with_table_sizes(rejected.join(skipped, "pulled_at", "left").join(accepted, "pulled_at", "left").fillna(0))
+    incoming = sum(map(F.col, [*OUTCOMES, "skipped"])).alias("incoming")
+    return pulls.select("pulled_at", "rows_before", incoming, *OUTCOMES, "skipped", "rejected", "rows_after")
+
+
+def _spell_out(entries: DataFrame, column: str, descriptions: DataFrame) -> DataFrame:
+    """Replace the key of a description by its text."""
+    texts = descriptions.select(F.lit("body_html").alias("field"), F.col("text_key").alias(column), "body_text")
+    spelt = lookup(entries, texts.distinct(), ["field", column])
+    return spelt.withColumn(column, blank_nulls(F.coalesce("body_text", column))).select(*entries.columns)
 
 
 def catalog_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each tracked field that differs from the variant's previous appearance, with both values."""
-    variants = clean_variants(read_raw(spark, data_dir, "store_variants", spread=True))
+    variants = read_raw(spark, data_dir, "store_variants")
+    descriptions = stage(clean_markup(distinct_markup(variants)))
+    variants = with_body(slim_appearances(variants), descriptions, "text_key")
     current, previous = F.col("current"), F.col("previous")
     changed = with_previous(variants, ["variant_id"], TRACKED_COLUMNS).where(current != previous)
     fields = [
@@ -49,4 +57,5 @@ def catalog_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in TRACKED_COLUMNS
     ]
     entries = changed.select("variant_id", "pulled_at", F.inline(F.array(*fields)))
-    return entries.where(F.col("old_value") != F.col("new_value"))
+    entries = entries.where(F.col("old_value") != F.col("new_value"))
+    return _spell_out(_spell_out(entries, "old_value", descriptions), "new_value", descriptions)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.catalog.variants import clean_variants
+from trastienda.catalog.variants import clean_markup, distinct_markup, slim_appearances, with_body
 from trastienda.functions.markup import single_spaced_text
 from trastienda.sources.feeds import identified_records
 from trastienda.sources.raw import read_raw
@@ -16,8 +16,9 @@ def with_article_text(posts: DataFrame) -> DataFrame:
 
 def product_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the description of each variant in each pull from HTML into plain text."""
-    variants = clean_variants(read_raw(spark, data_dir, "store_variants", spread=True))
-    return variants.select("variant_id", "pulled_at", F.col("body_html").alias("body_text"))
+    variants = read_raw(spark, data_dir, "store_variants")
+    described = with_body(slim_appearances(variants), clean_markup(distinct_markup(variants)))
+    return described.select("variant_id", "pulled_at", F.col("body_html").alias("body_text"))
 
 
 def article_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,23 @@
 """The stored table of blog posts, with clean text and title embeddings."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.catalog.descriptions import with_article_text
 from trastienda.functions.dates import parse_timestamp
-from trastienda.operators.changes import SyncCounts, sync_table, unsynced
+from trastienda.functions.documents import field
+from trastienda.functions.text import condensed
+from trastienda.operators.changes import Pulls, SyncCounts, sync_table
 from trastienda.operators.embedding import EncoderFactory, embed_column, hashing_encoder
 from trastienda.operators.keyed import latest_by, lookup
-from trastienda.operators.rows import earlier_snapshots, latest_snapshot
-from trastienda.sources.feeds import identified_records
+from trastienda.operators.rows import earlier_snapshots
+from trastienda.sources.feeds import feed_documents, identified_records
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import TIME, texts
-from trastienda.sources.scratch import scratch_folder
+from trastienda.sources.scratch import broadcast_if_small, scratch_folder
 from trastienda.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -23,6 +26,7 @@ log = logging.getLogger(__name__)
 TRACKED_COLUMNS = ("title", "body_html", "updated_at")
 # These keep the values with which the post was first inserted.
 KEPT_COLUMNS = ("created_at", "tags")
+HTML_COLUMNS = ("body_html", "summary_html")
 TIME_COLUMNS = ("created_at", "updated_at", "published_at")
 
 POSTS = {
@@ -38,20 +42,34 @@ def post_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root}/dim/posts", schema, ["id"])
 
 
-def _per_pull(records: DataFrame, feed: str) -> DataFrame:
-    return latest_by(identified_records(records, feed), ["id", "pulled_at"], ["record_id"]).drop("record_id")
+def read_blog_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "api_records").where(F.col("feed").isin("blogs", "posts"))
+
+
+def _per_pull(records: DataFrame) -> DataFrame:
+    return latest_by(records, ["id", "pulled_at"], ["record_id"])
 
 
 def posts_with_blogs(records: DataFrame) -> DataFrame:
-    """Each post of each pull, with its blog's title and handle. A post of an unknown blog is skipped.
+    """Each post of each pull, with its blog's title and handle. A post of an unknown blog is marked `skipped`.
 
-    Times are parsed, so that another spelling of the same time is not taken for a change.
+    Times are parsed, so that another spelling of the same time is not taken for a change. The HTML is
+    condensed before anything is shuffled.
     """
-    blogs = _per_pull(records, "blogs").withColumnsRenamed(
-        {"id": "blog_id", "title": "blog_title", "handle": "blog_handle"}
+    blogs = _per_pull(identified_records(records, "blogs")).withColumnsRenamed(
+        {"id": "blog_id", "title": "blog_title", "handle": "blog_handle", "record_id": "blog_record"}
     )
-    posts = lookup(_per_pull(records, "posts"), blogs, ["blog_id", "pulled_at"], "inner")
-    return posts.withColumns({name: parse_timestamp(name) for name in TIME_COLUMNS})
+    posts = identified_records(records, "posts").withColumns({name: condensed(name) for name in HTML_COLUMNS})
+    posts = lookup(_per_pull(posts), blogs, ["blog_id", "pulled_at"])
+    times = {name: parse_timestamp(name) for name in TIME_COLUMNS}
+    return posts.withColumns({**times, "skipped": F.col("blog_record").isNull()}).drop("blog_record")
+
+
+def _with_html(posts: DataFrame, records: DataFrame) -> DataFrame:
+    """Fetch the HTML of these posts from the records that they came in. No other record is parsed."""
+    wanted = broadcast_if_small(posts.drop(*HTML_COLUMNS))
+    found = feed_documents(records.select("record_id", "feed", "payload").join(wanted, "record_id"), "posts")
+    return found.select(*wanted.columns, *(field("document", name, "string").alias(name) for name in HTML_COLUMNS))
 
 
 def sync_posts(
@@ -60,7 +78,7 @@ def sync_posts(
     """Apply one or more pulls to the post table, and clean and embed only the rows that get written."""
     counts = sync_table(
         table,
-        posts_with_blogs(records),
+        Pulls(records, posts_with_blogs, HTML_COLUMNS, partial(_with_html, records=records), ["record_id"]),
         TRACKED_COLUMNS,
         KEPT_COLUMNS,
         enrich=lambda rows: embed_column(with_article_text(rows), "title", "title_embedding", make_encoder),
@@ -78,7 +96,7 @@ def blog_sync(
     Earlier pulls are caught up on together, and the latest is applied alone, with counts of its own.
     """
     table = post_table(spark, root or scratch_folder(spark))
-    records = unsynced(read_raw(spark, data_dir, "api_records").where(F.col("feed").isin("blogs", "posts")), table)
-    for pulls in (earlier_snapshots(records, "pulled_at"), latest_snapshot(records, "pulled_at")):
+    records = read_blog_records(spark, data_dir)
+    for pulls in (earlier_snapshots(records, "pulled_at"), records):
         sync_posts(table, pulls, make_encoder)
     return table.read().select(*POSTS)

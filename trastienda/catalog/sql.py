@@ -131,3 +131,26 @@ changes AS (
     QUALIFY now IS DISTINCT FROM lag(now) OVER pulls)
 SELECT * EXCLUDE (pulled_at, now) FROM changes QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY id)
 """
+
+BLOG_SYNC_AUDIT_SQL = f"""
+WITH pulled AS (
+    SELECT post.id, post.pulled_at, blog.id IS NULL AS unknown_blog, post.doc ->> 'title' AS title,
+           post.doc ->> 'body_html' AS body_html, {_post_time("updated_at")}
+    FROM {_per_pull("posts")} AS post
+    LEFT JOIN {_per_pull("blogs")} AS blog ON blog.id = (post.doc ->> 'blog_id') AND blog.pulled_at = post.pulled_at),
+outcomes AS (
+    SELECT pulled_at, CASE WHEN unknown_blog THEN 'skipped' WHEN lag(now) OVER pulls IS NULL THEN 'inserted'
+                           WHEN now = lag(now) OVER pulls THEN 'unchanged' ELSE 'updated' END AS outcome
+    FROM (SELECT *, [{blanked("title")}, {blanked("body_html")}, {blanked("updated_at")}] AS now FROM pulled)
+    WINDOW pulls AS (PARTITION BY id, unknown_blog ORDER BY pulled_at)
+    UNION ALL
+    SELECT pulled_at, 'rejected' FROM api_records
+    WHERE feed = 'posts' AND record_id NOT IN (SELECT record_id FROM {feed_records("posts")} WHERE id IS NOT NULL))
+SELECT pulled_at,
+       (SELECT count(*) FROM outcomes WHERE outcome = 'inserted' AND pulled_at < pull.pulled_at) AS rows_before,
+       count(*) FILTER (outcome <> 'rejected') AS incoming, count(*) FILTER (outcome = 'inserted') AS inserted,
+       count(*) FILTER (outcome = 'updated') AS updated, count(*) FILTER (outcome = 'unchanged') AS unchanged,
+       count(*) FILTER (outcome = 'skipped') AS skipped, count(*) FILTER (outcome = 'rejected') AS rejected,
+       (SELECT count(*) FROM outcomes WHERE outcome = 'inserted' AND pulled_at <= pull.pulled_at) AS rows_after
+FROM outcomes AS pull GROUP BY pulled_at
+"""

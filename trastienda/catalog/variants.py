@@ -5,16 +5,17 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.functions.expressions import compute_once
 from trastienda.functions.markup import plain_text
-from trastienda.functions.text import MISSING_WORDS
-from trastienda.operators.changes import SyncCounts, sync_table, unsynced
+from trastienda.functions.text import MISSING_WORDS, condensed
+from trastienda.operators.changes import Pulls, SyncCounts, sync_table
 from trastienda.operators.embedding import EncoderFactory, embed_column, hashing_encoder
-from trastienda.operators.keyed import latest_by
+from trastienda.operators.keyed import latest_by, lookup, new_rows
 from trastienda.operators.rows import earlier_snapshots, latest_snapshot, split_for_costly_work
 from trastienda.sources.exports import CsvExport
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import STORE_VARIANTS, texts
-from trastienda.sources.scratch import materialize, materialize_with, scratch_folder
+from trastienda.sources.scratch import materialize_with, scratch_folder, stage
 from trastienda.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
@@ -73,17 +74,51 @@ def newest_variants(variants: DataFrame) -> DataFrame:
     return latest_by(variants, ["variant_id"], ["pulled_at"])
 
 
-def clean_variants(variants: DataFrame, keep_default_title: bool = False) -> DataFrame:
-    """Each appearance of a variant, with its product key and with `body_html` as plain text."""
-    cleaned = appearances(variants.withColumn("body_html", plain_text("body_html")))
-    return cleaned.withColumn("product_key", product_key(keep_default_title))
+def distinct_markup(variants: DataFrame) -> DataFrame:
+    """Each `body_html` once, under a short `markup_key`. Variants and pulls mostly repeat their descriptions."""
+    html = F.coalesce("body_html", F.lit(""))
+    return variants.select(html.alias("body_html")).distinct().withColumn("markup_key", condensed("body_html"))
 
 
-def sync_variants(table: KeyedTable, pulls: DataFrame, make_encoder: EncoderFactory = hashing_encoder) -> SyncCounts:
-    """Apply one or more cleaned pulls to the variant table, and embed only the rows that get written."""
+def clean_markup(markup: DataFrame) -> DataFrame:
+    """The plain `body_text` of each `markup_key`, and a short `text_key` by which to compare it."""
+    cleaned = compute_once(markup, "body_text", plain_text("body_html"))
+    return cleaned.select("markup_key", "body_text", condensed("body_text").alias("text_key"))
+
+
+def slim_appearances(variants: DataFrame, keep_default_title: bool = False) -> DataFrame:
+    """Each appearance of a variant, with its product key and with a `markup_key` in place of `body_html`."""
+    slim = variants.withColumn("markup_key", condensed(F.coalesce("body_html", F.lit("")))).drop("body_html")
+    return appearances(slim).withColumn("product_key", product_key(keep_default_title))
+
+
+def with_body(variants: DataFrame, descriptions: DataFrame, form: str = "body_text") -> DataFrame:
+    """Set `body_html` to the cleaned description, as its `body_text` or its `text_key`."""
+    bodies = descriptions.select("markup_key", F.col(form).alias("body_html"))
+    return lookup(variants.drop("body_html"), bodies, "markup_key")
+
+
+def description_table(variants: KeyedTable) -> Table:
+    """Every description that a sync has met, so that none is cleaned twice."""
+    return Table(variants.spark, f"{variants.path}_descriptions", texts("markup_key", "body_text", "text_key"))
+
+
+def sync_variants(
+    table: KeyedTable,
+    variants: DataFrame,
+    make_encoder: EncoderFactory = hashing_encoder,
+    keep_default_title: bool = False,
+) -> SyncCounts:
+    """Apply one or more pulls to the variant table, and embed only the rows that get written."""
+    descriptions = description_table(table)
+
+    def read_pulls(fresh: DataFrame) -> DataFrame:
+        descriptions.append(clean_markup(new_rows(distinct_markup(fresh), descriptions.read(), ["markup_key"])))
+        return with_body(slim_appearances(fresh, keep_default_title), descriptions.read(), "text_key")
+
     counts = sync_table(
         table,
-        pulls,
+        Pulls(variants, read_pulls, ["body_html"], lambda rows: with_body(rows, descriptions.read())),
         TRACKED_COLUMNS,
         KEPT_COLUMNS,
         enrich=lambda rows: embed_column(rows, "product_key", "embedding", make_encoder),
@@ -105,9 +140,9 @@ def product_catalog_sync(
     Earlier pulls are caught up on together, and the latest is applied alone, with counts of its own.
     """
     table = variant_table(spark, root or scratch_folder(spark))
-    variants = unsynced(read_raw(spark, data_dir, "store_variants", spread=True), table)
-    for pulls in (earlier_snapshots(variants, "pulled_at"), latest_snapshot(variants, "pulled_at")):
-        sync_variants(table, clean_variants(pulls, keep_default_title), make_encoder)
+    variants = read_raw(spark, data_dir, "store_variants")
+    for pulls in (earlier_snapshots(variants, "pulled_at"), variants):
+        sync_variants(table, pulls, make_encoder, keep_default_title)
     return table.read().select(*VARIANT_COLUMNS)
 
 
@@ -123,12 +158,12 @@ def product_catalog_export(
     The table is synced first, so that every variant has a vector. One that has is not embedded again.
     """
     root = root or scratch_folder(spark)
-    variants, table = read_raw(spark, data_dir, "store_variants", spread=True), variant_table(spark, root)
-    sync_variants(table, clean_variants(unsynced(variants, table), keep_default_title), make_encoder)
-    pull = materialize(clean_variants(latest_snapshot(variants, "pulled_at"), keep_default_title))
+    variants, table = read_raw(spark, data_dir, "store_variants"), variant_table(spark, root)
+    sync_variants(table, variants, make_encoder, keep_default_title)
+    pull = slim_appearances(latest_snapshot(variants, "pulled_at"), keep_default_title)
     vectors = table.read().select("variant_id", "embedding", F.size("embedding").alias("embedding_size"))
     # Vectors can compress a hundredfold on disk, so their file size must not decide on a broadcast.
-    catalog = pull.join(vectors.hint("merge"), "variant_id")
+    catalog = stage(with_body(pull, description_table(table).read()).join(vectors.hint("merge"), "variant_id"))
     catalog_export(spark, root).replace(catalog)
     return catalog.select(*VARIANT_COLUMNS, "embedding_size")
 

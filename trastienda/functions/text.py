@@ -55,6 +55,11 @@ def blank_nulls(value: Column | str) -> Column:
     return F.when(~text.isin(*MISSING_WORDS), text).otherwise("")
 
 
+def condensed(text: Column | str) -> Column:
+    """A short stand-in that is equal for equal texts: the text itself, or its digest if that is no longer."""
+    return F.when(F.octet_length(text) >= 64, F.sha2(text, 256)).otherwise(as_column(text))
+
+
 def fold_text(text: Column | str) -> Column:
     """Lower-case Latin text and remove its accents, whether precomposed or combining."""
     plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions.expressions import literal
-from trastienda.functions.text import blank_nulls
-from trastienda.operators.keyed import latest_by
+from trastienda.functions.text import blank_nulls, condensed
+from trastienda.operators.keyed import latest_by, new_rows
 from trastienda.operators.rows import split_for_costly_work
 from trastienda.sources.scratch import materialize_with
-from trastienda.sources.tables import KeyedTable
+from trastienda.sources.tables import KeyedTable, Table
 
 PULLED_AT = "pulled_at"
 
@@ -36,42 +36,57 @@ def with_previous(pulls: DataFrame, key: Sequence[str], tracked: Sequence[str])
     return compared.withColumn("previous", F.lag("current").over(appearances))
 
 
-def unsynced(pulls: DataFrame, table: KeyedTable) -> DataFrame:
-    """The pulls from the last one that changed the table onwards, since parts of that one may land late."""
-    last_change = table.read().agg(F.max(PULLED_AT)).first()[0] if table.exists() else None
-    return pulls.where(F.col(PULLED_AT) >= literal(last_change)) if last_change else pulls
+def synced_rows(pulls: DataFrame, key: Sequence[str], tracked: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """The table that applying `pulls`, oldest first, to an empty one would give.
 
+    A row is rewritten only when a tracked column differs, and `kept` columns stay as first inserted.
+    After each pull a row's tracked values equal that pull's. So the outcome of any number of pulls is
+    the last one that differs from its predecessor, and one pass finds it.
+    """
+    appearances = Window.partitionBy(*key).orderBy(PULLED_AT)
+    versions = with_previous(pulls, key, tracked).withColumns({name: F.first(name).over(appearances) for name in kept})
+    changes = versions.where(~F.col("current").eqNullSafe(F.col("previous")))
+    return latest_by(changes.select(*pulls.columns), key, [PULLED_AT])
 
-def changed_rows(
-    pulls: DataFrame, stored: DataFrame, key: Sequence[str], tracked: Sequence[str], kept: Sequence[str]
-) -> DataFrame:
-    """The rows that applying `pulls` to `stored`, oldest first, would insert (`is_new`) or update.
 
-    A row is rewritten only when a tracked column differs. `kept` columns stay as first inserted, and
-    so do stored columns that the pulls lack. Pulls no newer than a row's `pulled_at` are ignored.
+def changed_rows(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `wanted` that `stored` lacks (`is_new`) or holds otherwise, with the columns that only it has."""
+    shared = F.struct(*(name for name in stored.columns if name in wanted.columns))
+    passed_on = [name for name in stored.columns if name not in wanted.columns]
+    matched = wanted.join(stored.select(*key, *passed_on, shared.alias("_stored")), list(key), "left")
+    changes = matched.where(~shared.eqNullSafe(F.col("_stored")))
+    return changes.withColumn("is_new", F.col("_stored").isNull()).drop("_stored")
 
-    After each pull a row's tracked values equal that pull's. So the outcome of any number of pulls is
-    the last one that differs from its predecessor, and one pass finds it.
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class Pulls(NamedTuple):
+    """Landed records of full pulls, and how to read them without moving their long texts about.
+
+    `appearances` turns records into one row per key and pull, in which the `bulky` columns are `condensed`.
+    A column `skipped` may exclude rows. `restore` gives such rows their bulky columns back. `identity`
+    names the columns that tell the records of a pull apart, by default the table's key.
     """
-    passed_on = [name for name in stored.columns if name not in pulls.columns]
-    known = stored.select(
-        *key, comparable(tracked).alias("stored_values"), F.struct(PULLED_AT, *kept, *passed_on).alias("stored")
-    )
-    is_new = F.col("stored").isNull()
-    pending = pulls.join(known, list(key), "left").where(is_new | (F.col(PULLED_AT) > F.col("stored")[PULLED_AT]))
 
-    appearances = Window.partitionBy(*key).orderBy(PULLED_AT)
-    unchanging = {name: F.col("stored")[name] for name in [*kept, *passed_on]}
-    for name in kept:
-        unchanging[name] = F.when(is_new, F.first(name).over(appearances)).otherwise(unchanging[name])
-    versions = with_previous(pending, key, tracked).withColumns(unchanging)
-    changes = versions.where(~F.col("current").eqNullSafe(F.coalesce("previous", "stored_values")))
-    return latest_by(changes, key, [PULLED_AT]).select(*stored.columns, is_new.alias("is_new"))
+    records: DataFrame
+    appearances: Callable[[DataFrame], DataFrame] = _unchanged
+    bulky: Sequence[str] = ()
+    restore: Callable[[DataFrame], DataFrame] = _unchanged
+    identity: Sequence[str] = ()
+
+
+def _log_appearances(table: KeyedTable, appearances: DataFrame) -> DataFrame:
+    """Add appearances to the ledger beside the table, and return all that count."""
+    ledger = KeyedTable(table.spark, f"{table.path}_ledger", dict(appearances.dtypes), [*table.key, PULLED_AT])
+    ledger.upsert(appearances)
+    return ledger.read().where(~F.col("skipped")) if "skipped" in appearances.columns else ledger.read()
 
 
 def sync_table(
     table: KeyedTable,
-    pulls: DataFrame,
+    pulls: Pulls,
     tracked: Sequence[str],
     kept: Sequence[str],
     enrich: Callable[[DataFrame], DataFrame],
@@ -79,16 +94,45 @@ def sync_table(
 ) -> SyncCounts:
     """Insert new keys and update changed ones in one atomic batch. Nothing is deleted.
 
+    Records may land in any order and however late: the table becomes what one run over all of them would
+    give. Only the pulls that gained records since the last sync are read. They go into a ledger, from
+    which each key's pulls are replayed.
+
     `enrich` adds the costly `enriched` columns. It sees only the rows being written, and the stored
     values of those columns are never read.
     """
+    checksum = F.bit_xor(F.xxhash64(*(pulls.identity or table.key)))
+    landed = pulls.records.groupBy(PULLED_AT).agg(F.count("*").alias("records"), checksum.alias("checksum"))
+    synced = Table(table.spark, f"{table.path}_pulls", dict(landed.dtypes))
+    grown, found = materialize_with(new_rows(landed, synced.read(), landed.columns), times=F.collect_list(PULLED_AT))
+    if not found["times"]:
+        table.create()
+        return SyncCounts(0, 0)
+
+    fresh = pulls.records.where(F.col(PULLED_AT).isin(*map(literal, found["times"])))
+    wanted = synced_rows(_log_appearances(table, pulls.appearances(fresh)), table.key, tracked, kept)
+    stored = table.read().drop(*enriched).withColumns({name: condensed(name) for name in pulls.bulky})
     changes, counts = materialize_with(
-        changed_rows(pulls, table.read().drop(*enriched), table.key, tracked, kept),
-        inserted=F.count_if("is_new"),
-        updated=F.count_if(~F.col("is_new")),
+        changed_rows(wanted, stored, table.key), inserted=F.count_if("is_new"), updated=F.count_if(~F.col("is_new"))
     )
     if written := sum(counts.values()):
-        table.upsert(enrich(split_for_costly_work(changes, written)))
-    else:
-        table.create()
+        table.upsert(enrich(split_for_costly_work(pulls.restore(changes), written)))
+    table.create()
+    synced.append(grown.coalesce(1))
     return SyncCounts(**counts)
+
+
+def pull_counts(appearances: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """For each pull, how many of its keys were `inserted`, `updated` and `unchanged`."""
+    current, previous = F.col("current"), F.col("previous")
+    return with_previous(appearances, key, tracked).groupBy(PULLED_AT).agg(
+        F.count_if(previous.isNull()).alias("inserted"),
+        F.count_if(current != previous).alias("updated"),
+        F.count_if(current == previous).alias("unchanged"),
+    )
+
+
+def with_table_sizes(counts: DataFrame) -> DataFrame:
+    """Add `rows_before` and `rows_after`. The window has one row per pull."""
+    rows_after = F.sum("inserted").over(Window.orderBy(PULLED_AT))
+    return counts.withColumns({"rows_before": rows_after - F.col("inserted"), "rows_after": rows_after})
