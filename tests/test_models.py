@@ -234,3 +234,11 @@ def test_a_post_is_matched_with_the_product_that_it_names(spark, raw):
     data_dir = raw(store_variants=variants, api_records=posts + landed("blogs", [{"id": 1}]))
     suggestions = tuples(models.post_product_suggestions(spark, data_dir), "post_id", "suggestion_rank", "product_id")
     assert suggestions[:4] == [(0, 1, "1"), (0, 2, "2"), (1, 1, "2"), (1, 2, "1")] and len(suggestions) == 6
+
+
+def test_a_product_is_suggested_by_the_best_of_its_variants(spark, raw):
+    shared = {"id": "1", "title": "Esencia", "status": "active", "pulled_at": datetime(2025, 1, 1)}
+    variants = [{"variant_id": scent, "variant_title": scent, **shared} for scent in ("Canela", "Lavanda", "Rosa")]
+    records = landed("posts", [{"id": 1, "blog_id": 1, "title": "Lavanda"}]) + landed("blogs", [{"id": 1}])
+    suggestions = models.post_product_suggestions(spark, raw(store_variants=variants, api_records=records))
+    assert tuples(suggestions, "variant_id") == [("Lavanda",)]

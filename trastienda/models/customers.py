@@ -14,8 +14,6 @@ from trastienda.sources.scratch import materialize, materialize_with
 
 SCORING_DATE = date(2025, 1, 1)
 SIX_MONTHS = 181
-# The model learns from this many consecutive horizons before the scoring date.
-TRAINING_PERIODS = 2
 CLUSTERING_DATE = AS_OF.date()
 
 
@@ -39,11 +37,19 @@ def _order_histories(orders: DataFrame, cutoffs: list[date], horizon_days: int)
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, as_of: date = SCORING_DATE, horizon_days: int = SIX_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = SCORING_DATE,
+    horizon_days: int = SIX_MONTHS,
+    training_periods: int = 2,
 ) -> DataFrame:
-    """Score each customer's chance of ordering again within the horizon, to find those about to lapse."""
+    """Score each customer's chance of ordering again within the horizon, to find those about to lapse.
+
+    The model learns who came back in each of the last `training_periods` horizons. All customers and all
+    their earlier orders count; more periods give more examples, but older ones.
+    """
     orders = read_dated_orders(spark, data_dir).where(F.col("date_add").cast("date") < as_of)
-    cutoffs = [as_of - timedelta(days=horizon_days * period) for period in range(TRAINING_PERIODS + 1)]
+    cutoffs = [as_of - timedelta(days=horizon_days * period) for period in range(training_periods + 1)]
     histories = materialize(_order_histories(orders, cutoffs, horizon_days))
     features = [
         *map(F.log1p, ["past_orders", "recency", "tenure", "last_year_orders"]),

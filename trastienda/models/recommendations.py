@@ -5,14 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.catalog.posts import post_table, sync_posts
-from trastienda.catalog.variants import active_variants, clean_variants, sync_variants, variant_table
+from trastienda.catalog.posts import post_table, read_blog_records, sync_posts
+from trastienda.catalog.variants import active_variants, sync_variants, variant_table
 from trastienda.customers.purchases import read_dated_orders
 from trastienda.models.customers import SCORING_DATE
-from trastienda.operators.changes import unsynced
 from trastienda.operators.embedding import EncoderFactory, hashing_encoder
-from trastienda.operators.keyed import first_by, top_rows
-from trastienda.operators.neighbours import nearest_neighbours
+from trastienda.operators.keyed import top_rows
+from trastienda.operators.neighbours import RECALL, nearest_neighbours
 from trastienda.operators.running import running_totals
 from trastienda.sources.raw import read_raw
 from trastienda.sources.scratch import materialize, scratch_folder
@@ -85,25 +84,27 @@ def post_product_suggestions(
     root: str | None = None,
     count: int = 5,
     make_encoder: EncoderFactory = hashing_encoder,
+    recall: float = RECALL,
 ) -> DataFrame:
     """Suggest for each blog post the products on sale whose stored vectors are closest to its title's.
 
-    Both tables are synced first, which embeds only what is new. A product is represented by its first
-    variant, so that the sizes of one product do not fill a post's list.
+    Both tables are synced first, which embeds only what is new. A product counts once, by the best of its
+    variants on sale. About the share `recall` of the truly closest products is found.
     """
     root = root or scratch_folder(spark)
-    pulls = read_raw(spark, data_dir, "store_variants", spread=True)
+    pulls = read_raw(spark, data_dir, "store_variants")
     variants, posts = variant_table(spark, root), post_table(spark, root)
-    sync_variants(variants, clean_variants(unsynced(pulls, variants)), make_encoder)
-    sync_posts(posts, unsynced(read_raw(spark, data_dir, "api_records"), posts), make_encoder)
+    sync_variants(variants, pulls, make_encoder)
+    sync_posts(posts, read_blog_records(spark, data_dir), make_encoder)
 
-    on_sale = first_by(active_variants(pulls), ["id"], ["variant_id"]).select("variant_id")
+    on_sale = active_variants(pulls).select("variant_id")
     products = variants.read().join(on_sale, "variant_id", "left_semi")
     product = F.struct(F.col("id").alias("product_id"), "variant_id", "product_key")
     post = F.struct(F.col("id").alias("post_id"), F.col("title").alias("post_title"))
     neighbours = nearest_neighbours(
         posts.read().select(post.alias("query"), F.col("title_embedding").alias("vector")),
-        products.select(product.alias("item"), F.col("embedding").alias("vector")),
+        products.select(product.alias("item"), F.col("id").alias("family"), F.col("embedding").alias("vector")),
         count,
+        recall,
     )
     return neighbours.select("query.*", F.col("rank").alias("suggestion_rank"), "item.*", "similarity")

@@ -1,14 +1,13 @@
-"""Approximate nearest neighbours by cosine similarity, with about the same work per query at any size.
+"""Nearest neighbours by cosine similarity, to a stated recall.
 
-A few items serve as pivots, and a cell is a pair of pivots. A vector goes to the cells formed by its
-nearest pivots, and is compared only within them (neighbourhood approximation; Tellez, Chávez and
-Navarro, 2013). The number of cells grows with the items. Items that fit in one tile share a single
-cell, and the answer is then exact.
+A sample of the items serves as pivots, and each item lies in the cell of its nearest pivot. A query visits the
+cells in order of their pivots' similarity. How far it must go depends on the vectors and on their number, so
+that is measured on every run: a sample of the queries first visits all cells.
 """
 
 import math
 import sys
-from itertools import combinations
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +15,20 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.keyed import top_rows
+from trastienda.operators.keyed import first_by, top_rows
 from trastienda.operators.rows import empty_table
-from trastienda.sources.scratch import broadcast_if_small, materialize, materialize_with
+from trastienda.sources.scratch import materialize, materialize_with
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ITEM_PIVOTS = 3
-QUERY_PIVOTS = 5
-# The pivots are broadcast, so their number is limited: 25 MB at 1,536 values each.
-MAX_PIVOTS = 4096
-# A task compares about this many vectors per side. An average cell has half as many items, and a
-# crowded one is cut into tiles.
+RECALL = 0.97
+TRIAL_QUERIES = 500
+CELL_SIZE = 512
 TILE_SIZE = 2048
+# The pivots are broadcast: at most 100 MB at 1,536 values each. Their number affects the cost, not the recall.
+PIVOT_RANGE = (8, 2**14)
+SIMILARITIES_AT_ONCE = 2**22
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -37,74 +36,96 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(np.float32).tiny)
 
 
-def _cells(pivots: Broadcast, nearest: int) -> Column:
-    """The cells of `vector`: every pair among its nearest pivots."""
+def _nearest_cells(pivots: Broadcast, sizes: np.ndarray, depth: int) -> Column:
+    """The cells nearest to `vector`, each with the number of items in nearer ones, while that is at most `depth`."""
 
-    @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        ranking = np.argsort(-_unit_vectors(vectors) @ pivots.value.T, axis=1, kind="stable")
-        closest = np.sort(ranking[:, :nearest], axis=1)
-        pairs = list(combinations(range(closest.shape[1]), 2)) or [(0, 0)]
-        codes = np.stack([closest[:, a] * MAX_PIVOTS + closest[:, b] for a, b in pairs], axis=1)
-        return pa.array(codes.tolist(), pa.list_(pa.int64()))
+    @F.arrow_udf("array<struct<cell: bigint, depth: bigint>>")
+    def nearest_cells(vectors: pa.Array) -> pa.Array:
+        lists, step = [], max(SIMILARITIES_AT_ONCE // len(sizes), 1)
+        for start in range(0, len(vectors), step):
+            cells = np.argsort(-_unit_vectors(vectors[start : start + step]) @ pivots.value.T, axis=1, kind="stable")
+            before = np.cumsum(sizes[cells], axis=1) - sizes[cells]
+            visited = (before <= depth) & (sizes[cells] > 0)
+            visits = pa.StructArray.from_arrays([cells[visited], before[visited]], ["cell", "depth"])
+            lists.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(visited.sum(axis=1))), visits))
+        return pa.concat_arrays(lists)
 
-    return cells("vector")
+    return nearest_cells("vector")
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    """For each query the best item, then the best of another family, and so on."""
     items = items.sort_by("item")
     similarity = np.zeros((len(queries), len(items)))
     if similarity.size:
         left, right = (_unit_vectors(side["vector"].combine_chunks()) for side in (queries, items))
         similarity = np.round(left.astype(np.float64) @ right.T, 6)
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+    families = items["family"].combine_chunks().dictionary_encode("encode")
+    codes, remaining = families.indices.to_numpy(), similarity.copy()
+    best = np.zeros((len(queries), min(count, len(families.dictionary))), np.int64)
+    for place in range(best.shape[1]):
+        best[:, place] = remaining.argmax(axis=1)
+        remaining[np.equal.outer(codes[best[:, place]], codes)] = -np.inf
     rows, columns = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
-    matches = [queries["query"].take(rows), items["item"].take(columns), similarity[rows, columns]]
-    return pa.table(matches, names=["query", "item", "similarity"])
+    matches = {name: queries[name].take(rows) for name in ("query", "depth")}
+    matches |= {name: items[name].take(columns) for name in ("item", "family")}
+    return pa.table({**matches, "similarity": similarity[rows, columns]})
 
 
 def _tiled(placed: DataFrame, tiles: DataFrame, side: str, other_side: str) -> DataFrame:
     """Put each vector in one tile of its own side, and send it to every tile of the other side."""
-    own_tile = F.pmod(F.xxhash64(side), F.col(f"{side}_tiles"))
-    other_tiles = F.sequence(F.lit(0), F.col(f"{other_side}_tiles") - 1)
-    in_cells = placed.select(side, "vector", F.explode("cells").alias("cell")).join(tiles, "cell")
-    return in_cells.select(
-        side, "vector", "cell", own_tile.alias(f"{side}_tile"), F.explode(other_tiles).alias(f"{other_side}_tile")
-    )
-
-
-def nearest_neighbours(queries: DataFrame, items: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For `queries(query, vector)`, the `count` most similar of `items(item, vector)`.
-
-    The result has `query`, `item`, `similarity` and `rank`. Ties go to the lower item.
+    own_tile = F.pmod(F.xxhash64(side), F.col(f"{side}_tiles")).alias(f"{side}_tile")
+    other_tiles = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_tiles") - 1)).alias(f"{other_side}_tile")
+    return placed.join(tiles, "cell").select(*placed.columns, own_tile, other_tiles)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    items: DataFrame
+    pivots: Broadcast
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, items: DataFrame, pivot_count: int) -> "_Cells":
+        drawn = items.orderBy(F.xxhash64("item"), "item").select("item").limit(pivot_count)
+        drawn = items.join(F.broadcast(drawn), "item").toArrow().sort_by("item")
+        pivots = items.sparkSession.sparkContext.broadcast(_unit_vectors(drawn["vector"].combine_chunks()))
+        nearest = _nearest_cells(pivots, np.ones(len(drawn), np.int64), depth=0)[0]["cell"]
+        items, sizes = materialize(items.withColumn("cell", nearest)), np.zeros(len(drawn), np.int64)
+        for cell, size in items.groupBy("cell").count().collect():
+            sizes[cell] = size
+        return cls(items, pivots, sizes)
+
+    def search(self, queries: DataFrame, count: int, depth: int) -> DataFrame:
+        """A cell with many items or visitors is cut into tiles, so that no task holds much more than one tile."""
+        queries = materialize(queries.withColumn("visits", _nearest_cells(self.pivots, self.sizes, depth)))
+        visits = queries.select("query", "vector", F.inline("visits"))
+        item_tiles = F.ceil(F.lit(self.sizes)[F.col("cell")] / TILE_SIZE).alias("item_tiles")
+        tiles = visits.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SIZE).alias("query_tiles"), item_tiles)
+        tiles, tile = F.broadcast(materialize(tiles)), ["cell", "query_tile", "item_tile"]
+        facing = _tiled(visits, tiles, "query", "item").groupBy(*tile).cogroup(
+            _tiled(self.items, tiles, "item", "query").groupBy(*tile)
+        )
+        types = {**dict(visits.dtypes), **dict(self.items.dtypes), "similarity": "double"}
+        schema = ", ".join(f"{name} {types[name]}" for name in ("query", "depth", "item", "family", "similarity"))
+        matches = facing.applyInArrow(lambda left, right: _best_in_tile(left, right, count), schema)
+        best_first = [F.desc("similarity"), "item"]
+        return top_rows(first_by(matches, ["query", "family"], best_first), ["query"], best_first, count, "rank")
+
+
+def nearest_neighbours(
+    queries: DataFrame, items: DataFrame, count: int, recall: float = RECALL, cell_size: int = CELL_SIZE
+) -> DataFrame:
+    """For `queries(query, vector)`, the `count` most similar of `items(item, family, vector)`, one per family.
+
+    The result has `query`, `item`, `similarity` and `rank`. Ties go to the lower item. `recall` is the share
+    of the true neighbours to find, as measured on `TRIAL_QUERIES` of the queries.
     """
-    spark = items.sparkSession
-    schema = {"query": dict(queries.dtypes)["query"], "item": dict(items.dtypes)["item"], "similarity": "double"}
     items, found = materialize_with(items, items=F.count("*"))
     if not found["items"]:
-        return empty_table(spark, {**schema, "rank": "int"})
-
-    wanted_cells = found["items"] * math.comb(ITEM_PIVOTS, 2) / (tile_size / 2)
-    pivot_count = 1 if found["items"] <= tile_size else min(math.ceil(math.sqrt(2 * wanted_cells)), MAX_PIVOTS)
-    drawn = items.orderBy(F.xxhash64("item"), "item").limit(pivot_count).toArrow()
-    pivots = spark.sparkContext.broadcast(_unit_vectors(drawn["vector"].combine_chunks()))
-
-    items = materialize(items.withColumn("cells", _cells(pivots, ITEM_PIVOTS)))
-    queries = materialize(queries.withColumn("cells", _cells(pivots, QUERY_PIVOTS)))
-    tiles = broadcast_if_small(
-        items.unionByName(queries, allowMissingColumns=True)
-        .select("item", "query", F.explode("cells").alias("cell"))
-        .groupBy("cell")
-        .agg(*(F.ceil(F.count(side) / tile_size).alias(f"{side}_tiles") for side in ("item", "query")))
-        .where((F.col("item_tiles") > 0) & (F.col("query_tiles") > 0))
-    )
-
-    tile = ["cell", "query_tile", "item_tile"]
-    facing = _tiled(queries, tiles, "query", "item").groupBy(*tile).cogroup(
-        _tiled(items, tiles, "item", "query").groupBy(*tile)
-    )
-    matches = facing.applyInArrow(
-        lambda left, right: _best_in_tile(left, right, count), empty_table(spark, schema).schema.toNullable()
-    )
-    distinct = matches.groupBy("query", "item").agg(F.max("similarity").alias("similarity"))
-    return top_rows(distinct, ["query"], [F.desc("similarity"), "item"], count, "rank")
+        types = {"query": dict(queries.dtypes)["query"], "item": dict(items.dtypes)["item"]}
+        return empty_table(items.sparkSession, {**types, "similarity": "double", "rank": "int"})
+    cells = _Cells.of(items, int(np.clip(math.ceil(found["items"] / cell_size), *PIVOT_RANGE)))
+    trial = cells.search(queries.orderBy(F.xxhash64("query")).limit(TRIAL_QUERIES), count, found["items"])
+    depth = math.ceil(trial.agg(F.percentile("depth", recall)).first()[0] or 0)
+    return cells.search(queries, count, depth).select("query", "item", "similarity", "rank")
