@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_rows, landed
 from trastienda import manufacturing
 
-KIT, CREAM, WAX, JAR, LOOP, ABOVE_LOOP, DELETED = range(1, 8)
+KIT, CREAM, WAX, JAR, LOOP, ABOVE_LOOP, DELETED, RIBBON = range(1, 9)
 
 
 @pytest.fixture
@@ -67,3 +67,40 @@ def test_the_dimension_keeps_every_edge(spark, data_dir):
         chosen.select(dimension.columns[3:]),
         [("P2", "P3", "3", 3, "MP"), ("P5", "P3", "3", 3, "MP"), ("P6", *4 * [None]), (None, "P1", "1", None, None)],
     )
+
+
+@pytest.fixture
+def four_weeks(raw) -> str:
+    """A kit takes two creams and a jar, and a cream three wax and a jar. The ribbon is in no bill."""
+    sales = [(3, KIT, 5), (3, KIT, -5), (2, KIT, 100), (30, WAX, 1), (30, RIBBON, 2), (30, LOOP, 9)]
+    stocks = {KIT: 1.0, CREAM: 6.0, WAX: 14.0, JAR: -3.0}
+    bill = [(KIT, CREAM, 2), (KIT, JAR, 1), (CREAM, WAX, 3), (CREAM, JAR, 1), (LOOP, LOOP, 1), (LOOP, DELETED, 1)]
+    return raw(
+        bom_edges=bill,
+        erp_products=[{"id": number, "code": str(number)} for number in (KIT, CREAM, WAX, JAR, LOOP, RIBBON)],
+        erp_orders=[{"docnumber": str(day), "issueddate": f"202506{day:02}"} for day in (2, 3, 30)],
+        erp_order_lines=[
+            {"sale_order": str(day), "items_product_sku": str(sku), "items_quantity": n} for day, sku, n in sales
+        ],
+        stock_sheets=[{"sku": str(sku), "read_at": datetime(2025, 6, 30), "fv_stock": stocks[sku]} for sku in stocks],
+    )
+
+
+def test_only_a_shortfall_is_passed_down_to_the_components(spark, four_weeks):
+    assert_rows(
+        manufacturing.replenishment_plan(spark, four_weeks),
+        [
+            (KIT, 5, 1, 5, 4, "make"),
+            (CREAM, 0, 6, 8, 2, "make"),
+            (WAX, 1, 14, 7, 0, "none"),
+            (JAR, 0, 0, 6, 6, "buy"),
+            (RIBBON, 2, 0, 2, 2, "buy"),
+        ],
+    )
+
+
+def test_materials_are_consumed_only_through_bills(spark, four_weeks):
+    assert_rows(
+        manufacturing.material_days_of_cover(spark, four_weeks),
+        [(WAX, str(WAX), 14, 30, 28 * 14 / 30), (JAR, str(JAR), -3, 15, 0.0), (DELETED, None, 0, 0, None)],
+    )

@@ -7,20 +7,23 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, physical_plan, tuples
-from trastienda.operators.changes import sync_table
-from trastienda.operators.embedding import embed_column
-from trastienda.operators.graphs import all_paths, connected_components
+from tests.support import assert_rows, frame, physical_plan, sample_folder, tuples
+from trastienda.operators import graphs
+from trastienda.operators.changes import Pulls, sync_table
+from trastienda.operators.embedding import embed_column, hashing_encoder
+from trastienda.operators.graphs import all_paths, connected_components, distances_to_ends, paths_to_ends
 from trastienda.operators.keyed import aggregate_joined, append_once, lookup, update_by_key
 from trastienda.operators.neighbours import nearest_neighbours
 from trastienda.operators.pairs import frequent_pairs
 from trastienda.operators.rows import conform, unseen_rows
 from trastienda.operators.running import running_totals
 from trastienda.operators.timeline import next_event_within
+from trastienda.sources.scratch import stage
 from trastienda.sources.tables import KeyedTable
 
 
@@ -127,7 +130,25 @@ def test_all_paths(spark, pairs):
     generator = random.Random(4)
     edges = {pair: generator.choice([0.5, 1.0, 2.0]) for pair in pairs}
     table = frame(spark, "source bigint, target bigint, weight double", [(*pair, w) for pair, w in edges.items()])
-    assert_rows(all_paths(table), _brute_force_paths(edges))
+    paths = _brute_force_paths(edges)
+    assert_rows(all_paths(table), paths)
+
+    sources = {source for source, _ in edges}
+    table = table.withColumn("finished", ~F.col("target").isin(*sources))
+    to_ends = [path for path in paths if path[1] not in sources]
+    finite, endless = paths_to_ends(table)
+    assert_rows(finite, [path for path in to_ends if path[2] is not None])
+    assert_rows(endless, {path[:1] for path in paths if path[2] is None})
+    assert_rows(distances_to_ends(table), [(source, target, shortest) for source, target, _, shortest, _ in to_ends])
+
+
+def test_a_long_chain_keeps_one_row_per_node_on_its_way_to_the_end(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(graphs, "stage", lambda rows: passes.append(stage(rows)) or passes[-1])
+    chain = [(n, n + 1, 1.0, n == 999) for n in range(1000)]
+    paths, _ = paths_to_ends(frame(spark, "source int, target int, weight double, finished boolean", chain))
+    assert_rows(paths, [(n, 1000, 1.0, 1000 - n, 1000 - n) for n in range(1000)])
+    assert [walks.count() for walks in passes] == 11 * [1000]
 
 
 def test_connected_components_of_chains_stars_and_loops(spark):
@@ -195,10 +216,17 @@ def test_a_sync_of_many_pulls_equals_applying_them_one_by_one(spark, root, pulls
     table = KeyedTable(spark, root, schema, ["id"])
     for first in range(0, 6, pulls_per_sync):
         batch = [row for row in pulls if first <= row[1] < first + pulls_per_sync]
-        sync_table(table, frame(spark, schema, batch), ["tracked"], ["kept"], lambda rows: rows, [])
-    assert sync_table(table, frame(spark, schema, pulls), ["tracked"], ["kept"], lambda rows: rows, []) == (0, 0)
+        sync_table(table, Pulls(frame(spark, schema, batch)), ["tracked"], ["kept"], lambda rows: rows, [])
+    everything = Pulls(frame(spark, schema, pulls))
+    assert sync_table(table, everything, ["tracked"], ["kept"], lambda rows: rows, []) == (0, 0)
     assert_rows(table.read(), expected.values())
 
+    shuffled, disordered = generator.sample(pulls, len(pulls)), KeyedTable(spark, f"{root}_late", schema, ["id"])
+    for landed in (100, 200, len(pulls)):
+        so_far = Pulls(frame(spark, schema, shuffled[:landed]))
+        sync_table(disordered, so_far, ["tracked"], ["kept"], lambda rows: rows, [])
+    assert_rows(disordered.read(), expected.values())
+
 
 def test_a_vector_depends_on_its_text_alone(spark):
     texts = ["Crema Base", "crema base 1 kg", "Vela", "Crema Base", "", None, "🌿", *(f"Molde {n}" for n in range(600))]
@@ -217,21 +245,37 @@ def test_unusable_vectors_are_rejected(spark, vector, message):
         embed_column(rows, "text", "vector", lambda: lambda texts: [vector] * len(texts), size=2).collect()
 
 
-@pytest.mark.parametrize(("tile_size", "least_recall"), [(10_000, 1.0), (100, 0.9)])
-def test_nearest_neighbours_against_comparing_everything(spark, tile_size, least_recall):
+def _recall(spark, queries: np.ndarray, items: np.ndarray, count: int, **options) -> float:
+    """The share of the true neighbours that is found. Of equally similar items, any will do."""
+    queries, items = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True) for vectors in (queries, items))
+    similarity = queries @ items.T
+    found = nearest_neighbours(
+        frame(spark, "query int, vector array<float>", enumerate(queries)),
+        frame(spark, "item int, vector array<float>", enumerate(items)).withColumn("family", F.col("item")),
+        count,
+        **options,
+    )
+    pairs, least = tuples(found, "query", "item"), np.sort(similarity)[:, -count] - 1e-5
+    assert len(set(pairs)) == len(queries) * count
+    return sum(similarity[pair] >= least[pair[0]] for pair in pairs) / len(pairs)
+
+
+@pytest.mark.parametrize(("recall", "least_recall"), [(1.0, 1.0), (0.97, 0.95)])
+def test_nearest_neighbours_against_comparing_everything(spark, recall, least_recall):
     generator = np.random.default_rng(8)
     centres = generator.normal(size=(40, 24))
     queries, items = (
         (centres[generator.integers(40, size=count)] + generator.normal(scale=0.6, size=(count, 24))).astype("float32")
         for count in (300, 6000)
     )
-    similarity = queries @ (items / np.linalg.norm(items, axis=1, keepdims=True)).T
-    expected = {(query, item) for query, row in enumerate(np.argsort(-similarity)[:, :3]) for item in row}
-    found = nearest_neighbours(
-        frame(spark, "query int, vector array<float>", enumerate(queries.tolist())),
-        frame(spark, "item int, vector array<float>", enumerate(items.tolist())),
-        3,
-        tile_size,
-    )
-    pairs = tuples(found, "query", "item")
-    assert len(pairs) == len(expected) and len(expected.intersection(pairs)) >= least_recall * len(expected)
+    # So many copies of one vector that their cell is cut into tiles.
+    items[:2500] = items[0]
+    assert _recall(spark, queries, items, 3, recall=recall, cell_size=50) >= least_recall
+
+
+@pytest.mark.parametrize("pivots", [8, 25, 100])
+def test_the_recall_on_encoded_product_names_does_not_fall_with_more_pivots(spark, pivots):
+    products = pq.read_table(f"{sample_folder('sf0.1')}/erp_products.parquet")
+    names = random.Random(9).sample(sorted(set(products["name"].drop_null().to_pylist())), 2500)
+    vectors = hashing_encoder()(names)
+    assert _recall(spark, vectors[:1000], vectors[1000:], 5, cell_size=1500 // pivots + 1) >= 0.94

@@ -96,22 +96,30 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_recent_sales(spark: SparkSession, data_dir: str, stock_date: date | None) -> DataFrame:
+    """The sales of the `COVER_DAYS` days that end on the stock date."""
+    return read_erp_sales(spark, data_dir).where(F.date_diff(literal(stock_date), "day").between(0, COVER_DAYS - 1))
+
+
+def days_of_cover(units: Column) -> Column:
+    """How long `on_hand` lasts if `units` go every `COVER_DAYS` days; null unless some do."""
+    return F.when(units > 0, COVER_DAYS * F.greatest("on_hand", F.lit(0.0)) / units).alias("days_of_cover")
+
+
 def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many days each SKU's current stock lasts at its rate of sale of the last four weeks."""
     sheets = read_raw(spark, data_dir, "stock_sheets")
     stock_date = last_stock_date(sheets)
     recent_units = (
-        read_erp_sales(spark, data_dir)
-        .where(F.date_diff(literal(stock_date), "day").between(0, COVER_DAYS - 1))
+        read_recent_sales(spark, data_dir, stock_date)
         .groupBy(F.col("items_product_sku").alias("sku"))
         .agg(F.sum("items_quantity").alias("units"))
     )
     units = F.coalesce("units", F.lit(0.0))
-    days_of_cover = F.when(units > 0, COVER_DAYS * F.greatest("on_hand", F.lit(0.0)) / units)
     return (
         stock_on_hand(sheets, stock_date)
         .join(recent_units, "sku", "left")
-        .select("sku", "on_hand", units.alias(f"units_{COVER_DAYS}_days"), days_of_cover.alias("days_of_cover"))
+        .select("sku", "on_hand", units.alias(f"units_{COVER_DAYS}_days"), days_of_cover(units))
     )
 
 

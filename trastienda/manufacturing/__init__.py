@@ -1,7 +1,13 @@
 """Bills of materials: what products are made of, and what that means for stock and purchasing."""
 
 from trastienda.manufacturing.dimension import bom_dimension
-from trastienda.manufacturing.planning import buildable_units, material_requirements, shortage_impact
+from trastienda.manufacturing.planning import (
+    buildable_units,
+    material_days_of_cover,
+    material_requirements,
+    replenishment_plan,
+    shortage_impact,
+)
 from trastienda.manufacturing.structure import bom_explosion, bom_levels
 
 __all__ = [
@@ -9,6 +15,8 @@ __all__ = [
     "bom_explosion",
     "bom_levels",
     "buildable_units",
+    "material_days_of_cover",
     "material_requirements",
+    "replenishment_plan",
     "shortage_impact",
 ]

@@ -1,29 +1,49 @@
 """What sales consume and what stock allows, according to the bills of materials."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.catalog.products import products_by_code
 from trastienda.functions.dates import month_start
-from trastienda.inventory.levels import last_stock_date, stock_on_hand
-from trastienda.manufacturing.structure import bom_structure, component_edges, explode_bom, material_paths
+from trastienda.functions.expressions import first_match, sum_or_zero
+from trastienda.inventory.levels import COVER_DAYS, days_of_cover, last_stock_date, read_recent_sales, stock_on_hand
+from trastienda.manufacturing.structure import component_edges, explode_bill, production_levels, read_bill
+from trastienda.operators.graphs import distances_to_ends
 from trastienda.operators.keyed import aggregate_joined, lookup
+from trastienda.operators.rows import union_sources
 from trastienda.sales.lines import read_erp_sales
 from trastienda.sources.raw import read_raw
-from trastienda.sources.scratch import materialize
+from trastienda.sources.scratch import materialize, stage
 
-# Components whose yields agree to within this factor limit a product equally.
+# Quantities that agree to within this factor are equal but for rounding.
 TIE_FACTOR = 1 + 1e-9
 
 
-def _read_product_stock(spark: SparkSession, data_dir: str, id_column: str) -> DataFrame:
-    """The stock `on_hand` of each product whose code is listed on the last stock date."""
-    sheets = read_raw(spark, data_dir, "stock_sheets")
-    stock = stock_on_hand(sheets, last_stock_date(sheets))
+def _read_stock_date(spark: SparkSession, data_dir: str) -> date | None:
+    return last_stock_date(read_raw(spark, data_dir, "stock_sheets"))
+
+
+def _read_product_stock(spark: SparkSession, data_dir: str, id_column: str, day: date | None = None) -> DataFrame:
+    """The stock `on_hand` of each product whose code is listed on a day, by default the last stock date."""
+    stock = stock_on_hand(read_raw(spark, data_dir, "stock_sheets"), day or _read_stock_date(spark, data_dir))
     products = lookup(read_raw(spark, data_dir, "erp_products"), stock, F.col("code") == F.col("sku"), "inner")
     return products.select(F.col("id").alias(id_column), "on_hand")
 
 
+def _read_recent_demand(spark: SparkSession, data_dir: str, stock_date: date | None) -> DataFrame:
+    """The units of each product that were sold in the four weeks up to the stock date. Returns do not count."""
+    units = (
+        read_recent_sales(spark, data_dir, stock_date)
+        .where(F.col("items_quantity") > 0)
+        .groupBy(F.col("items_product_sku").alias("code"))
+        .agg(F.sum("items_quantity").alias("demand"))
+    )
+    products = products_by_code(read_raw(spark, data_dir, "erp_products"))
+    return units.join(products, "code").select(F.col("id").alias("product_id"), "demand")
+
+
 def buildable_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how much of each product its direct components in stock allow, and which one limits it."""
     supply = F.greatest("on_hand", F.lit(0.0))
@@ -46,7 +66,7 @@ def material_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("items_quantity").alias("units"))
     )
     products = products_by_code(read_raw(spark, data_dir, "erp_products"))
-    materials = explode_bom(bom_structure(read_raw(spark, data_dir, "bom_edges")))
+    materials = explode_bill(read_bill(spark, data_dir)).materials
     return (
         monthly_units.join(products.select("code", F.col("id").alias("product_id")), "code")
         .join(materials, "product_id")
@@ -55,16 +75,71 @@ def material_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def material_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long each raw material's stock lasts at the rate at which the last four weeks' sales used it."""
+    stock_date, bill = _read_stock_date(spark, data_dir), stage(read_bill(spark, data_dir))
+    uses = _read_recent_demand(spark, data_dir, stock_date).join(explode_bill(bill).materials, "product_id")
+    unused = bill.where("finished").select(F.col("target").alias("material_id"))
+    materials = union_sources(uses, unused).groupBy("material_id").agg(
+        sum_or_zero(F.col("demand") * F.col("quantity")).alias("consumed")
+    )
+    codes = read_raw(spark, data_dir, "erp_products").select("id", "code").toDF("material_id", "sku")
+    stock = _read_product_stock(spark, data_dir, "material_id", stock_date)
+    return materials.join(codes, "material_id", "left").join(stock, "material_id", "left").select(
+        "material_id",
+        "sku",
+        F.coalesce("on_hand", F.lit(0.0)).alias("on_hand"),
+        F.col("consumed").alias(f"consumed_{COVER_DAYS}_days"),
+        days_of_cover(F.col("consumed")),
+    )
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out what to make and what to buy for another four weeks of sales, using up stock at every level.
+
+    Only a product's shortfall is passed on to its components, so the levels are settled from the top, one
+    pass each. Sales of products that reach a circular bill are ignored.
+    """
+    stock_date, bill = _read_stock_date(spark, data_dir), stage(read_bill(spark, data_dir))
+    products = stage(
+        production_levels(bill)
+        .join(_read_recent_demand(spark, data_dir, stock_date), "product_id", "full")
+        .fillna({"bom_level": 0, "circular": False})
+        .where(~F.col("circular"))
+        .join(_read_product_stock(spark, data_dir, "product_id", stock_date), "product_id", "left")
+        .withColumn("available", F.greatest("on_hand", F.lit(0.0)))
+    )
+    plan = products.withColumn("required", F.col("demand"))
+    required, available = F.col("required"), F.col("available")
+    shortfall = F.when(required > available * TIE_FACTOR, required - available).otherwise(0.0)
+    for level in range(products.where(F.col("demand").isNotNull()).agg(F.max("bom_level")).first()[0] or 0, 0, -1):
+        settled = plan.where((F.col("bom_level") == level) & required.isNotNull())
+        passed_on = settled.join(bill, F.col("product_id") == F.col("source")).groupBy("target").agg(
+            F.sum(shortfall * F.col("weight"))
+        )
+        plan = plan.join(passed_on.toDF("product_id", "passed_on"), "product_id", "left")
+        total = F.coalesce(required + F.col("passed_on"), required, "passed_on")
+        plan = stage(plan.withColumn("required", total).drop("passed_on"))
+    action = first_match([(shortfall == 0, "none"), (F.col("bom_level") > 0, "make")], "buy")
+    return plan.where(required.isNotNull()).select(
+        "product_id",
+        F.coalesce("demand", F.lit(0.0)).alias("demand"),
+        available,
+        required,
+        shortfall.alias("shortfall"),
+        action.alias("action"),
+    )
+
+
 def shortage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the raw materials that are out of stock up to every product that depends on them."""
-    assemblies, inputs = bom_structure(read_raw(spark, data_dir, "bom_edges"))
-    short = _read_product_stock(spark, data_dir, "material_id").where(F.col("on_hand") <= 0)
+    bill = read_bill(spark, data_dir).join(_read_product_stock(spark, data_dir, "target"), "target", "left")
     return (
-        material_paths(assemblies, inputs.join(short, "material_id", "left_semi"))
-        .groupBy("product_id")
+        distances_to_ends(bill.where(~F.col("finished") | (F.col("on_hand") <= 0)).drop("on_hand"))
+        .groupBy(F.col("source").alias("product_id"))
         .agg(
             F.count("*").alias("short_materials"),
-            F.min(F.struct("min_depth", "material_id"))["material_id"].alias("nearest_material_id"),
-            F.min("min_depth").alias("distance"),
+            F.min(F.struct("shortest", "target"))["target"].alias("nearest_material_id"),
+            F.min("shortest").alias("distance"),
         )
     )

@@ -67,6 +67,46 @@ JOIN paths USING (product_id)
 WHERE day IS NOT NULL AND items_quantity > 0 GROUP BY ALL
 """
 
+_RECENT_DEMAND = f"""(
+    SELECT product_id, sum(items_quantity) AS demand FROM {ERP_SALES}
+    JOIN (SELECT code AS sku, max(id) AS product_id FROM erp_products GROUP BY code) USING (sku)
+    WHERE items_quantity > 0 AND (SELECT CAST(max(read_at) AS DATE) FROM stock_sheets) - day BETWEEN 0 AND 27
+    GROUP BY ALL)"""
+
+MATERIAL_DAYS_OF_COVER_SQL = f"""{_GRAPH},
+materials AS (
+    SELECT child AS material_id, (SELECT code FROM erp_products WHERE id = child) AS sku,
+           coalesce((SELECT on_hand FROM {_PRODUCT_STOCK} WHERE id = child), 0) AS on_hand,
+           (SELECT coalesce(sum(demand * quantity), 0) FROM paths JOIN {_RECENT_DEMAND} USING (product_id)
+            WHERE paths.material_id = child) AS consumed_28_days
+    FROM (SELECT child FROM edges EXCEPT SELECT parent FROM edges))
+SELECT *, CASE WHEN consumed_28_days > 0 THEN 28 * greatest(on_hand, 0) / consumed_28_days END AS days_of_cover
+FROM materials
+"""
+
+# Each pass works out every requirement from the shortfalls of the pass before. After as many as there are
+# levels, nothing changes any more.
+REPLENISHMENT_PLAN_SQL = f"""{_GRAPH},
+sold AS (FROM {_RECENT_DEMAND} WHERE product_id NOT IN (FROM circular)),
+needed AS (
+    SELECT product_id, coalesce(demand, 0) AS demand, greatest(coalesce(on_hand, 0), 0) AS available
+    FROM (SELECT product_id FROM sold UNION SELECT part FROM reaches JOIN sold ON product = product_id)
+    LEFT JOIN sold USING (product_id) LEFT JOIN {_PRODUCT_STOCK} ON id = product_id),
+passes(remaining, product_id, required, shortfall) AS (
+    SELECT (SELECT coalesce(max(depth), 0) + 1 FROM paths), product_id, 0::DOUBLE, 0::DOUBLE FROM needed
+    UNION ALL
+    SELECT remaining - 1, product_id, demand + coalesce(passed_on, 0) AS total,
+           if(total > available * (1 + 1e-9), total - available, 0)
+    FROM passes JOIN needed USING (product_id)
+    LEFT JOIN (SELECT child AS product_id, sum(per_unit * shortfall) AS passed_on
+               FROM passes JOIN edges ON parent = passes.product_id GROUP BY child) USING (product_id)
+    WHERE remaining > 0)
+SELECT product_id, demand, available, required, shortfall,
+       CASE WHEN shortfall = 0 THEN 'none' WHEN product_id IN (SELECT parent FROM edges) THEN 'make' ELSE 'buy' END
+       AS action
+FROM passes JOIN needed USING (product_id) WHERE remaining = 0
+"""
+
 SHORTAGE_IMPACT_SQL = f"""{_GRAPH},
 upwards(product_id, material_id, route) AS (
     SELECT id, id, [id] FROM {_PRODUCT_STOCK} WHERE on_hand <= 0 AND id NOT IN (SELECT parent FROM edges)

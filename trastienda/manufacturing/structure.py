@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.operators.graphs import all_paths
+from trastienda.operators.graphs import all_paths, paths_to_ends
 from trastienda.operators.keyed import lookup
 from trastienda.operators.rows import union_sources
 from trastienda.sources.exports import write_csv
@@ -16,17 +16,14 @@ from trastienda.sources.scratch import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 
-class Structure(NamedTuple):
-    """A bill of materials, split where it reaches raw materials.
+class Explosion(NamedTuple):
+    """`materials` has one row per product and raw material that it reaches, with the quantity per unit and the depths.
 
-    `assemblies` are the paths from each made product (`source`) to the made products in it (`target`),
-    the empty path to itself included. `weight` and `longest` are null where a cycle can be reached.
-    `inputs` are the edges from made products to raw materials. These are most of the edges and hold
-    the materials that nearly everything uses, so they stay out of the iteration.
+    The `circular` products reach a cycle, and so have no such rows.
     """
 
-    assemblies: DataFrame
-    inputs: DataFrame
+    materials: DataFrame
+    circular: DataFrame
 
 
 def component_edges(bom: DataFrame) -> DataFrame:
@@ -36,42 +33,28 @@ def component_edges(bom: DataFrame) -> DataFrame:
     return usable.groupBy(*pairs).agg(F.sum("quantity").alias("weight"))
 
 
-def bom_structure(bom: DataFrame) -> Structure:
-    edges = component_edges(bom)
-    made = edges.select(F.col("source").alias("target"), F.lit(True).alias("is_made")).distinct()
-    edges = materialize(lookup(edges, made, "target"))
-    paths = all_paths(edges.where("is_made").drop("is_made"))
+def read_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component edges. One is `finished` if it leads to a raw material, which has no components itself."""
+    edges = component_edges(read_raw(spark, data_dir, "bom_edges"))
+    made = edges.select(F.col("source").alias("target"), F.lit(False).alias("finished")).distinct()
+    return lookup(edges, made, "target").fillna(True, "finished")
 
-    starts = union_sources(edges.select("source", F.lit(0).alias("longest")), paths.select("source", "longest"))
-    is_finite = F.bool_and(F.col("longest").isNotNull())
-    empty_paths = starts.groupBy("source").agg(
-        F.col("source").alias("target"),
-        F.when(is_finite, 1.0).alias("weight"),
-        F.lit(0).alias("shortest"),
-        F.when(is_finite, 0).alias("longest"),
-    )
-    inputs = edges.where(F.col("is_made").isNull()).select(
-        F.col("source").alias("target"), F.col("target").alias("material_id"), F.col("weight").alias("per_unit")
-    )
-    return Structure(paths.unionByName(empty_paths), inputs)
-
-
-def material_paths(assemblies: DataFrame, inputs: DataFrame) -> DataFrame:
-    """One row per product and raw material that it reaches, with the quantity per unit and the depths."""
-    return (
-        assemblies.join(inputs, "target")
-        .groupBy(F.col("source").alias("product_id"), "material_id")
-        .agg(
-            F.sum(F.col("weight") * F.col("per_unit")).alias("quantity"),
-            (F.min("shortest") + 1).alias("min_depth"),
-            (F.max("longest") + 1).alias("max_depth"),
-        )
+
+def explode_bill(bill: DataFrame) -> Explosion:
+    paths, endless = paths_to_ends(bill)
+    materials = paths.select("source", "target", "weight", "shortest", "longest")
+    return Explosion(
+        materials.toDF("product_id", "material_id", "quantity", "min_depth", "max_depth"), endless.toDF("product_id")
     )
 
 
-def explode_bom(structure: Structure) -> DataFrame:
-    """The material paths of the products that reach no cycle."""
-    return material_paths(structure.assemblies.where(F.col("longest").isNotNull()), structure.inputs)
+def production_levels(bill: DataFrame) -> DataFrame:
+    """Each product's `bom_level`, its longest way down to a raw material. It is null if the product is `circular`."""
+    # Which raw material a path ends in does not matter here, so all of them count as one.
+    paths, endless = paths_to_ends(bill.withColumn("target", F.when(~F.col("finished"), F.col("target"))))
+    levels = paths.select("source", "longest").union(bill.where("finished").select("target", F.lit(0))).distinct()
+    levels = union_sources(levels, endless).toDF("product_id", "bom_level")
+    return levels.withColumn("circular", F.col("bom_level").isNull())
 
 
 def bom_explosion(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -79,30 +62,33 @@ def bom_explosion(spark: SparkSession, data_dir: str, root: str | None = None) -
 
     A product that reaches a circular bill has no such quantities. Those are listed in an export.
     """
-    structure = bom_structure(read_raw(spark, data_dir, "bom_edges"))
-    circular = structure.assemblies.where((F.col("shortest") == 0) & F.col("longest").isNull())
+    materials, circular = explode_bill(read_bill(spark, data_dir))
     path = f"{root or scratch_folder(spark)}/current/circular_products"
-    left_out = write_csv(circular.select(F.col("source").alias("product_id")), path)
-    if not left_out.isEmpty():
+    if not write_csv(circular, path).isEmpty():
         log.warning("the products in %s reach a circular bill of materials and are left out", path)
-    return explode_bom(structure)
+    return materials
 
 
 def bom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product its production level and where-used count, and flag those that lie on a cycle."""
-    assemblies, inputs = bom_structure(read_raw(spark, data_dir, "bom_edges"))
+    """Give each product its production level and where-used count, and flag those that lie on a cycle.
+
+    The count needs every pair of a product and a part of it. The edges to raw materials are most of the
+    edges, and hold the materials that nearly everything uses, so they stay out of the iteration.
+    """
+    bill = materialize(read_bill(spark, data_dir))
+    inputs = bill.where("finished").select(F.col("source").alias("target"), F.col("target").alias("product_id"))
+    assemblies = all_paths(bill.where(~F.col("finished")).drop("finished"))
     returns_to_itself = F.col("source") == F.col("target")
     # The deepest assembly of a product holds only raw materials, which are one more level down.
-    as_products = assemblies.select(
-        F.col("source").alias("product_id"),
-        (returns_to_itself & (F.col("shortest") > 0)).alias("on_cycle"),
-        (F.col("longest") + 1).alias("level"),
-    )
+    as_products = assemblies.select("source", returns_to_itself, F.col("longest") + 1)
+    as_products = as_products.union(bill.select("source", F.lit(False), F.lit(1)))
     as_assemblies = assemblies.where(~returns_to_itself).select(F.col("target").alias("product_id"))
-    as_materials = material_paths(assemblies, inputs).select(
-        F.col("material_id").alias("product_id"), F.lit(0).alias("level")
+    as_materials = assemblies.join(inputs, "target").select("source", "product_id").union(inputs).distinct()
+    uses = union_sources(as_assemblies, as_materials).withColumns(
+        {"use": F.lit(1), "on_cycle": F.lit(False), "level": F.lit(0)}
     )
-    uses = union_sources(as_assemblies, as_materials).withColumns({"use": F.lit(1), "on_cycle": F.lit(False)})
-    return union_sources(as_products, uses).groupBy("product_id").agg(
-        F.bool_or("on_cycle").alias("on_cycle"), F.max("level").alias("bom_level"), F.count("use").alias("used_in")
+    return union_sources(as_products.toDF("product_id", "on_cycle", "level"), uses).groupBy("product_id").agg(
+        F.bool_or("on_cycle").alias("on_cycle"),
+        F.when(F.bool_and(F.col("level").isNotNull()), F.max("level")).alias("bom_level"),
+        F.count("use").alias("used_in"),
     )

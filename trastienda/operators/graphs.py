@@ -1,5 +1,6 @@
 """Paths and components of graphs given as edge tables. Both need only logarithmically many passes."""
 
+from collections.abc import Iterator
 from itertools import count
 from typing import Any
 
@@ -77,6 +78,58 @@ def all_paths(edges: DataFrame) -> DataFrame:
     return paths.drop("frontier")
 
 
+def _lengthen(walks: DataFrame) -> DataFrame:
+    """Continue each unfinished walk by every walk from where it stands. Finished walks stay as they are."""
+    heads = walks.where(~F.col("finished")).select(
+        "source", F.col("target").alias("middle"), F.col("weight").alias("head_weight"), F.col("longest").alias("head")
+    )
+    longer = heads.join(walks.withColumnRenamed("source", "middle"), "middle").withColumns(
+        {
+            "weight": F.col("head_weight") * F.col("weight"),
+            "shortest": F.col("head") + F.col("shortest"),
+            "longest": F.col("head") + F.col("longest"),
+        }
+    )
+    return longer.select(*walks.columns).union(walks.where("finished")).groupBy("source", "target", "finished").agg(
+        F.sum("weight").alias("weight"), F.min("shortest").alias("shortest"), F.max("longest").alias("longest")
+    )
+
+
+def _doubling_walks(edges: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """For lengths 1, 2, 4 and so on: the finished walks of at most that length, and the others of exactly that.
+
+    No pair of inner nodes outlives its pass, so a chain keeps one row per node.
+    """
+    walks = edges.withColumns({"shortest": F.lit(1), "longest": F.lit(1)})
+    for step in count():
+        walks = stage(_lengthen(walks) if step else walks)
+        yield 2**step, walks
+
+
+def paths_to_ends(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The paths over `edges(source, target, weight, finished)` from each source to each end, and the endless sources.
+
+    An edge is `finished` if its target is an end, from which no edge leads on. `shortest` and `longest` count
+    edges, and `weight` sums the product of the edge weights over all paths. A source that reaches a cycle has no
+    such sums, and is listed in the second table instead.
+    """
+    before = None
+    for _, walks in _doubling_walks(edges):
+        endless = walks.where(~F.col("finished")).select("source").distinct()
+        # Below an unfinished source of finite depth lies one that the next pass finishes.
+        if (unfinished := endless.count()) in (0, before):
+            return lookup(walks, endless, "source", "left_anti").drop("finished"), endless
+        before = unfinished
+
+
+def distances_to_ends(edges: DataFrame) -> DataFrame:
+    """The `shortest` number of edges from each `source` to each end that it reaches, through cycles or not."""
+    for length, walks in _doubling_walks(edges):
+        reached = walks.where("finished")
+        if reached.where(F.col("shortest") == length).isEmpty():
+            return reached.select("source", "target", "shortest")
+
+
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     """Give each node the best-ranked node among itself and its neighbours.
 
