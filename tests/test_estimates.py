@@ -107,3 +107,10 @@ def test_pareto_tiers(spark, raw, values):
             assert tier == "high_monetary"
         if sum(other for other in positive if other > value) >= 0.21 * sum(positive):
             assert tier == "low_monetary"
+
+
+def test_a_small_share_gets_enough_counters_or_is_refused(spark, raw):
+    data_dir = raw(erp_order_lines=[{"items_product_sku": str(number)} for number in range(30_000)])
+    assert sales.approx_heavy_skus(spark, data_dir, min_share=1 / 40_000).count() == 30_000
+    with pytest.raises(ValueError, match="shares below"):
+        sales.approx_heavy_skus(spark, data_dir, min_share=1e-9)

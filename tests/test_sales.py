@@ -2,16 +2,17 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, frame, stored_files, tuples
+from tests.support import assert_rows, frame, physical_plan, stored_files, tuples
 from trastienda import sales
-from trastienda.sales.daily import daily_history
-from trastienda.sales.history import legacy_history, refresh_legacy_history
-from trastienda.sales.lines import ChannelRule
+from trastienda.sales.history import legacy_history, merged_history, refresh_legacy_history
+from trastienda.sales.lines import ChannelRule, lines_near
 from trastienda.sales.matrices import weekly_export
 from trastienda.sources.exports import scan_or_empty
+from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import LEGACY_LINES
 
 
@@ -81,7 +82,7 @@ def test_only_a_look_back_recovers_a_late_booking(spark, raw, root):
     audits = sales.sales_lookback_load(spark, data_dir, root, [second, second], lookback_days=2)
     assert_rows(audits, [(second, date(2025, 3, 11), 2, 4, 1, 1, 3), (second, date(2025, 3, 11), 3, 4, 0, 0, 3)])
     stored = [("late", "2025-03-10"), ("next", "2025-03-11"), ("on time", "2025-03-10")]
-    assert tuples(daily_history(spark, root).read(), "docnumber", "issueddate") == stored
+    assert tuples(merged_history(spark, root).read(), "docnumber", "issueddate") == stored
 
 
 def test_the_last_days_of_december_count_in_week_one(spark, raw, root):
@@ -146,3 +147,102 @@ def test_a_sale_takes_the_lowest_price_of_the_latest_pull_up_to_its_day(spark, r
         erp_order_lines=[line(day, "A", 1, "20") for day in days],
     )
     assert tuples(sales.discount_to_list_price(spark, data_dir)) == [(date(2025, 3, 1), "A", 3, 80, 60, 0.75, 1)]
+
+
+def test_a_barcode_typed_as_the_quantity_is_a_mismatch(spark, raw):
+    data_dir = raw(
+        erp_orders=[order("1", "2025-01-01", totals_net=Decimal(0))], erp_order_lines=[line("1", "A", 7801234567890)]
+    )
+    assert tuples(sales.invoice_reconciliation(spark, data_dir), "issue", "lines_net") == [("mismatch", 78012345678900)]
+    assert tuples(sales.sku_revenue_classes(spark, data_dir), "sku") == [("A",)]
+
+
+def test_the_daily_load_extends_the_merged_history_without_reading_old_months(spark, raw, root):
+    days = {"1": datetime(2025, 3, 10), "2": datetime(2025, 3, 11), "3": datetime(2025, 4, 1)}
+    data_dir = raw(
+        legacy_lines=[old_line("20230105"), old_line("2023-01-05T10:00:00"), old_line("junk")],
+        erp_orders=[order(number, f"{day:%Y%m%d}", day) for number, day in days.items()],
+        erp_order_lines=map(line, "1123"),
+    )
+    assert sales.sales_history_catch_up(spark, data_dir, root, days["1"], [days["1"]]).count() == 5
+    audit = sales.load_daily_sales(spark, data_dir, root, days["2"])
+    assert (audit.rows_before, audit.rows_added, audit.rows_after) == (5, 1, 4)
+    stored = tuples(merged_history(spark, root).read(), "issueddate")
+    assert stored == [("2023-01-05",), ("2025-03-10",), ("2025-03-11",), ("junk",)]
+
+    # Made-up damage, which a load must never get to see.
+    old_files = list(Path(root).rglob("month=2023-01-01/*.parquet"))
+    for path in old_files:
+        path.write_text("not Parquet")
+    assert old_files and sales.load_daily_sales(spark, data_dir, root, days["3"], lookback_days=3).rows_after == 5
+
+
+def test_the_range_of_document_numbers_reaches_the_scan_of_the_lines(spark, raw):
+    data_dir = raw(erp_orders=[order("S5", None), order("S7", None)], erp_order_lines=map(line, ["S4", "S5", "S7"]))
+    near = lines_near(read_raw(spark, data_dir, "erp_orders"), read_raw(spark, data_dir, "erp_order_lines"))
+    assert near.count() == 2 and "GreaterThanOrEqual(sale_order,S5)" in physical_plan(near)
+
+
+def test_a_sale_in_both_erps_is_known_by_day_customer_and_total(spark, raw):
+    def sale(customer: str | None, total: int = 5) -> dict:
+        return {"customer_customerid": customer, "total_total": Decimal(total)}
+
+    former = {"twice": sale("1"), "no lines": sale("2"), "dearer": sale("1", 6), "nobody": sale(None)}
+    current = {"9": sale("1"), "10": sale("1"), "11": sale("2"), "12": sale(None)}
+    data_dir = raw(
+        legacy_lines=[old_line("20231220", salesinvoiceid=name, **values) for name, values in former.items()],
+        erp_orders=[order(number, "2023-12-20 18:00:00", **values) for number, values in current.items()],
+        erp_order_lines=map(line, ["9", "9", "12"]),
+    )
+    overlap = tuples(sales.erp_migration_overlap(spark, data_dir), "salesinvoiceid", "erp_matches", "erp_invoice_id")
+    assert overlap == [("no lines", 1, "11"), ("twice", 2, "10")]
+    kept = tuples(sales.deduplicated_sales_history(spark, data_dir), "salesinvoiceid")
+    assert kept == [("12",), ("9",), ("9",), ("dearer",), ("no lines",), ("nobody",)]
+
+
+def test_revenue_counts_each_invoices_totals_once(spark, raw):
+    totals = {"totals_net": Decimal(100), "totals_vat": Decimal(19), "total_total": Decimal(119)}
+    data_dir = raw(
+        legacy_lines=[old_line("20231231", "A", **totals), old_line("20231231", "B", **totals), old_line("", **totals)],
+        erp_orders=[
+            order("V1", "20231231", sales_channel="Tienda", **totals),
+            order("credit", "2023-12-01", totals_net=Decimal(-30)),
+            order("no lines", "2023-12-01", **totals),
+        ],
+        erp_order_lines=map(line, ["V1", "V1", "credit"]),
+    )
+    month = date(2023, 12, 1)
+    expected = [(month, "Tienda", 2, 200, 38, 238), (month, None, 1, -30, 0, 0)]
+    assert_rows(sales.channel_revenue_monthly(spark, data_dir), expected)
+
+
+def test_best_sellers_break_ties_by_sku_and_share_with_the_unlisted(spark, raw):
+    units = {"a": 2, "B": 2, "c": 1, "d": 1, "e": 1, "f": 1, "returned": -5, "unknown": 3}
+    masters = [("a", "Old"), *((sku, "Velas") for sku in units if sku != "unknown")]
+    data_dir = raw(
+        legacy_lines=[old_line("2023-05-31", sku, quantity) for sku, quantity in units.items()],
+        erp_products=[{"id": n, "code": sku, "categ_id": repr([1, name])} for n, (sku, name) in enumerate(masters)],
+    )
+    candles = [("Velas", rank, sku, units[sku], units[sku] / 8) for rank, sku in enumerate("Bacde", 1)]
+    assert_rows(sales.category_best_sellers(spark, data_dir).drop("month"), [*candles, (None, 1, "unknown", 3, 1.0)])
+
+
+def test_the_trend_runs_through_week_53_and_counts_missing_weeks_as_zero(spark, raw):
+    units = {"2019-12-30": 16, "2020-12-06": 8, "2020-12-07": 4, "2021-01-03": 2, "2021-01-04": -1}
+    data_dir = raw(legacy_lines=[old_line(day, "A", quantity) for day, quantity in units.items()])
+    assert_rows(
+        sales.sku_weekly_trend(spark, data_dir).drop("sku"),
+        [
+            (date(2019, 12, 30), 2020, 1, 16, 4.0, 0),
+            (date(2020, 11, 30), 2020, 49, 8, 2.0, 0),
+            (date(2020, 12, 7), 2020, 50, 4, 3.0, 0),
+            (date(2020, 12, 28), 2020, 53, 2, 1.5, 16),
+            (date(2021, 1, 4), 2021, 1, -1, 0.25, 0),
+        ],
+    )
+
+
+def test_an_offset_never_moves_a_sale_into_the_next_month(spark, raw):
+    lines = [old_line("2022-01-31T23:30:00-03:00", "007", 2), old_line("20221201", "007", -1), old_line("2022-02-30")]
+    matrix = sales.monthly_sales_by_sku(spark, raw(legacy_lines=[*lines, *lines, old_line("2023-03-01", "7", None)]))
+    assert_rows(matrix, [("007", 2022, 2, *10 * [0], -1), ("7", 2023, *12 * [0])])

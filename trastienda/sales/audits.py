@@ -12,6 +12,9 @@ from trastienda.sales.lines import with_day, with_lines
 from trastienda.sources.raw import read_raw
 from trastienda.sources.scratch import materialize
 
+# The two ERPs number their invoices differently, so a sale is recognised by these.
+SALE_SIGNATURE = ["day", "customer_customerid", "total_total"]
+
 
 def invalid_sales_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """List the invoices of both ERPs whose date is missing or unparsable, with the units at stake.
@@ -81,12 +84,11 @@ def invoice_reconciliation(spark: SparkSession, data_dir: str, tolerance: int =
 
 def erp_migration_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the former ERP's invoices that the current one holds too, by day, customer and total."""
-    signature = ["day", "customer_customerid", "total_total"]
-    invoices = with_day(read_raw(spark, data_dir, "legacy_lines")).select("salesinvoiceid", *signature)
+    invoices = with_day(read_raw(spark, data_dir, "legacy_lines")).select("salesinvoiceid", *SALE_SIGNATURE)
     matches = (
         with_day(read_raw(spark, data_dir, "erp_orders"))
-        .groupBy(*signature)
+        .groupBy(*SALE_SIGNATURE)
         .agg(F.count("*").alias("erp_matches"), F.min("salesinvoiceid").alias("erp_invoice_id"))
     )
-    overlap = lookup(invoices.distinct(), matches, signature, "inner")
-    return overlap.select("salesinvoiceid", *signature, "erp_matches", "erp_invoice_id")
+    overlap = lookup(invoices.distinct(), matches, SALE_SIGNATURE, "inner")
+    return overlap.select("salesinvoiceid", *SALE_SIGNATURE, "erp_matches", "erp_invoice_id")

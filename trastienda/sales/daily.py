@@ -2,16 +2,17 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.dates import month_start, within_days
+from trastienda.functions.dates import within_days
 from trastienda.functions.expressions import literal, sum_or_zero
 from trastienda.operators.rows import conform, single_row, unseen_rows
-from trastienda.sales.lines import ERP_DOCUMENT_TYPE, INVOICE_LINES, sales_channel, with_day, with_lines
+from trastienda.sales.history import merged_history, sales_history
+from trastienda.sales.lines import ERP_DOCUMENT_TYPE, INVOICE_LINES, lines_near, sales_channel, with_lines, with_month
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import TIME
 from trastienda.sources.scratch import broadcast_if_small, materialize_with, scratch_folder
@@ -26,6 +27,7 @@ RUN_TIMES = (
     datetime(2025, 6, 29, 12),
     datetime(2025, 6, 30, 12),
 )
+MERGE_TIME = datetime(2025, 5, 31, 12)
 
 LOAD_AUDIT = {
     "run_at": TIME,
@@ -41,24 +43,30 @@ class LoadAudit:
     run_at: datetime
     high_water_mark: date | None
     rows_before: int
+    rows_after: int
     rows_fetched: int = 0
     rows_added: int = 0
     late_rows: int = 0
 
-    @property
-    def rows_after(self) -> int:
-        return self.rows_before + self.rows_added
 
+def _as_stored(lines: DataFrame) -> DataFrame:
+    """Reduce `issueddate` to its day. The text of an undated sale stays as it is."""
+    return with_month(lines).withColumn("issueddate", F.coalesce(F.col("day").cast("string"), "issueddate"))
 
-def daily_history(spark: SparkSession, root: str) -> Table:
-    schema = {**INVOICE_LINES, "day": "date", "month": "date"}
-    return Table(spark, f"{root}/history/daily_invoice_lines", schema, partition_by="month")
 
+def _latest_day(history: Table) -> date | None:
+    """Only the newest month is read."""
+    months = history.partitions()
+    return history.read().where(F.col("month") == months[-1]).agg(F.max("day")).first()[0] if months else None
 
-def _as_stored(lines: DataFrame) -> DataFrame:
-    """Reduce `issueddate` to its day. The text of an undated sale stays as it is."""
-    day_text = F.coalesce(F.col("day").cast("string"), "issueddate")
-    return with_day(lines).withColumns({"issueddate": day_text, "month": month_start("day")})
+
+def _open_orders(orders: DataFrame, first_day: date | None, run_at: datetime) -> DataFrame:
+    """The orders that a run sees, from `first_day` through its own date."""
+    orders = orders.where(F.col("booked_at") <= literal(run_at))
+    if first_day:
+        # Both spellings of this or a later date sort after it as text, which Parquet can test without parsing.
+        orders = orders.where(F.col("issueddate") >= first_day.isoformat())
+    return _as_stored(orders).where(within_days("day", first_day, run_at.date()))
 
 
 def load_new_sales(
@@ -68,33 +76,38 @@ def load_new_sales(
 
     Only orders booked by `run_at` are visible. One that is booked after its day was loaded is missed,
     unless `lookback_days` reopens that many loaded days. Equal rows are stored once. The run writes a
-    single batch, or nothing, so it can be repeated or restarted at any point.
+    single batch, or nothing, so it can be repeated or restarted at any point. It reads only the months
+    that it reopens, except after a merge, whose raw dates and repeated rows it first rewrites once.
     """
-    stored = history.read()
-    mark, rows_before = stored.agg(F.max("day"), F.count("*")).first()
+    mark, rows_before = _latest_day(history), history.count()
+    audit = LoadAudit(run_at, mark, rows_before, rows_before)
     if mark and (run_at.date() - mark).days + lookback_days <= 0:
-        return LoadAudit(run_at, mark, rows_before)
+        return audit
+    if rows_before and not history.last_tag("daily"):
+        audit = replace(audit, rows_after=history.replace(_as_stored(history.read()).distinct(), daily=1))
 
     first_day = mark and mark + timedelta(days=1 - lookback_days)
-    is_open = within_days("day", first_day, run_at.date())
     is_late = F.col("day") <= literal(mark) if mark else F.lit(False)
-    visible = broadcast_if_small(_as_stored(orders).where(is_open & (F.col("booked_at") <= literal(run_at))))
+    visible = broadcast_if_small(_open_orders(orders, first_day, run_at))
     # An order's header is the same on all its lines, so equal lines are merged before it is added to them.
-    items = with_lines(visible.select("salesinvoiceid", "day", "docnumber"), lines).drop("docnumber")
+    headers = visible.select("salesinvoiceid", "day", "docnumber")
+    items = with_lines(headers, lines_near(headers, lines)).drop("docnumber")
     items, counts = materialize_with(
         items.groupBy(*items.columns).agg(F.count("*").alias("copies")),
         fetched=sum_or_zero("copies"),
         of_new_days=F.count_if(~is_late),
     )
     if not counts["fetched"]:
-        return LoadAudit(run_at, mark, rows_before)
+        return audit
 
     sales = conform(items.join(visible, ["salesinvoiceid", "day"]), history.schema, doctype_name=ERP_DOCUMENT_TYPE)
     if mark and lookback_days:
-        reopened = stored.where(is_open & (F.col("month") >= literal(first_day.replace(day=1))))
+        months = history.read().where(F.col("month") >= literal(first_day.replace(day=1)))
+        reopened = months.where(F.col("day") >= literal(first_day))
         sales = sales.where(~is_late).unionByName(unseen_rows(sales.where(is_late), reopened))
-    added = history.append(sales)
-    return LoadAudit(run_at, mark, rows_before, counts["fetched"], added, added - counts["of_new_days"])
+    added = history.append(sales, daily=1)
+    late = added - counts["of_new_days"]
+    return LoadAudit(run_at, mark, rows_before, audit.rows_after + added, counts["fetched"], added, late)
 
 
 def load_daily_sales(
@@ -102,7 +115,7 @@ def load_daily_sales(
 ) -> LoadAudit:
     """Run the daily sales load once."""
     orders, lines = read_raw(spark, data_dir, "erp_orders"), read_raw(spark, data_dir, "erp_order_lines")
-    audit = load_new_sales(daily_history(spark, root), orders, lines, run_at, lookback_days)
+    audit = load_new_sales(merged_history(spark, root), orders, lines, run_at, lookback_days)
     log.info("sales load at %s: %d rows before, %d after", run_at, audit.rows_before, audit.rows_after)
     return audit
 
@@ -112,15 +125,28 @@ def sales_daily_load(
 ) -> DataFrame:
     """Run the daily load at each time, on a history that starts from the former ERP's lines."""
     root = root or scratch_folder(spark)
-    history = daily_history(spark, root)
+    history = merged_history(spark, root)
     if not history.exists():
         legacy = _as_stored(read_raw(spark, data_dir, "legacy_lines")).distinct()
-        history.replace(legacy.withColumn("sales_channel", sales_channel()))
+        history.replace(legacy.withColumn("sales_channel", sales_channel()), daily=1)
     for run_at in run_times:
         load_daily_sales(spark, data_dir, root, run_at)
     return history.read().select(*INVOICE_LINES)
 
 
+def sales_history_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    merged_at: datetime = MERGE_TIME,
+    run_times: Sequence[datetime] = RUN_TIMES[-2:],
+) -> DataFrame:
+    """Merge both ERPs into the stored history, and then let the daily load extend that same history."""
+    root = root or scratch_folder(spark)
+    sales_history(spark, data_dir, root, merged_at)
+    return sales_daily_load(spark, data_dir, root, run_times)
+
+
 def sales_lookback_load(
     spark: SparkSession,
     data_dir: str,
@@ -133,5 +159,5 @@ def sales_lookback_load(
     audit_log = Table(spark, f"{root}/history/daily_load_audit", LOAD_AUDIT)
     for run_at in run_times:
         audit = load_daily_sales(spark, data_dir, root, run_at, lookback_days)
-        audit_log.append(single_row(spark, LOAD_AUDIT, **asdict(audit), rows_after=audit.rows_after))
+        audit_log.append(single_row(spark, LOAD_AUDIT, **asdict(audit)))
     return audit_log.read()

@@ -1,5 +1,7 @@
 """Sketch-based sales figures. A group's state has a fixed size, however many rows it has."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# With this many counters, a SKU's estimate is off by less than 0.03% of all lines.
-TRACKED_SKUS = 10_000
+# With this many counters for each SKU that can reach the wanted share, estimates are off by under a fifth of it.
+COUNTERS_PER_HEAVY_SKU = 15
+MAX_COUNTERS = 1_000_000
 # The sketches of the input tasks are merged in this many groups before the final merge.
 MERGE_GROUPS = 256
 
@@ -67,14 +70,17 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_skus(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
     """Find the SKUs on at least about `min_share` of the order lines, in one pass and without a SKU shuffle."""
+    if min_share * MAX_COUNTERS < COUNTERS_PER_HEAVY_SKU:
+        raise ValueError(f"the sketch cannot tell shares below {COUNTERS_PER_HEAVY_SKU / MAX_COUNTERS}")
+    counters = math.ceil(COUNTERS_PER_HEAVY_SKU / min_share)
     lines = read_raw(spark, data_dir, "erp_order_lines").where(F.col("items_product_sku").isNotNull())
-    sketch = F.expr(f"approx_top_k_accumulate(items_product_sku, {TRACKED_SKUS})")
+    sketch = F.expr(f"approx_top_k_accumulate(items_product_sku, {counters})")
     sketches = (
         lines.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
     )
-    estimates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_SKUS}), {TRACKED_SKUS})")
+    estimates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})")
     # The merge fails on no sketches at all. With a constant key it does not run on an empty input.
     merged = sketches.groupBy(F.lit("all")).agg(estimates.alias("estimates"), F.sum("lines").alias("total_lines"))
     frequent = merged.select(F.inline("estimates").alias("sku", "line_estimate"), "total_lines")

@@ -2,11 +2,15 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.functions.expressions import literal
+from trastienda.operators.keyed import keep_matching, lookup
 from trastienda.operators.rows import union_sources, unseen_rows
+from trastienda.sales.audits import SALE_SIGNATURE
 from trastienda.sales.lines import (
     CHANNEL_RULES,
     INVOICE_LINES,
@@ -14,6 +18,8 @@ from trastienda.sales.lines import (
     invoice_lines,
     legacy_invoice_lines,
     sales_channel,
+    with_day,
+    with_month,
 )
 from trastienda.sources.exports import CsvExport
 from trastienda.sources.raw import read_raw
@@ -23,6 +29,7 @@ from trastienda.sources.tables import Table
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
+DATED_LINES = {**INVOICE_LINES, "day": "date", "month": "date"}
 
 
 def erp_lines_export(spark: SparkSession, root: str) -> CsvExport:
@@ -30,16 +37,19 @@ def erp_lines_export(spark: SparkSession, root: str) -> CsvExport:
 
 
 def legacy_history(spark: SparkSession, root: str) -> Table:
-    return Table(spark, f"{root}/history/legacy_invoice_lines", INVOICE_LINES)
+    return Table(spark, f"{root}/history/legacy_invoice_lines", DATED_LINES, partition_by="month")
 
 
 def merged_history(spark: SparkSession, root: str) -> Table:
-    return Table(spark, f"{root}/history/merged_invoice_lines", INVOICE_LINES)
+    """The history that a merge of both ERPs replaces and the daily load extends."""
+    return Table(spark, f"{root}/history/merged_invoice_lines", DATED_LINES, partition_by="month")
 
 
-def _read_all_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_all_invoice_lines(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     # Both sides are whole fact tables. They compress so well that file size would suggest a broadcast.
     orders = read_raw(spark, data_dir, "erp_orders").hint("merge")
+    if as_of:
+        orders = orders.where(F.col("booked_at") <= literal(as_of))
     return invoice_lines(orders, read_raw(spark, data_dir, "erp_order_lines"))
 
 
@@ -59,11 +69,13 @@ def refresh_legacy_history(
 ) -> int:
     """Replace the history by `source`, or add the rows that it lacks. Return the rows written.
 
-    Rows are compared without their channel, so a change of rules never stores a sale twice.
+    Rows are compared without their channel, so a change of rules never stores a sale twice. Only the
+    months that `source` touches are read.
     """
     if full_reload:
-        return history.replace(legacy_invoice_lines(source, rules))
-    return history.append(unseen_rows(source, history.read()).withColumn("sales_channel", sales_channel(rules)))
+        return history.replace(with_month(legacy_invoice_lines(source, rules)))
+    unseen = unseen_rows(source, history.read_partitions_of(with_month(source)))
+    return history.append(with_month(unseen).withColumn("sales_channel", sales_channel(rules)))
 
 
 def load_legacy_sales(spark: SparkSession, data_dir: str, root: str, full_reload: bool = False) -> DataFrame:
@@ -71,7 +83,7 @@ def load_legacy_sales(spark: SparkSession, data_dir: str, root: str, full_reload
     history = legacy_history(spark, root)
     written = refresh_legacy_history(history, read_raw(spark, data_dir, "legacy_lines"), full_reload)
     log.info("stored %d lines of the former ERP", written)
-    return history.read()
+    return history.read().select(*INVOICE_LINES)
 
 
 def legacy_sales_refresh(
@@ -87,15 +99,37 @@ def legacy_sales_refresh(
 def merge_histories(history: Table, legacy: DataFrame, current: DataFrame) -> DataFrame:
     """Replace the history by the invoice lines of both ERPs. Nothing is removed or changed."""
     sources = Observation()
-    merged = union_sources(legacy.withColumn("from_legacy", F.lit(True)), current)
+    merged = with_month(union_sources(legacy.withColumn("from_legacy", F.lit(True)), current))
     total = history.replace(merged.observe(sources, F.count("from_legacy").alias("legacy")))
-    from_legacy = sources.get["legacy"]
+    from_legacy = sources.get["legacy"] if total else 0
     log.info("merged %d former and %d current lines into %d", from_legacy, total - from_legacy, total)
-    return history.read()
+    return history.read().select(*INVOICE_LINES)
 
 
-def sales_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the invoice lines of both ERPs into one stored sales history."""
+def sales_history(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Merge the invoice lines of both ERPs, or those booked by `as_of`, into one stored sales history."""
     legacy = legacy_invoice_lines(read_raw(spark, data_dir, "legacy_lines"))
     history = merged_history(spark, root or scratch_folder(spark))
-    return merge_histories(history, legacy, _read_all_invoice_lines(spark, data_dir))
+    return merge_histories(history, legacy, _read_all_invoice_lines(spark, data_dir, as_of))
+
+
+def deduplicated_sales_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge both ERPs' invoice lines so that a sale booked in both counts once, as the current ERP has it.
+
+    A former line goes if an order that has lines has the same day, customer and total.
+    """
+    documents = read_raw(spark, data_dir, "erp_order_lines").withColumnRenamed("sale_order", "docnumber")
+    orders = keep_matching(with_day(read_raw(spark, data_dir, "erp_orders")), documents, ["docnumber"])
+    rebooked = orders.select(*SALE_SIGNATURE, F.lit(True).alias("rebooked")).distinct()
+    legacy = lookup(with_day(legacy_invoice_lines(read_raw(spark, data_dir, "legacy_lines"))), rebooked, SALE_SIGNATURE)
+    sources = Observation()
+    both = union_sources(legacy.withColumn("from_legacy", F.lit(True)), _read_all_invoice_lines(spark, data_dir))
+    both = both.observe(sources, F.count("from_legacy").alias("former"), F.count("rebooked").alias("removed"))
+    history = Table(spark, f"{root or scratch_folder(spark)}/history/deduplicated_invoice_lines", INVOICE_LINES)
+    total = history.replace(both.where(F.col("rebooked").isNull()))
+    former, removed = sources.get.values() if total else (0, 0)
+    current = total - former + removed
+    log.info("%d former and %d current lines, less %d booked twice, give %d", former, current, removed, total)
+    return history.read()

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.dates import leading_date
+from trastienda.functions.dates import leading_date, month_start
 from trastienda.functions.expressions import first_match
 from trastienda.operators.rows import conform, union_sources
 from trastienda.sources.raw import read_raw
@@ -43,6 +43,11 @@ def with_day(sales: DataFrame) -> DataFrame:
     return sales.withColumn("day", leading_date("issueddate"))
 
 
+def with_month(sales: DataFrame) -> DataFrame:
+    """Add `day`, and the `month` by which histories are partitioned."""
+    return with_day(sales).withColumn("month", month_start("day"))
+
+
 def dated(sales: DataFrame) -> DataFrame:
     """Add `day`, and leave out the undated sales."""
     return with_day(sales).where(F.col("day").isNotNull())
@@ -53,6 +58,12 @@ def with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(lines, F.col("docnumber") == F.col("sale_order")).drop("sale_order")
 
 
+def lines_near(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines within the range of these orders' numbers. Numbers rise with time, so Parquet skips the rest."""
+    first, last = orders.agg(F.min("docnumber"), F.max("docnumber")).first()
+    return lines.where(F.col("sale_order").between(F.lit(first), F.lit(last)))
+
+
 def invoice_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The current ERP's sales as invoice lines. Header totals repeat on each line."""
     return conform(with_lines(orders, lines), INVOICE_LINES, doctype_name=ERP_DOCUMENT_TYPE)

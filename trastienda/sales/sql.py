@@ -34,7 +34,7 @@ _ALL_SALES = f"({_LEGACY_SALES} UNION ALL {ERP_SALES})"
 SKU_SALES = f"(SELECT * FROM {_ALL_SALES} WHERE day IS NOT NULL AND sku IS NOT NULL)"
 
 
-def _load_runs(start: str, lookback_days: int) -> str:
+def _load_runs(start: str, lookback_days: int, days: list[str] = _RUNS) -> str:
     """The tables `mark_n`, `fetched_n` and `history_n` of each run, from the rows `start`."""
     steps = [
         f"booked AS (SELECT *, {_DAY} AS day FROM ({_BOOKED_LINES}))",
@@ -42,7 +42,7 @@ def _load_runs(start: str, lookback_days: int) -> str:
             SELECT DISTINCT * REPLACE (coalesce(CAST(day AS VARCHAR), issueddate) AS issueddate)
             FROM (SELECT *, {_DAY} AS day FROM ({start})))""",
     ]
-    for run, day in enumerate(_RUNS, 1):
+    for run, day in enumerate(days, 1):
         steps += [
             f"mark_{run} AS (SELECT max(day) AS mark FROM history_{run - 1})",
             f"""fetched_{run} AS (
@@ -56,6 +56,22 @@ def _load_runs(start: str, lookback_days: int) -> str:
 
 SALES_DAILY_LOAD_SQL = f"{_load_runs(LEGACY_SALES_REFRESH_SQL, 0)} SELECT * EXCLUDE (day) FROM history_4"
 
+_MERGED_IN_MAY = f"""
+({LEGACY_SALES_REFRESH_SQL}) UNION ALL ({SALES_BACKFILL_SQL} WHERE booked_at <= TIMESTAMP '2025-05-31 12:00:00')
+"""
+
+# The merge's rows stay raw only if no load finds anything to do.
+SALES_HISTORY_CATCH_UP_SQL = f"""{_load_runs(_MERGED_IN_MAY, 0, _RUNS[-2:])},
+idle AS (SELECT coalesce(mark >= DATE '{_RUNS[-1]}', false) FROM mark_1)
+SELECT * EXCLUDE (day) FROM history_2 WHERE NOT (FROM idle) UNION ALL FROM ({_MERGED_IN_MAY}) WHERE (FROM idle)
+"""
+
+DEDUPLICATED_SALES_HISTORY_SQL = f"""
+SELECT * EXCLUDE (sku, day, source) FROM {_LEGACY_SALES}
+ANTI JOIN {ERP_SALES} USING (day, customer_customerid, total_total)
+UNION ALL {SALES_BACKFILL_SQL}
+"""
+
 SALES_LOOKBACK_LOAD_SQL = _load_runs(f"{SALES_BACKFILL_SQL} WHERE false", 14) + " UNION ALL ".join(
     f"""
     SELECT TIMESTAMP '{day} 12:00:00' AS run_at, (FROM mark_{run}) AS high_water_mark,
