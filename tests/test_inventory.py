@@ -4,9 +4,9 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_rows, landed, tuples
+from tests.support import assert_rows, frame, landed, tuples
 from trastienda import inventory
-from trastienda.inventory.sheets import MATERIALS, stock_history
+from trastienda.inventory.sheets import MATERIALS, record_sheet, stock_history
 
 
 def june(day: int) -> date:
@@ -107,3 +107,80 @@ def test_any_location_can_be_a_column(spark, raw):
     data_dir = raw(api_records=landed("stock", [*payloads, {**payloads[0], "tags": None, "location": "dropped"}]))
     cells = inventory.stock_by_location(spark, data_dir).select("location", "quantity")
     assert_rows(cells, [("FV/A", 5.0), ("fv/a", 4.0), ("", 0.0), ("tags", 1.0), ("a.`b`", -1.0)])
+
+
+def sold(*sales: tuple) -> dict[str, list[dict]]:
+    """The two sales tables for triples of day in June, SKU and quantity."""
+    return {
+        "erp_orders": [{"docnumber": str(day), "issueddate": str(june(day))} for day in {sale[0] for sale in sales}],
+        "erp_order_lines": [
+            {"sale_order": str(day), "items_product_sku": sku, "items_quantity": units} for day, sku, units in sales
+        ],
+    }
+
+
+def test_each_tabs_last_read_is_compared_with_the_last_pull(spark, raw):
+    lots = [
+        {"internal_reference": "restocked", "location": "Fundo Verde/Stock", "quantity": 10},
+        {"internal_reference": "wax", "location": "Fundo Verde/Materias Primas y Envases", "quantity": 99},
+    ]
+    evening = {**read("restocked", 30, "PT", fv_stock=10), "read_at": datetime(2025, 6, 30, 19)}
+    data_dir = raw(
+        stock_sheets=[read("restocked", 30, "PT", fv_stock=0), evening, read("wax", 29, fv_materias=5)],
+        api_records=landed("stock", lots, datetime(2025, 6, 29)) + landed("stock", lots, datetime(2025, 6, 30)),
+    )
+    assert_rows(inventory.stock_sheet_discrepancies(spark, data_dir), [("wax", "FV/Materias Primas y Envases", 5, 99)])
+
+
+def test_cover_goes_by_the_28_days_that_end_on_the_stock_date(spark, raw):
+    sheets = [read("A", 29, fv_materias=9, js_materias=1), read("A", 29, fv_materias=6), read("gone", 28)]
+    sheets += [read("negative", 29, fv_materias=-2), read("returned", 29)]
+    sales = sold((1, "A", 100), (2, "A", 5), (29, "A", -1), (30, "A", 100), (9, "negative", 1), (9, "returned", -1))
+    cover = inventory.stock_days_of_cover(spark, raw(stock_sheets=sheets, **sales))
+    assert_rows(cover, [("A", 7, 4, 49.0), ("negative", -2, 1, 0.0), ("returned", 0, -1, None)])
+
+
+def test_lost_sales_are_the_in_stock_rate_less_what_sold_anyway(spark, raw):
+    levels = [("A", 1, 5), ("A", 2, 5), ("A", 3, 5), ("A", 3, 0), ("A", 4, -1), ("A", 5, None)]
+    levels += [("B", 1, 0), ("C", 1, 1)]
+    sales = sold((1, "A", 6), (2, "A", -6), (3, "A", 1), (5, "A", 100))
+    data_dir = raw(stock_sheets=[read(sku, day, "PT", fv_stock=level) for sku, day, level in levels], **sales)
+    assert_rows(inventory.stockout_lost_sales(spark, data_dir), [("A", 2, 2, 6, 1, 5.0), ("B", 0, 1, 0, 0, None)])
+
+
+def test_the_storefront_oversells_or_hides_stock(spark, raw):
+    offers = {"over": ("\xa0A", 1), "hidden": ("B", 0), "case": ("b", 1), "fine": ("B", 1), "uncounted": ("A", None)}
+    on_sale = {"status": "active", "pulled_at": datetime(2025, 6, 30)}
+    variants = [
+        {"variant_id": name, "variant_sku": sku, "variant_inventory_quantity": units, **on_sale}
+        for name, (sku, units) in offers.items()
+    ]
+    cells = [("A ", 2, 0), ("A", 2, 4), ("B", 2, 3), ("B", 1, 0), ("b", 1, 9)]
+    data_dir = raw(
+        store_variants=[*variants, *variants, {**on_sale, "variant_id": "draft", "status": "draft"}],
+        stock_sheets=[read(sku, day, "PT", fv_e_commerce=units) for sku, day, units in cells],
+    )
+    issues = tuples(inventory.store_stock_mismatch(spark, data_dir), "variant_id", "sheet_quantity", "issue")
+    assert issues == [("case", None, "not_in_sheet"), ("hidden", 3, "hidden_stock"), ("over", 0, "oversold")]
+
+
+def test_a_history_follows_its_sheets_columns(spark, root):
+    def load(columns: str, *rows: tuple):
+        reads = frame(spark, f"read_at timestamp_ntz, sku string, {columns}", rows)
+        return record_sheet(reads, root, drop=["name", "absent"], drop_suffixes=["_old"])
+
+    load("idle double")
+    for _ in range(2):
+        load("Name string, north double, south double", (datetime(2025, 6, 1), "007", "x", 1, 2))
+        history = load("`E/1.a` double, NORTH double, north_old double", (datetime(2025, 6, 2), None, 3, 4, 5))
+    assert history.columns == ["sku", "idle", "north", "south", "E/1.a", "date"]
+    assert_rows(history, [("007", None, 1, 2, None, june(1)), (None, None, 4, None, 3, june(2))])
+
+
+def test_an_unknown_warehouse_is_reported_or_kept(spark, tmp_path, root, caplog):
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text("SKU,Nombre,fv_materias,js_materias,Bodega 3\n007,Cera,1,2,3\n")
+    inventory.load_stock_sheet(spark, str(sheet), root, "ME-MP", datetime(2025, 6, 1))
+    assert caplog.messages[-1].endswith("not stored: Bodega 3")
+    history = inventory.load_stock_sheet(spark, str(sheet), root, "ME-MP", datetime(2025, 6, 2), keep_new_columns=True)
+    assert_rows(history, [("007", 1, 2, None, june(1)), ("007", 1, 2, 3, june(2))])

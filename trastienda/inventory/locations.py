@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.expressions import quoted
 from trastienda.functions.text import replace_all
-from trastienda.inventory.levels import last_stock_date, levels_on
-from trastienda.inventory.sheets import FAMILIES
-from trastienda.operators.rows import pivot_sums
+from trastienda.inventory.levels import lowest_levels
+from trastienda.inventory.sheets import FAMILIES, StockFamily, read_tab
+from trastienda.operators.rows import latest_snapshot, pivot_headers, pivot_sums, union_sources
 from trastienda.sources.exports import write_csv
 from trastienda.sources.feeds import read_feed
 from trastienda.sources.raw import read_raw
@@ -20,23 +20,6 @@ SITE_CODES = {"Fundo Verde": "FV", "Jardín Sur": "JS"}
 PRODUCT_KEY = ["internal_reference", "product_id", "tags"]
 
 
-def _location_headers(cells: DataFrame) -> dict[str, str]:
-    """A column name for each location. Names that are empty or equal but for case get a `_` added."""
-    limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    locations = sorted(row.location for row in cells.select("location").distinct().take(limit + 1))
-    if len(locations) > limit:
-        raise ValueError(f"there are over {limit} locations; raise spark.sql.pivotMaxValues to publish them")
-    taken = {"", *PRODUCT_KEY}
-    headers = {}
-    for location in locations:
-        header = location
-        while header.lower() in taken:
-            header += "_"
-        taken.add(header.lower())
-        headers[location] = header
-    return headers
-
-
 def stock_by_location(
     spark: SparkSession, data_dir: str, root: str | None = None, site_codes: Mapping[str, str] = SITE_CODES
 ) -> DataFrame:
@@ -49,7 +32,7 @@ def stock_by_location(
         .groupBy(*cell_key)
         .agg(F.sum("quantity").alias("quantity"))
     )
-    headers = _location_headers(cells)
+    headers = pivot_headers(cells, "location", PRODUCT_KEY)
     matrix = pivot_sums(cells, PRODUCT_KEY, "location", headers, "quantity")
     write_csv(matrix, f"{root or scratch_folder(spark)}/current/stock_by_location")
 
@@ -58,22 +41,23 @@ def stock_by_location(
     return matrix.select(*PRODUCT_KEY, F.inline(F.arrays_zip(locations, quantities)).alias("location", "quantity"))
 
 
+def _last_read_cells(reads: DataFrame, family: StockFamily) -> DataFrame:
+    levels = lowest_levels(latest_snapshot(reads, "read_at"), "read_at").select("sku", *family.warehouses)
+    return levels.withColumnsRenamed(dict(family.warehouses)).unpivot("sku", None, "location", "sheet_quantity")
+
+
 def stock_sheet_discrepancies(
     spark: SparkSession, data_dir: str, tolerance: float = 0.001, site_codes: Mapping[str, str] = SITE_CODES
 ) -> DataFrame:
     """Find the cells of the last stock sheet that differ from the ERP's current stock in that location.
 
-    A SKU of which the ERP holds no lot in a location has 0 there. Blank cells are not compared.
+    Each tab's last read is compared with the last pull of the stock feed. A SKU that a read lists twice counts
+    by its lower cell, and one without a lot in a location has 0 there. Blank cells are not compared.
     """
-    sheets = read_raw(spark, data_dir, "stock_sheets")
-    locations = {name: path for family in FAMILIES.values() for name, path in family.warehouses.items()}
-    cells = (
-        levels_on(sheets, last_stock_date(sheets))
-        .withColumnsRenamed(locations)
-        .unpivot("sku", None, "location", "sheet_quantity")
-    )
+    tabs = (_last_read_cells(read_tab(spark, data_dir, family), family) for family in FAMILIES.values())
+    cells, pulls = union_sources(*tabs), read_raw(spark, data_dir, "api_records").where(F.col("feed") == "stock")
     lots = (
-        read_feed(read_raw(spark, data_dir, "api_records"), "stock")
+        read_feed(latest_snapshot(pulls, "pulled_at"), "stock")
         .groupBy(F.col("internal_reference").alias("sku"), replace_all("location", site_codes).alias("location"))
         .agg(F.sum("quantity").alias("erp_quantity"))
     )

@@ -1,15 +1,16 @@
 """The two tabs of the stock spreadsheet, and the daily history kept of each."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.expressions import literal
-from trastienda.sources.exports import scan_csv
+from trastienda.functions.expressions import literal, quoted
+from trastienda.operators.rows import drop_columns
+from trastienda.sources.exports import read_cells, typed_cells
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import TIME, doubles
 from trastienda.sources.tables import Table
@@ -47,6 +48,8 @@ MATERIALS = StockFamily(
 )
 FAMILIES = {family.tab: family for family in (FINISHED_GOODS, MATERIALS)}
 WAREHOUSES = [*FINISHED_GOODS.warehouses, *MATERIALS.warehouses]
+# The columns of the sheet that hold no stock: descriptions and open demand.
+OTHER_COLUMNS = ("tab", "nombre", "tags", "cotizaciones", "e_commerce", "marketplace", "tienda")
 MAIN_WAREHOUSE = "fv_stock"
 ONLINE_WAREHOUSE = "fv_e_commerce"
 
@@ -65,30 +68,62 @@ def snapshot_rows(reads: DataFrame, family: StockFamily) -> DataFrame:
     return reads.select("sku", *family.warehouses, F.col("read_at").cast("date").alias("date"))
 
 
-def record_stock(reads: DataFrame, root: str, family: StockFamily) -> DataFrame:
-    """Add reads of a tab to its history, and return the history.
+def record_sheet(
+    reads: DataFrame, path: str, drop: Sequence[str] = (), drop_suffixes: Sequence[str] = ()
+) -> DataFrame:
+    """Add reads of a sheet to the history at `path` with every column that is not dropped, and return the history.
 
-    A SKU that is read twice in a day has one row if its stock is the same, and two if it changed.
-    Only the days being loaded are compared, and loading a read again changes nothing.
+    A new column is added to the history, and is null on earlier days. One that has vanished keeps its
+    earlier values. Loading a read again changes nothing.
     """
-    history = stock_history(reads.sparkSession, root, family)
-    log.info("added %d rows to %s", history.append_distinct(snapshot_rows(reads, family)), history.path)
+    rows = drop_columns(reads, drop, drop_suffixes).withColumn("date", F.col("read_at").cast("date")).drop("read_at")
+    history = Table(reads.sparkSession, path, dict(rows.dtypes), partition_by="date")
+    stored = history.stored_columns()
+    # Names match in any case, so this gives a column the spelling under which it is stored.
+    rows = rows.withColumnsRenamed({name: name for name in stored})
+    columns = {**stored, **dict(rows.dtypes), **stored}
+    history.schema = {**{name: kind for name, kind in columns.items() if name != "date"}, "date": "date"}
+    log.info("added %d rows to %s", history.append_distinct(rows), path)
     return history.read()
 
 
+def record_stock(reads: DataFrame, root: str, family: StockFamily, extra: Sequence[str] = ()) -> DataFrame:
+    """Add the warehouse columns of a tab's reads, and any `extra` ones, to its history.
+
+    A SKU that is read twice in a day has one row if its stock is the same, and two if it changed.
+    Only the days being loaded are compared.
+    """
+    kept = reads.select("sku", *family.warehouses, *map(quoted, extra), "read_at")
+    return record_sheet(kept, stock_history(reads.sparkSession, root, family).path)
+
+
 def load_stock_sheet(
-    spark: SparkSession, sheet_path: str, root: str, tab: str, read_at: datetime | None = None
+    spark: SparkSession,
+    sheet_path: str,
+    root: str,
+    tab: str,
+    read_at: datetime | None = None,
+    single_line: bool = False,
+    keep_new_columns: bool = False,
+    drop: Sequence[str] = OTHER_COLUMNS,
 ) -> DataFrame:
     """Add the CSV export of a stock tab to its daily history. An unreadable export adds nothing.
 
     A warehouse column may be headed by its name or by its location path. The rows are dated by `read_at`
-    if it is given, and otherwise by the export's own `read_at` column.
+    if it is given, and otherwise by the export's own `read_at` column. A column that is neither known nor in
+    `drop` is reported, or with `keep_new_columns` stored as a new warehouse. `single_line` declares that no
+    cell holds a line break, which lets many tasks read one large file.
     """
     family = FAMILIES[tab]
-    columns = {"sku": "string", **doubles(*family.warehouses)}
     aliases = {path: name for name, path in family.warehouses.items()}
+    cells = read_cells(spark, sheet_path, single_line).withColumnsRenamed(aliases)
+    unknown = drop_columns(cells, ["sku", "read_at", *WAREHOUSES, *drop]).columns
+    extra = unknown if keep_new_columns else []
+    if unknown != extra:
+        log.warning("%s has columns that are not stored: %s", sheet_path, ", ".join(unknown))
+    columns = {"sku": "string", **doubles(*family.warehouses, *extra)}
     if read_at is None:
-        reads = scan_csv(spark, sheet_path, {**columns, "read_at": TIME}, aliases)
+        reads = typed_cells(cells, {**columns, "read_at": TIME})
     else:
-        reads = scan_csv(spark, sheet_path, columns, aliases).withColumn("read_at", literal(read_at))
-    return record_stock(reads, root, family)
+        reads = typed_cells(cells, columns).withColumn("read_at", literal(read_at))
+    return record_stock(reads, root, family, extra)

@@ -130,9 +130,14 @@ STOCK_SHEET_DISCREPANCIES_SQL = f"""
 WITH lots AS (
     SELECT doc ->> 'internal_reference' AS sku, CAST(doc ->> 'quantity' AS DOUBLE) AS quantity,
            replace(replace(doc ->> 'location', 'Fundo Verde', 'FV'), 'Jardín Sur', 'JS') AS location
-    FROM {feed_records("stock")})
+    FROM {feed_records("stock")} WHERE pulled_at = (SELECT max(pulled_at) FROM api_records WHERE feed = 'stock')),
+cells AS (
+    SELECT sku, warehouse, min(stock) AS level
+    FROM (FROM stock_sheets QUALIFY read_at = max(read_at) OVER (PARTITION BY tab))
+    UNPIVOT (stock FOR warehouse IN ({", ".join(_WAREHOUSES)}))
+    WHERE sku IS NOT NULL AND tab = if(warehouse IN {tuple(_FINISHED)}, 'PT', 'ME-MP') GROUP BY ALL)
 SELECT sku, location, level AS sheet_quantity, coalesce(sum(quantity), 0) AS erp_quantity
-FROM (SELECT *, (MAP {_FINISHED | _MATERIALS})[warehouse] AS location FROM {_LEVELS} WHERE date = {_STOCK_DATE})
+FROM (SELECT *, (MAP {_FINISHED | _MATERIALS})[warehouse] AS location FROM cells)
 LEFT JOIN lots USING (sku, location)
 GROUP BY sku, location, level HAVING abs(sheet_quantity - erp_quantity) > 0.001
 """
