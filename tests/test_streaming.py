@@ -33,8 +33,8 @@ def crash_and_restart(job: Callable[[], DataFrame]) -> DataFrame:
     for fatal_write in count(1):
         writes = count(1)
 
-        def append_then_crash(table: Table, rows: DataFrame) -> int:
-            written = append(table, rows)
+        def append_then_crash(table: Table, rows: DataFrame, **tags: int) -> int:
+            written = append(table, rows, **tags)
             if next(writes) == fatal_write:
                 raise RuntimeError("crashed")
             return written
@@ -145,3 +145,18 @@ def test_a_late_booking_gets_its_lines_once(spark, raw, landing, root):
         write_rows(Path(landing) / f"{number}.parquet", "erp_orders", [header])
         history = streaming.append_booked_lines(spark, data_dir, landing, root)
     assert tuples(history, "docnumber", "days_late") == [("late", 40), ("late", 40), ("new", 0), ("undated", None)]
+
+
+def test_an_account_that_lands_after_its_order_gets_its_totals(spark, raw, landing, root):
+    write_rows(Path(landing, "orders.parquet"), "shop_orders", [(1, 7, june(1), 1, Decimal(5))])
+    assert streaming.update_customer_totals(spark, raw(), landing, root).isEmpty()
+    totals = streaming.update_customer_totals(spark, raw(shop_customers=[{"id_customer": 7}]), landing, root)
+    assert_rows(totals, [(7, 1, 5, june(1), june(1))])
+
+
+def test_a_backlog_of_headers_is_booked_once_in_batches_despite_crashes(spark, raw, landing, root):
+    data_dir = raw(erp_order_lines=[{"sale_order": number} for number in "1223"])
+    for number in "123":
+        write_rows(Path(landing, f"{number}.parquet"), "erp_orders", [{"docnumber": number}])
+    lines = crash_and_restart(lambda: streaming.append_booked_lines(spark, data_dir, landing, root, files_per_batch=1))
+    assert tuples(lines, "docnumber") == [("1",), ("2",), ("2",), ("3",)]

@@ -11,11 +11,16 @@ from trastienda.streaming.runs import store_batches
 
 
 def update_customer_totals(
-    spark: SparkSession, data_dir: str, landing: str, root: str, excluded_email: str = OWN_EMAIL
+    spark: SparkSession,
+    data_dir: str,
+    landing: str,
+    root: str,
+    excluded_email: str = OWN_EMAIL,
+    files_per_batch: int = 10_000,
 ) -> DataFrame:
     """Keep each customer's order count, spend, and first and last purchase current."""
     totals = (
-        valid_orders(stream_raw(spark, landing, "shop_orders"))
+        valid_orders(stream_raw(spark, landing, "shop_orders", files_per_batch))
         .groupBy("id_customer")
         .agg(
             F.count("*").alias("num_orders"),
@@ -25,7 +30,7 @@ def update_customer_totals(
         )
     )
     table = KeyedTable(spark, f"{root}/current/customer_totals", dict(totals.dtypes), ["id_customer"])
-    # Accounts are checked after the aggregation, where a busy one has become a single row.
+    store_batches(totals, table.path, table.upsert)
+    # Accounts are checked on reading, because one may land after its orders.
     customers = real_customers(read_raw(spark, data_dir, "shop_customers"), excluded_email)
-    store_batches(totals, table.path, lambda changed: table.upsert(changed.join(customers, "id_customer", "left_semi")))
-    return table.read()
+    return table.read().join(customers, "id_customer", "left_semi")

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.sales.lines import with_day, with_lines
+from trastienda.sales.lines import lines_near, with_day, with_lines
 from trastienda.sources.raw import read_raw, stream_raw
+from trastienda.sources.scratch import broadcast_if_small
+from trastienda.sources.tables import Table
 from trastienda.streaming.runs import catch_up
 
 
-def append_booked_lines(spark: SparkSession, data_dir: str, landing: str, root: str) -> DataFrame:
-    """Append the lines of each newly landed header to a history, however late the sale was booked."""
-    headers = with_day(stream_raw(spark, landing, "erp_orders"))
-    lines = with_lines(headers, read_raw(spark, data_dir, "erp_order_lines")).select(
+def _booked_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    return with_lines(headers, lines).select(
         "salesinvoiceid",
         "docnumber",
         "day",
@@ -22,6 +22,21 @@ def append_booked_lines(spark: SparkSession, data_dir: str, landing: str, root:
         "items_quantity",
         "items_unitprice",
     )
-    path = f"{root}/history/booked_lines"
-    catch_up(lines.writeStream.format("parquet").option("path", path), path)
-    return spark.read.schema(lines.schema).parquet(path)
+
+
+def append_booked_lines(
+    spark: SparkSession, data_dir: str, landing: str, root: str, files_per_batch: int = 10_000
+) -> DataFrame:
+    """Append the lines of each newly landed header to a history, however late the sale was booked."""
+    headers = with_day(stream_raw(spark, landing, "erp_orders", files_per_batch))
+    lines = read_raw(spark, data_dir, "erp_order_lines")
+    history = Table(spark, f"{root}/history/booked_lines", dict(_booked_lines(headers, lines).dtypes))
+
+    def store(batch: DataFrame, number: int) -> None:
+        # A batch comes again if the run stopped before its checkpoint was written.
+        if history.last_tag("stream_batch") != number:
+            batch = broadcast_if_small(batch)
+            history.append(_booked_lines(batch, lines_near(batch, lines)), stream_batch=number)
+
+    catch_up(headers.writeStream.foreachBatch(store), history.path)
+    return history.read()
