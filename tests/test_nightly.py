@@ -1,14 +1,15 @@
 """The nightly refresh when a job fails. The damaged file is made up for the test."""
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.support import stored_files, tuples
-from trastienda.plans import run_nightly
+from trastienda.plans import nightly, run_nightly
+from trastienda.sources.tables import Table
 
-NIGHT = date(2025, 6, 30)
+NIGHT = "2025-06-30"
 TABLES = {
     "erp_products": [{"id": 1, "code": "A", "all_product_tag_ids": "[2]"}],
     "bom_edges": [(1, 2, 1.0)],
@@ -24,7 +25,7 @@ def test_a_failure_stops_its_consumers_and_a_restart_runs_only_what_is_left(spar
     Path(data_dir, "legacy_lines.parquet").write_text("not Parquet")
     with pytest.raises(Exception, match="legacy_lines"):
         run_nightly(spark, data_dir, root, NIGHT)
-    finished = {marker.name for marker in Path(root, "runs", str(NIGHT)).glob("[!.]*")}
+    finished = {marker.name for marker in Path(root, "runs", NIGHT).glob("[!.]*")}
     dimensions = stored_files(f"{root}/dim")
 
     counts = dict(tuples(run_nightly(spark, raw(**TABLES), root, NIGHT), "job", "row_count"))
@@ -36,3 +37,15 @@ def test_a_failure_stops_its_consumers_and_a_restart_runs_only_what_is_left(spar
         "monthly_sales_by_sku": 1,
     }
     assert (len(counts), counts["bom_dimension"], counts["materials_stockout_report"]) == (12, 1, 2)
+
+
+def test_an_unfinished_run_is_resumed_on_a_later_date(spark, root, monkeypatch):
+    ran, output = [], Table(spark, f"{root}/output", {"id": "int"})
+    jobs = [nightly.Job("load", "dim", output, lambda: ran.append("load"))]
+    jobs += [nightly.Job("report", "dim", output, lambda: ran.append("report"), ["load"])]
+    monkeypatch.setattr(nightly, "nightly_jobs", lambda *_: jobs)
+    run_nightly(spark, "unused", root, NIGHT, loads_only=True)
+    nightly.nightly_refresh(spark, "unused", root)
+    assert ran == ["load", "report"]
+    nightly.nightly_refresh(spark, "unused", root)
+    assert ran == 2 * ["load", "report"]

@@ -32,6 +32,8 @@ from trastienda.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+FINISHED = "_FINISHED"
+
 
 class Job(NamedTuple):
     """`run` publishes `output`, once the jobs named in `needs` have published theirs."""
@@ -129,21 +131,33 @@ def _stored_rows(job: Job) -> DataFrame:
     return job.output.read().agg(*labels, F.count("*").alias("row_count"))
 
 
+def _open_run(spark: SparkSession, root: str) -> str:
+    """The id of the last run if that is unfinished, and otherwise today's date."""
+    last = max(files.child_names(spark, f"{root}/runs"), default=None)
+    return last if last and not files.exists(spark, f"{root}/runs/{last}/{FINISHED}") else str(date.today())
+
+
 def run_nightly(
-    spark: SparkSession, data_dir: str, root: str, night: date | None = None, loads_only: bool = False
+    spark: SparkSession, data_dir: str, root: str, run_id: str | None = None, loads_only: bool = False
 ) -> DataFrame:
-    """Run a night's jobs, today's by default, and return the number of rows stored by each.
+    """Run a night's jobs, and return the number of rows stored by each.
 
-    Calling it again for the same night resumes the run. With `loads_only` it stops before the jobs
-    that depend on others.
+    Calling it again with the same `run_id` resumes that run. Ids should sort by time. Without one, the last
+    run is resumed if it is unfinished, on whatever day it began; otherwise today's run starts. With
+    `loads_only` it stops before the jobs that depend on others.
     """
     jobs = [job for job in nightly_jobs(spark, data_dir, root) if not (loads_only and job.needs)]
-    run_jobs(spark, jobs, f"{root}/runs/{night or date.today()}")
+    progress_folder = f"{root}/runs/{run_id or _open_run(spark, root)}"
+    run_jobs(spark, jobs, progress_folder)
+    if not loads_only:
+        files.touch(spark, f"{progress_folder}/{FINISHED}")
     return union_sources(*map(_stored_rows, jobs))
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run tonight's jobs in two sittings: stop after the loads, then resume for all that reads them."""
-    root, night = root or scratch_folder(spark), date.today()
-    run_nightly(spark, data_dir, root, night, loads_only=True)
-    return run_nightly(spark, data_dir, root, night)
+def nightly_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Run the night's jobs in two sittings: stop after the loads, then resume for all that reads them."""
+    root = root or scratch_folder(spark)
+    run_nightly(spark, data_dir, root, run_id, loads_only=True)
+    return run_nightly(spark, data_dir, root, run_id)
