@@ -1,5 +1,6 @@
 """Online order jobs on small, hand-worked cases. Damaged payloads are made up for the tests."""
 
+import csv
 import json
 from datetime import date
 from pathlib import Path
@@ -49,3 +50,35 @@ def test_delivery_percentiles_are_durations_that_occurred(spark, raw):
     data_dir = raw(api_records=landed("shipments", [{"id": n, "history": h} for n, h in enumerate(histories)]))
     expected = [(date(2025, 1, 1), None, 7, 4, 3.0, 2.0, 7.0), (date(2025, 2, 1), None, 1, 0, None, None, None)]
     assert_rows(orders.delivery_times(spark, data_dir), expected)
+
+
+def test_demand_counts_each_order_once_and_in_its_latest_state(spark, raw):
+    items = [{"sku": sku, "quantity": units} for sku, units in [("A", 1), ("\xa0A", 2), ("a", None), (" ", 9)]]
+    market = {"date_created": "2025-01-31T23:00:00-03:00", "order_items": items[:1]}
+    data_dir = raw(
+        store_orders=2 * [{"id": 1, "processed_at": "2025-01-01", "line_items": items}, {"id": 2, "line_items": items}],
+        api_records=landed(
+            "market_orders", [{"id": 1, **market}, {"id": 2, **market}, {"id": 2, **market, "status": "cancelled"}]
+        ),
+    )
+    january = date(2025, 1, 1)
+    assert_rows(orders.online_sku_demand(spark, data_dir), [(january, "A", 3, 1), (january, "a", 0, 0)])
+
+
+def test_undeclared_shipment_fields_become_columns(spark, raw, root):
+    shipment = {"id": 7, "box": {"Size": {"cm": 1.5}, "none": {}}, "zip": "007", "ok": False, "tags": [], "gap": None}
+    records = landed("shipments", [{"id": 7, "old": 1}, shipment, {"id": 8, "Zip": ["a"]}, {"error": "not found"}])
+    records += landed("market_orders", [{"id": 1, "shipping": {"id": 7}}, {"id": 2}])
+    assert_rows(
+        orders.marketplace_shipping_fields(spark, raw(api_records=records), root),
+        [
+            (1, "shipping_id", None, 7, None),
+            (1, "shipping_box.Size.cm", None, 1.5, None),
+            (1, "shipping_zip", "007", None, None),
+            (1, "shipping_ok", "false", None, None),
+            (1, "shipping_tags", None, None, []),
+        ],
+    )
+    exported = [row for path in Path(root).rglob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    cells = sorted((row["id"], row["shipping_box.Size.cm"], row["shipping_Zip"]) for row in exported)
+    assert cells == [("1", "1.5", ""), ("2", "", "")]

@@ -1,7 +1,13 @@
 """Orders of the online channels: the storefront and the marketplace."""
 
 from trastienda.orders.demand import online_sku_demand
-from trastienda.orders.marketplace import delivery_times, marketplace_orders
+from trastienda.orders.marketplace import delivery_times, marketplace_orders, marketplace_shipping_fields
 from trastienda.orders.storefront import backfill_storefront_orders
 
-__all__ = ["backfill_storefront_orders", "delivery_times", "marketplace_orders", "online_sku_demand"]
+__all__ = [
+    "backfill_storefront_orders",
+    "delivery_times",
+    "marketplace_orders",
+    "marketplace_shipping_fields",
+    "online_sku_demand",
+]

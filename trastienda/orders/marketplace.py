@@ -1,16 +1,19 @@
 """Marketplace orders and their shipments."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.dates import month_start
 from trastienda.functions.expressions import sum_or_zero
 from trastienda.functions.nested import flatten_struct
-from trastienda.operators.keyed import lookup
+from trastienda.operators.keyed import first_by, lookup
+from trastienda.operators.leaves import leaves
+from trastienda.operators.rows import pivot_headers
+from trastienda.operators.running import running_totals
 from trastienda.sources.exports import write_csv
 from trastienda.sources.feeds import FEEDS, audited_records, latest_records
 from trastienda.sources.raw import read_raw
-from trastienda.sources.scratch import scratch_folder
+from trastienda.sources.scratch import scratch_folder, stage
 
 DELIVERY_PERCENTILES = (50, 90)
 SECONDS_PER_HOUR = 3600
@@ -30,6 +33,39 @@ def marketplace_orders(spark: SparkSession, data_dir: str, root: str | None = No
     return write_csv(orders, f"{root or scratch_folder(spark)}/history/marketplace_orders")
 
 
+def _shipping_cells(shipments: DataFrame) -> DataFrame:
+    """One row per shipment and leaf of its `document`. Of leaves whose paths collide, the least counts."""
+    value, kind = F.col("value"), F.schema_of_variant("value")
+    is_text, is_list = kind.isin("STRING", "BOOLEAN"), kind.startswith("ARRAY")
+    cells = leaves(shipments.select("id", "document").toDF("shipment_id", "value")).select(
+        "shipment_id",
+        F.concat(F.lit("shipping_"), "path").alias("field"),
+        F.when(is_text, value.try_cast("string")).alias("text_value"),
+        F.when(~is_text & ~is_list, value.try_cast("double")).alias("number_value"),
+        F.when(is_list, value.try_cast("array<string>")).alias("list_value"),
+        value.cast("string").alias("cell"),
+    )
+    return first_by(cells, ["shipment_id", "field"], ["cell", "text_value"])
+
+
+def marketplace_shipping_fields(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export marketplace orders with a column for every field that any shipment carries, declared or not.
+
+    Returns the filled shipping cells, one row per order and field.
+    """
+    records = read_raw(spark, data_dir, "api_records")
+    orders = audited_records(records, "market_orders").withColumn("shipment_id", F.col("shipping.id"))
+    own_fields = [name for name in FEEDS["market_orders"] if name != "shipping"]
+    cells = stage(_shipping_cells(audited_records(records, "shipments", F.col("document"))))
+    headers = pivot_headers(cells, "field", own_fields)
+    shipments = cells.groupBy("shipment_id").agg(F.map_from_entries(F.collect_list(F.struct("field", "cell"))))
+    columns = (F.col("cells")[field].alias(header) for field, header in headers.items())
+    export = lookup(orders, shipments.toDF("shipment_id", "cells"), "shipment_id").select(*own_fields, *columns)
+    write_csv(export, f"{root or scratch_folder(spark)}/history/marketplace_orders_all_fields")
+    filled = orders.select(F.col("id").alias("order_id"), "shipment_id").join(cells, "shipment_id")
+    return filled.drop("shipment_id", "cell")
+
+
 def _history_time(name: str) -> Column:
     text = F.col("history")[name]
     well_formed = text.rlike(r"^(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z")
@@ -39,8 +75,7 @@ def _history_time(name: str) -> Column:
 def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean and the exact percentiles of delivery time, by shipping month and region.
 
-    Shipments are first counted per duration, so a region's window holds its distinct durations and
-    not its shipments.
+    Shipments are first counted per duration, and even those of one large region are accumulated by many tasks.
     """
     shipments = latest_records(read_raw(spark, data_dir, "api_records"), "shipments").select(
         F.col("destination.region.name").alias("region"),
@@ -55,13 +90,11 @@ def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(month_start(shipped_at).alias("month"), "region", "seconds")
         .agg(F.count("*").alias("all_parcels"), F.count(seconds).alias("parcels"))
     )
-    group = Window.partitionBy("month", "region")
-    durations = durations.withColumns(
-        {"as_fast": F.sum("parcels").over(group.orderBy(seconds)), "total": F.sum("parcels").over(group)}
-    )
+    durations = running_totals(durations, ["seconds"], ["month", "region"], sums=["parcels"])
+    as_fast, total = F.col("parcels_before") + F.col("parcels"), F.col("parcels_overall")
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("as_fast") * 100 >= F.col("total") * percent, seconds)) / SECONDS_PER_HOUR
+        return F.min(F.when(as_fast * 100 >= total * percent, seconds)) / SECONDS_PER_HOUR
 
     mean = F.try_divide(F.sum(seconds.cast("double") * F.col("parcels")), F.sum("parcels")) / SECONDS_PER_HOUR
     return durations.groupBy("month", "region").agg(

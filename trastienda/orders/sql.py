@@ -44,3 +44,18 @@ SELECT {month_of(dashed_day_of("placed"))} AS month, {key_of("code")} AS sku,
        CAST(coalesce(sum(store), 0) AS BIGINT) AS store_units, CAST(coalesce(sum(market), 0) AS BIGINT) AS market_units
 FROM items WHERE month IS NOT NULL AND sku IS NOT NULL GROUP BY ALL
 """
+
+MARKETPLACE_SHIPPING_FIELDS_SQL = f"""
+WITH RECURSIVE nodes(shipment_id, path, node) AS (
+    SELECT id, CAST([] AS VARCHAR[]), doc FROM {latest_feed_records("shipments")}
+    UNION ALL
+    SELECT shipment_id, list_append(path, name), node -> name
+    FROM (SELECT *, unnest(json_keys(node)) AS name FROM nodes WHERE json_type(node) = 'OBJECT'))
+SELECT CAST(id AS BIGINT) AS order_id, 'shipping_' || array_to_string(path, '.') AS field,
+       CASE WHEN kind IN ('VARCHAR', 'BOOLEAN') THEN node ->> '$' END AS text_value,
+       CASE WHEN kind NOT IN ('VARCHAR', 'BOOLEAN', 'ARRAY') THEN CAST(node AS DOUBLE) END AS number_value,
+       CASE WHEN kind = 'ARRAY' THEN node ->> '$[*]' END AS list_value
+FROM {latest_feed_records("market_orders")}
+JOIN (SELECT *, json_type(node) AS kind FROM nodes) ON shipment_id = (doc ->> '$.shipping.id')
+WHERE kind NOT IN ('OBJECT', 'NULL')
+"""

@@ -4,34 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.keyed import lookup
-from trastienda.operators.rows import union_sources
+from trastienda.operators.leaves import leaves
 from trastienda.sources.feeds import with_documents
 from trastienda.sources.raw import read_raw
-from trastienda.sources.scratch import materialize, materialize_with
-
-_FIELDS = "map<string,variant>"
-
-
-def leaf_paths(objects: DataFrame) -> DataFrame:
-    """Replace the variant object `value` by one row per distinct dotted `path` to a leaf that is not null.
-
-    Objects are opened one level per pass, to any depth. Lists and text are leaves.
-    """
-    carried = [name for name in objects.columns if name != "value"]
-    pending = objects.withColumn("path", F.lit(None).cast("string"))
-    leaves = []
-    while True:
-        entries = pending.select(*carried, "path", F.explode(F.col("value").cast(_FIELDS)).alias("name", "child"))
-        entries = entries.where(~F.is_variant_null("child"))
-        inner_object = F.when(F.col("child").try_cast(_FIELDS).isNotNull(), F.col("child"))
-        level, found = materialize_with(
-            entries.select(*carried, F.concat_ws(".", "path", "name").alias("path"), inner_object.alias("value")),
-            objects=F.count("value"),
-        )
-        leaves.append(level.where(F.col("value").isNull()).drop("value"))
-        if not found["objects"]:
-            return union_sources(*leaves).distinct()
-        pending = level.where(F.col("value").isNotNull())
+from trastienda.sources.scratch import materialize
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +25,7 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.any_value("document").alias("value"),
         )
     )
-    fields = leaf_paths(shapes).groupBy("feed", "path").agg(
+    fields = leaves(shapes).drop("value").distinct().groupBy("feed", "path").agg(
         F.sum("records").alias("records"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

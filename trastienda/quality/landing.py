@@ -70,7 +70,10 @@ def landing_validation(spark: SparkSession, data_dir: str, root: str | None = No
     Records that are stored already are skipped before anything is parsed, so the job can be rerun.
     """
     tables = landing_tables(spark, root or scratch_folder(spark))
-    landed = read_raw(spark, data_dir, "api_records", spread=True)
+    unstored = new_rows(read_raw(spark, data_dir, "api_records").select("record_id"), _verdicts(tables), ["record_id"])
+    # Ids rise in landing order, so the first new one lets Parquet skip the old payloads.
+    is_recent = F.col("record_id") >= F.lit(unstored.agg(F.min("record_id")).first()[0])
+    landed = read_raw(spark, data_dir, "api_records", spread=True).where(is_recent)
     routed = stage(route_records(new_rows(landed, _verdicts(tables), ["record_id"])), partition_by=["destination"])
 
     @inheritable_thread_target(spark)
