@@ -2,7 +2,7 @@
 
 import ast
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,6 +13,7 @@ from trastienda import customers
 from trastienda.customers.purchases import OWN_EMAIL
 
 START = datetime(2025, 6, 1)
+EVENING, NIGHT, LAST = datetime(2025, 6, 1, 23), datetime(2025, 6, 2, 1), datetime(2025, 6, 4, 0, 59)
 
 
 def one_order_each(raw, values: list) -> str:
@@ -136,3 +137,80 @@ def test_emails_are_grouped_through_chains_of_phones(spark, raw):
     household = [(f"{name}@example.com", "a@example.com", 3) for name in "abc"]
     singles = [(f"{name}@example.com", f"{name}@example.com", 1) for name in "de"]
     assert_rows(customers.customer_identity(spark, data_dir), household + singles)
+
+
+@pytest.fixture
+def purchases(raw) -> str:
+    """Customer 1 orders twice in one second, two hours later, just under two days after that, and once undated."""
+    times = {5: EVENING, 4: EVENING, 3: NIGHT, 2: LAST, 6: None}
+    return raw(
+        shop_customers=[{"id_customer": 1}, {"id_customer": 2, "email": OWN_EMAIL}],
+        shop_orders=[
+            *((number, 1, time, 1, Decimal(10)) for number, time in times.items()),
+            (7, 1, LAST + timedelta(days=1), 0, None),
+            (8, 1, LAST + timedelta(days=2), 1, None),
+            (9, 2, START, 1, None),
+            (10, 404, START, 1, None),
+        ],
+        shop_carts=[{"id_order": number} for number in (2, 3, 3, 4, 5, 6, 7, 9, 10, 404)],
+    )
+
+
+def test_gaps_are_whole_days_between_the_orders_that_count(spark, purchases):
+    assert_rows(
+        customers.order_gaps(spark, purchases),
+        [
+            (4, 1, EVENING, 1, None, None, LAST),
+            (5, 1, EVENING, 2, EVENING, 0, LAST),
+            (3, 1, NIGHT, 3, EVENING, 0, LAST),
+            (2, 1, LAST, 4, NIGHT, 1, LAST),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("seconds_over", "band"), [(0, "3 meses"), (1, "6 meses")])
+def test_every_line_that_counts_carries_its_customers_last_purchase(spark, purchases, seconds_over, band):
+    lines = customers.customer_order_lines(spark, purchases, LAST + timedelta(days=90, seconds=seconds_over))
+    expected = [(number, LAST, band) for number in (2, 3, 3, 4, 5, 6)]
+    assert tuples(lines, "id_order", "last_order_at", "last_purchase") == expected
+
+
+def test_cohorts_go_by_calendar_months(spark, raw):
+    orders = [(1, "2024-12-31", 1, 10), (1, "2025-01-01", 1, 5), (1, "2025-01-31", 1, 5), (2, "2024-11-01", 0, 99)]
+    orders += [(2, "2024-12-01", 1, 20), (2, "2025-03-01", 1, None), (3, "2025-01-15", 1, 7)]
+    rows = [
+        (number, customer, datetime.fromisoformat(day), valid, value and Decimal(value))
+        for number, (customer, day, valid, value) in enumerate(orders)
+    ]
+    december, january = date(2024, 12, 1), date(2025, 1, 1)
+    assert_rows(
+        customers.cohort_retention(spark, raw(shop_orders=[*rows, (99, 4, None, 1, Decimal(1))])),
+        [
+            (december, 0, 2, 2, 1.0, 30),
+            (december, 1, 2, 1, 0.5, 10),
+            (december, 3, 2, 1, 0.5, 0),
+            (january, 0, 1, 1, 1.0, 7),
+        ],
+    )
+
+
+def test_a_profile_gathers_all_accounts_of_its_email(spark, raw):
+    emails = {"a": " ANA@example.com", "b": "ana@example.com", "blank": "", "stranger": "eva@example.com"}
+    accounts = ["ana@example.com\xa0", "Ana@Example.com", "", "ana@example.com"]
+    data_dir = raw(
+        api_records=landed("profiles", [{"id": name, "attributes": {"email": emails[name]}} for name in emails]),
+        shop_customers=[{"id_customer": number, "email": email} for number, email in enumerate(accounts)],
+        shop_orders=[(0, 0, START, 1, None), (1, 1, None, 1, None), (2, 2, START, 1, None), (3, 3, LAST, 1, None)],
+        shop_carts=[(0, "Cera de soya", None), (0, "Cera de soya", None), (1, None, "CREMAS"), (2, None, None)],
+    )
+    expected = [(name, "ana@example.com", 2, 2, START, ["Cremas", "Velas"]) for name in "ab"]
+    assert_rows(customers.campaign_audience(spark, data_dir), expected)
+
+
+def test_confidence_and_lift_of_a_pair(spark, raw):
+    baskets = ["Bab", "BBa", "Ba", "B", "ab", "a", "c", [None], "Ba"]
+    data_dir = raw(
+        shop_orders=[(number, 1, None, int(number < 8), None) for number in range(9)],
+        shop_carts=[(number, name, None) for number, names in enumerate(baskets) for name in names],
+    )
+    assert_rows(customers.basket_pairs(spark, data_dir), [("B", "a", 3, 4, 5, 3 / 4, 3 * 7 / (4 * 5))])
