@@ -59,7 +59,7 @@ class _Path(NamedTuple):
 # For each boundary still alive: the text read since, and the best path to it with its score. The last is the end.
 _Window = tuple[tuple[str, _Path, float], ...]
 _EMPTY_PATH = _Path(None, "", "")
-_EMPTY_WINDOW = (("", _EMPTY_PATH, 0.0),)
+EMPTY_WINDOW = (("", _EMPTY_PATH, 0.0),)
 
 
 @dataclass(slots=True)
@@ -172,11 +172,11 @@ class PieceModel:
         for character in rest:
             committed, window = self.advance(window, character)
             ids += committed
-        return (*ids, *self._numbers(window[-1][1].pieces())), self._state(_EMPTY_WINDOW)
+        return (*ids, *self._numbers(window[-1][1].pieces())), self._state(EMPTY_WINDOW)
 
     def _encode_words(self, words: Iterable[str]) -> pa.ListArray:
         """Stream each word. A step depends only on the undecided text and the character, so it is remembered."""
-        ids, offsets, start = [], [0], self._state(_EMPTY_WINDOW)
+        ids, offsets, start = [], [0], self._state(EMPTY_WINDOW)
         for word in words:
             state, characters = start, iter(word)
             for character in characters:
@@ -185,7 +185,7 @@ class PieceModel:
                 except KeyError:
                     if len(self._states) > REMEMBERED_STATES:
                         self._forget_states()
-                        start = self._state(_EMPTY_WINDOW)
+                        start = self._state(EMPTY_WINDOW)
                     committed, state = self._learn_step(state, character, characters)
                 ids += committed
             ids += state.last_ids
