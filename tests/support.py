@@ -70,8 +70,8 @@ def write_raw(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in RAW_TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

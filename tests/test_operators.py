@@ -22,6 +22,7 @@ from trastienda.operators.neighbours import nearest_neighbours
 from trastienda.operators.pairs import frequent_pairs
 from trastienda.operators.rows import conform, unseen_rows
 from trastienda.operators.running import running_totals
+from trastienda.operators.samples import most_frequent, sample_rows
 from trastienda.operators.timeline import next_event_within
 from trastienda.sources.scratch import stage
 from trastienda.sources.tables import KeyedTable
@@ -279,3 +280,11 @@ def test_the_recall_on_encoded_product_names_does_not_fall_with_more_pivots(spar
     names = random.Random(9).sample(sorted(set(products["name"].drop_null().to_pylist())), 2500)
     vectors = hashing_encoder()(names)
     assert _recall(spark, vectors[:1000], vectors[1000:], 5, cell_size=1500 // pivots + 1) >= 0.94
+
+
+def test_bounded_extracts_equal_those_of_a_full_sort(spark):
+    rows = spark.range(0, 50_000, 1, 7)
+    assert sample_rows(rows, 40, "id").collect() == rows.orderBy(F.xxhash64("id")).take(40)
+    assert sample_rows(rows.limit(3), 40, "id").count() == 3
+    counts = frame(spark, "name string, count int", [("a", 90), ("b", 5), ("c", 5), ("d", 1)])
+    assert [most_frequent(counts, limit).count() for limit in range(6)] == [0, 1, 1, 3, 4, 4]

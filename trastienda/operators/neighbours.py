@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trastienda.operators.keyed import first_by, top_rows
 from trastienda.operators.rows import empty_table
+from trastienda.operators.samples import sample_rows
 from trastienda.sources.scratch import materialize, materialize_with
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -87,8 +88,7 @@ class _Cells:
 
     @classmethod
     def of(cls, items: DataFrame, pivot_count: int) -> "_Cells":
-        drawn = items.orderBy(F.xxhash64("item"), "item").select("item").limit(pivot_count)
-        drawn = items.join(F.broadcast(drawn), "item").toArrow().sort_by("item")
+        drawn = sample_rows(items, pivot_count, "item").toArrow()
         pivots = items.sparkSession.sparkContext.broadcast(_unit_vectors(drawn["vector"].combine_chunks()))
         nearest = _nearest_cells(pivots, np.ones(len(drawn), np.int64), depth=0)[0]["cell"]
         items, sizes = materialize(items.withColumn("cell", nearest)), np.zeros(len(drawn), np.int64)
@@ -126,6 +126,6 @@ def nearest_neighbours(
         types = {"query": dict(queries.dtypes)["query"], "item": dict(items.dtypes)["item"]}
         return empty_table(items.sparkSession, {**types, "similarity": "double", "rank": "int"})
     cells = _Cells.of(items, int(np.clip(math.ceil(found["items"] / cell_size), *PIVOT_RANGE)))
-    trial = cells.search(queries.orderBy(F.xxhash64("query")).limit(TRIAL_QUERIES), count, found["items"])
+    trial = cells.search(sample_rows(queries, TRIAL_QUERIES, "query"), count, found["items"])
     depth = math.ceil(trial.agg(F.percentile("depth", recall)).first()[0] or 0)
     return cells.search(queries, count, depth).select("query", "item", "similarity", "rank")
