@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trastienda.llm.words import id_and_text
 from trastienda.operators.keyed import first_by
+from trastienda.operators.samples import sample_rows
 
 FOLDS = 5
 CORPUS_TABLES = {
@@ -29,7 +30,7 @@ def in_fold(fold: int) -> Column:
 def sample_ids(rows: DataFrame, limit: int, purpose: str) -> DataFrame:
     """At most `limit` distinct values of `doc_id`, the same on every run. Other purposes get other samples."""
     ids = rows.select("doc_id").where(F.col("doc_id").isNotNull())
-    return ids.orderBy(F.xxhash64(F.lit(purpose), "doc_id"), "doc_id").limit(limit).distinct()
+    return sample_rows(ids, limit, F.lit(purpose), "doc_id").distinct()
 
 
 def texts_of(documents: DataFrame, sample: DataFrame) -> DataFrame:

@@ -119,9 +119,9 @@ class Mix:
         A null text has size 0, and no text of size 0 is taken. The null source is a source like any other.
         Rows with the same id, null included, are one document: the largest of them. Reruns agree.
         """
-        sized = documents.groupBy("doc_id").agg(
-            F.max(F.struct(word_count(F.col("text")).alias("size"), F.array("source").alias("key"))).alias("sized")
-        )
+        # In a list, the null source joins like any other.
+        facts = F.struct(word_count(F.col("text")).alias("size"), F.array("source").alias("key"))
+        sized = documents.select("doc_id", facts.alias("sized")).groupBy("doc_id").agg(F.max("sized").alias("sized"))
         sized = stage(sized.select("doc_id", "sized.*"))
         sources = _with_weights(sized.groupBy("key").agg(F.sum("size").alias("source_size")), weights)
         sources = stage(_with_targets(sources, share, max_repeats).withColumn("quota", F.round("target").cast("long")))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from trastienda.llm.corpus import read_corpus
 from trastienda.llm.words import list_array, offsets_of, ranges
 from trastienda.operators.keyed import first_by, top_rows
+from trastienda.operators.samples import sample_rows
 from trastienda.sources.scratch import materialize
 
 SHARD_COMPONENTS = 2**19
@@ -53,10 +54,6 @@ def _bucket(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
 
 
-def _draw(rows: DataFrame, count: int, purpose: str) -> DataFrame:
-    return rows.orderBy(F.xxhash64(F.lit(purpose), "vec_id"), "embedding").limit(count)
-
-
 @dataclass(frozen=True)
 class Pivots:
     directions: np.ndarray
@@ -145,8 +142,8 @@ class PermutationIndex:
         sizes = vectors.groupBy(F.size("embedding").alias("size")).count()
         dimensions, count = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
         vectors = vectors.where(F.size("embedding") == dimensions)
-        drawn = _matrix(_draw(vectors, pivots, "pivot").toArrow()["embedding"]) if count else np.ones((1, 1))
-        directions = np.unique(_directions(drawn)[0], axis=0)
+        drawn = sample_rows(vectors, pivots, F.lit("pivot"), "vec_id").toArrow()["embedding"]
+        directions = np.unique(_directions(_matrix(drawn))[0], axis=0) if count else np.ones((1, 1))
         chosen = Pivots(directions, min(prefix, len(directions)))
         n_shards = max(math.ceil(count * (dimensions + prefix) / shard_components), 1)
         dealt = vectors.withColumn("shard", _bucket(n_shards)).repartition(n_shards, "shard")
@@ -168,13 +165,13 @@ class PermutationIndex:
 
         blocks = queries.groupBy(_bucket(n_blocks).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")))
         visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.n_shards - 1))))
-        found = visits.join(self.shards, "shard").drop("shard", "block").mapInArrow(search_shards, _FOUND)
-        found = found.select("query_id", F.inline("found"))
+        visits = visits.join(self.shards.hint("merge"), "shard").drop("shard", "block")
+        found = visits.mapInArrow(search_shards, _FOUND).select("query_id", F.inline("found"))
         return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
     def depth_for(self, queries: DataFrame, k: int, recall: float, sample: int = 128) -> float:
         """The share of each shard to compare exactly, so that a `sample` of the queries reaches the given recall."""
-        exact = self._search(_draw(self._queries(queries), sample, "trial"), k, depth=1.0)
+        exact = self._search(sample_rows(self._queries(queries), sample, F.lit("trial"), "vec_id"), k, depth=1.0)
         return exact.agg(F.percentile("depth", recall)).first()[0] or 0.0
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
