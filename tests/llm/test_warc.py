@@ -10,8 +10,9 @@ from pathlib import Path
 import pytest
 
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_rows, frame, tuples
-from trastienda.llm.warc import describe_pages, read_warc, write_warc
+from tests.support import assert_matches_sql, assert_rows, frame, sample_folder, tuples
+from trastienda.llm.sql import ARCHIVED_PAGES_SQL
+from trastienda.llm.warc import archived_pages, describe_pages, read_warc, write_warc
 from trastienda.llm.warc_format import GZIP_MAGIC, ArchiveReader, DamagedArchive, encode_record
 
 PAGES = "page_id bigint, url string, html string"
@@ -75,3 +76,8 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, as_on_a_cluster,
     assert stored.count(b"WARC/1.1\r\n") == len(pages) and stored.count(large.encode()) == 3
     with pytest.raises(FileExistsError):
         write_warc(rows, folder)
+
+
+def test_the_job_matches_its_sql(spark):
+    data_dir = sample_folder("sf0.01")
+    assert_matches_sql(archived_pages(spark, data_dir), ARCHIVED_PAGES_SQL, data_dir)
