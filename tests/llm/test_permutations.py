@@ -43,10 +43,19 @@ def test_recall_with_unequal_lengths_and_a_third_of_the_rows_alike(spark, as_on_
     vectors[::3] = vectors[0]
     rows = frame(spark, SCHEMA, enumerate(vectors))
     index, queries = PermutationIndex.build(rows, shard_components=100_000), rows.where("vec_id % 20 = 0")
-    assert index.n_shards > 1 and index.depth_for(queries, 10, 0.97) < 0.5
+    assert index.shards.count() > 1 and index.effort_for(queries, 10, 0.97).depth < 0.5
     assert recall(tuples(index.search(queries, 10)), vectors, range(0, 4500, 20), 10) >= 0.93
 
 
+def test_queries_on_clustered_vectors_visit_few_shards(spark):
+    generator = np.random.default_rng(3)
+    vectors = generator.normal(size=(60, 16))[generator.integers(60, size=6000)] + generator.normal(0, 0.2, (6000, 16))
+    rows = frame(spark, SCHEMA, enumerate(vectors))
+    index, queries = PermutationIndex.build(rows, 128, 16, shard_components=2000), rows.where("vec_id % 20 = 0")
+    assert index.effort_for(queries, 10, 0.97).reach < 10
+    assert recall(tuples(index.search(queries, 10)), vectors, range(0, 6000, 20), 10) >= 0.93
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1e-200, 0.0])]

@@ -4,19 +4,22 @@ A vector is described by the order of its nearest pivots, and is posted under ea
 that order. Near vectors order the pivots alike, so a query walks the inverted files of its own pivots to get
 footrule distances, and only the best candidates are compared with it exactly.
 
-The index is cut into shards of bounded size by a hash of the id, so no pivot or repeated vector can overload a
-task. Blocks of queries visit every shard. How many candidates are needed depends on the data, so the number is
-measured: some of the queries are first answered by brute force.
+The index is cut into shards of bounded size, in order of each vector's first pivot; a crowded pivot fills
+several. A query visits the shards of its nearest pivots. How many pivots and candidates it needs depends on the
+data, so both are measured: some of the queries are first answered by brute force.
 """
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.llm.corpus import read_corpus
@@ -27,8 +30,9 @@ from trastienda.sources.scratch import materialize
 
 SHARD_COMPONENTS = 2**19
 BLOCK_QUERIES = 256
+VECTORS_AT_ONCE = 1024
 QUERY_STRIDE = 20
-_FOUND = "query_id long, found array<struct<vec_id: long, score: double, depth: double>>"
+_FOUND = "query_id long, reach long, found array<struct<vec_id: long, score: double, depth: double>>"
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -50,8 +54,11 @@ def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors / largest / lengths, (largest * lengths)[:, 0]
 
 
-def _bucket(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+class Effort(NamedTuple):
+    """A query visits the shards of its first `reach` pivots, and compares the share `depth` of each exactly."""
+
+    reach: float
+    depth: float
 
 
 @dataclass(frozen=True)
@@ -59,12 +66,21 @@ class Pivots:
     directions: np.ndarray
     prefix: int
 
-    def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's `prefix` nearest pivots, nearest first. Equal vectors get equal answers."""
+    def nearest(self, vectors: np.ndarray, count: int | None = None) -> np.ndarray:
+        """Each vector's `prefix` or `count` nearest pivots, nearest first. Equal vectors get equal answers."""
         distinct, codes = np.unique(vectors, axis=0, return_inverse=True)
-        nearness = (_directions(distinct)[0] @ self.directions.T).astype(np.float32)
-        blocks = np.array_split(-nearness, math.ceil(len(nearness) / 1024))
-        return np.concatenate([np.argsort(block, axis=1)[:, : self.prefix].astype(np.int32) for block in blocks])[codes]
+        blocks = np.array_split(_directions(distinct)[0], math.ceil(len(distinct) / VECTORS_AT_ONCE))
+        orders = (np.argsort(-(block @ self.directions.T).astype(np.float32), axis=1) for block in blocks)
+        return np.concatenate([order[:, : count or self.prefix].astype(np.int32) for order in orders])[codes]
+
+    def column(self, count: int) -> Column:
+        """The `count` nearest pivots of `embedding`."""
+
+        @F.arrow_udf("array<int>")
+        def nearest_pivots(vectors: pa.Array) -> pa.Array:
+            return list_array(self.nearest(_matrix(vectors), count).ravel(), np.full(len(vectors), count))
+
+        return nearest_pivots("embedding")
 
 
 @dataclass(frozen=True)
@@ -73,18 +89,24 @@ class Shard:
 
     ids: np.ndarray
     components: np.ndarray
+    earlier_copies: np.ndarray
     file_lengths: np.ndarray
     rows: np.ndarray
     places: np.ndarray
 
-    SCHEMA = "ids array<long>, components array<double>, file_lengths array<long>, rows array<int>, places array<int>"
+    SCHEMA = (
+        "ids array<long>, components array<double>, earlier_copies array<long>, "
+        "file_lengths array<long>, rows array<int>, places array<int>"
+    )
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, pivots: Pivots) -> "Shard":
-        vectors = vectors[np.argsort(ids)]
+        vectors, seen = vectors[np.argsort(ids)], defaultdict(itertools.count)
+        earlier_copies = np.array([next(seen[vector.tobytes()]) for vector in vectors])
         posted = pivots.nearest(vectors).ravel()
         rows, places = np.divmod(np.argsort(posted, kind="stable").astype(np.int32), pivots.prefix)
-        return cls(np.sort(ids), vectors.ravel(), np.bincount(posted, minlength=len(pivots.directions)), rows, places)
+        file_lengths = np.bincount(posted, minlength=len(pivots.directions))
+        return cls(np.sort(ids), vectors.ravel(), earlier_copies, file_lengths, rows, places)
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Each vector's footrule distance from a query's pivots. A pivot beyond a prefix ranks just after it."""
@@ -96,14 +118,16 @@ class Shard:
     def search(self, queries: pa.StructArray, pivots: Pivots, k: int, depth: float) -> pa.RecordBatch:
         """Each query's best `k` among the share `depth` of the vectors that the footrule ranks first.
 
-        A permutation says nothing about length, so closeness by footrule is weighted by it. Each result
-        carries the `depth` that would have been enough to find it.
+        A permutation says nothing about length. The root of the closeness by footrule grows roughly like the
+        cosine, so that is weighted by the length. A vector with more than `k` earlier copies cannot be among the
+        best. Each result carries the `depth` that would have been enough to find it.
         """
         vectors, targets = self.components.reshape(len(self.ids), -1), _matrix(queries.field("embedding"))
-        lengths, found = _directions(vectors)[1], []
+        lengths, eligible, found = _directions(vectors)[1], self.earlier_copies <= k, []
+        wanted = min(k + 1 + math.ceil(depth * len(vectors)), eligible.sum())
         for query_id, target, permutation in zip(queries.field("vec_id").to_numpy(), targets, pivots.nearest(targets)):
-            promise = (pivots.prefix * (pivots.prefix + 1) - self.footrule(permutation)) * lengths
-            wanted = min(k + 1 + math.ceil(depth * len(promise)), len(promise))
+            closeness = pivots.prefix * (pivots.prefix + 1) - self.footrule(permutation)
+            promise = np.where(eligible, np.sqrt(closeness) * lengths, -1)
             rows = np.flatnonzero((promise >= np.partition(promise, -wanted)[-wanted]) & (self.ids != query_id))
             scores = (vectors.take(rows, axis=0) * target).sum(axis=1)
             best = np.argsort(-scores, kind="stable")[:k]
@@ -111,7 +135,8 @@ class Shard:
             found.append((self.ids[rows[best]], scores[best], (ahead + 1 - k).clip(0) / len(promise)))
         results = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*found))), ["vec_id", "score", "depth"])
         counts = [len(ids) for ids, _, _ in found]
-        return pa.record_batch({"query_id": queries.field("vec_id"), "found": list_array(results, counts)})
+        columns = [queries.field("vec_id"), queries.field("reach"), list_array(results, counts)]
+        return pa.record_batch(columns, ["query_id", "reach", "found"])
 
 
 def _shard_builder(pivots: Pivots) -> Callable[[pa.Table], pa.Table]:
@@ -126,7 +151,8 @@ def _shard_builder(pivots: Pivots) -> Callable[[pa.Table], pa.Table]:
 @dataclass(frozen=True)
 class PermutationIndex:
     shards: DataFrame
-    n_shards: int
+    homes: DataFrame
+    """Each `pivot` that is some vector's first, with the `shards` that hold those vectors."""
     pivots: Pivots
 
     @classmethod
@@ -145,34 +171,53 @@ class PermutationIndex:
         drawn = sample_rows(vectors, pivots, F.lit("pivot"), "vec_id").toArrow()["embedding"]
         directions = np.unique(_directions(_matrix(drawn))[0], axis=0) if count else np.ones((1, 1))
         chosen = Pivots(directions, min(prefix, len(directions)))
-        n_shards = max(math.ceil(count * (dimensions + prefix) / shard_components), 1)
-        dealt = vectors.withColumn("shard", _bucket(n_shards)).repartition(n_shards, "shard")
-        dealt = first_by(dealt, ["shard", "vec_id"], ["embedding"])
+
+        # The pivots' vectors lie end to end on a line, which is cut into shards. `spans` has a row per pivot.
+        vectors = materialize(first_by(vectors, ["vec_id"], ["embedding"]).withColumn("pivot", chosen.column(1)[0]))
+        start = (F.sum("count").over(Window.orderBy("pivot")) - F.col("count")).alias("start")
+        spans = F.broadcast(materialize(vectors.groupBy("pivot").count().select("*", start)))
+
+        def shard_at(offset: Column) -> Column:
+            return F.floor((F.col("start") + offset) * (dimensions + prefix) / shard_components)
+
+        own_shard = shard_at(F.pmod(F.xxhash64("vec_id"), F.col("count")))
+        dealt = vectors.join(spans, "pivot").select(own_shard.alias("shard"), "vec_id", "embedding")
         shards = dealt.groupBy("shard").applyInArrow(_shard_builder(chosen), f"shard long, {Shard.SCHEMA}")
-        return cls(materialize(shards), n_shards, chosen)
+        homes = spans.select("pivot", F.sequence(shard_at(F.lit(0)), shard_at(F.col("count") - 1)).alias("shards"))
+        return cls(materialize(shards), homes, chosen)
 
     def _queries(self, rows: DataFrame) -> DataFrame:
         rows = usable_vectors(rows).where(F.size("embedding") == self.pivots.directions.shape[1])
         return first_by(rows, ["vec_id"], ["embedding"])
 
-    def _search(self, queries: DataFrame, k: int, depth: float) -> DataFrame:
-        pivots, n_blocks = self.pivots, max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
+    def _visits(self, queries: DataFrame, reach: float) -> DataFrame:
+        """Each shard's visitors in blocks, each with the `reach` that first leads it there."""
+        n_blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
+        nearest = F.posexplode(self.pivots.column(math.ceil(reach))).alias("place", "pivot")
+        led = queries.select("vec_id", nearest).join(self.homes, "pivot").withColumn("shard", F.explode("shards"))
+        visits = led.groupBy("vec_id", "shard").agg((F.min("place") + 1).cast("long").alias("reach"))
+        blocks = visits.join(queries, "vec_id").groupBy("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+        blocks = blocks.agg(F.collect_list(F.struct("vec_id", "reach", "embedding")).alias("block"))
+        return blocks.select("shard", "block")
+
+    def _search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        pivots, depth = self.pivots, effort.depth
 
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, *arrays in zip(*batch.columns):
                     yield Shard(*(array.values.to_numpy() for array in arrays)).search(block.values, pivots, k, depth)
 
-        blocks = queries.groupBy(_bucket(n_blocks).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")))
-        visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.n_shards - 1))))
-        visits = visits.join(self.shards.hint("merge"), "shard").drop("shard", "block")
-        found = visits.mapInArrow(search_shards, _FOUND).select("query_id", F.inline("found"))
+        visits = self._visits(materialize(queries), effort.reach).join(self.shards.hint("merge"), "shard")
+        found = visits.drop("shard").mapInArrow(search_shards, _FOUND).select("query_id", "reach", F.inline("found"))
         return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
-    def depth_for(self, queries: DataFrame, k: int, recall: float, sample: int = 128) -> float:
-        """The share of each shard to compare exactly, so that a `sample` of the queries reaches the given recall."""
-        exact = self._search(sample_rows(self._queries(queries), sample, F.lit("trial"), "vec_id"), k, depth=1.0)
-        return exact.agg(F.percentile("depth", recall)).first()[0] or 0.0
+    def effort_for(self, queries: DataFrame, k: int, recall: float, sample: int = 128) -> Effort:
+        """The effort with which a `sample` of the queries reaches the recall. Reach and depth share the loss."""
+        trial = sample_rows(self._queries(queries), sample, F.lit("trial"), "vec_id")
+        exact = self._search(trial, k, Effort(reach=len(self.pivots.directions), depth=1.0))
+        reach, depth = exact.agg(*(F.percentile(name, (1 + recall) / 2) for name in Effort._fields)).first()
+        return Effort(reach or 1, depth or 0.0)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
         """For each of `queries(vec_id, embedding)`, the `k` nearest vectors found, or all if there are fewer.
@@ -180,7 +225,7 @@ class PermutationIndex:
         Gives `query_id`, `rank` from 1, `vec_id`, and as `score` the inner product in double precision.
         Ties go to the smaller id, and no query finds its own id. Queries are screened like indexed vectors.
         """
-        found = self._search(self._queries(queries), k, self.depth_for(queries, k, recall))
+        found = self._search(self._queries(queries), k, self.effort_for(queries, k, recall))
         return found.select("query_id", "rank", "vec_id", "score")
 
 
