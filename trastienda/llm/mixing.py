@@ -139,6 +139,7 @@ class Mix:
         """The rows of `documents` in the order of the mix, once for each pass that takes at least half of them.
 
         Only the last document of each source is taken in part, so no source is off by more than half of one.
+        Rows that share an id come together, and rows without one are left out.
         """
         uses = self.pieces.groupBy("doc_id", "repeat").agg(
             F.min(F.struct("slot", "offset")).alias("place"), F.sum("n_words").alias("taken")

@@ -30,6 +30,8 @@ from trastienda.sources.scratch import broadcast_if_small, scratch_folder, stage
 
 MIN_REVISIT_BYTES = 1000
 BATCH_BYTES = 2**23
+MIN_RANGE_BYTES, MAX_RANGE_BYTES = 2**17, 2**27
+RANGES_PER_CORE = 4
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID = "Page-ID"
 RECORDS = pa.schema(
@@ -147,18 +149,21 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = 2**26) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """Every record of the `.warc.gz` files under a path, read in ranges of `split_bytes`.
 
-    `path` and `offset` locate a record. Header names are in lower case. The `payload` of an HTTP record is
-    what follows its HTTP headers, as it was sent. An empty file or folder has no records, and a damaged
-    archive fails the job rather than lose any.
+    By default the ranges are as large as still gives every core several. `path` and `offset` locate a record.
+    Header names are in lower case. The `payload` of an HTTP record is what follows its HTTP headers, as it was
+    sent. An empty file or folder has no records, and a damaged archive fails the job rather than lose any.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    total = files.agg(F.sum("length")).first()[0] or 0
+    fair_share = total // (RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
+    split_bytes = split_bytes or min(max(fair_share, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
     parts = files.where(F.col("length") > 0).select(F.col("_metadata.file_path").alias("uri"), starts)
     parts = parts.withColumn("end", F.col("start") + split_bytes)
-    parts = parts.repartitionByRange(max(parts.count(), 1), "uri", "start")
+    parts = parts.repartitionByRange(total // split_bytes + 1, "uri", "start")
     return parts.mapInArrow(_read_ranges, from_arrow_schema(RECORDS))
 
 
