@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_rows, frame, physical_plan, stored_files, tuples
 from trastienda import sales
 from trastienda.sales.history import legacy_history, merged_history, refresh_legacy_history
-from trastienda.sales.lines import ChannelRule, lines_near
+from trastienda.sales.lines import ChannelRule, with_nearby_lines
 from trastienda.sales.matrices import weekly_export
 from trastienda.sources.exports import scan_or_empty
 from trastienda.sources.raw import read_raw
@@ -179,7 +179,7 @@ def test_the_daily_load_extends_the_merged_history_without_reading_old_months(sp
 
 def test_the_range_of_document_numbers_reaches_the_scan_of_the_lines(spark, raw):
     data_dir = raw(erp_orders=[order("S5", None), order("S7", None)], erp_order_lines=map(line, ["S4", "S5", "S7"]))
-    near = lines_near(read_raw(spark, data_dir, "erp_orders"), read_raw(spark, data_dir, "erp_order_lines"))
+    _, near = with_nearby_lines(read_raw(spark, data_dir, "erp_orders"), read_raw(spark, data_dir, "erp_order_lines"))
     assert near.count() == 2 and "GreaterThanOrEqual(sale_order,S5)" in physical_plan(near)
 
 

@@ -12,10 +12,17 @@ from trastienda.functions.dates import within_days
 from trastienda.functions.expressions import literal, sum_or_zero
 from trastienda.operators.rows import conform, single_row, unseen_rows
 from trastienda.sales.history import merged_history, sales_history
-from trastienda.sales.lines import ERP_DOCUMENT_TYPE, INVOICE_LINES, lines_near, sales_channel, with_lines, with_month
+from trastienda.sales.lines import (
+    ERP_DOCUMENT_TYPE,
+    INVOICE_LINES,
+    sales_channel,
+    with_lines,
+    with_month,
+    with_nearby_lines,
+)
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import TIME
-from trastienda.sources.scratch import broadcast_if_small, materialize_with, scratch_folder
+from trastienda.sources.scratch import materialize_with, scratch_folder
 from trastienda.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -55,7 +62,9 @@ def _as_stored(lines: DataFrame) -> DataFrame:
 
 
 def _latest_day(history: Table) -> date | None:
-    """Only the newest month is read."""
+    """A load notes this day on its batch. Otherwise only the newest month is read."""
+    if noted := history.last_tag("latest_day"):
+        return date.fromordinal(noted)
     months = history.partitions()
     return history.read().where(F.col("month") == months[-1]).agg(F.max("day")).first()[0] if months else None
 
@@ -88,14 +97,14 @@ def load_new_sales(
 
     first_day = mark and mark + timedelta(days=1 - lookback_days)
     is_late = F.col("day") <= literal(mark) if mark else F.lit(False)
-    visible = broadcast_if_small(_open_orders(orders, first_day, run_at))
+    visible, lines = with_nearby_lines(_open_orders(orders, first_day, run_at), lines)
     # An order's header is the same on all its lines, so equal lines are merged before it is added to them.
-    headers = visible.select("salesinvoiceid", "day", "docnumber")
-    items = with_lines(headers, lines_near(headers, lines)).drop("docnumber")
+    items = with_lines(visible.select("salesinvoiceid", "day", "docnumber"), lines).drop("docnumber")
     items, counts = materialize_with(
         items.groupBy(*items.columns).agg(F.count("*").alias("copies")),
         fetched=sum_or_zero("copies"),
         of_new_days=F.count_if(~is_late),
+        latest_day=F.max(F.greatest("day", literal(mark))),
     )
     if not counts["fetched"]:
         return audit
@@ -105,7 +114,7 @@ def load_new_sales(
         months = history.read().where(F.col("month") >= literal(first_day.replace(day=1)))
         reopened = months.where(F.col("day") >= literal(first_day))
         sales = sales.where(~is_late).unionByName(unseen_rows(sales.where(is_late), reopened))
-    added = history.append(sales, daily=1)
+    added = history.append(sales, daily=1, latest_day=counts["latest_day"].toordinal())
     late = added - counts["of_new_days"]
     return LoadAudit(run_at, mark, rows_before, audit.rows_after + added, counts["fetched"], added, late)
 

@@ -11,6 +11,7 @@ from trastienda.functions.expressions import first_match
 from trastienda.operators.rows import conform, union_sources
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import LEGACY_LINES
+from trastienda.sources.scratch import measured_side
 
 INVOICE_LINES = {**LEGACY_LINES, "sales_channel": "string"}
 
@@ -58,10 +59,13 @@ def with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(lines, F.col("docnumber") == F.col("sale_order")).drop("sale_order")
 
 
-def lines_near(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines within the range of these orders' numbers. Numbers rise with time, so Parquet skips the rest."""
-    first, last = orders.agg(F.min("docnumber"), F.max("docnumber")).first()
-    return lines.where(F.col("sale_order").between(F.lit(first), F.lit(last)))
+def with_nearby_lines(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare the join of some recent orders with the whole table of lines.
+
+    Only the lines within the range of the orders' numbers stay. Numbers rise with time, so Parquet skips the rest.
+    """
+    orders, numbers = measured_side(orders, first=F.min("docnumber"), last=F.max("docnumber"))
+    return orders, lines.where(F.col("sale_order").between(F.lit(numbers["first"]), F.lit(numbers["last"])))
 
 
 def invoice_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:

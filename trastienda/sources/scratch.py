@@ -1,5 +1,7 @@
 """Intermediate results, kept in the shared checkpoint folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -20,6 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="trastienda-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -43,17 +46,25 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     return materialize(observed), observation.get
 
 
+def measured_side(
+    rows: DataFrame, limit: int = BROADCAST_BYTES, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `broadcast_if_small`, and compute whole-table aggregates in the same pass."""
+    variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
+    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
+    size = F.sum(sum(lengths, F.lit(CELL_BYTES * len(rows.columns))))
+    rows, measured = materialize_with(rows, size=size, **aggregates)
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(rows) if allowed and (measured["size"] or 0) <= limit else rows, measured
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Materialize a join side, and mark it for broadcast if it measures at most `limit` bytes.
 
     Spark cannot foresee that few rows are left, and would shuffle the other side before it knew. A
     session that has switched broadcasts off gets none.
     """
-    variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
-    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
-    rows, measured = materialize_with(rows, size=F.sum(sum(lengths, F.lit(CELL_BYTES * len(rows.columns)))))
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(rows) if allowed and (measured["size"] or 0) <= limit else rows
+    return measured_side(rows, limit)[0]
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.expressions import literal
+from trastienda.functions.expressions import literal, quoted
 from trastienda.operators.keyed import latest_by, new_rows
 from trastienda.operators.rows import conform, empty_table, unseen_rows
 from trastienda.sources import files
@@ -152,7 +152,7 @@ class Table:
         return {folder: tags[_ROWS] if _ROWS in tags else self._scan([folder]).count() for folder, tags in batches}
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self._scan_batches(folders).select(*self.schema)
+        return self._scan_batches(folders).select(*map(quoted, self.schema))
 
     def _scan_batches(self, folders: list[str]) -> DataFrame:
         """The rows of some batches, with their `batch` number."""
@@ -234,5 +234,5 @@ class KeyedTable(Table):
         if len(folders) == 1:
             return base
         changes = self._scan_batches(folders[1:])
-        newest = latest_by(changes, self.key, ["batch"]).select(*self.schema)
+        newest = latest_by(changes, self.key, ["batch"]).select(*map(quoted, self.schema))
         return new_rows(base, changes, self.key).unionByName(newest)

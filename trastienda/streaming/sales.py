@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.sales.lines import lines_near, with_day, with_lines
+from trastienda.sales.lines import with_day, with_lines, with_nearby_lines
 from trastienda.sources.raw import read_raw, stream_raw
-from trastienda.sources.scratch import broadcast_if_small
 from trastienda.sources.tables import Table
 from trastienda.streaming.runs import catch_up
 
@@ -35,8 +34,7 @@ def append_booked_lines(
     def store(batch: DataFrame, number: int) -> None:
         # A batch comes again if the run stopped before its checkpoint was written.
         if history.last_tag("stream_batch") != number:
-            batch = broadcast_if_small(batch)
-            history.append(_booked_lines(batch, lines_near(batch, lines)), stream_batch=number)
+            history.append(_booked_lines(*with_nearby_lines(batch, lines)), stream_batch=number)
 
     catch_up(headers.writeStream.foreachBatch(store), history.path)
     return history.read()
