@@ -10,9 +10,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, failing, frame, tuples
+from tests.support import assert_rows, failing, frame, landed, tuples
 from trastienda.sources.exports import CsvExport, append_csv, scan_csv, scan_or_empty, write_csv
+from trastienda.sources.feeds import read_feed
 from trastienda.sources.jdbc import Database
+from trastienda.sources.raw import read_raw
 from trastienda.sources.scratch import broadcast_if_small, scratch_folder
 from trastienda.sources.sql_tables import SqlTable
 from trastienda.sources.tables import KeyedTable, Table
@@ -171,3 +173,11 @@ def test_a_file_without_line_breaks_in_its_cells_is_read_by_many_tasks(spark, co
     rows = scan_csv(spark, str(sheet), SCHEMA, single_line=True)
     assert rows.rdd.getNumPartitions() > 5
     assert_rows(rows, [(number, 'a, "b"') for number in range(5000)])
+
+
+@pytest.mark.parametrize(("allowed", "ids"), [("true", [(2,)]), ("false", [])])
+def test_the_session_decides_on_repeated_json_names_and_is_left_as_it_was(spark, configure, raw, allowed, ids):
+    configure({"spark.sql.variant.allowDuplicateKeys": allowed})
+    records = read_raw(spark, raw(api_records=landed("tags", ['{"id": 1, "id": 2}'])), "api_records")
+    assert tuples(read_feed(records, "tags"), "id") == ids
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == allowed

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # JSON allows a name to repeat within an object. The last value then counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Joins on a hot key are split by adaptive execution, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -47,9 +47,10 @@ LANDING_ORDER = ["pulled_at", "record_id"]
 
 
 def with_documents(records: DataFrame) -> DataFrame:
-    """Add `document`, the parsed payload, which is null unless the payload is one JSON object."""
-    # JSON allows a name to repeat within an object. Spark has no per-call option to accept that.
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add `document`, the parsed payload, which is null unless the payload is one JSON object.
+
+    An object that repeats a name is readable only if the session allows that, as `get_session` does.
+    """
     return compute_once(records, "document", json_object("payload"))
 
 
