@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
@@ -39,25 +39,26 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _add_job(commands, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
-    command = commands.add_parser(
-        name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
-    )
+    summary = description.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
     for parameter in inspect.signature(job).parameters.values():
         _add_option(command, parameter)
     command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="trastienda", description="Run one back-office data job.")
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "trastienda"
+) -> None:
+    parser = argparse.ArgumentParser(prog=program, description="Run one data job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     name, output = options.pop("job"), options.pop("output", None)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("trastienda").setLevel(logging.INFO)
-    result = JOBS[name](get_session(name), **options)
+    result = jobs[name](get_session(name), **options)
     if not isinstance(result, DataFrame):
         print(result)
     elif output:
