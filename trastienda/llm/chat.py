@@ -14,10 +14,12 @@ from operator import itemgetter
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from trastienda.llm.corpus import read_corpus
+
 PART_TURNS = 1024
 BATCH_ROWS = 1024
 DIGESTS = pa.schema(
@@ -185,3 +187,8 @@ def audit_formatting(formatted: DataFrame, template: ChatTemplate = CHAT_MARKUP)
 
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
     return in_order.select("conv_id", "segments", "error").mapInArrow(digest_partition, from_arrow_schema(DIGESTS))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation's turns as segments with loss flags, and mark the turns that are out of place."""
+    return format_turns(read_corpus(spark, data_dir, "conversations"))
