@@ -26,6 +26,7 @@ HELD_OUT_FOLD = 0
 THRESHOLD = 0.5
 STEM_LENGTHS = (3, 5, 7)
 MIN_EVIDENCE = 7.0
+MIN_ENRICHMENT = 2.0
 PENALTY = 0.003
 
 
@@ -132,7 +133,9 @@ def _choose_cues(sample: DataFrame, confirmed_share: float, limit: int) -> pa.Ar
         F.coalesce(seen * F.log(F.try_divide(seen, texts * share)), F.lit(0.0))
         for seen, share in ((confirmed, confirmed_share), (texts - confirmed, 1 - confirmed_share))
     )
-    telling = totals.where((confirmed > texts * confirmed_share) & (evidence >= MIN_EVIDENCE))
+    # In a large sample even a slight excess of a common word is significant, though it tells nothing.
+    enriched = confirmed * (1 - confirmed_share) > MIN_ENRICHMENT * (texts - confirmed) * confirmed_share
+    telling = totals.where(enriched & (evidence >= MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "cue").limit(limit).select("cue")
     return pa.array([row.cue for row in best.collect()], pa.string())
 
