@@ -13,6 +13,7 @@ from trastienda.session import get_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -160,7 +160,9 @@ def test_late_and_corrected_records_give_the_table_of_one_fresh_run(spark, raw,
     blogs = [record for time in (FEBRUARY, MARCH) for record in landed("blogs", [{"id": 1}], time)]
     on_time = blogs + posts(FEBRUARY, (1, "x")) + posts(MARCH, (1, "x"), (2, "old"), (4, "second"))
     catalog.blog_sync(spark, raw(api_records=on_time), root, marking(1))
-    data_dir = raw(api_records=on_time + posts(FEBRUARY, (3, "late"), (4, "first")) + posts(MARCH, (2, "corrected")))
+    corrected = on_time + posts(MARCH, (2, "corrected"))
+    catalog.blog_sync(spark, raw(api_records=corrected), root, marking(2))
+    data_dir = raw(api_records=corrected + posts(FEBRUARY, (3, "late"), (4, "first")))
     synced = catalog.blog_sync(spark, data_dir, root, marking(2))
     assert tuples(synced) == tuples(catalog.blog_sync(spark, data_dir))
     catalog.blog_sync(spark, data_dir, root, broken())

@@ -73,12 +73,16 @@ def _with_html(posts: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def sync_posts(
-    table: KeyedTable, records: DataFrame, make_encoder: EncoderFactory = hashing_encoder
+    table: KeyedTable, records: DataFrame, make_encoder: EncoderFactory = hashing_encoder, skip_latest: bool = False
 ) -> SyncCounts:
-    """Apply one or more pulls to the post table, and clean and embed only the rows that get written."""
+    """Apply one or more pulls to the post table, and clean and embed only the rows that get written.
+
+    A late record may change a post whose HTML came in another pull, so `records` should hold those pulls too.
+    """
+    pulls = earlier_snapshots(records, "pulled_at") if skip_latest else records
     counts = sync_table(
         table,
-        Pulls(records, posts_with_blogs, HTML_COLUMNS, partial(_with_html, records=records), ["record_id"]),
+        Pulls(pulls, posts_with_blogs, HTML_COLUMNS, partial(_with_html, records=records), ["record_id"]),
         TRACKED_COLUMNS,
         KEPT_COLUMNS,
         enrich=lambda rows: embed_column(with_article_text(rows), "title", "title_embedding", make_encoder),
@@ -97,6 +101,6 @@ def blog_sync(
     """
     table = post_table(spark, root or scratch_folder(spark))
     records = read_blog_records(spark, data_dir)
-    for pulls in (earlier_snapshots(records, "pulled_at"), records):
-        sync_posts(table, pulls, make_encoder)
+    for skip_latest in (True, False):
+        sync_posts(table, records, make_encoder, skip_latest)
     return table.read().select(*POSTS)
