@@ -172,13 +172,14 @@ class PermutationIndex:
         directions = np.unique(_directions(_matrix(drawn))[0], axis=0) if count else np.ones((1, 1))
         chosen = Pivots(directions, min(prefix, len(directions)))
 
-        # The pivots' vectors lie end to end on a line, which is cut into shards. `spans` has a row per pivot.
+        # The pivots' vectors lie end to end on a line, cut into equal shards. `spans` has a row per pivot.
         vectors = materialize(first_by(vectors, ["vec_id"], ["embedding"]).withColumn("pivot", chosen.column(1)[0]))
         start = (F.sum("count").over(Window.orderBy("pivot")) - F.col("count")).alias("start")
         spans = F.broadcast(materialize(vectors.groupBy("pivot").count().select("*", start)))
+        n_shards = math.ceil(count * (dimensions + prefix) / shard_components)
 
         def shard_at(offset: Column) -> Column:
-            return F.floor((F.col("start") + offset) * (dimensions + prefix) / shard_components)
+            return F.floor((F.col("start") + offset) * n_shards / max(count, 1))
 
         own_shard = shard_at(F.pmod(F.xxhash64("vec_id"), F.col("count")))
         dealt = vectors.join(spans, "pivot").select(own_shard.alias("shard"), "vec_id", "embedding")
