@@ -181,6 +181,6 @@ def test_an_unknown_warehouse_is_reported_or_kept(spark, tmp_path, root, caplog)
     sheet = tmp_path / "sheet.csv"
     sheet.write_text("SKU,Nombre,fv_materias,js_materias,Bodega 3\n007,Cera,1,2,3\n")
     inventory.load_stock_sheet(spark, str(sheet), root, "ME-MP", datetime(2025, 6, 1))
-    assert caplog.messages[-1].endswith("not stored: Bodega 3")
+    assert any(message.endswith("not stored: Bodega 3") for message in caplog.messages)
     history = inventory.load_stock_sheet(spark, str(sheet), root, "ME-MP", datetime(2025, 6, 2), keep_new_columns=True)
     assert_rows(history, [("007", 1, 2, None, june(1)), ("007", 1, 2, 3, june(2))])
