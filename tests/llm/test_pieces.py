@@ -32,7 +32,7 @@ def varied_texts() -> list[str]:
 
 @pytest.mark.parametrize("change", [b"", SQUEEZING])
 def test_ids_of_a_bpe_model_are_those_of_the_library(serialized, change, monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED_STATES", 5000)
+    monkeypatch.setattr(pieces, "REMEMBERED_STEPS", 5000)
     texts, library = varied_texts(), SentencePieceProcessor(model_proto=serialized + change)
     model = PieceModel(serialized + change)
     ids = model.encode(pa.array(texts))

@@ -13,10 +13,10 @@ nothing if that holds and is forbidden otherwise. Both kinds of model give the i
 import math
 import os
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import takewhile
+from itertools import chain, count, takewhile
 from pathlib import Path
 from typing import NamedTuple
 
@@ -32,9 +32,9 @@ from trastienda.llm.words import list_array, offsets_of, slices, text_chunks
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-REMEMBERED_STATES = 120_000
-REMEMBERED_DEPTH = 16
-REMEMBERED_PAIRS = 100_000
+REMEMBERED_STEPS = 700_000
+REMEMBERED_LENGTH = 64
+RECENT_VALUES = 20_000
 CHUNK_IDS = 2**20
 
 
@@ -58,19 +58,12 @@ class _Path(NamedTuple):
 
 # For each boundary still alive: the text read since, and the best path to it with its score. The last is the end.
 _Window = tuple[tuple[str, _Path, float], ...]
+# The ids that a character makes final, and the text that is still undecided after it.
+_Step = tuple[tuple[int, ...], str]
 _EMPTY_PATH = _Path(None, "", "")
 EMPTY_WINDOW = (("", _EMPTY_PATH, 0.0),)
 
 
-@dataclass(slots=True)
-class _State:
-    """The search since its last commit, with the steps taken from it so far and its ids if nothing follows."""
-
-    window: _Window
-    last_ids: tuple[int, ...]
-    steps: dict[str, tuple[tuple[int, ...], "_State"]]
-
-
 def _commit(window: _Window) -> tuple[list[str], _Window]:
     """The pieces with which all paths begin, and the window without them."""
     routes = [path.pieces() for _, path, _ in window]
@@ -109,8 +102,11 @@ class PieceModel:
         self._unknown_id, self._unknown_score = model.unk_id(), min(self._scores.values()) - 10
         self._adds_space = model.normalize("a").startswith(SPACE_MARK)
         self._spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._step_score = self._likelihood if _is_unigram(model) else lru_cache(REMEMBERED_PAIRS)(self._stability)
-        self._states: dict[str, _State] = {}
+        recent = lru_cache(RECENT_VALUES)
+        self._step_score = self._likelihood if _is_unigram(model) else recent(self._stability)
+        self._window_after, self._shared = recent(self._replay), recent(tuple)
+        self._steps: dict[str, dict[str, _Step]] = defaultdict(dict)
+        self._searches = count()
 
     def _likelihood(self, _previous: str, piece: str) -> float:
         return self._scores.get(piece, self._unknown_score)
@@ -139,7 +135,7 @@ class PieceModel:
         """One step of the search: the ids that the character makes final, and the window after it."""
         alive, best, best_score = [], None, -math.inf
         for since, path, score in window:
-            since = sys.intern(since + character)
+            since += character
             if since in self._beginnings:
                 alive.append((since, path, score))
             if since in self._ids or len(since) == 1:
@@ -152,43 +148,42 @@ class PieceModel:
         pieces, window = _commit(window)
         return self._numbers(pieces), window
 
-    def _state(self, window: _Window) -> _State:
-        pieces = window[-1][1].pieces()
-        undecided = "".join(pieces)
-        if undecided not in self._states:
-            self._states[undecided] = _State(window, self._numbers(pieces), {})
-        return self._states[undecided]
-
-    def _forget_states(self) -> None:
-        while self._states:
-            self._states.popitem()[1].steps.clear()
-
-    def _learn_step(self, state: _State, character: str, rest: Iterator[str]) -> tuple[tuple[int, ...], _State]:
-        committed, window = self.advance(state.window, character)
-        if len(state.last_ids) <= REMEMBERED_DEPTH:
-            return state.steps.setdefault(character, (committed, self._state(window)))
-        # Paths may stay apart all along a periodic word. Such steps do not recur, so the rest is just read on.
-        ids = list(committed)
-        for character in rest:
+    def _replay(self, undecided: str) -> _Window:
+        """The window after a text of which nothing is final yet."""
+        return self.advance(self._window_after(undecided[:-1]), undecided[-1])[1] if undecided else EMPTY_WINDOW
+
+    def _finish(self, window: _Window, characters: Iterable[str]) -> tuple[int, ...]:
+        """Read on to the end of a word, where all ids are final."""
+        ids = []
+        for character in characters:
             committed, window = self.advance(window, character)
             ids += committed
-        return (*ids, *self._numbers(window[-1][1].pieces())), self._state(EMPTY_WINDOW)
+        return (*ids, *self._numbers(window[-1][1].pieces()))
+
+    def _new_step(self, undecided: str, character: str, rest: Iterator[str]) -> _Step:
+        """Search a step that is not remembered. The empty character ends a word."""
+        window = self._window_after(undecided)
+        if len(undecided) > REMEMBERED_LENGTH:
+            # Paths may stay apart all along a periodic word. Such steps do not recur, so the rest is just read on.
+            return self._finish(window, chain(character, *rest)), ""
+        if character:
+            committed, window = self.advance(window, character)
+        else:
+            committed, window = self._finish(window, ""), EMPTY_WINDOW
+        if next(self._searches) % REMEMBERED_STEPS == 0:
+            self._steps.clear()
+        step = self._shared(committed), sys.intern("".join(window[-1][1].pieces()))
+        return self._steps[character].setdefault(undecided, self._shared(step))
 
     def _encode_words(self, words: Iterable[str]) -> pa.ListArray:
         """Stream each word. A step depends only on the undecided text and the character, so it is remembered."""
-        ids, offsets, start = [], [0], self._state(EMPTY_WINDOW)
+        ids, offsets, steps = [], [0], self._steps
         for word in words:
-            state, characters = start, iter(word)
+            undecided, characters = "", chain(word, ("",))
             for character in characters:
-                try:
-                    committed, state = state.steps[character]
-                except KeyError:
-                    if len(self._states) > REMEMBERED_STATES:
-                        self._forget_states()
-                        start = self._state(EMPTY_WINDOW)
-                    committed, state = self._learn_step(state, character, characters)
+                step = steps[character].get(undecided) or self._new_step(undecided, character, characters)
+                committed, undecided = step
                 ids += committed
-            ids += state.last_ids
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 

@@ -38,6 +38,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
     """Rows in chunks of about `limit` bytes of `text`, which bounds the working memory. No text is cut."""
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit)
+        # Workers outlive their tasks, and Arrow's allocator would otherwise hold on to what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
