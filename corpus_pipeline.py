@@ -13,19 +13,33 @@ from trastienda.llm.quality import fit_line_labeller, without_junk
 from trastienda.llm.toxicity import fit_on_labels, without_toxic
 from trastienda.sources.scratch import stage
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size.
+
+    By default a batch may hold 64 MB, of which each task keeps several copies outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "4m")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier of the confirmed toxic documents does not flag. Null and empty texts stay."""
+    _limit_batches(spark)
     return without_toxic(docs, fit_on_labels(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are mostly content. Null, empty, very short and repetitive ones go."""
+    _limit_batches(spark)
     return without_junk(docs, fit_line_labeller(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose sets of five-word shingles are at least 80% alike."""
+    _limit_batches(spark)
     return JaccardJoin(width=5, threshold=0.8).deduplicate(docs)
 
 
@@ -36,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row, repeats included, into SentencePiece ids, and check that they decode to its text."""
+    _limit_batches(spark)
     return PieceTokenizer().encode(docs)
 
 
