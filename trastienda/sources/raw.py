@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trastienda.sources.schemas import RAW_TABLES, Schema, ddl
 
 UNREADABLE_LINE = "unreadable_line"
+FILES_PER_BATCH = 10_000
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.sources.raw import stream_raw
+from trastienda.sources.raw import FILES_PER_BATCH, stream_raw
 from trastienda.sources.tables import KeyedTable
 from trastienda.streaming.runs import store_batches
 
 STATE_COLUMNS = ("title", "variant_sku", "status", "variant_price", "variant_inventory_quantity")
 
 
-def update_catalog_state(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def update_catalog_state(
+    spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each variant's newest price, status and stock. An old pull that lands late overwrites nothing."""
     state = (
-        stream_raw(spark, landing, "store_variants")
+        stream_raw(spark, landing, "store_variants", files_per_batch)
         .groupBy("variant_id")
         .agg(
             F.max_by(F.struct(*STATE_COLUMNS), "pulled_at").alias("newest"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trastienda.customers.purchases import OWN_EMAIL, real_customers, valid_orders
 from trastienda.functions.money import money_total
-from trastienda.sources.raw import read_raw, stream_raw
+from trastienda.sources.raw import FILES_PER_BATCH, read_raw, stream_raw
 from trastienda.sources.tables import KeyedTable
 from trastienda.streaming.runs import store_batches
 
@@ -16,7 +16,7 @@ def update_customer_totals(
     landing: str,
     root: str,
     excluded_email: str = OWN_EMAIL,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each customer's order count, spend, and first and last purchase current."""
     totals = (

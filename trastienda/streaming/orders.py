@@ -10,7 +10,7 @@ from trastienda.functions.expressions import sum_or_zero
 from trastienda.operators.keyed import new_rows
 from trastienda.operators.rows import conform
 from trastienda.orders.storefront import flatten_orders
-from trastienda.sources.raw import UNREADABLE_LINE, stream_raw, stream_records
+from trastienda.sources.raw import FILES_PER_BATCH, UNREADABLE_LINE, stream_raw, stream_records
 from trastienda.sources.schemas import STORE_ORDERS
 from trastienda.sources.scratch import materialize_with
 from trastienda.sources.tables import KeyedTable, Table
@@ -22,7 +22,7 @@ DAILY_SKU_UNITS = {"day": "date", "sku": "string", "units": "bigint", "order_cou
 
 
 def ingest_storefront_orders(
-    spark: SparkSession, landing: str, target: str, since_id: int | None = None, pages_per_batch: int = 10_000
+    spark: SparkSession, landing: str, target: str, since_id: int | None = None, pages_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append the orders of new JSON pages to a flat table, each id once, and return the table.
 
@@ -53,7 +53,9 @@ def ingest_storefront_orders(
     return table.read()
 
 
-def update_daily_sku_units(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def update_daily_sku_units(
+    spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the storefront's units and orders per day and SKU current, despite repeated and late orders.
 
     An order may come again at any time, so the counted ids are kept in a table and not in streaming
@@ -79,6 +81,7 @@ def update_daily_sku_units(spark: SparkSession, landing: str, root: str) -> Data
         counted.append(conform(orders, counted.schema, written_by=batch_id))
 
     day = leading_date("processed_at", compact=False).alias("day")
-    dated = stream_raw(spark, landing, "store_orders").select("id", day, "line_items").dropna(subset=["day"])
+    landed = stream_raw(spark, landing, "store_orders", files_per_batch)
+    dated = landed.select("id", day, "line_items").dropna(subset=["day"])
     catch_up(dated.writeStream.foreachBatch(store), totals.path)
     return totals.read().drop("written_by")

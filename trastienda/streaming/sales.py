@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.sales.lines import with_day, with_lines, with_nearby_lines
-from trastienda.sources.raw import read_raw, stream_raw
+from trastienda.sources.raw import FILES_PER_BATCH, read_raw, stream_raw
 from trastienda.sources.tables import Table
 from trastienda.streaming.runs import catch_up
 
@@ -24,7 +24,7 @@ def _booked_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def append_booked_lines(
-    spark: SparkSession, data_dir: str, landing: str, root: str, files_per_batch: int = 10_000
+    spark: SparkSession, data_dir: str, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append the lines of each newly landed header to a history, however late the sale was booked."""
     headers = with_day(stream_raw(spark, landing, "erp_orders", files_per_batch))

@@ -8,7 +8,7 @@ from trastienda.operators.keyed import first_by, keep_matching
 from trastienda.operators.rows import union_sources
 from trastienda.operators.timeline import next_event_within
 from trastienda.sources.feeds import identified_records
-from trastienda.sources.raw import stream_raw
+from trastienda.sources.raw import FILES_PER_BATCH, stream_raw
 from trastienda.sources.schemas import TIME
 from trastienda.sources.tables import KeyedTable, Table
 from trastienda.streaming.runs import materialize_with_ranges, store_batches
@@ -28,7 +28,9 @@ def order_outcomes(sightings: DataFrame, deliveries: DataFrame, days: int) -> Da
     return matched.withColumn("outcome", first_match(outcomes, "unconfirmed"))
 
 
-def update_order_outcomes(spark: SparkSession, landing: str, root: str, days: int = 7) -> DataFrame:
+def update_order_outcomes(
+    spark: SparkSession, landing: str, root: str, days: int = 7, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Match orders and shipments as they land, and flag the orders not seen delivered within `days`.
 
     Either side may land first, or arbitrarily late. Both are therefore kept in tables, and each batch
@@ -37,7 +39,7 @@ def update_order_outcomes(spark: SparkSession, landing: str, root: str, days: in
     outcomes = KeyedTable(spark, f"{root}/current/order_outcomes", OUTCOMES, ["order_id"])
     deliveries = Table(spark, f"{root}/history/deliveries_seen", DELIVERIES)
 
-    records = stream_raw(spark, landing, "api_records")
+    records = stream_raw(spark, landing, "api_records", files_per_batch)
     order_feed = identified_records(records, "market_orders").select(
         F.col("id").alias("order_id"),
         F.col("pulled_at").alias("first_seen"),
