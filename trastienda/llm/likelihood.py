@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from trastienda.llm.bilinear import LogBilinear, Shape
 from trastienda.llm.corpus import in_fold, read_corpus
 from trastienda.llm.words import Words, hash_strings, id_and_text, list_array, offsets_of, text_chunks
+from trastienda.operators.samples import most_frequent
 from trastienda.sources.scratch import stage
 
 HELD_OUT_FOLD = 1
@@ -74,6 +75,7 @@ class _Lexicon:
     @classmethod
     def of(cls, frequent: pa.Table, ending_masses: np.ndarray, shape: Shape) -> "_Lexicon":
         """`ending_masses` sums the smoothed counts of all tokens. The symbols below `ENDINGS` are the shared ones."""
+        frequent = frequent.sort_by([("count", "descending"), ("key", "ascending")])
         keys, counts = frequent["key"].to_numpy(), frequent["count"].to_numpy()
         own = np.arange(min(len(keys), shape.symbols - ENDINGS))
         symbols, masses = keys % ENDINGS, np.zeros(shape.symbols)
@@ -159,14 +161,14 @@ class LanguageModel:
 
         The documents are dealt into `merges` lots. The tasks train on their parts of one lot, and their
         models are averaged before the next. The same rows in the same partitions give the same model.
-        `lexicon_size` bounds the counts that are broadcast; the others are joined, with the same result.
+        `lexicon_size` bounds the counts that are broadcast; the others are joined.
         """
         texts = id_and_text(documents)
         counts = texts.mapInArrow(_count_tokens, "key long, count long")
         counts = stage(counts.groupBy("key").agg(F.sum("count").alias("count")))
         by_ending = counts.groupBy(F.pmod("key", F.lit(ENDINGS))).agg(F.sum("count"), F.count("*")).toArrow()
         endings, tokens, distinct = (column.to_numpy() for column in by_ending.columns)
-        frequent = counts.orderBy(F.desc("count"), "key").limit(max(lexicon_size, shape.symbols - ENDINGS)).toArrow()
+        frequent = most_frequent(counts, lexicon_size).toArrow()
         lexicon = _Lexicon.of(frequent, np.bincount(endings, tokens + SMOOTHING * distinct, ENDINGS), shape)
         lexicon = documents.sparkSession.sparkContext.broadcast(lexicon)
 
