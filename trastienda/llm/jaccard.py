@@ -17,6 +17,7 @@ exact but for hash collisions, which miscount one shingle in fewer than one in 1
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from trastienda.llm.corpus import read_corpus
 from trastienda.llm.prefix_filters import Block, spanning_links
-from trastienda.llm.shingles import FrequencyOrder, shingle_sets
+from trastienda.llm.shingles import FrequencyOrder, known_sets, shingle_sets
 from trastienda.llm.words import id_and_text
 from trastienda.operators.graphs import connected_components
 from trastienda.operators.keyed import lookup
@@ -95,11 +96,11 @@ class JaccardJoin:
 
     def _ordered_sets(self, texts: DataFrame, chosen: DataFrame, order: FrequencyOrder) -> DataFrame:
         """The shared `tokens`, rarest first, of those chosen documents that have enough of them."""
-        chosen = stage(chosen.select("doc_id", "n_shingles", F.xxhash64("fingerprint").alias("wanted")))
-        sets = shingle_sets(texts.join(broadcast_if_small(chosen.drop("n_shingles")), "doc_id"), self.width)
-        shared = order.shared_tokens(sets.where(F.xxhash64("fingerprint") == F.col("wanted")), _total_shingles(chosen))
+        chosen = stage(chosen.select("doc_id", "n_shingles", "fingerprint"))
+        texts = texts.join(broadcast_if_small(chosen.drop("n_shingles")), "doc_id")
+        shared = order.shared_tokens(texts, _total_shingles(chosen), partial(known_sets, width=self.width))
         gathered = shared.groupBy("doc_id").agg(F.array_distinct(F.sort_array(F.collect_list("token"))).alias("tokens"))
-        return gathered.join(chosen.drop("wanted"), "doc_id").where(F.size("tokens") >= self._least_overlap())
+        return gathered.join(chosen.drop("fingerprint"), "doc_id").where(F.size("tokens") >= self._least_overlap())
 
     def _postings(self, sets: DataFrame) -> DataFrame:
         """Each set under its prefix tokens, with the token's `leader`: the set in which it comes earliest.

@@ -4,7 +4,7 @@ A shingle is represented by a 64-bit hash. Once it is counted it becomes a *toke
 tier of its frequency and whose low 56 bits are those of the hash. Sorting tokens puts the rarest first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm.words import Words, list_array, offsets_of, scramble, slices, text_chunks
+from trastienda.operators.samples import most_frequent
+from trastienda.sources.scratch import stage
 
 HASH_BITS = 56
 CROWDED_IN_CHUNK = 4
@@ -23,6 +25,8 @@ MAX_CROWDED = 2**18
 CROWDED_TIER = 64
 BUCKET_SHINGLES = 2**20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def _window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every run of `width` words. A shorter text is one run."""
@@ -43,26 +47,34 @@ def _shingle_chunk(chunk: pa.RecordBatch, width: int) -> pa.RecordBatch:
     owners, codes = np.divmod(cells[np.diff(cells, prepend=-1) > 0], max(len(distinct), 1))
     shingles, sizes = distinct[codes], np.bincount(owners, minlength=chunk.num_rows)
     crowded = np.bincount(codes)[codes] >= CROWDED_IN_CHUNK
-    columns = {
-        "n_shingles": sizes,
-        "fingerprint": [xxhash.xxh3_128_digest(part) for part in np.split(shingles, offsets_of(sizes)[1:-1])],
-        "shingles": list_array(shingles, sizes),
-        "crowded": list_array(shingles[crowded], np.bincount(owners[crowded], minlength=chunk.num_rows)),
-    }
-    return pa.record_batch({**{name: chunk[name] for name in chunk.column_names if name != "text"}, **columns})
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"],
+            "n_shingles": sizes,
+            "fingerprint": [xxhash.xxh3_128_digest(part) for part in np.split(shingles, offsets_of(sizes)[1:-1])],
+            "shingles": list_array(shingles, sizes),
+            "crowded": list_array(shingles[crowded], np.bincount(owners[crowded], minlength=chunk.num_rows)),
+        }
+    )
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """Replace `text`, which is never null, by its distinct `shingles` after lower-casing A to Z.
+    """The distinct `shingles` of each of `texts(doc_id, text)`, after lower-casing A to Z. No text is null.
 
     Equal sets have the same 128-bit `fingerprint`. `crowded` lists the shingles that several of the rows
     nearby hold too, which is how a shingle of very many documents shows before anything is shuffled.
     """
-    kept = [f"{name} {kind}" for name, kind in texts.dtypes if name != "text"]
-    schema = ", ".join([*kept, "n_shingles long, fingerprint binary, shingles array<long>, crowded array<long>"])
+    schema = "doc_id long, n_shingles long, fingerprint binary, shingles array<long>, crowded array<long>"
     return texts.mapInArrow(lambda batches: (_shingle_chunk(chunk, width) for chunk in text_chunks(batches)), schema)
 
 
+def known_sets(batches: Batches, width: int) -> Batches:
+    """Inside a task, the sets of those texts that have the `fingerprint` given beside them."""
+    for chunk in text_chunks(batches):
+        sets = _shingle_chunk(chunk, width)
+        yield sets.filter(pc.equal(sets["fingerprint"], chunk["fingerprint"]))
+
+
 def _tier(frequencies: np.ndarray) -> np.ndarray:
     """Two tiers for each doubling."""
     return np.minimum(2 * np.log2(frequencies), CROWDED_TIER - 1).astype(np.int64)
@@ -72,7 +84,7 @@ def _tier(frequencies: np.ndarray) -> np.ndarray:
 class FrequencyOrder:
     """Counts shingles in buckets by hash, none of which may be swamped by one shingle.
 
-    The `MAX_CROWDED` most crowded shingles are therefore known beforehand. They rank after all others and
+    Up to `MAX_CROWDED` of the most crowded are therefore known beforehand. They rank after all others and
     need no bucket of their own. A shingle that this list misses is simply counted like the rest.
     """
 
@@ -81,7 +93,7 @@ class FrequencyOrder:
     @classmethod
     def of(cls, sets: DataFrame) -> "FrequencyOrder":
         counts = sets.select(F.explode("crowded").alias("shingle")).groupBy("shingle").count()
-        top = counts.orderBy(F.desc("count"), "shingle").limit(MAX_CROWDED).toArrow()
+        top = most_frequent(stage(counts), MAX_CROWDED).toArrow()
         tiers = CROWDED_TIER + _tier(top["count"].to_numpy())
         return cls(sets.sparkSession.sparkContext.broadcast((top["shingle"].to_numpy(), np.append(tiers, 0))))
 
@@ -90,7 +102,7 @@ class FrequencyOrder:
         known, tiers = self.crowded.value
         return tiers[pc.index_in(shingles, pa.array(known)).fill_null(-1).to_numpy()]
 
-    def _deal(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    def _deal(self, batches: Batches, buckets: int) -> Batches:
         """Pack shingles into one row per bucket, which shuffles half the bytes that a row each would."""
         for batch in batches:
             for sets in slices(batch, batch["shingles"].value_lengths().to_numpy(), BUCKET_SHINGLES):
@@ -109,13 +121,14 @@ class FrequencyOrder:
         tokens = tiers << HASH_BITS | shingles & (2**HASH_BITS - 1)
         return pa.table({"doc_id": ids[tiers > 0], "token": tokens[tiers > 0]})
 
-    def shared_tokens(self, sets: DataFrame, total: int) -> DataFrame:
-        """`doc_id` and `token` for each of the `shingles` in `sets`, but for those known to be in no other set.
+    def shared_tokens(self, rows: DataFrame, total: int, to_sets: Callable[[Batches], Batches] = iter) -> DataFrame:
+        """`doc_id` and `token` for each of the `shingles` of `rows`, but for those known to be in no other set.
 
-        `total` is about the number of all shingles, and decides only how many buckets there are.
+        `to_sets` may make the sets from the rows, in the same Python worker. `total` is about the number of
+        all shingles, and decides only how many buckets there are.
         """
-        buckets = max(total // BUCKET_SHINGLES, 8 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        packed = sets.select("doc_id", "shingles").mapInArrow(
-            lambda batches: self._deal(batches, buckets), "bucket long, ids array<long>, shingles array<long>"
+        buckets = max(total // BUCKET_SHINGLES, 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        packed = rows.mapInArrow(
+            lambda batches: self._deal(to_sets(batches), buckets), "bucket long, ids array<long>, shingles array<long>"
         )
         return packed.groupBy("bucket").applyInArrow(lambda bucket: self._count(bucket), "doc_id long, token long")
