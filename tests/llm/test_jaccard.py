@@ -47,15 +47,17 @@ def tangled_corpus() -> list[str | None]:
 @pytest.mark.parametrize(("width", "percent", "block_tokens"), [(4, 85, 2**17), (5, 80, 2000)])
 def test_components_equal_those_of_comparing_all_pairs(spark, width, percent, block_tokens):
     texts = tangled_corpus()
-    found = JaccardJoin(width, percent / 100, block_tokens=block_tokens).components(documents(spark, texts))
-    assert_rows(found.drop("copy_of"), compare_all_pairs(texts, width, percent))
+    found = JaccardJoin(width, percent / 100, block_tokens=block_tokens).groups(documents(spark, texts))
+    assert_rows(found.members.drop("copy_of"), compare_all_pairs(texts, width, percent))
+    for left, right in tuples(found.links):
+        assert [label for *_, label in compare_all_pairs([texts[left], texts[right]], width, percent)] == [0, 0]
 
 
 def test_a_pair_exactly_at_the_threshold_links_and_odd_rows_are_defined(spark):
     words = [f"w{number}" for number in range(60)]
     texts = [(1, words[:20]), (2, words[:17]), (3, words[30:50]), (4, words[30:46]), (4, ["less"]), (None, words[:20])]
     rows = frame(spark, "doc_id bigint, text string", [(number, " ".join(own)) for number, own in [*texts, texts[0]]])
-    rows = with_clashing_columns(rows, "component_id", "fingerprint", "wanted")
+    rows = with_clashing_columns(rows, "component_id", "fingerprint", "shingles")
     kept = JaccardJoin(width=1, threshold=0.85).deduplicate(rows)
     assert kept.columns == rows.columns
     assert tuples(kept, "doc_id") == [(1,), (1,), (3,), (4,), (4,), (None,)]
@@ -72,7 +74,7 @@ def test_a_third_of_the_rows_as_near_copies_costs_one_comparison_each(spark, as_
         return compare(join, pairs, blocks)
 
     monkeypatch.setattr(JaccardJoin, "_compare", counting)
-    found = JaccardJoin().components(documents(spark, texts))
+    found = JaccardJoin().groups(documents(spark, texts)).members
     assert_rows(found.select("doc_id", "component_id"), [(number, number % 3 and number) for number in range(3000)])
     assert compared == [999, 0]
 

@@ -7,31 +7,10 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, write_corpus
+from trastienda.llm.__main__ import CORPUS_JOBS
 from trastienda.llm.corpus import read_corpus
-from trastienda.llm.jaccard import near_duplicate_components
-from trastienda.llm.licences import licence_scan
-from trastienda.llm.likelihood import language_model_scores
-from trastienda.llm.mixing import source_mix
-from trastienda.llm.permutations import nearest_embeddings
-from trastienda.llm.pieces import piece_ids
-from trastienda.llm.quality import quality_verdicts
-from trastienda.llm.toxicity import toxicity_scores
-from trastienda.llm.warc import archived_pages
 from trastienda.sources.scratch import stage
 
-JOBS = [
-    toxicity_scores,
-    quality_verdicts,
-    licence_scan,
-    language_model_scores,
-    near_duplicate_components,
-    source_mix,
-    piece_ids,
-    nearest_embeddings,
-    archived_pages,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_acts_on_what_is_planted_for_it(spark, tmp_path):
     generator = random.Random(1)
@@ -47,7 +26,7 @@ def test_each_stage_acts_on_what_is_planted_for_it(spark, tmp_path):
     labels = [(number, int(kind != "junk"), int(kind == "toxic")) for number, (kind, _) in enumerate(planted)]
     data_dir = write_corpus(spark, tmp_path, documents=rows, labels=labels[::2])
 
-    docs = with_clashing_columns(read_corpus(spark, data_dir, "documents"), "score", "kept", "component_id", "slot")
+    docs = with_clashing_columns(read_corpus(spark, data_dir, "documents"), "score", "kept", "component_id", "a.b")
     columns, results = docs.columns, []
     for _, apply in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -59,6 +38,6 @@ def test_each_stage_acts_on_what_is_planted_for_it(spark, tmp_path):
     assert ids[4] == ids[3] and all(row.round_trip and row.n_tokens > 100 for row in results[4])
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*CORPUS_JOBS.values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(spark, tmp_path)).collect() == []

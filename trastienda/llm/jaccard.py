@@ -18,12 +18,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.functions.expressions import quoted
 from trastienda.llm.corpus import read_corpus
 from trastienda.llm.prefix_filters import Block, spanning_links
 from trastienda.llm.shingles import FrequencyOrder, known_sets, shingle_sets
@@ -36,9 +38,16 @@ PROBED_PART = 4
 MEMBER_WEIGHT = 256
 
 
+class Groups(NamedTuple):
+    members: DataFrame
+    """Per `doc_id`: its set's `n_shingles`, the smallest id that it reaches over links as `component_id`, and the
+    smallest id with the same set as `copy_of`."""
+    links: DataFrame
+    """Verified pairs `left` and `right` of different sets: not all of them, but enough to connect every component."""
+
+
 def _component_labels(links: DataFrame) -> DataFrame:
     """The smallest id, as `label`, in the component of each `node` that has a link."""
-    links = stage(links)
     if links.isEmpty():
         return links.select(F.col("left").alias("node"), F.col("right").alias("label"))
     components = stage(connected_components(links))
@@ -177,16 +186,13 @@ class JaccardJoin:
         contested = stage(contested.withColumn("outsider", F.col("component") != F.col("main.component")).drop("main"))
         assigned = stage(self._assign_blocks(contested))
         blocks = assigned.join(sets, "doc_id").groupBy("block").agg(F.collect_list(_member()))
-        links = self._compare(self._block_pairs(contested, assigned), blocks)
-        return _relabel(_relabel(links, "left", labels), "right", labels)
+        return self._compare(self._block_pairs(contested, assigned), blocks)
 
-    def components(self, documents: DataFrame) -> DataFrame:
-        """One row per `doc_id` of `documents(doc_id, text)`.
+    def groups(self, documents: DataFrame) -> Groups:
+        """Join `documents(doc_id, text)` with themselves.
 
-        `n_shingles` is the size of its set, `copy_of` the smallest id with the same set, and `component_id`
-        the smallest id that it reaches over links. A text of fewer words than `width` is one shingle. A null
-        or wordless text has an empty set and links with nothing. Rows without an id take no part, and of
-        rows with the same id the largest set counts.
+        A text of fewer words than `width` is one shingle. A null or wordless text has an empty set and links
+        with nothing. Rows without an id take no part, and of rows with the same id the largest set counts.
         """
         texts = id_and_text(documents).where(F.col("doc_id").isNotNull())
         probe = F.filter("shingles", lambda shingle: shingle % PROBED_PART == 0)
@@ -200,23 +206,23 @@ class JaccardJoin:
         order = FrequencyOrder.of(profiles)
         sets = stage(self._ordered_sets(texts, self._unrefuted(profiles, originals, order), order))
         postings = stage(self._postings(sets))
-        by_leaders = _component_labels(self._links_to_leaders(sets, postings))
-        by_blocks = _component_labels(self._remaining_links(sets, postings, by_leaders))
+        to_leaders = stage(self._links_to_leaders(sets, postings))
+        by_leaders = _component_labels(to_leaders)
+        remaining = stage(self._remaining_links(sets, postings, by_leaders))
+        by_blocks = _component_labels(_relabel(_relabel(remaining, "left", by_leaders), "right", by_leaders))
 
         copies = members.join(originals.select("fingerprint", F.col("doc_id").alias("copy_of")), "fingerprint", "left")
         copies = copies.withColumns(dict.fromkeys(["copy_of", "component_id"], F.coalesce("copy_of", "doc_id")))
         placed = _relabel(_relabel(copies, "component_id", by_leaders), "component_id", by_blocks)
-        return placed.select("doc_id", "n_shingles", "component_id", "copy_of")
+        return Groups(placed.select("doc_id", "n_shingles", "component_id", "copy_of"), to_leaders.union(remaining))
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The rows, with all their columns, but for those whose id is not the smallest of its component."""
-        surplus = self.components(documents).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-        return documents.join(broadcast_if_small(surplus), "doc_id", "left_anti").select(*documents.columns)
-
-
-CORPUS_JOIN = JaccardJoin(width=4, threshold=0.85)
+        surplus = self.groups(documents).members.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+        kept = documents.join(broadcast_if_small(surplus), "doc_id", "left_anti")
+        return kept.select(*map(quoted, documents.columns))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 85% alike, directly or through others."""
-    return CORPUS_JOIN.components(read_corpus(spark, data_dir, "documents"))
+    return JaccardJoin(width=4, threshold=0.85).groups(read_corpus(spark, data_dir, "documents")).members
