@@ -27,7 +27,7 @@ def test_the_inverted_files_give_the_footrule_distance():
     generator = np.random.default_rng(1)
     vectors, pivots = generator.normal(size=(50, 6)), Pivots(generator.normal(size=(20, 6)), prefix=5)
     places = np.argsort(np.argsort(-vectors @ pivots.directions.T, axis=1), axis=1).clip(max=5)
-    found = Shard.build(np.arange(50), vectors, pivots).footrule(pivots.nearest(vectors)[7])
+    found = Shard.build(np.arange(50), vectors, pivots).footrule(pivots.nearest(vectors))[7]
     assert found.tolist() == np.abs(places - places[7]).sum(axis=1).tolist()
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.llm.corpus import read_corpus
-from trastienda.llm.words import list_array, offsets_of, ranges
+from trastienda.llm.words import list_array, offsets_of
 from trastienda.operators.keyed import first_by, top_rows
 from trastienda.operators.samples import sample_rows
 from trastienda.sources.scratch import materialize
@@ -108,12 +108,22 @@ class Shard:
         file_lengths = np.bincount(posted, minlength=len(pivots.directions))
         return cls(np.sort(ids), vectors.ravel(), earlier_copies, file_lengths, rows, places)
 
-    def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """Each vector's footrule distance from a query's pivots. A pivot beyond a prefix ranks just after it."""
-        prefix, lengths = len(permutation), self.file_lengths[permutation]
-        entries = ranges(offsets_of(self.file_lengths)[permutation], lengths)
-        saved = prefix - np.maximum(self.places[entries], np.repeat(np.arange(prefix, dtype=np.int32), lengths))
-        return prefix * (prefix + 1) - 2 * np.bincount(self.rows[entries], saved, len(self.ids))
+    def footrule(self, permutations: np.ndarray) -> np.ndarray:
+        """Each query's footrule distance from each vector. A pivot beyond a prefix ranks just after it.
+
+        An inverted file is read once for all the queries. A pivot that both prefixes hold takes twice the
+        smaller of its two leads over their ends off the greatest possible distance.
+        """
+        queries, prefix = permutations.shape
+        farthest = np.min_scalar_type(prefix * (prefix + 1)).type(prefix * (prefix + 1))
+        query_leads = np.zeros((len(self.file_lengths), queries), farthest.dtype)
+        query_leads[permutations, np.arange(queries)[:, None]] = prefix - np.arange(prefix)
+        all_leads, bounds = np.arange(prefix + 1, dtype=farthest.dtype), offsets_of(self.file_lengths)
+        saved = np.zeros((len(self.ids), queries), farthest.dtype)
+        for pivot in np.unique(permutations):
+            file = slice(bounds[pivot], bounds[pivot + 1])
+            saved[self.rows[file]] += np.minimum.outer(all_leads, query_leads[pivot])[prefix - self.places[file]]
+        return np.ascontiguousarray(farthest - 2 * saved.T)
 
     def search(self, queries: pa.StructArray, pivots: Pivots, k: int, depth: float) -> pa.RecordBatch:
         """Each query's best `k` among the share `depth` of the vectors that the footrule ranks first.
@@ -125,11 +135,11 @@ class Shard:
         vectors, targets = self.components.reshape(len(self.ids), -1), _matrix(queries.field("embedding"))
         lengths, eligible, found = _directions(vectors)[1], self.earlier_copies <= k, []
         wanted = min(k + 1 + math.ceil(depth * len(vectors)), eligible.sum())
-        for query_id, target, permutation in zip(queries.field("vec_id").to_numpy(), targets, pivots.nearest(targets)):
-            closeness = pivots.prefix * (pivots.prefix + 1) - self.footrule(permutation)
-            promise = np.where(eligible, np.sqrt(closeness) * lengths, -1)
+        closenesses = pivots.prefix * (pivots.prefix + 1) - self.footrule(pivots.nearest(targets))
+        for query_id, target, closeness in zip(queries.field("vec_id").to_numpy(), targets, closenesses):
+            promise = np.where(eligible, np.sqrt(closeness, dtype=np.float32) * lengths, -1)
             rows = np.flatnonzero((promise >= np.partition(promise, -wanted)[-wanted]) & (self.ids != query_id))
-            scores = (vectors.take(rows, axis=0) * target).sum(axis=1)
+            scores = np.einsum("nd,d->n", vectors.take(rows, axis=0), target)
             best = np.argsort(-scores, kind="stable")[:k]
             ahead = len(rows) - np.searchsorted(np.sort(promise[rows]), promise[rows[best]], side="right")
             found.append((self.ids[rows[best]], scores[best], (ahead + 1 - k).clip(0) / len(promise)))
