@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,10 +12,13 @@ from trastienda.llm.jaccard import JaccardJoin
 from trastienda.llm.prefix_filters import Block, candidates, spanning_links
 
 
+def shingles_of(text: str | None, width: int) -> set[tuple]:
+    words = lowered_words(text)
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} if words else set()
+
+
 def compare_all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
-    sets = []
-    for words in map(lowered_words, texts):
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} if words else set())
+    sets = [shingles_of(text, width) for text in texts]
     labels = list(range(len(sets)))
     for (a, left), (b, right) in combinations(enumerate(sets), 2):
         if labels[a] != labels[b] and (shared := len(left & right)):
@@ -49,10 +53,25 @@ def test_components_equal_those_of_comparing_all_pairs(spark, width, percent, bl
     texts = tangled_corpus()
     found = JaccardJoin(width, percent / 100, block_tokens=block_tokens).groups(documents(spark, texts))
     assert_rows(found.members.drop("copy_of"), compare_all_pairs(texts, width, percent))
-    for left, right in tuples(found.links):
+    for left, right in tuples(found.links, "left", "right"):
         assert [label for *_, label in compare_all_pairs([texts[left], texts[right]], width, percent)] == [0, 0]
 
 
+@pytest.mark.parametrize("texts", [tangled_corpus(), []], ids=["tangled", "empty"])
+def test_pairs_and_link_counts_equal_those_of_comparing_all_pairs(spark, texts):
+    sets = [shingles_of(text, 5) for text in texts]
+    copy_of = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    links, n_links = [], Counter()
+    for (a, left), (b, right) in combinations(enumerate(sets), 2):
+        if (shared := len(left & right)) and 5 * shared >= 4 * len(left | right):
+            n_links.update((a, b))
+            if (copy_of[a], copy_of[b]) == (a, b):
+                links.append((a, b, shared, shared / len(left | right)))
+    found = JaccardJoin(block_tokens=8000).pairs(with_clashing_columns(documents(spark, texts), "left", "n_links"))
+    assert_rows(found.links, links)
+    assert_rows(found.members, [(at, len(own), copy_of[at], n_links[at]) for at, own in enumerate(sets)])
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_odd_rows_are_defined(spark):
     words = [f"w{number}" for number in range(60)]
     texts = [(1, words[:20]), (2, words[:17]), (3, words[30:50]), (4, words[30:46]), (4, ["less"]), (None, words[:20])]
@@ -69,9 +88,9 @@ def test_a_third_of_the_rows_as_near_copies_costs_one_comparison_each(spark, as_
     texts = [f"{base} n{number}" if number % 3 == 0 else prose(generator, 40) for number in range(3000)]
     compared, compare = [], JaccardJoin._compare
 
-    def counting(join, pairs, blocks):
+    def counting(join, pairs, *rest):
         compared.append(pairs.count())
-        return compare(join, pairs, blocks)
+        return compare(join, pairs, *rest)
 
     monkeypatch.setattr(JaccardJoin, "_compare", counting)
     found = JaccardJoin().groups(documents(spark, texts)).members
@@ -87,5 +106,5 @@ def test_each_further_order_prunes_candidates_but_no_similar_pair():
     similar = (shared >= 14) & ~np.eye(150, dtype=bool)
     passing = [candidates(block, block, Fraction(14, 18), orders) for orders in (1, 2, 3)]
     assert passing[0].sum() > passing[1].sum() > passing[2].sum() and passing[2][similar].all()
-    links = spanning_links(block, block, Fraction(14, 18), 3)
+    links = [link[:2] for link in spanning_links(block, block, Fraction(14, 18), 3)]
     assert all(similar[link] for link in links) and set(np.ravel(links)) == set(np.flatnonzero(similar.any(axis=0)))

@@ -1,4 +1,4 @@
-"""An exact self-join of documents on the Jaccard similarity of their word shingles, as connected components.
+"""An exact self-join of documents on the Jaccard similarity of their word shingles, as components or pairs.
 
 Each step leaves less for the next, and none can lose a link:
 
@@ -10,11 +10,13 @@ Each step leaves less for the next, and none can lose a link:
 4. Only sets that share a prefix token and still lie in different components are left. They are packed into
    blocks of bounded size, and the blocks that share such a token are compared.
 
+Where every link is wanted, and not only the components, step 3 is left out and each set is a component by itself.
+
 Every comparison applies the prefix filters of several global orders before it verifies a pair. The join is
 exact but for hash collisions, which miscount one shingle in fewer than one in 10^10 pairs of 1,000-word texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.expressions import quoted
 from trastienda.llm.corpus import read_corpus
-from trastienda.llm.prefix_filters import Block, spanning_links
+from trastienda.llm.prefix_filters import Block, Link, all_links, spanning_links
 from trastienda.llm.shingles import FrequencyOrder, known_sets, shingle_sets
 from trastienda.llm.words import id_and_text
 from trastienda.operators.graphs import connected_components
@@ -43,14 +45,22 @@ class Groups(NamedTuple):
     """Per `doc_id`: its set's `n_shingles`, the smallest id that it reaches over links as `component_id`, and the
     smallest id with the same set as `copy_of`."""
     links: DataFrame
-    """Verified pairs `left` and `right` of different sets: not all of them, but enough to connect every component."""
+    """Pairs `left` and `right` of different sets, with their `overlap`: enough of them to connect every component."""
+
+
+class Pairs(NamedTuple):
+    members: DataFrame
+    """Per `doc_id`: its set's `n_shingles`, the smallest id with the same set as `copy_of`, and as `n_links` the
+    number of documents that it links with, copies included."""
+    links: DataFrame
+    """Every link between different sets: their `copy_of` as `left` < `right`, their `overlap` and `similarity`."""
 
 
 def _component_labels(links: DataFrame) -> DataFrame:
     """The smallest id, as `label`, in the component of each `node` that has a link."""
     if links.isEmpty():
         return links.select(F.col("left").alias("node"), F.col("right").alias("label"))
-    components = stage(connected_components(links))
+    components = stage(connected_components(links.select("left", "right")))
     smallest = components.groupBy("component").agg(F.min("node").alias("label"))
     return stage(lookup(components, smallest, "component").select("node", "label"))
 
@@ -64,6 +74,10 @@ def _total_shingles(sets: DataFrame) -> int:
     return sets.agg(F.sum("n_shingles")).first()[0] or 0
 
 
+def _unconnected(postings: DataFrame) -> DataFrame:
+    return postings.drop("leader").withColumn("component", F.col("doc_id"))
+
+
 def _member() -> Column:
     return F.struct("doc_id", "component", "n_shingles", "tokens")
 
@@ -129,8 +143,8 @@ class JaccardJoin:
         hopeful = self._suffices(F.col("rest"), F.col("n_shingles"), F.col("smallest"))
         return met.where(hopeful).drop("smallest", "length")
 
-    def _compare(self, pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-        """Links between the `members` of the `blocks` that `pairs(left, right)` names."""
+    def _compare(self, pairs: DataFrame, blocks: DataFrame, find: Callable[..., list[Link]]) -> DataFrame:
+        """The links that `find` gives between the `members` of the `blocks` that `pairs(left, right)` names."""
         for side in ("left", "right"):
             pairs = lookup(pairs, blocks.toDF(side, f"{side}_members"), side, "inner")
         threshold, orders = self._ratio, self.orders
@@ -139,10 +153,11 @@ class JaccardJoin:
             for batch in batches:
                 links = []
                 for left, right in zip(*batch.columns):
-                    links += spanning_links(Block.of(left.values), Block.of(right.values), threshold, orders)
-                yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["left", "right"])
+                    links += find(Block.of(left.values), Block.of(right.values), threshold, orders)
+                yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 3).T), ["left", "right", "overlap"])
 
-        return pairs.select("left_members", "right_members").mapInArrow(compare_blocks, "left long, right long")
+        sides = pairs.select("left_members", "right_members")
+        return sides.mapInArrow(compare_blocks, "left long, right long, overlap long")
 
     def _links_to_leaders(self, sets: DataFrame, postings: DataFrame) -> DataFrame:
         """Compare each set with the one that leads most of its postings."""
@@ -152,7 +167,7 @@ class JaccardJoin:
         chosen = votes.groupBy("doc_id").agg(F.max(F.struct("count", "partner"))["partner"].alias("partner"))
         pairs = chosen.select(F.least("doc_id", "partner"), F.greatest("doc_id", "partner")).toDF("left", "right")
         singles = sets.withColumn("component", F.col("doc_id")).select("doc_id", F.array(_member()))
-        return self._compare(pairs.distinct(), singles)
+        return self._compare(pairs.distinct(), singles, spanning_links)
 
     def _assign_blocks(self, contested: DataFrame) -> DataFrame:
         """Put sets with the same longest posting list together, its main component apart from the others."""
@@ -176,9 +191,8 @@ class JaccardJoin:
         ends = F.least("a.block", "b.block").alias("left"), F.greatest("a.block", "b.block").alias("right")
         return met.select(*ends).distinct()
 
-    def _remaining_links(self, sets: DataFrame, postings: DataFrame, labels: DataFrame) -> DataFrame:
-        """Links between the components found so far, wherever a posting list holds several of them."""
-        labelled = _relabel(postings.drop("leader").withColumn("component", F.col("doc_id")), "component", labels)
+    def _links_across(self, sets: DataFrame, labelled: DataFrame, find: Callable[..., list[Link]]) -> DataFrame:
+        """Links between components, wherever a list of the `labelled` postings holds several of them."""
         lists = labelled.groupBy("token", "component").count().groupBy("token").agg(
             F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("length")
         )
@@ -186,14 +200,10 @@ class JaccardJoin:
         contested = stage(contested.withColumn("outsider", F.col("component") != F.col("main.component")).drop("main"))
         assigned = stage(self._assign_blocks(contested))
         blocks = assigned.join(sets, "doc_id").groupBy("block").agg(F.collect_list(_member()))
-        return self._compare(self._block_pairs(contested, assigned), blocks)
-
-    def groups(self, documents: DataFrame) -> Groups:
-        """Join `documents(doc_id, text)` with themselves.
+        return self._compare(self._block_pairs(contested, assigned), blocks, find)
 
-        A text of fewer words than `width` is one shingle. A null or wordless text has an empty set and links
-        with nothing. Rows without an id take no part, and of rows with the same id the largest set counts.
-        """
+    def _distinct_sets(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each document's `n_shingles` and `copy_of`, and the ordered sets of the originals that may have a link."""
         texts = id_and_text(documents).where(F.col("doc_id").isNotNull())
         probe = F.filter("shingles", lambda shingle: shingle % PROBED_PART == 0)
         profiles = shingle_sets(texts, self.width).withColumn("shingles", probe)
@@ -205,17 +215,50 @@ class JaccardJoin:
 
         order = FrequencyOrder.of(profiles)
         sets = stage(self._ordered_sets(texts, self._unrefuted(profiles, originals, order), order))
+        copies = members.join(originals.select("fingerprint", F.col("doc_id").alias("copy_of")), "fingerprint", "left")
+        return copies.select("doc_id", "n_shingles", F.coalesce("copy_of", "doc_id").alias("copy_of")), sets
+
+    def groups(self, documents: DataFrame) -> Groups:
+        """Join `documents(doc_id, text)` with themselves, and give the components that the links form.
+
+        A text of fewer words than `width` is one shingle. A null or wordless text has an empty set and links
+        with nothing. Rows without an id take no part, and of rows with the same id the largest set counts.
+        Other columns are ignored, and an empty table gives no rows.
+        """
+        copies, sets = self._distinct_sets(documents)
         postings = stage(self._postings(sets))
         to_leaders = stage(self._links_to_leaders(sets, postings))
         by_leaders = _component_labels(to_leaders)
-        remaining = stage(self._remaining_links(sets, postings, by_leaders))
+        labelled = _relabel(_unconnected(postings), "component", by_leaders)
+        remaining = stage(self._links_across(sets, labelled, spanning_links))
         by_blocks = _component_labels(_relabel(_relabel(remaining, "left", by_leaders), "right", by_leaders))
 
-        copies = members.join(originals.select("fingerprint", F.col("doc_id").alias("copy_of")), "fingerprint", "left")
-        copies = copies.withColumns(dict.fromkeys(["copy_of", "component_id"], F.coalesce("copy_of", "doc_id")))
+        copies = copies.withColumn("component_id", F.col("copy_of"))
         placed = _relabel(_relabel(copies, "component_id", by_leaders), "component_id", by_blocks)
         return Groups(placed.select("doc_id", "n_shingles", "component_id", "copy_of"), to_leaders.union(remaining))
 
+    def pairs(self, documents: DataFrame) -> Pairs:
+        """Like `groups`, but give every link. Equal sets are not paired with each other, only counted.
+
+        The links of n different sets that are all alike number n^2 / 2. They are found block by block, in many
+        tasks, but `groups` is far cheaper where the components are enough.
+        """
+        copies, sets = self._distinct_sets(documents)
+        copies = stage(copies)
+        found = self._links_across(sets, _unconnected(stage(self._postings(sets))), all_links)
+        links = found.withColumns({"left": F.least("left", "right"), "right": F.greatest("left", "right")})
+        classes = stage(copies.groupBy("copy_of", "n_shingles").count())
+        for side in ("left", "right"):
+            links = links.join(classes.toDF(side, f"{side}_size", f"{side}_copies"), side)
+        links = stage(links)
+
+        partners = classes.select("copy_of", (F.col("count") - 1).alias("n_links"))
+        partners = partners.union(links.select("left", "right_copies")).union(links.select("right", "left_copies"))
+        members = lookup(copies, partners.groupBy("copy_of").agg(F.sum("n_links").alias("n_links")), "copy_of")
+        similarity = F.col("overlap") / (F.col("left_size") + F.col("right_size") - F.col("overlap"))
+        links = links.select("left", "right", "overlap", similarity.alias("similarity"))
+        return Pairs(members.select(*copies.columns, "n_links"), links)
+
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The rows, with all their columns, but for those whose id is not the smallest of its component."""
         surplus = self.groups(documents).members.where(F.col("doc_id") != F.col("component_id")).select("doc_id")

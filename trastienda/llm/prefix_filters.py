@@ -15,6 +15,9 @@ from trastienda.llm.words import offsets_of, ranges, scramble
 
 TOKENS_PER_PRODUCT = 4096
 
+Link = tuple[int, int, int]
+"""The ids of two similar sets, and the number of shingles that they share."""
+
 
 @dataclass(frozen=True)
 class Block:
@@ -79,17 +82,32 @@ def candidates(left: Block, right: Block, threshold: Fraction, orders: int) -> n
     return alive
 
 
-def spanning_links(left: Block, right: Block, threshold: Fraction, orders: int) -> list[tuple[int, int]]:
-    """Just enough of the similar pairs to connect whatever all of them would connect."""
+def verified_overlaps(left: Block, right: Block, threshold: Fraction, orders: int) -> np.ndarray:
+    """The number of shingles that each candidate pair shares if it is similar, and 0 for all other pairs."""
     alive = candidates(left, right, threshold, orders)
     if not alive.any():
-        return []
+        return np.zeros(alive.shape, np.int64)
     shared = _overlaps(alive.shape, left.cells(alive.any(1)), right.cells(alive.any(0)))
     alive &= shared * threshold.denominator >= (np.add.outer(left.sizes, right.sizes) - shared) * threshold.numerator
+    return shared * alive
+
+
+def all_links(left: Block, right: Block, threshold: Fraction, orders: int) -> list[Link]:
+    """Every similar pair, once, even if a block is compared with itself."""
+    shared = verified_overlaps(left, right, threshold, orders)
+    if left.ids.min() == right.ids.min():
+        shared *= np.less.outer(left.ids, right.ids)
+    rows, columns = np.nonzero(shared)
+    return list(zip(left.ids[rows], right.ids[columns], shared[rows, columns]))
+
+
+def spanning_links(left: Block, right: Block, threshold: Fraction, orders: int) -> list[Link]:
+    """Just enough of the similar pairs to connect whatever all of them would connect."""
+    shared = verified_overlaps(left, right, threshold, orders)
     labels, links = np.concatenate([left.components, right.components]), []
-    for row in np.flatnonzero(alive.any(1)):
-        partners = np.flatnonzero(alive[row] & (labels[len(left.ids) :] != labels[row]))
+    for row in np.flatnonzero(shared.any(1)):
+        partners = np.flatnonzero((shared[row] > 0) & (labels[len(left.ids) :] != labels[row]))
         joined, first = np.unique(labels[len(left.ids) + partners], return_index=True)
-        links += [(left.ids[row], partner) for partner in right.ids[partners[first]]]
+        links += [(left.ids[row], right.ids[partner], shared[row, partner]) for partner in partners[first]]
         labels[np.isin(labels, joined)] = labels[row]
     return links
