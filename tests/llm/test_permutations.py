@@ -56,6 +56,15 @@ def test_queries_on_clustered_vectors_visit_few_shards(spark):
     assert recall(tuples(index.search(queries, 10)), vectors, range(0, 6000, 20), 10) >= 0.93
 
 
+def test_single_precision_vectors_stay_narrow_but_score_in_double_precision(spark):
+    unusable = [[1.0, None], [math.nan, 1.0], [math.inf, 1.0], [0.0, 0.0]]
+    vectors = [[1.0, 2.0**-20], [1.0, 2.0**-21], [1.0, 2.0**-20], [1.0, 2.0**-21], *unusable]
+    rows = frame(spark, "vec_id int, embedding array<float>", enumerate(vectors))
+    index = PermutationIndex.build(rows)
+    assert Shard.unpack(index.shards.toArrow()["packed"][0]).vectors.dtype == np.float32
+    assert sorted(tuples(index.search(rows.where("vec_id = 0"), 2))) == [(0, 1, 2, 1 + 2**-40), (0, 2, 1, 1 + 2**-41)]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1e-200, 0.0])]

@@ -17,9 +17,10 @@ CORPUS_TABLES = {
 }
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<data_dir>/<table>.parquet`, which may be a file or a folder. Narrower numbers are widened."""
-    return spark.read.schema(CORPUS_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+def read_corpus(spark: SparkSession, data_dir: str, table: str, widen: bool = True) -> DataFrame:
+    """Read `<data_dir>/<table>.parquet`, which may be a file or a folder. By default narrower numbers are widened."""
+    reader = spark.read.schema(CORPUS_TABLES[table]) if widen else spark.read
+    return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
 def in_fold(fold: int) -> Column:

@@ -9,6 +9,7 @@ several. A query visits the shards of its nearest pivots. How many pivots and ca
 data, so both are measured: some of the queries are first answered by brute force.
 """
 
+import io
 import itertools
 import math
 from collections import defaultdict
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.llm.corpus import read_corpus
-from trastienda.llm.words import list_array, offsets_of
+from trastienda.llm.words import list_array
 from trastienda.operators.keyed import first_by, top_rows
 from trastienda.operators.samples import sample_rows
 from trastienda.sources.scratch import materialize
@@ -32,14 +33,20 @@ SHARD_COMPONENTS = 2**19
 BLOCK_QUERIES = 256
 VECTORS_AT_ONCE = 1024
 QUERY_STRIDE = 20
-_FOUND = "query_id long, reach long, found array<struct<vec_id: long, score: double, depth: double>>"
+_FOUND = "query_id long, found array<struct<vec_id: long, score: double, depth: double>>"
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """`vec_id` and `embedding` of the rows that have an id and a finite vector other than zero."""
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
+    """`vec_id` and `embedding` of the rows that have an id and a finite vector other than zero.
+
+    Single-precision vectors are stored and shuffled as they are, and widened only for arithmetic.
+    """
+    single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
+    # NaN counts as the largest number. A search that finds nothing gives null if the array holds a null.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    complete = ~F.array_contains(vector, F.lit(math.inf).cast("float"))
+    rows = rows.where(F.col("vec_id").isNotNull() & complete & (largest > 0) & (largest < math.inf))
     return rows.select(F.col("vec_id").cast("bigint"), vector.alias("embedding"))
 
 
@@ -49,11 +56,23 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors and lengths, without overflow or underflow in the squares."""
-    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    largest = np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
     lengths = np.linalg.norm(vectors / largest, axis=1, keepdims=True)
     return vectors / largest / lengths, (largest * lengths)[:, 0]
 
 
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The indices of the `k` highest scores, highest first. Ties go to the earlier one."""
+    least = -np.partition(-scores, k - 1)[k - 1] if len(scores) > k else -np.inf
+    contenders = np.flatnonzero(~(scores < least))
+    return contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
+
+
+def _best_of_all_shards(found: DataFrame, k: int) -> DataFrame:
+    results = found.select("*", F.inline("found")).drop("found")
+    return top_rows(results, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+
+
 class Effort(NamedTuple):
     """A query visits the shards of its first `reach` pivots, and compares the share `depth` of each exactly."""
 
@@ -88,42 +107,52 @@ class Shard:
     """Vectors in order of id, and the inverted files end to end. An entry is a vector's row and the pivot's place."""
 
     ids: np.ndarray
-    components: np.ndarray
+    vectors: np.ndarray
     earlier_copies: np.ndarray
     file_lengths: np.ndarray
     rows: np.ndarray
     places: np.ndarray
 
-    SCHEMA = (
-        "ids array<long>, components array<double>, earlier_copies array<long>, "
-        "file_lengths array<long>, rows array<int>, places array<int>"
-    )
-
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, pivots: Pivots) -> "Shard":
         vectors, seen = vectors[np.argsort(ids)], defaultdict(itertools.count)
         earlier_copies = np.array([next(seen[vector.tobytes()]) for vector in vectors])
         posted = pivots.nearest(vectors).ravel()
-        rows, places = np.divmod(np.argsort(posted, kind="stable").astype(np.int32), pivots.prefix)
+        entries = np.divmod(np.argsort(posted, kind="stable"), pivots.prefix)
+        rows, places = (numbers.astype(np.min_scalar_type(numbers.max())) for numbers in entries)
         file_lengths = np.bincount(posted, minlength=len(pivots.directions))
-        return cls(np.sort(ids), vectors.ravel(), earlier_copies, file_lengths, rows, places)
+        return cls(np.sort(ids), vectors, earlier_copies, file_lengths, rows, places)
+
+    def pack(self) -> bytes:
+        np.savez(packed := io.BytesIO(), **vars(self))
+        return packed.getvalue()
+
+    @classmethod
+    def unpack(cls, packed: pa.BinaryScalar) -> "Shard":
+        return cls(**np.load(io.BytesIO(packed.as_py())))
+
+    def _entry_pivots(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.file_lengths)), self.file_lengths)
+
+    def first_pivots(self) -> np.ndarray:
+        """The pivots that are the nearest of some vector here."""
+        return np.unique(self._entry_pivots()[self.places == 0])
 
     def footrule(self, permutations: np.ndarray) -> np.ndarray:
         """Each query's footrule distance from each vector. A pivot beyond a prefix ranks just after it.
 
-        An inverted file is read once for all the queries. A pivot that both prefixes hold takes twice the
-        smaller of its two leads over their ends off the greatest possible distance.
+        A pivot that both prefixes hold takes twice the smaller of its two leads over their ends off the greatest
+        possible distance. Each inverted file is spread out once, into a row of leads, and a query adds up the
+        rows of its own pivots.
         """
-        queries, prefix = permutations.shape
+        prefix = permutations.shape[1]
         farthest = np.min_scalar_type(prefix * (prefix + 1)).type(prefix * (prefix + 1))
-        query_leads = np.zeros((len(self.file_lengths), queries), farthest.dtype)
-        query_leads[permutations, np.arange(queries)[:, None]] = prefix - np.arange(prefix)
-        all_leads, bounds = np.arange(prefix + 1, dtype=farthest.dtype), offsets_of(self.file_lengths)
-        saved = np.zeros((len(self.ids), queries), farthest.dtype)
-        for pivot in np.unique(permutations):
-            file = slice(bounds[pivot], bounds[pivot + 1])
-            saved[self.rows[file]] += np.minimum.outer(all_leads, query_leads[pivot])[prefix - self.places[file]]
-        return np.ascontiguousarray(farthest - 2 * saved.T)
+        leads = np.arange(prefix, 0, -1).astype(np.min_scalar_type(prefix))
+        files = np.zeros((len(self.file_lengths), len(self.ids)), leads.dtype)
+        files[self._entry_pivots(), self.rows] = leads[self.places]
+        own_leads = np.repeat(leads[:, None], len(self.ids), axis=1)
+        saved = [np.minimum(files[own], own_leads).sum(axis=0, dtype=farthest.dtype) for own in permutations]
+        return farthest - 2 * np.stack(saved)
 
     def search(self, queries: pa.StructArray, pivots: Pivots, k: int, depth: float) -> pa.RecordBatch:
         """Each query's best `k` among the share `depth` of the vectors that the footrule ranks first.
@@ -132,7 +161,7 @@ class Shard:
         cosine, so that is weighted by the length. A vector with more than `k` earlier copies cannot be among the
         best. Each result carries the `depth` that would have been enough to find it.
         """
-        vectors, targets = self.components.reshape(len(self.ids), -1), _matrix(queries.field("embedding"))
+        vectors, targets = self.vectors.astype(np.float64), _matrix(queries.field("embedding")).astype(np.float64)
         lengths, eligible, found = _directions(vectors)[1], self.earlier_copies <= k, []
         wanted = min(k + 1 + math.ceil(depth * len(vectors)), eligible.sum())
         closenesses = pivots.prefix * (pivots.prefix + 1) - self.footrule(pivots.nearest(targets))
@@ -140,20 +169,18 @@ class Shard:
             promise = np.where(eligible, np.sqrt(closeness, dtype=np.float32) * lengths, -1)
             rows = np.flatnonzero((promise >= np.partition(promise, -wanted)[-wanted]) & (self.ids != query_id))
             scores = np.einsum("nd,d->n", vectors.take(rows, axis=0), target)
-            best = np.argsort(-scores, kind="stable")[:k]
+            best = _highest(scores, k)
             ahead = len(rows) - np.searchsorted(np.sort(promise[rows]), promise[rows[best]], side="right")
-            found.append((self.ids[rows[best]], scores[best], (ahead + 1 - k).clip(0) / len(promise)))
+            found.append((self.ids[rows[best]], scores[best], np.maximum(ahead + 1 - k, 0) / len(promise)))
         results = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*found))), ["vec_id", "score", "depth"])
         counts = [len(ids) for ids, _, _ in found]
-        columns = [queries.field("vec_id"), queries.field("reach"), list_array(results, counts)]
-        return pa.record_batch(columns, ["query_id", "reach", "found"])
+        return pa.record_batch({"query_id": queries.field("vec_id"), "found": list_array(results, counts)})
 
 
 def _shard_builder(pivots: Pivots) -> Callable[[pa.Table], pa.Table]:
     def build(rows: pa.Table) -> pa.Table:
         shard = Shard.build(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), pivots)
-        arrays = {name: list_array(values, [len(values)]) for name, values in vars(shard).items()}
-        return pa.table({"shard": rows["shard"][:1], **arrays})
+        return pa.table({"shard": rows["shard"][:1], "packed": [shard.pack()]})
 
     return build
 
@@ -193,7 +220,7 @@ class PermutationIndex:
 
         own_shard = shard_at(F.pmod(F.xxhash64("vec_id"), F.col("count")))
         dealt = vectors.join(spans, "pivot").select(own_shard.alias("shard"), "vec_id", "embedding")
-        shards = dealt.groupBy("shard").applyInArrow(_shard_builder(chosen), f"shard long, {Shard.SCHEMA}")
+        shards = dealt.groupBy("shard").applyInArrow(_shard_builder(chosen), "shard long, packed binary")
         homes = spans.select("pivot", F.sequence(shard_at(F.lit(0)), shard_at(F.col("count") - 1)).alias("shards"))
         return cls(materialize(shards), homes, chosen)
 
@@ -202,31 +229,41 @@ class PermutationIndex:
         return first_by(rows, ["vec_id"], ["embedding"])
 
     def _visits(self, queries: DataFrame, reach: float) -> DataFrame:
-        """Each shard's visitors in blocks, each with the `reach` that first leads it there."""
+        """For each shard, in blocks, the queries that one of their first `reach` pivots leads there."""
         n_blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
-        nearest = F.posexplode(self.pivots.column(math.ceil(reach))).alias("place", "pivot")
-        led = queries.select("vec_id", nearest).join(self.homes, "pivot").withColumn("shard", F.explode("shards"))
-        visits = led.groupBy("vec_id", "shard").agg((F.min("place") + 1).cast("long").alias("reach"))
+        led = queries.select("vec_id", F.explode(self.pivots.column(math.ceil(reach))).alias("pivot"))
+        visits = led.join(self.homes, "pivot").select("vec_id", F.explode("shards").alias("shard")).distinct()
         blocks = visits.join(queries, "vec_id").groupBy("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-        blocks = blocks.agg(F.collect_list(F.struct("vec_id", "reach", "embedding")).alias("block"))
-        return blocks.select("shard", "block")
+        return blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("block")).select("shard", "block")
 
     def _search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
         pivots, depth = self.pivots, effort.depth
 
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, *arrays in zip(*batch.columns):
-                    yield Shard(*(array.values.to_numpy() for array in arrays)).search(block.values, pivots, k, depth)
+                for block, packed in zip(*batch.columns):
+                    yield Shard.unpack(packed).search(block.values, pivots, k, depth)
 
-        visits = self._visits(materialize(queries), effort.reach).join(self.shards.hint("merge"), "shard")
-        found = visits.drop("shard").mapInArrow(search_shards, _FOUND).select("query_id", "reach", F.inline("found"))
-        return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        visits = self._visits(queries, effort.reach).join(self.shards.hint("merge"), "shard")
+        return _best_of_all_shards(visits.select("block", "packed").mapInArrow(search_shards, _FOUND), k)
 
     def effort_for(self, queries: DataFrame, k: int, recall: float, sample: int = 128) -> Effort:
-        """The effort with which a `sample` of the queries reaches the recall. Reach and depth share the loss."""
-        trial = sample_rows(self._queries(queries), sample, F.lit("trial"), "vec_id")
-        exact = self._search(trial, k, Effort(reach=len(self.pivots.directions), depth=1.0))
+        """The effort with which a `sample` of the queries reaches the recall. Reach and depth share the loss.
+
+        The sample travels to the shards, which stay where they are.
+        """
+        drawn = sample_rows(self._queries(queries), sample, F.lit("trial"), "vec_id").toArrow()
+        if not drawn.num_rows:
+            return Effort(1, 0.0)
+        pivots, trial = self.pivots, drawn.to_struct_array().combine_chunks()
+        places = np.argsort(pivots.nearest(_matrix(drawn["embedding"]), len(pivots.directions)), axis=1)
+
+        def search_fully(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (Shard.unpack(packed) for batch in batches for packed in batch["packed"]):
+                reach = pa.array(places[:, shard.first_pivots()].min(axis=1) + 1)
+                yield shard.search(trial, pivots, k, depth=1.0).append_column("reach", reach)
+
+        exact = _best_of_all_shards(self.shards.mapInArrow(search_fully, f"{_FOUND}, reach long"), k)
         reach, depth = exact.agg(*(F.percentile(name, (1 + recall) / 2) for name in Effort._fields)).first()
         return Effort(reach or 1, depth or 0.0)
 
@@ -236,12 +273,13 @@ class PermutationIndex:
         Gives `query_id`, `rank` from 1, `vec_id`, and as `score` the inner product in double precision.
         Ties go to the smaller id, and no query finds its own id. Queries are screened like indexed vectors.
         """
-        found = self._search(self._queries(queries), k, self.effort_for(queries, k, recall))
+        queries = materialize(self._queries(queries))
+        found = self._search(queries, k, self.effort_for(queries, k, recall))
         return found.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Find the nearest embeddings, among all, of every one whose id is divisible by 20."""
-    embeddings = read_corpus(spark, data_dir, "embeddings")
+    embeddings = read_corpus(spark, data_dir, "embeddings", widen=False)
     found = PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), k)
     return found.sortWithinPartitions("query_id", "rank")
