@@ -5,7 +5,7 @@ import random
 
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import assert_rows, frame, tuples
-from trastienda.llm.chat import ChatTemplate, RoleState, audit_formatting, format_turns
+from trastienda.llm.chat import ChatTemplate, RoleState, audit_formatting, format_turns, read_back
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
@@ -66,6 +66,16 @@ def test_the_state_is_carried_between_the_parts_of_a_long_conversation(spark, as
     assert tuples(audit_formatting(formatted).drop("formatted_chars"))[0] == (*digests(1, turns), True)
 
 
+def test_short_conversations_are_digested_on_the_spot_and_scattered_ones_alike(spark):
+    turns = [(ROLES["ua"[turn % 2]], f"text {turn}") for turn in range(6)]
+    rows = [(number, at, *turn) for number in range(40) for at, turn in enumerate(turns)]
+    formatted = format_turns(frame(spark, SCHEMA, rows))
+    assert tuples(read_back(formatted), "whole") == 40 * [(True,)]
+    for layout in (formatted, formatted.repartition(5), formatted.orderBy("conv_id", "position", ascending=False)):
+        audit = audit_formatting(layout).drop("formatted_chars", "valid")
+        assert_rows(audit, [digests(number, turns) for number in range(40)])
+
+
 def test_another_template(spark):
     roles = {"q": RoleState(next=("r",)), "r": RoleState(final=True, learn_text=True, learn_end=True)}
     template = ChatTemplate("[TURN]", ": ", "[END]", ("[TURN]", "[END]"), ("q",), roles)

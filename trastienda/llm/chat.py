@@ -9,6 +9,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import unquote_plus
@@ -22,6 +23,19 @@ from trastienda.llm.corpus import read_corpus
 
 PART_TURNS = 1024
 BATCH_ROWS = 1024
+RUNS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "position": pa.int64(),
+        "whole": pa.bool_(),
+        "said": pa.binary(),
+        "learnt": pa.binary(),
+        "n_turns": pa.int64(),
+        "loss_chars": pa.int64(),
+        "formatted_chars": pa.int64(),
+        "valid": pa.bool_(),
+    }
+)
 DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -127,10 +141,11 @@ def _entry_states(turns: DataFrame) -> DataFrame:
 def format_turns(conversations: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> DataFrame:
     """For each row of `conversations(conv_id, turn, role, text)`: its `position` from 1, `role` and `segments`.
 
-    A conversation's text is its segments in order of position. `error` is `unknown_role`, `out_of_order`,
-    `unfinished` (on a last turn that may not be last) or null. Faulty turns are formatted too, so the caller
-    decides what to drop. Turns are ordered by `turn`, null last, then by role and text. A null role or text
-    is empty, repeated rows are separate turns, and rows without `conv_id` are one conversation.
+    A conversation's text is its segments in order of position, up to the turn that `is_last`. `error` is
+    `unknown_role`, `out_of_order`, `unfinished` (on a last turn that may not be last) or null. Faulty turns are
+    formatted too, so the caller decides what to drop. Turns are ordered by `turn`, null last, then by role and
+    text. A null role or text is empty, repeated rows are separate turns, and rows without `conv_id` are one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
     role = F.coalesce("role", F.lit("")).alias("role")
     number = F.floor(F.col("turn") / PART_TURNS).alias("number")
@@ -146,47 +161,85 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = CHAT_MARKUP)
             "state": F.coalesce(F.lag(role).over(in_order), "entry_state"),
         }
     )
+    is_last = (F.col("position") == F.col("n_turns")).alias("is_last")
     error = (
         F.when(~role.isin(*template.roles), "unknown_role")
         .when(~template.allows(F.col("state"), role), "out_of_order")
-        .when((F.col("position") == F.col("n_turns")) & ~template.has(role, "final"), "unfinished")
+        .when(is_last & ~template.has(role, "final"), "unfinished")
     )
-    segments = template.emit(role, F.col("text"))
-    return walked.select("part.conv_id", "position", role, segments.alias("segments"), error.alias("error"))
+    segments = template.emit(role, F.col("text")).alias("segments")
+    return walked.select("part.conv_id", "position", is_last, role, segments, error.alias("error"))
+
+
+def _row_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+    for batch in batches:
+        for start in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS).to_pylist()
+
+
+def _read_run(turns: list[dict], template: ChatTemplate) -> dict:
+    """What consecutive turns `said` and what is `learnt` from them: as bytes, or as digests if they are `whole`."""
+    segments = [segment for turn in turns for segment in turn["segments"]]
+    formatted = "".join(segment["text"] for segment in segments)
+    said = [f"{role}\n{text}\n" for role, text in template.parse(formatted)]
+    learnt = "".join(template.unescape(segment["text"]) for segment in segments if segment["loss"])
+    whole = turns[0]["position"] == 1 and turns[-1]["is_last"]
+    contents = {"said": "".join(said).encode(), "learnt": learnt.encode()}
+    return {
+        "conv_id": turns[0]["conv_id"],
+        "position": turns[0]["position"],
+        "whole": whole,
+        **{name: hashlib.sha256(content).digest() if whole else content for name, content in contents.items()},
+        "n_turns": len(said),
+        "loss_chars": len(learnt),
+        "formatted_chars": len(formatted),
+        "valid": all(turn["error"] is None for turn in turns),
+    }
 
 
-def _digest(conv_id: int | None, turns: Iterable[dict], template: ChatTemplate) -> dict:
+def _read_runs(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
+    for turns in _row_lists(batches):
+        # Along a run, the position keeps its distance from the row number.
+        keyed = (((turn["conv_id"], turn["position"] - row), turn) for row, turn in enumerate(turns))
+        runs = ([turn for _, turn in run] for _, run in groupby(keyed, itemgetter(0)))
+        yield pa.RecordBatch.from_pylist([_read_run(run, template) for run in runs], RUNS)
+
+
+def _digest(conv_id: int | None, runs: Iterable[dict]) -> dict:
     said, learnt = hashlib.sha256(), hashlib.sha256()
-    totals = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "valid": True}
-    for turn in turns:
-        formatted = "".join(segment["text"] for segment in turn["segments"])
-        for role, text in template.parse(formatted):
-            said.update(f"{role}\n{text}\n".encode())
-            totals["n_turns"] += 1
-        masked = "".join(template.unescape(segment["text"]) for segment in turn["segments"] if segment["loss"])
-        learnt.update(masked.encode())
-        totals["loss_chars"] += len(masked)
-        totals["formatted_chars"] += len(formatted)
-        totals["valid"] &= turn["error"] is None
-    return {**totals, "turns_sha256": said.hexdigest(), "loss_sha256": learnt.hexdigest()}
+    totals, valid = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}, True
+    for run in runs:
+        totals, valid = {name: total + run[name] for name, total in totals.items()}, valid and run["valid"]
+        said.update(run["said"])
+        learnt.update(run["learnt"])
+    digests = (run["said"], run["learnt"]) if run["whole"] else (said.digest(), learnt.digest())
+    turns_sha256, loss_sha256 = map(bytes.hex, digests)
+    return {"conv_id": conv_id, **totals, "valid": valid, "turns_sha256": turns_sha256, "loss_sha256": loss_sha256}
+
+
+def _join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    runs = (run for rows in _row_lists(batches) for run in rows)
+    digests = (_digest(conv_id, own) for conv_id, own in groupby(runs, itemgetter("conv_id")))
+    while rows := list(islice(digests, BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows, DIGESTS)
+
+
+def read_back(formatted: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> DataFrame:
+    """Parse the rows of `format_turns` where they lie, into a row for each run of consecutive turns."""
+    turns = formatted.select("conv_id", "position", "is_last", "segments", "error")
+    return turns.mapInArrow(partial(_read_runs, template=template), from_arrow_schema(RUNS))
 
 
 def audit_formatting(formatted: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> DataFrame:
     """Parse formatted turns back, and digest each conversation's turns and the text under its loss mask.
 
-    The digests equal those of the input if nothing was lost, forged or wrongly masked. A digest is sequential,
-    so a conversation streams through one task, which holds a batch of turns at a time.
+    The digests equal those of the input if nothing was lost, forged or wrongly masked. The rows may come in any
+    order. A conversation whose turns lie together, as `format_turns` leaves all but the longest, is digested on
+    the spot. The others are parsed by many tasks, and since a digest is sequential, one task then hashes their
+    bytes, a batch at a time.
     """
-
-    def digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(start, BATCH_ROWS) for batch in batches for start in range(0, len(batch), BATCH_ROWS))
-        turns = (turn for rows in slices for turn in rows.to_pylist())
-        digests = (_digest(conv_id, own, template) for conv_id, own in groupby(turns, itemgetter("conv_id")))
-        while rows := list(islice(digests, BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(rows, DIGESTS)
-
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return in_order.select("conv_id", "segments", "error").mapInArrow(digest_partition, from_arrow_schema(DIGESTS))
+    runs = read_back(formatted, template).repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return runs.mapInArrow(_join_runs, from_arrow_schema(DIGESTS))
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
