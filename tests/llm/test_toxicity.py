@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,8 +77,20 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     assert [results[0][number]["held_out"] for number in range(300)] == held_out
 
 
+def test_unseen_forms_of_an_insult_are_found_but_not_the_harmless_word_that_they_begin_with(spark):
+    generator = random.Random(5)
+
+    def text(toxic: bool) -> str:
+        return " ".join([prose(generator, 60), *(f"grob{prose(generator, toxic)[1:]}" for _ in range(2))])
+
+    confirmed = frame(spark, "doc_id bigint", [(number,) for number in range(0, 400, 50)])
+    model = fit_toxicity(documents(spark, [text(number % 25 == 0) for number in range(400)]), confirmed, prior=0.04)
+    toxic = 20 * [True, False]
+    assert (model.score_texts(pa.array(map(text, toxic))) >= 0.5).tolist() == toxic
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark):
     scores = by_id(toxicity_scores(spark, sample_folder("sf0.1")))
     labels = [row for row in sample_rows("labels", "sf0.1") if scores[row["doc_id"]]["held_out"]]
     flagged = [np.mean([scores[row["doc_id"]]["predicted"] for row in labels if row["toxic"] == y]) for y in (0, 1)]
-    assert len(scores) == 10_000 and flagged[0] < 0.01 and flagged[1] > 0.88
+    assert len(scores) == 10_000 and flagged[0] < 0.01 and flagged[1] > 0.92

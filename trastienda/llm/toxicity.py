@@ -24,17 +24,29 @@ from trastienda.sources.scratch import stage
 
 HELD_OUT_FOLD = 0
 THRESHOLD = 0.5
-STEM_LENGTHS = (3, 5, 7)
-MIN_EVIDENCE = 7.0
-MIN_ENRICHMENT = 2.0
-PENALTY = 0.003
+STEM_LENGTHS = range(3, 8)
+FULL_DENSITY = 1.5
+MIN_EVIDENCE = 3.0
+MIN_ENRICHMENT = 4.0
+PENALTY = 0.03
+PRIOR_EVIDENCE = 10.0
 
 
 def _spellings(vocabulary: pa.Array) -> list[pa.Array]:
-    """The forms under which each word can be a cue: lower-case without outer punctuation, and its stems."""
+    """The forms under which each word can be a cue: lower-case without outer punctuation, and its stems.
+
+    A stem is shorter than its word, so that a harmless word is not taken for the longer ones that it begins.
+    A form that a word lacks is empty.
+    """
     bare = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"^[^\pL\pN]+|[^\pL\pN]+$", "")
-    stems = (pc.utf8_slice_codeunits(bare, 0, length) for length in STEM_LENGTHS)
-    return [bare, *(pc.binary_join_element_wise(stem, str(length), " ") for stem, length in zip(stems, STEM_LENGTHS))]
+    lengths = pc.utf8_length(bare).to_numpy()
+    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, length), "-", "") for length in STEM_LENGTHS)
+    return [bare, *(pc.if_else(lengths > length, stem, "") for stem, length in zip(stems, STEM_LENGTHS))]
+
+
+def _density(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Occurrences per hundred words, damped in the shortest texts."""
+    return 100 * counts / (n_words + 20)
 
 
 def _cue_counts(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,11 +74,10 @@ class Evidence:
     @classmethod
     def of(cls, n_words: np.ndarray, texts: np.ndarray, cues: np.ndarray, counts: np.ndarray) -> "Evidence":
         every = np.arange(len(n_words))
-        per_hundred_words = 100 * counts / (n_words[texts] + 20)
         return cls(
             np.concatenate([every, texts, texts]),
             np.concatenate([np.zeros_like(every), 2 * cues + 1, 2 * cues + 2]),
-            np.concatenate([np.ones(len(every)), np.log2(1 + counts), np.log2(1 + per_hundred_words)]),
+            np.concatenate([np.ones(len(every)), np.log2(1 + counts), np.log2(1 + _density(counts, n_words[texts]))]),
         )
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
@@ -111,22 +122,31 @@ class ToxicityModel:
 
 
 def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each spelling, how many sampled texts hold it, and how many of those are confirmed."""
+    """For each spelling, how many sampled texts hold it, and how many of those are confirmed.
+
+    A long text holds many rare words by chance, so it counts only in part where it falls short of `FULL_DENSITY`.
+    """
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
         confirmed = chunk["confirmed"].to_numpy(zero_copy_only=False)
         for spelling in _spellings(words.vocabulary):
             encoded = spelling.dictionary_encode()
             size = len(encoded.dictionary)
-            cells = pc.unique(words.owners * size + encoded.indices.to_numpy()[words.codes]).to_numpy()
+            cells, repeats = np.unique_counts(words.owners * size + encoded.indices.to_numpy()[words.codes])
             texts, cues = np.divmod(cells, size)
-            counts = np.bincount(cues, minlength=size), np.bincount(cues[confirmed[texts]], minlength=size)
+            parts = np.minimum(_density(repeats, words.counts[texts]) / FULL_DENSITY, 1)
+            # Binary fractions add up exactly, so the cues do not depend on how the sample is partitioned.
+            parts = np.round(parts * 2**20) / 2**20
+            counts = (np.bincount(cues, own, size).astype(np.float64) for own in (parts, parts * confirmed[texts]))
             yield pa.record_batch([encoded.dictionary, *counts], ["cue", "texts", "confirmed"])
 
 
-def _choose_cues(sample: DataFrame, confirmed_share: float, limit: int) -> pa.Array:
-    """The spellings whose excess among confirmed texts is least likely to be chance, by likelihood ratio."""
-    counts = sample.mapInArrow(_count_spellings, "cue string, texts bigint, confirmed bigint")
+def _choose_cues(sample: DataFrame, confirmed_share: float, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The spellings whose excess among confirmed texts is least likely to be chance, and their log-likelihood ratios.
+
+    No single text makes a cue, however few are confirmed: the model would learn that text by heart.
+    """
+    counts = sample.mapInArrow(_count_spellings, "cue string, texts double, confirmed double").where("cue != ''")
     totals = counts.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("confirmed").alias("confirmed"))
     texts, confirmed = F.col("texts"), F.col("confirmed")
     evidence = sum(
@@ -135,9 +155,9 @@ def _choose_cues(sample: DataFrame, confirmed_share: float, limit: int) -> pa.Ar
     )
     # In a large sample even a slight excess of a common word is significant, though it tells nothing.
     enriched = confirmed * (1 - confirmed_share) > MIN_ENRICHMENT * (texts - confirmed) * confirmed_share
-    telling = totals.where(enriched & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "cue").limit(limit).select("cue")
-    return pa.array([row.cue for row in best.collect()], pa.string())
+    telling = totals.where(enriched & (confirmed > 1) & (evidence >= MIN_EVIDENCE))
+    best = telling.orderBy(evidence.desc(), "cue").limit(limit).select("cue", evidence.alias("ratio")).collect()
+    return pa.array([row.cue for row in best], pa.string()), np.array([row.ratio for row in best])
 
 
 def _collect_evidence(sample: DataFrame, cues: pa.Array) -> tuple[Evidence, np.ndarray, np.ndarray]:
@@ -184,13 +204,14 @@ def fit_toxicity(
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     sample = _draw_sample(documents, confirmed, max_confirmed, max_unlabelled)
     confirmed_share = sample.agg(F.avg(F.col("confirmed").cast("int"))).first()[0] or 0.0
-    cues = _choose_cues(sample, confirmed_share, max_cues)
+    cues, ratios = _choose_cues(sample, confirmed_share, max_cues)
     start = np.concatenate([[np.log(prior / (1 - prior))], np.zeros(2 * len(cues))])
     if not len(cues):
         return ToxicityModel(cues, start)
 
     evidence, is_confirmed, is_unlabelled = _collect_evidence(sample, cues)
-    penalty = PENALTY / is_confirmed.sum()
+    # Weight costs more on a cue that may be chance, so it goes to the surest cues that explain a text.
+    penalty = PENALTY / is_confirmed.sum() / np.concatenate([[PRIOR_EVIDENCE], np.repeat(ratios, 2)])
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         slopes = risk_slopes(evidence.margins(weights), is_confirmed, is_unlabelled, prior)
