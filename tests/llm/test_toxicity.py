@@ -16,10 +16,10 @@ from trastienda.llm.toxicity import fit_toxicity, risk_slopes, toxicity_scores,
 INSULTS = ["Grobnik!", "snarfle", "(vexwort)", "GRUMPLE"]
 
 
-def make_texts(count: int, seed: int) -> list[str]:
-    """Every tenth text is toxic."""
+def make_texts(count: int, seed: int, every: int = 10) -> list[str]:
+    """One text in `every` is toxic."""
     generator = random.Random(seed)
-    endings = (generator.sample(INSULTS, 3) if number % 10 == 0 else [] for number in range(count))
+    endings = (generator.sample(INSULTS, 3) if number % every == 0 else [] for number in range(count))
     return [" ".join([prose(generator, 60), *ending]) for ending in endings]
 
 
@@ -36,6 +36,17 @@ def test_unconfirmed_and_unseen_toxic_texts_are_found(spark, model):
     assert sorted(tuples(flagged, "doc_id")) == [(number,) for number in range(0, 1300, 10)]
 
 
+@pytest.mark.parametrize("copies", [False, True])
+def test_toxic_texts_are_found_when_they_are_a_third_of_the_corpus(spark, copies):
+    texts = make_texts(3000, 6, every=3)
+    if copies:
+        texts[::3] = 1000 * texts[:1]
+    confirmed = frame(spark, "doc_id bigint", [(number,) for number in range(0, 3000, 3)])
+    model = fit_toxicity(documents(spark, texts), confirmed, prior=1 / 3, max_confirmed=100)
+    flagged = model.score_texts(pa.array(texts)) >= 0.5
+    assert (flagged[::3].sum(), flagged.sum()) == (1000, 1000)
+
+
 def test_odd_texts_are_clean_and_insults_count_at_the_end_of_a_long_one(spark, model):
     long_text = " ".join([prose(random.Random(3), 400_000), *3 * INSULTS])
     rows = with_clashing_columns(documents(spark, [*ODD_TEXTS, long_text]), "score", "confirmed")

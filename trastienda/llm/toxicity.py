@@ -122,13 +122,13 @@ class ToxicityModel:
 
 
 def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each spelling, how many sampled texts hold it, and how many of those are confirmed.
+    """For each spelling, how many sampled texts hold it, and how many of those are in each of the two samples.
 
     A long text holds many rare words by chance, so it counts only in part where it falls short of `FULL_DENSITY`.
     """
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
-        confirmed = chunk["confirmed"].to_numpy(zero_copy_only=False)
+        masks = [chunk[name].to_numpy(zero_copy_only=False) for name in ("confirmed", "unlabelled")]
         for spelling in _spellings(words.vocabulary):
             encoded = spelling.dictionary_encode()
             size = len(encoded.dictionary)
@@ -137,24 +137,32 @@ def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             parts = np.minimum(_density(repeats, words.counts[texts]) / FULL_DENSITY, 1)
             # Binary fractions add up exactly, so the cues do not depend on how the sample is partitioned.
             parts = np.round(parts * 2**20) / 2**20
-            counts = (np.bincount(cues, own, size).astype(np.float64) for own in (parts, parts * confirmed[texts]))
-            yield pa.record_batch([encoded.dictionary, *counts], ["cue", "texts", "confirmed"])
+            samples = (parts, *(parts * mask[texts] for mask in masks))
+            counts = (np.bincount(cues, own, size).astype(np.float64) for own in samples)
+            yield pa.record_batch([encoded.dictionary, *counts], ["cue", "texts", "confirmed", "unlabelled"])
 
 
-def _choose_cues(sample: DataFrame, confirmed_share: float, limit: int) -> tuple[pa.Array, np.ndarray]:
+def _choose_cues(sample: DataFrame, prior: float, limit: int) -> tuple[pa.Array, np.ndarray]:
     """The spellings whose excess among confirmed texts is least likely to be chance, and their log-likelihood ratios.
 
     No single text makes a cue, however few are confirmed: the model would learn that text by heart.
     """
-    counts = sample.mapInArrow(_count_spellings, "cue string, texts double, confirmed double").where("cue != ''")
-    totals = counts.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("confirmed").alias("confirmed"))
+    n_texts, n_confirmed, n_unlabelled = sample.agg(F.count("*"), *map(F.count_if, ("confirmed", "unlabelled"))).first()
+    if not n_confirmed or not n_unlabelled:
+        return pa.array([], pa.string()), np.array([])
+    confirmed_share = n_confirmed / n_texts
+    counts = sample.mapInArrow(_count_spellings, "cue string, texts double, confirmed double, unlabelled double")
+    totals = counts.where("cue != ''").groupBy("cue").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     texts, confirmed = F.col("texts"), F.col("confirmed")
     evidence = sum(
         F.coalesce(seen * F.log(F.try_divide(seen, texts * share)), F.lit(0.0))
         for seen, share in ((confirmed, confirmed_share), (texts - confirmed, 1 - confirmed_share))
     )
+    # Unlabelled text is not clean, so the part that its toxic texts contribute is taken out.
+    toxic_rate = confirmed / n_confirmed
+    clean_rate = F.greatest(F.lit(0.0), (F.col("unlabelled") / n_unlabelled - prior * toxic_rate) / (1 - prior))
     # In a large sample even a slight excess of a common word is significant, though it tells nothing.
-    enriched = confirmed * (1 - confirmed_share) > MIN_ENRICHMENT * (texts - confirmed) * confirmed_share
+    enriched = toxic_rate > MIN_ENRICHMENT * clean_rate
     telling = totals.where(enriched & (confirmed > 1) & (evidence >= MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "cue").limit(limit).select("cue", evidence.alias("ratio")).collect()
     return pa.array([row.cue for row in best], pa.string()), np.array([row.ratio for row in best])
@@ -203,8 +211,7 @@ def fit_toxicity(
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     sample = _draw_sample(documents, confirmed, max_confirmed, max_unlabelled)
-    confirmed_share = sample.agg(F.avg(F.col("confirmed").cast("int"))).first()[0] or 0.0
-    cues, ratios = _choose_cues(sample, confirmed_share, max_cues)
+    cues, ratios = _choose_cues(sample, prior, max_cues)
     start = np.concatenate([[np.log(prior / (1 - prior))], np.zeros(2 * len(cues))])
     if not len(cues):
         return ToxicityModel(cues, start)
