@@ -1,6 +1,7 @@
 """The toxicity classifier. The insults are made up for the tests."""
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -47,6 +48,29 @@ def test_toxic_texts_are_found_when_they_are_a_third_of_the_corpus(spark, copies
     assert (flagged[::3].sum(), flagged.sum()) == (1000, 1000)
 
 
+def test_insults_count_however_many_there_are(spark):
+    generator = random.Random(7)
+    insults = ["".join(generator.choices(string.ascii_lowercase, k=9)) for _ in range(800)]
+
+    def corpus(repeats: int) -> list[str]:
+        endings = [*repeats * insults, *4 * repeats * len(insults) * [""]]
+        return [f"{prose(generator, 30, 200)} {ending}" for ending in endings]
+
+    confirmed = frame(spark, "doc_id bigint", [(number,) for number in range(4000)])
+    model = fit_toxicity(documents(spark, corpus(5)), confirmed, prior=0.2)
+    flagged = model.score_texts(pa.array(corpus(1))) >= 0.5
+    assert (flagged[:800].sum(), flagged.sum()) == (800, 800)
+
+
+def test_cues_are_judged_against_every_document_once(spark):
+    texts = documents(spark, make_texts(1000, 8))
+    confirmed = frame(spark, "doc_id bigint", [(number,) for number in range(0, 1000, 20)])
+    cues = fit_toxicity(texts, confirmed, prior=0.1).cues.to_pylist()
+    repeated = texts.union(texts.where("doc_id < 300"))
+    assert "snarfle" in cues
+    assert fit_toxicity(repeated, confirmed, prior=0.1, max_unlabelled=30).cues.to_pylist() == cues
+
+
 def test_odd_texts_are_clean_and_insults_count_at_the_end_of_a_long_one(spark, model):
     long_text = " ".join([prose(random.Random(3), 400_000), *3 * INSULTS])
     rows = with_clashing_columns(documents(spark, [*ODD_TEXTS, long_text]), "score", "confirmed")

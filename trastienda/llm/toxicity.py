@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from trastienda.llm.corpus import in_fold, read_corpus, sample_ids, texts_of
 from trastienda.llm.fitting import descend, sigmoid
-from trastienda.llm.words import Words, list_array, text_chunks
-from trastienda.sources.scratch import stage
+from trastienda.llm.words import Words, id_and_text, list_array, text_chunks
+from trastienda.operators.keyed import first_by
+from trastienda.sources.scratch import measured_side, stage
 
 HELD_OUT_FOLD = 0
 THRESHOLD = 0.5
@@ -30,6 +31,7 @@ MIN_EVIDENCE = 3.0
 MIN_ENRICHMENT = 4.0
 PENALTY = 0.03
 PRIOR_EVIDENCE = 10.0
+SHARED_FEATURES = 1_024
 
 
 def _spellings(vocabulary: pa.Array) -> list[pa.Array]:
@@ -49,12 +51,23 @@ def _density(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return 100 * counts / (n_words + 20)
 
 
-def _cue_counts(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the cue and the count of each cell of a sparse matrix, in order of text."""
+def _presence(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """How far a text counts as holding a spelling.
+
+    A long text holds many rare words by chance, so it counts only in part where it falls short of `FULL_DENSITY`.
+    """
+    parts = np.minimum(_density(counts, n_words) / FULL_DENSITY, 1)
+    # Binary fractions add up exactly, so the cues do not depend on how the texts are partitioned.
+    return np.round(parts * 2**20) / 2**20
+
+
+def _cue_counts(words: Words, cues: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the feature and the count of each cell of a sparse matrix, in order of text."""
     cells = []
-    for spelling in _spellings(words.vocabulary):
-        cue = pc.index_in(spelling, cues).fill_null(-1).to_numpy()[words.codes]
-        cells.append(words.owners[cue >= 0] * len(cues) + cue[cue >= 0])
+    places = pc.index_in(pa.chunked_array(_spellings(words.vocabulary)), cues).fill_null(-1).to_numpy()
+    for spelling in np.split(places, 1 + len(STEM_LENGTHS)):
+        cue = spelling[words.codes]
+        cells.append(words.owners[cue >= 0] * len(cues) + features[cue[cue >= 0]])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     return *np.divmod(cells, max(len(cues), 1)), counts
 
@@ -63,7 +76,7 @@ def _cue_counts(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, n
 class Evidence:
     """What the classifier sees of some texts, as a sparse matrix.
 
-    The first column is a constant. Each cue has two more, for its count and for its density: an insult
+    The first column is a constant. Each feature has two more, for its count and for its density: an insult
     counts wherever it stands, but a word that has harmless uses counts only where it is frequent.
     """
 
@@ -72,11 +85,11 @@ class Evidence:
     values: np.ndarray
 
     @classmethod
-    def of(cls, n_words: np.ndarray, texts: np.ndarray, cues: np.ndarray, counts: np.ndarray) -> "Evidence":
+    def of(cls, n_words: np.ndarray, texts: np.ndarray, features: np.ndarray, counts: np.ndarray) -> "Evidence":
         every = np.arange(len(n_words))
         return cls(
             np.concatenate([every, texts, texts]),
-            np.concatenate([np.zeros_like(every), 2 * cues + 1, 2 * cues + 2]),
+            np.concatenate([np.zeros_like(every), 2 * features + 1, 2 * features + 2]),
             np.concatenate([np.ones(len(every)), np.log2(1 + counts), np.log2(1 + _density(counts, n_words[texts]))]),
         )
 
@@ -104,11 +117,13 @@ def risk_slopes(margins: np.ndarray, confirmed: np.ndarray, unlabelled: np.ndarr
 @dataclass(frozen=True)
 class ToxicityModel:
     cues: pa.Array
+    features: np.ndarray
+    """For each cue, the feature that it counts towards."""
     weights: np.ndarray
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
-        return sigmoid(Evidence.of(words.counts, *_cue_counts(words, self.cues)).margins(self.weights))
+        return sigmoid(Evidence.of(words.counts, *_cue_counts(words, self.cues, self.features)).margins(self.weights))
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, how likely each whole text is toxic. Null scores like the empty text, which has no cue."""
@@ -122,59 +137,101 @@ class ToxicityModel:
 
 
 def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each spelling, how many sampled texts hold it, and how many of those are in each of the two samples.
-
-    A long text holds many rare words by chance, so it counts only in part where it falls short of `FULL_DENSITY`.
-    """
+    """For each spelling, how many texts hold it."""
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
-        masks = [chunk[name].to_numpy(zero_copy_only=False) for name in ("confirmed", "unlabelled")]
         for spelling in _spellings(words.vocabulary):
             encoded = spelling.dictionary_encode()
             size = len(encoded.dictionary)
             cells, repeats = np.unique_counts(words.owners * size + encoded.indices.to_numpy()[words.codes])
             texts, cues = np.divmod(cells, size)
-            parts = np.minimum(_density(repeats, words.counts[texts]) / FULL_DENSITY, 1)
-            # Binary fractions add up exactly, so the cues do not depend on how the sample is partitioned.
-            parts = np.round(parts * 2**20) / 2**20
-            samples = (parts, *(parts * mask[texts] for mask in masks))
-            counts = (np.bincount(cues, own, size).astype(np.float64) for own in samples)
-            yield pa.record_batch([encoded.dictionary, *counts], ["cue", "texts", "confirmed", "unlabelled"])
+            counts = np.bincount(cues, _presence(repeats, words.counts[texts]), size).astype(np.float64)
+            yield pa.record_batch([encoded.dictionary, counts], ["cue", "texts"])
+
+
+def _candidates(confirmed: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The spellings that several confirmed texts hold, and how many do.
+
+    No single text makes a cue, however few are confirmed: the model would learn that text by heart. However
+    long a text is, its presences add up to a few hundred at most, so the confirmed sample bounds the result.
+    """
+    counts = confirmed.select("text").mapInArrow(_count_spellings, "cue string, texts double").where("cue != ''")
+    table = counts.groupBy("cue").agg(F.sum("texts").alias("texts")).where("texts > 1").toArrow().sort_by("cue")
+    return table["cue"].combine_chunks(), table["texts"].to_numpy()
 
 
-def _choose_cues(sample: DataFrame, prior: float, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """The spellings whose excess among confirmed texts is least likely to be chance, and their log-likelihood ratios.
+def _each_once(documents: DataFrame) -> DataFrame:
+    """One text per `doc_id`. Only the texts of repeated ids are shuffled, as long as those ids are few."""
+    texts = id_and_text(documents).where(F.col("doc_id").isNotNull())
+    copies = texts.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    repeated, measured = measured_side(copies.where("copies > 1").select("doc_id"), ids=F.count("*"))
+    if not measured["ids"]:
+        return texts
+    firsts = first_by(texts.join(repeated, "doc_id", "left_semi"), ["doc_id"], ["text"])
+    return texts.join(repeated, "doc_id", "left_anti").unionByName(firsts)
 
-    No single text makes a cue, however few are confirmed: the model would learn that text by heart.
+
+def _count_in_corpus(documents: DataFrame, spellings: pa.Array) -> tuple[np.ndarray, float]:
+    """How many of all the documents hold each spelling, and how many documents there are."""
+    size = len(spellings)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the texts themselves.
+        totals = np.zeros(size + 1)
+        for chunk in text_chunks(batches):
+            words = Words.of(chunk["text"])
+            texts, found, repeats = _cue_counts(words, spellings, np.arange(size))
+            totals += np.append(np.bincount(found, _presence(repeats, words.counts[texts]), size), chunk.num_rows)
+        yield pa.record_batch({"place": np.flatnonzero(totals), "texts": totals[totals > 0]})
+
+    counts = _each_once(documents).select("text").mapInArrow(count, "place long, texts double")
+    table = counts.groupBy("place").agg(F.sum("texts").alias("texts")).toArrow()
+    totals = np.bincount(table["place"].to_numpy(), table["texts"].to_numpy(), size + 1)
+    return totals[:-1], totals[-1]
+
+
+def _choose_cues(documents: DataFrame, confirmed: DataFrame, prior: float) -> tuple[pa.Array, np.ndarray]:
+    """All spellings whose excess among confirmed texts is hardly chance, and their log-likelihood ratios.
+
+    The surest come first. The `confirmed` texts are some of the `documents`.
     """
-    n_texts, n_confirmed, n_unlabelled = sample.agg(F.count("*"), *map(F.count_if, ("confirmed", "unlabelled"))).first()
-    if not n_confirmed or not n_unlabelled:
-        return pa.array([], pa.string()), np.array([])
-    confirmed_share = n_confirmed / n_texts
-    counts = sample.mapInArrow(_count_spellings, "cue string, texts double, confirmed double, unlabelled double")
-    totals = counts.where("cue != ''").groupBy("cue").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
-    texts, confirmed = F.col("texts"), F.col("confirmed")
+    spellings, in_confirmed = _candidates(confirmed)
+    if not len(spellings):
+        return spellings, np.zeros(0)
+    in_corpus, n_documents = _count_in_corpus(documents, spellings)
+    n_confirmed, corpus_rate = confirmed.count(), in_corpus / n_documents
     evidence = sum(
-        F.coalesce(seen * F.log(F.try_divide(seen, texts * share)), F.lit(0.0))
-        for seen, share in ((confirmed, confirmed_share), (texts - confirmed, 1 - confirmed_share))
+        seen * np.log(np.divide(seen, corpus_rate * n_texts, out=np.ones(len(seen)), where=seen > 0))
+        for seen, n_texts in ((in_confirmed, n_confirmed), (in_corpus - in_confirmed, n_documents - n_confirmed))
     )
     # Unlabelled text is not clean, so the part that its toxic texts contribute is taken out.
-    toxic_rate = confirmed / n_confirmed
-    clean_rate = F.greatest(F.lit(0.0), (F.col("unlabelled") / n_unlabelled - prior * toxic_rate) / (1 - prior))
-    # In a large sample even a slight excess of a common word is significant, though it tells nothing.
-    enriched = toxic_rate > MIN_ENRICHMENT * clean_rate
-    telling = totals.where(enriched & (confirmed > 1) & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "cue").limit(limit).select("cue", evidence.alias("ratio")).collect()
-    return pa.array([row.cue for row in best], pa.string()), np.array([row.ratio for row in best])
+    toxic_rate = in_confirmed / n_confirmed
+    clean_rate = np.maximum(0, (corpus_rate - prior * toxic_rate) / (1 - prior))
+    # In a large corpus even a slight excess of a common word is significant, though it tells nothing.
+    telling = np.flatnonzero((toxic_rate > MIN_ENRICHMENT * clean_rate) & (evidence >= MIN_EVIDENCE))
+    ranked = telling[np.argsort(-evidence[telling], kind="stable")]
+    return spellings.take(ranked), evidence[ranked]
+
+
+def _assign_features(n_cues: int, max_own: int) -> np.ndarray:
+    """The feature of each ranked cue. The first `max_own` have their own, and all others share `SHARED_FEATURES`.
+
+    Neighbours in rank share, so that a cue that may be chance does not get the weight of a far surer one.
+    """
+    own = min(n_cues, max_own)
+    rest = n_cues - own
+    return np.concatenate([np.arange(own), own + np.arange(rest) * min(rest, SHARED_FEATURES) // max(rest, 1)])
 
 
-def _collect_evidence(sample: DataFrame, cues: pa.Array) -> tuple[Evidence, np.ndarray, np.ndarray]:
+def _collect_evidence(
+    sample: DataFrame, cues: pa.Array, features: np.ndarray
+) -> tuple[Evidence, np.ndarray, np.ndarray]:
     """The sample's cue counts and its two masks. The texts themselves stay on the executors."""
 
     def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = Words.of(chunk["text"])
-            texts, found, counts = _cue_counts(words, cues)
+            texts, found, counts = _cue_counts(words, cues, features)
             lengths = np.bincount(texts, minlength=chunk.num_rows)
             kept = {name: chunk[name] for name in ("doc_id", "confirmed", "unlabelled")}
             lists = {"cues": list_array(found, lengths), "counts": list_array(counts, lengths)}
@@ -205,18 +262,22 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the `documents(doc_id, text)` whose ids are in `confirmed`, and from all of them unlabelled.
 
-    `prior` is the share of all documents that is toxic. The `max_` parameters bound the two samples and
-    the model. Repeated rows count once. Where nothing can be learnt, because no document is confirmed or
-    there is none at all, every text scores the prior.
+    `prior` is the share of all documents that is toxic. Cues are found by comparing `max_confirmed`
+    confirmed texts with every document. The surest `max_cues` get weights of their own, and the others share
+    theirs. The weights are fitted on those confirmed texts and `max_unlabelled` unlabelled ones. Repeated rows
+    count once. Where nothing can be learnt, because no document is confirmed or there is none at all, every
+    text scores the prior.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     sample = _draw_sample(documents, confirmed, max_confirmed, max_unlabelled)
-    cues, ratios = _choose_cues(sample, prior, max_cues)
-    start = np.concatenate([[np.log(prior / (1 - prior))], np.zeros(2 * len(cues))])
+    cues, cue_ratios = _choose_cues(documents, sample.where("confirmed"), prior)
+    features = _assign_features(len(cues), max_cues)
+    ratios = np.bincount(features, cue_ratios) / np.bincount(features)
+    start = np.concatenate([[np.log(prior / (1 - prior))], np.zeros(2 * len(ratios))])
     if not len(cues):
-        return ToxicityModel(cues, start)
+        return ToxicityModel(cues, features, start)
 
-    evidence, is_confirmed, is_unlabelled = _collect_evidence(sample, cues)
+    evidence, is_confirmed, is_unlabelled = _collect_evidence(sample, cues, features)
     # Weight costs more on a cue that may be chance, so it goes to the surest cues that explain a text.
     penalty = PENALTY / is_confirmed.sum() / np.concatenate([[PRIOR_EVIDENCE], np.repeat(ratios, 2)])
 
@@ -226,7 +287,7 @@ def fit_toxicity(
 
     # A cue may only incriminate, or adding harmless words would hide a toxic text.
     lowest = np.concatenate([[-np.inf], start[1:]])
-    return ToxicityModel(cues, descend(gradient, start, steps=400, rate=0.05, lowest=lowest))
+    return ToxicityModel(cues, features, descend(gradient, start, steps=400, rate=0.05, lowest=lowest))
 
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
