@@ -3,7 +3,7 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -52,6 +52,32 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def tasks_of(spark: SparkSession, folder: Path, work: Callable[[], object]) -> list[dict]:
+    """Do some work, and return the records of its tasks from an event log written to `folder`."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return [event for event in events if "Task Metrics" in event]
+
+
+def shuffled(tasks: Iterable[dict], unit: str = "Bytes") -> int:
+    """The `Bytes` or `Records` that tasks wrote to shuffles."""
+    return sum(task["Task Metrics"]["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
 def stored_files(folder: str) -> list[Path]:
     return sorted(Path(folder).rglob("*"))
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, physical_plan, sample_folder, tuples
+from tests.support import assert_rows, frame, physical_plan, sample_folder, shuffled, tasks_of, tuples
 from trastienda.operators import graphs
 from trastienda.operators.changes import Pulls, sync_table
 from trastienda.operators.embedding import embed_column, hashing_encoder
@@ -282,6 +282,32 @@ def test_the_recall_on_encoded_product_names_does_not_fall_with_more_pivots(spar
     assert _recall(spark, vectors[:1000], vectors[1000:], 5, cell_size=1500 // pivots + 1) >= 0.94
 
 
+def test_a_search_shuffles_no_row_per_visited_cell(spark, tmp_path):
+    queries, items = np.random.default_rng(11).normal(size=(2, 2000, 24)).astype("float32")
+
+    def search_200_cells() -> None:
+        assert _recall(spark, queries, items, 1, recall=1.0, cell_size=10) >= 0.99
+
+    assert shuffled(tasks_of(spark, tmp_path / "log", search_200_cells), "Records") < 20 * len(queries)
+
+
+def test_families_and_ties_are_settled_across_cells_and_tiles(spark):
+    generator = np.random.default_rng(12)
+    # Four ones each, so that similarities are exact and mostly tied.
+    queries, items = (generator.permuted(np.tile(np.arange(16) < 4, (n, 1)), axis=1) * 1.0 for n in (40, 3000))
+    families = [None if family == 0 else int(family) for family in generator.integers(30, size=len(items))]
+    expected = []
+    for query, similarity in enumerate((queries @ items.T / 4).tolist()):
+        best = {}
+        for item in sorted(range(len(items)), key=similarity.__getitem__, reverse=True):
+            best.setdefault(families[item], item)
+        expected += [(query, item, similarity[item], rank) for rank, item in zip(range(1, 6), best.values())]
+    rows = frame(spark, "item int, family int, vector array<float>", zip(range(len(items)), families, items.tolist()))
+    asked = frame(spark, "query int, vector array<float>", enumerate(queries.tolist()))
+    found = nearest_neighbours(asked, rows.withColumn("item", F.struct("item")), 5, recall=1.0, cell_size=50)
+    assert_rows(found.withColumn("item", F.col("item.item")), expected)
+
+
 def test_bounded_extracts_equal_those_of_a_full_sort(spark):
     rows = spark.range(0, 50_000, 1, 7)
     assert sample_rows(rows, 40, "id").collect() == rows.orderBy(F.xxhash64("id")).take(40)

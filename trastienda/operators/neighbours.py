@@ -3,13 +3,18 @@
 A sample of the items serves as pivots, and each item lies in the cell of its nearest pivot. A query visits the
 cells in order of their pivots' similarity. How far it must go depends on the vectors and on their number, so
 that is measured on every run: a sample of the queries first visits all cells.
+
+Where the vectors form no clear clusters, most queries visit most cells. So no vector is copied for a visit: each
+side is packed into tiles once, and a task keeps a tile of queries while it reads a slice of the items' tiles.
 """
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -27,6 +32,11 @@ RECALL = 0.97
 TRIAL_QUERIES = 500
 CELL_SIZE = 512
 TILE_SIZE = 2048
+# Somewhat less than a tile, since hashing does not fill partitions evenly.
+QUERIES_PER_TASK = 1800
+ITEMS_PER_PARTITION = 8 * TILE_SIZE
+# Each slice of the items gives its own best matches for a query. There are more only if cores would be idle.
+MIN_SLICES = 4
 # The pivots are broadcast: at most 100 MB at 1,536 values each. Their number affects the cost, not the recall.
 PIVOT_RANGE = (8, 2**14)
 SIMILARITIES_AT_ONCE = 2**22
@@ -37,78 +47,147 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(np.float32).tiny)
 
 
-def _nearest_cells(pivots: Broadcast, sizes: np.ndarray, depth: int) -> Column:
-    """The cells nearest to `vector`, each with the number of items in nearer ones, while that is at most `depth`."""
-
-    @F.arrow_udf("array<struct<cell: bigint, depth: bigint>>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        lists, step = [], max(SIMILARITIES_AT_ONCE // len(sizes), 1)
-        for start in range(0, len(vectors), step):
-            cells = np.argsort(-_unit_vectors(vectors[start : start + step]) @ pivots.value.T, axis=1, kind="stable")
-            before = np.cumsum(sizes[cells], axis=1) - sizes[cells]
-            visited = (before <= depth) & (sizes[cells] > 0)
-            visits = pa.StructArray.from_arrays([cells[visited], before[visited]], ["cell", "depth"])
-            lists.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(visited.sum(axis=1))), visits))
-        return pa.concat_arrays(lists)
-
-    return nearest_cells("vector")
-
-
-def _best_in_tile(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
-    """For each query the best item, then the best of another family, and so on."""
-    items = items.sort_by("item")
-    similarity = np.zeros((len(queries), len(items)))
-    if similarity.size:
-        left, right = (_unit_vectors(side["vector"].combine_chunks()) for side in (queries, items))
-        similarity = np.round(left.astype(np.float64) @ right.T, 6)
-    families = items["family"].combine_chunks().dictionary_encode("encode")
-    codes, remaining = families.indices.to_numpy(), similarity.copy()
-    best = np.zeros((len(queries), min(count, len(families.dictionary))), np.int64)
-    for place in range(best.shape[1]):
-        best[:, place] = remaining.argmax(axis=1)
-        remaining[np.equal.outer(codes[best[:, place]], codes)] = -np.inf
-    rows, columns = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
-    matches = {name: queries[name].take(rows) for name in ("query", "depth")}
-    matches |= {name: items[name].take(columns) for name in ("item", "family")}
-    return pa.table({**matches, "similarity": similarity[rows, columns]})
+def _steps(rows: int, cells: int) -> Iterator[slice]:
+    step = int(np.clip(SIMILARITIES_AT_ONCE // cells, 1, TILE_SIZE))
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def _nearest_cell(pivots: Broadcast) -> Column:
+    @F.arrow_udf("bigint")
+    def nearest_cell(vectors: pa.Array) -> pa.Array:
+        parts = (_unit_vectors(vectors[step]) for step in _steps(len(vectors), len(pivots.value)))
+        return pa.array(np.concatenate([(part @ pivots.value.T).argmax(axis=1) for part in parts]))
+
+    return nearest_cell("vector")
+
+
+def _packed(rows: DataFrame, name: str) -> DataFrame:
+    """One row for each tile of consecutive rows, compressed into the column `name`."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in batches:
+            for start in range(0, len(batch), TILE_SIZE):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                    writer.write_batch(batch.slice(start, TILE_SIZE))
+                yield pa.record_batch({name: [sink.getvalue().to_pybytes()]})
 
-def _tiled(placed: DataFrame, tiles: DataFrame, side: str, other_side: str) -> DataFrame:
-    """Put each vector in one tile of its own side, and send it to every tile of the other side."""
-    own_tile = F.pmod(F.xxhash64(side), F.col(f"{side}_tiles")).alias(f"{side}_tile")
-    other_tiles = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_tiles") - 1)).alias(f"{other_side}_tile")
-    return placed.join(tiles, "cell").select(*placed.columns, own_tile, other_tiles)
+    return rows.mapInArrow(pack, f"{name} binary")
+
+
+def _unpacked(tile: pa.Scalar) -> tuple[pa.Table, np.ndarray]:
+    """The rows of a tile, and their unit vectors apart from them."""
+    rows = pa.ipc.open_stream(tile.as_py()).read_all()
+    return rows.drop_columns("vector"), _unit_vectors(rows["vector"].combine_chunks())
+
+
+def _family_codes(items: pa.Table) -> np.ndarray:
+    return items["family"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+
+
+def _best_columns(similarity: np.ndarray, families: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the best column, then the best of another family, and so on."""
+    remaining = similarity.copy()
+    best = np.zeros((len(similarity), min(count, len(np.unique(families)))), np.int64)
+    for place in range(best.shape[1]):
+        best[:, place] = remaining.argmax(axis=1)
+        remaining[np.equal.outer(families[best[:, place]], families)] = -np.inf
+    return np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+
+
+class _Visitors:
+    """A tile of queries, with the `count` best matches that each has met so far."""
+
+    def __init__(self, tile: pa.Scalar, pivots: np.ndarray, sizes: np.ndarray, count: int):
+        self.queries, self.vectors = _unpacked(tile)
+        self.count = count
+        self.best: list[pa.Table] = []
+        # The similarity that a further match must reach.
+        self.floor = np.full(len(self.vectors), -np.inf)
+        # For each query and cell, the number of items in nearer cells.
+        self.depths = np.empty((len(self.vectors), len(sizes)), np.min_scalar_type(sizes.sum()))
+        for step in _steps(*self.depths.shape):
+            cells = np.argsort(-self.vectors[step] @ pivots.T, axis=1, kind="stable")
+            np.put_along_axis(self.depths[step], cells, np.cumsum(sizes[cells], axis=1) - sizes[cells], axis=1)
+
+    def visit(self, tile: pa.Scalar, depth: int) -> None:
+        """Compare the items of a tile with the queries that reach their cell within `depth`."""
+        items, vectors = _unpacked(tile)
+        found = []
+        for cell, start, size in zip(*np.unique(items["cell"].to_numpy(), return_index=True, return_counts=True)):
+            found.append(self._matches(items.slice(start, size), vectors[start : start + size], cell, depth))
+        if any(map(len, found)):
+            self._keep_best(pa.concat_tables([*self.best, *found]))
+
+    def results(self) -> Iterator[pa.RecordBatch]:
+        for best in self.best:
+            yield from best.set_column(0, "query", self.queries["query"].take(best["row"])).to_batches()
+
+    def _matches(self, items: pa.Table, vectors: np.ndarray, cell: int, depth: int) -> pa.Table:
+        """Single precision rules a query out only if it misses its floor by more than rounding can explain."""
+        visitors = np.flatnonzero(self.depths[:, cell] <= depth)
+        rounding = vectors.shape[1] * np.finfo(np.float32).eps + 1e-6
+        visitors = visitors[(self.vectors[visitors] @ vectors.T).max(axis=1) >= self.floor[visitors] - rounding]
+        similarity = np.round(self.vectors[visitors].astype(np.float64) @ vectors.T, 6)
+        rows, columns = _best_columns(similarity, _family_codes(items), self.count)
+        matches = {"row": visitors[rows], "depth": self.depths[visitors[rows], cell].astype(np.int64)}
+        matches |= {name: items[name].take(columns) for name in ("item", "family")}
+        return pa.table({**matches, "similarity": similarity[rows, columns]})
+
+    def _keep_best(self, matches: pa.Table) -> None:
+        matches = matches.sort_by([("row", "ascending"), ("similarity", "descending"), ("item", "ascending")])
+        keys = pd.DataFrame({"row": matches["row"].to_numpy(), "family": _family_codes(matches)})
+        places = keys.drop_duplicates().groupby("row").cumcount() + 1
+        self.best = [matches.take(places.index[places <= self.count].to_numpy())]
+        last = matches.take(places.index[places == self.count].to_numpy())
+        self.floor[last["row"].to_numpy()] = last["similarity"].to_numpy()
 
 
 @dataclass(frozen=True)
 class _Cells:
-    items: DataFrame
+    tiles: DataFrame
+    types: dict[str, str]
     pivots: Broadcast
     sizes: np.ndarray
 
     @classmethod
     def of(cls, items: DataFrame, pivot_count: int) -> "_Cells":
+        context = items.sparkSession.sparkContext
         drawn = sample_rows(items, pivot_count, "item").toArrow()
-        pivots = items.sparkSession.sparkContext.broadcast(_unit_vectors(drawn["vector"].combine_chunks()))
-        nearest = _nearest_cells(pivots, np.ones(len(drawn), np.int64), depth=0)[0]["cell"]
-        items, sizes = materialize(items.withColumn("cell", nearest)), np.zeros(len(drawn), np.int64)
+        pivots = context.broadcast(_unit_vectors(drawn["vector"].combine_chunks()))
+        items, sizes = materialize(items.withColumn("cell", _nearest_cell(pivots))), np.zeros(len(drawn), np.int64)
         for cell, size in items.groupBy("cell").count().collect():
             sizes[cell] = size
-        return cls(items, pivots, sizes)
+        fewest, most = (math.ceil(sizes.sum() / size) for size in (ITEMS_PER_PARTITION, CELL_SIZE))
+        ranges = items.repartitionByRange(max(fewest, min(context.defaultParallelism, most)), "cell", "item")
+        tiles = materialize(_packed(ranges.sortWithinPartitions("cell", "item"), "items"))
+        return cls(tiles, dict(items.dtypes), pivots, sizes)
 
     def search(self, queries: DataFrame, count: int, depth: int) -> DataFrame:
-        """A cell with many items or visitors is cut into tiles, so that no task holds much more than one tile."""
-        queries = materialize(queries.withColumn("visits", _nearest_cells(self.pivots, self.sizes, depth)))
-        visits = queries.select("query", "vector", F.inline("visits"))
-        item_tiles = F.ceil(F.lit(self.sizes)[F.col("cell")] / TILE_SIZE).alias("item_tiles")
-        tiles = visits.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SIZE).alias("query_tiles"), item_tiles)
-        tiles, tile = F.broadcast(materialize(tiles)), ["cell", "query_tile", "item_tile"]
-        facing = _tiled(visits, tiles, "query", "item").groupBy(*tile).cogroup(
-            _tiled(self.items, tiles, "item", "query").groupBy(*tile)
-        )
-        types = {**dict(visits.dtypes), **dict(self.items.dtypes), "similarity": "double"}
+        """Only the queries and their best matches in each slice are shuffled, however many cells they visit."""
+        queries, found = materialize_with(queries.select("query", "vector"), queries=F.count("*"))
+        tasks = max(math.ceil(found["queries"] / QUERIES_PER_TASK), 1)
+        tiles = _packed(queries.repartition(tasks, "query"), "queries")
+        tiles = materialize(tiles.withColumn("tile", F.monotonically_increasing_id()))
+        slices = max(MIN_SLICES, queries.sparkSession.sparkContext.defaultParallelism // tasks)
+        # With this hint a task reads one stored partition of each side, and neither is shuffled or broadcast.
+        facing = self.tiles.coalesce(slices).crossJoin(tiles.hint("shuffle_replicate_nl"))
+        pivots, sizes = self.pivots, self.sizes
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            visitors = {}
+            for batch in batches:
+                for tile, its_queries, items in zip(batch["tile"].to_pylist(), batch["queries"], batch["items"]):
+                    if tile not in visitors:
+                        visitors[tile] = _Visitors(its_queries, pivots.value, sizes, count)
+                    visitors[tile].visit(items, depth)
+            for finished in visitors.values():
+                yield from finished.results()
+
+        types = {**dict(queries.dtypes), **self.types, "depth": "bigint", "similarity": "double"}
         schema = ", ".join(f"{name} {types[name]}" for name in ("query", "depth", "item", "family", "similarity"))
-        matches = facing.applyInArrow(lambda left, right: _best_in_tile(left, right, count), schema)
+        matches = facing.mapInArrow(compare, schema)
         best_first = [F.desc("similarity"), "item"]
         return top_rows(first_by(matches, ["query", "family"], best_first), ["query"], best_first, count, "rank")
 
