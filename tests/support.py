@@ -3,8 +3,9 @@
 import json
 import math
 import os
+import random
 from collections.abc import Callable, Iterable, Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -43,6 +44,22 @@ def landed(feed: str, payloads: Iterable[dict | str | None], pulled_at: datetime
     return [{"record_id": next(_RECORD_IDS), "feed": feed, "pulled_at": pulled_at, "payload": text} for text in texts]
 
 
+def bulky_sales() -> tuple[dict[str, list[dict]], int]:
+    """Raw tables with 1,200 different lines and a few repeats in each ERP, and the bytes of one ERP's descriptions."""
+    generator = random.Random(0)
+    # Made-up descriptions that do not compress, so that they outweigh all else in a shuffle.
+    items = [{"items_product_description": generator.randbytes(1000).hex()} for _ in range(1200)]
+    days = [datetime(2025, 6, 30) - timedelta(days=n) for n in range(120)]
+    orders = [
+        {"salesinvoiceid": str(n), "docnumber": str(n), "issueddate": str(day), "booked_at": day}
+        for n, day in enumerate(days)
+    ]
+    lines = [{"sale_order": str(n % len(days)), **item} for n, item in enumerate(items)]
+    legacy = [{"salesinvoiceid": "V1", "issueddate": "20230105", **item} for item in items]
+    tables = {"erp_orders": orders, "erp_order_lines": lines + lines[::50], "legacy_lines": legacy + legacy[::50]}
+    return tables, 2000 * len(items)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same table, except that the tasks that compute it fail."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "stopped").isNull())

@@ -20,6 +20,7 @@ from trastienda.operators.graphs import all_paths, connected_components, distanc
 from trastienda.operators.keyed import aggregate_joined, append_once, lookup, update_by_key
 from trastienda.operators.neighbours import nearest_neighbours
 from trastienda.operators.pairs import frequent_pairs
+from trastienda.operators.repeats import without_repeats
 from trastienda.operators.rows import conform, unseen_rows
 from trastienda.operators.running import running_totals
 from trastienda.operators.samples import most_frequent, sample_rows
@@ -174,6 +175,14 @@ def test_frequent_pairs_are_exact_with_groups_of_any_size(spark, min_support, ti
     assert_rows(frequent_pairs(members, min_support, tile_size), expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_repeats_go_and_different_rows_with_one_hash_stay(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    # Hashing skips nulls, so the first two rows have the same hash.
+    rows = [("a", None), (None, "a"), (None, None), ("b", "c"), ("d", "e")]
+    assert_rows(without_repeats(frame(spark, "count string, other string", rows + 2 * rows[1:4])), rows)
+
+
 def test_giant_groups_are_not_expanded(spark):
     giants = spark.range(400_000).select((F.col("id") % 2).alias("group"), F.floor(F.col("id") / 2).alias("item"))
     members = giants.unionByName(frame(spark, "group bigint, item bigint", [(2, 7), (2, 9)]))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, frame, physical_plan, stored_files, tuples
+from tests.support import assert_rows, bulky_sales, frame, physical_plan, shuffled, stored_files, tasks_of, tuples
 from trastienda import sales
 from trastienda.sales.history import legacy_history, merged_history, refresh_legacy_history
 from trastienda.sales.lines import ChannelRule, with_nearby_lines
@@ -177,6 +177,13 @@ def test_the_daily_load_extends_the_merged_history_without_reading_old_months(sp
     assert old_files and sales.load_daily_sales(spark, data_dir, root, days["3"], lookback_days=3).rows_after == 5
 
 
+def test_a_catch_up_shuffles_each_line_once(spark, raw, root, tmp_path):
+    tables, size = bulky_sales()
+    tasks = tasks_of(spark, tmp_path / "log", lambda: sales.sales_history_catch_up(spark, raw(**tables), root))
+    assert merged_history(spark, root).read().count() == 2400
+    assert shuffled(tasks) < 1.25 * 2 * size
+
+
 def test_the_range_of_document_numbers_reaches_the_scan_of_the_lines(spark, raw):
     data_dir = raw(erp_orders=[order("S5", None), order("S7", None)], erp_order_lines=map(line, ["S4", "S5", "S7"]))
     _, near = with_nearby_lines(read_raw(spark, data_dir, "erp_orders"), read_raw(spark, data_dir, "erp_order_lines"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.dates import within_days
 from trastienda.functions.expressions import literal, sum_or_zero
+from trastienda.operators.repeats import without_repeats
 from trastienda.operators.rows import conform, single_row, unseen_rows
 from trastienda.sales.history import merged_history, sales_history
 from trastienda.sales.lines import (
@@ -93,7 +94,8 @@ def load_new_sales(
     if mark and (run_at.date() - mark).days + lookback_days <= 0:
         return audit
     if rows_before and not history.last_tag("daily"):
-        audit = replace(audit, rows_after=history.replace(_as_stored(history.read()).distinct(), daily=1))
+        tidied = without_repeats(_as_stored(history.read()))
+        audit = replace(audit, rows_after=history.replace(tidied, regroup=False, daily=1))
 
     first_day = mark and mark + timedelta(days=1 - lookback_days)
     is_late = F.col("day") <= literal(mark) if mark else F.lit(False)

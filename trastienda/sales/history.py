@@ -97,10 +97,10 @@ def legacy_sales_refresh(
 
 
 def merge_histories(history: Table, legacy: DataFrame, current: DataFrame) -> DataFrame:
-    """Replace the history by the invoice lines of both ERPs. Nothing is removed or changed."""
+    """Replace the history by the invoice lines of both ERPs. Nothing is removed, changed or shuffled."""
     sources = Observation()
     merged = with_month(union_sources(legacy.withColumn("from_legacy", F.lit(True)), current))
-    total = history.replace(merged.observe(sources, F.count("from_legacy").alias("legacy")))
+    total = history.replace(merged.observe(sources, F.count("from_legacy").alias("legacy")), regroup=False)
     from_legacy = sources.get["legacy"] if total else 0
     log.info("merged %d former and %d current lines into %d", from_legacy, total - from_legacy, total)
     return history.read().select(*INVOICE_LINES)

@@ -46,6 +46,11 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     return materialize(observed), observation.get
 
 
+def may_broadcast(spark: SparkSession, size: int, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether `size` bytes are few enough to broadcast, in a session that has not switched broadcasts off."""
+    return size <= limit and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def measured_side(
     rows: DataFrame, limit: int = BROADCAST_BYTES, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -54,8 +59,7 @@ def measured_side(
     lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
     size = F.sum(sum(lengths, F.lit(CELL_BYTES * len(rows.columns))))
     rows, measured = materialize_with(rows, size=size, **aggregates)
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(rows) if allowed and (measured["size"] or 0) <= limit else rows, measured
+    return F.broadcast(rows) if may_broadcast(rows.sparkSession, measured["size"] or 0, limit) else rows, measured
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -87,9 +87,13 @@ class Table:
         touched = rows.agg(F.collect_set(partition)).first()[0]
         return self.read().where(partition.isin(*map(literal, touched)) | partition.isNull())
 
-    def replace(self, rows: DataFrame, **tags: int) -> int:
-        """Make `rows` the whole table, and return their number."""
-        return self._write(rows, f"{self._next_folder(self.path, 'version')}/batch=0", tags)
+    def replace(self, rows: DataFrame, *, regroup: bool = True, **tags: int) -> int:
+        """Make `rows` the whole table, and return their number.
+
+        Rows are shuffled by partition, so that each gets few files. Without `regroup` they are written from where
+        they are, which saves moving them and costs a file for each task and partition that it has rows of.
+        """
+        return self._write(rows, f"{self._next_folder(self.path, 'version')}/batch=0", tags, regroup)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the table, and return what a consumer reads from it."""
@@ -161,13 +165,13 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by is None:
             return rows.write.format("parquet")
-        return rows.write.format("parquet").partitionBy(self.partition_by)
+        return rows.write.format("parquet").option("compression", "zstd").partitionBy(self.partition_by)
 
-    def _write(self, rows: DataFrame, folder: str, tags: Mapping[str, int]) -> int:
+    def _write(self, rows: DataFrame, folder: str, tags: Mapping[str, int], regroup: bool = True) -> int:
         for name, number in tags.items():
             files.touch(self.spark, f"{folder}/_{name}-{number}")
         rows = conform(rows, self.schema)
-        if self.partition_by is not None:
+        if self.partition_by is not None and regroup:
             # Few files per partition, while a large partition is still written by many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
