@@ -184,6 +184,16 @@ def test_a_catch_up_shuffles_each_line_once(spark, raw, root, tmp_path):
     assert shuffled(tasks) < 1.25 * 2 * size
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_daily_load_shuffles_each_line_once(spark, raw, root, tmp_path, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    tables, size = bulky_sales()
+    run_at = datetime(2025, 6, 30, 12)
+    tasks = tasks_of(spark, tmp_path / "log", lambda: sales.load_daily_sales(spark, raw(**tables), root, run_at))
+    assert merged_history(spark, root).read().count() == 1200
+    assert shuffled(tasks) < 1.25 * size
+
+
 def test_the_range_of_document_numbers_reaches_the_scan_of_the_lines(spark, raw):
     data_dir = raw(erp_orders=[order("S5", None), order("S7", None)], erp_order_lines=map(line, ["S4", "S5", "S7"]))
     _, near = with_nearby_lines(read_raw(spark, data_dir, "erp_orders"), read_raw(spark, data_dir, "erp_order_lines"))

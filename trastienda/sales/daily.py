@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.dates import within_days
-from trastienda.functions.expressions import literal, sum_or_zero
+from trastienda.functions.expressions import literal
 from trastienda.operators.repeats import without_repeats
 from trastienda.operators.rows import conform, single_row, unseen_rows
-from trastienda.sales.history import merged_history, sales_history
+from trastienda.sales.history import DATED_LINES, merged_history, sales_history
 from trastienda.sales.lines import (
     ERP_DOCUMENT_TYPE,
     INVOICE_LINES,
@@ -23,7 +23,7 @@ from trastienda.sales.lines import (
 )
 from trastienda.sources.raw import read_raw
 from trastienda.sources.schemas import TIME
-from trastienda.sources.scratch import materialize_with, scratch_folder
+from trastienda.sources.scratch import scratch_folder
 from trastienda.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -79,6 +79,16 @@ def _open_orders(orders: DataFrame, first_day: date | None, run_at: datetime) ->
     return _as_stored(orders).where(within_days("day", first_day, run_at.date()))
 
 
+def _distinct_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One copy of each invoice line of these orders.
+
+    An order's header is the same on all its lines, so equal lines are merged before it is added to them. Every
+    step keeps the document number among its keys, so one shuffle of the lines serves them all.
+    """
+    items = lines.join(orders, F.col("sale_order") == F.col("docnumber"), "left_semi").distinct()
+    return conform(with_lines(orders, items), DATED_LINES, doctype_name=ERP_DOCUMENT_TYPE)
+
+
 def load_new_sales(
     history: Table, orders: DataFrame, lines: DataFrame, run_at: datetime, lookback_days: int = 0
 ) -> LoadAudit:
@@ -100,25 +110,20 @@ def load_new_sales(
     first_day = mark and mark + timedelta(days=1 - lookback_days)
     is_late = F.col("day") <= literal(mark) if mark else F.lit(False)
     visible, lines = with_nearby_lines(_open_orders(orders, first_day, run_at), lines)
-    # An order's header is the same on all its lines, so equal lines are merged before it is added to them.
-    items = with_lines(visible.select("salesinvoiceid", "day", "docnumber"), lines).drop("docnumber")
-    items, counts = materialize_with(
-        items.groupBy(*items.columns).agg(F.count("*").alias("copies")),
-        fetched=sum_or_zero("copies"),
-        of_new_days=F.count_if(~is_late),
-        latest_day=F.max(F.greatest("day", literal(mark))),
-    )
-    if not counts["fetched"]:
+    fetched, latest_day = with_lines(visible, lines).agg(F.count("*"), F.max(F.greatest("day", literal(mark)))).first()
+    if not fetched:
         return audit
 
-    sales = conform(items.join(visible, ["salesinvoiceid", "day"]), history.schema, doctype_name=ERP_DOCUMENT_TYPE)
+    sales = _distinct_sales(visible, lines)
     if mark and lookback_days:
         months = history.read().where(F.col("month") >= literal(first_day.replace(day=1)))
         reopened = months.where(F.col("day") >= literal(first_day))
         sales = sales.where(~is_late).unionByName(unseen_rows(sales.where(is_late), reopened))
-    added = history.append(sales, daily=1, latest_day=counts["latest_day"].toordinal())
-    late = added - counts["of_new_days"]
-    return LoadAudit(run_at, mark, rows_before, audit.rows_after + added, counts["fetched"], added, late)
+    written = Observation()
+    sales = sales.observe(written, F.count_if(is_late).alias("late"))
+    added = history.append(sales, regroup=False, daily=1, latest_day=latest_day.toordinal())
+    late = written.get["late"] if added else 0
+    return LoadAudit(run_at, mark, rows_before, audit.rows_after + added, fetched, added, late)
 
 
 def load_daily_sales(
@@ -138,7 +143,7 @@ def sales_daily_load(
     root = root or scratch_folder(spark)
     history = merged_history(spark, root)
     if not history.exists():
-        legacy = _as_stored(read_raw(spark, data_dir, "legacy_lines")).distinct()
+        legacy = without_repeats(_as_stored(read_raw(spark, data_dir, "legacy_lines")))
         history.replace(legacy.withColumn("sales_channel", sales_channel()), daily=1)
     for run_at in run_times:
         load_daily_sales(spark, data_dir, root, run_at)

@@ -100,9 +100,9 @@ class Table:
         self.replace(rows)
         return self.read()
 
-    def append(self, rows: DataFrame, **tags: int) -> int:
-        """Add rows, and return their number. The tags take effect together with the rows."""
-        count = self._add_batch(rows, tags)
+    def append(self, rows: DataFrame, *, regroup: bool = True, **tags: int) -> int:
+        """Add rows, written as by `replace`, and return their number. The tags take effect together with the rows."""
+        count = self._add_batch(rows, tags, regroup)
         if len(self.folders()) > self.MAX_BATCHES:
             self._reduce_batches()
         return count
@@ -118,9 +118,10 @@ class Table:
         """Rewrite all batches as one."""
         self.replace(self.read(), **self._own_tags())
 
-    def _add_batch(self, rows: DataFrame, tags: Mapping[str, int]) -> int:
-        version = self._current_version()
-        return self._write(rows, self._next_folder(version, "batch"), tags) if version else self.replace(rows, **tags)
+    def _add_batch(self, rows: DataFrame, tags: Mapping[str, int], regroup: bool = True) -> int:
+        if version := self._current_version():
+            return self._write(rows, self._next_folder(version, "batch"), tags, regroup)
+        return self.replace(rows, regroup=regroup, **tags)
 
     def _reduce_batches(self) -> None:
         """Merge the newest batches. One that outweighs all after it stays, so a long history is seldom rewritten."""
