@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_rows, frame, landed, run_sql, sample_folder, tuples
+from tests.support import assert_rows, frame, landed, run_sql, sample_folder, tasks_of, tuples
 from trastienda import models
 from trastienda.catalog.sql import ERP_PRODUCT_ATTRIBUTES_SQL
 from trastienda.customers.sql import DATED_ORDERS
@@ -194,6 +194,20 @@ def test_recommendations_equal_scoring_every_product(spark, as_on_a_cluster):
     assert_rows(recommend(purchases, 10), expected)
 
 
+def test_no_task_gets_all_candidates_however_few_the_shuffle_partitions(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setitem(vars(models.recommendations), "CANDIDATES_PER_TASK", 20_000)
+    # 30 customers own one of 12 products in each of 1,000 categories, which gives some 360,000 candidates.
+    rows = [(customer, f"{shelf}/{customer % 12}", str(shelf)) for customer in range(30) for shelf in range(1000)]
+    purchases = frame(spark, "id_customer int, product_name string, category_name string", rows)
+
+    def recommend_to_all() -> None:
+        assert len(recommend(purchases, 10).toArrow()) == 30 * 10
+
+    tasks = tasks_of(spark, tmp_path / "log", recommend_to_all)
+    assert max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 60_000
+
+
 def test_a_customer_gets_all_unbought_products_if_there_are_few(spark, raw):
     carts = {1: "abc", 2: "a", 3: ["d", None], 4: "z"}
     data_dir = raw(

@@ -1,5 +1,6 @@
 """Products to suggest to customers, and beside blog posts."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,17 +9,19 @@ from pyspark.sql import functions as F
 from trastienda.catalog.posts import post_table, read_blog_records, sync_posts
 from trastienda.catalog.variants import active_variants, sync_variants, variant_table
 from trastienda.customers.purchases import read_dated_orders
+from trastienda.functions.expressions import sum_or_zero
 from trastienda.models.customers import SCORING_DATE
 from trastienda.operators.embedding import EncoderFactory, hashing_encoder
 from trastienda.operators.keyed import top_rows
 from trastienda.operators.neighbours import RECALL, nearest_neighbours
 from trastienda.operators.running import running_totals
 from trastienda.sources.raw import read_raw
-from trastienda.sources.scratch import materialize, scratch_folder
+from trastienda.sources.scratch import materialize, materialize_with, scratch_folder
 
 # The whole shop's taste weighs as much as this many of a customer's own purchases.
 SHOP_WEIGHT = 4.0
 WHOLE_SHOP = 0
+CANDIDATES_PER_TASK = 250_000
 
 
 def _shelved_products(owned: DataFrame) -> DataFrame:
@@ -56,13 +59,19 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
 
     visits = owned.join(products, "product_name").groupBy("id_customer", "shelf").agg(F.count("*").alias("owned"))
     reach = F.col("owned") + count
+    visits, found = materialize_with(visits, candidates=sum_or_zero(reach))
+    # Candidates compress so well that partitions sized by their shuffled bytes would each hold millions.
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(found["candidates"] / CANDIDATES_PER_TASK))
     weight = F.when(F.col("shelf") == WHOLE_SHOP, F.col("owned") + SHOP_WEIGHT).otherwise(F.col("owned"))
     unbought = (
         visits.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(reach))))
         .join(ranked.withColumn("tier", _tier(F.col("position"))), ["shelf", "tier"])
         .where(F.col("position") <= reach)
+        .select("id_customer", "product_name", (weight * F.col("buyers") / F.col("buyers_overall")).alias("score"))
+        .repartition(tasks, "id_customer", "product_name")
         .groupBy("id_customer", "product_name")
-        .agg(F.max(weight * F.col("buyers") / F.col("buyers_overall")).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(owned, ["id_customer", "product_name"], "left_anti")
     )
     best = top_rows(unbought, ["id_customer"], [F.desc("score"), "product_name"], count, "product_rank")
