@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import stored_files, tuples
+from tests.support import bulky_sales, shuffled, stored_files, tasks_of, tuples
 from trastienda.plans import nightly, run_nightly
+from trastienda.sales.history import merged_history
 from trastienda.sources.tables import Table
 
 NIGHT = "2025-06-30"
@@ -49,3 +50,10 @@ def test_an_unfinished_run_is_resumed_on_a_later_date(spark, root, monkeypatch):
     assert ran == ["load", "report"]
     nightly.nightly_refresh(spark, "unused", root)
     assert ran == 2 * ["load", "report"]
+
+
+def test_a_night_shuffles_sales_lines_only_to_join_them_to_their_orders(spark, raw, root, tmp_path):
+    tables, size = bulky_sales()
+    tasks = tasks_of(spark, tmp_path / "log", lambda: run_nightly(spark, raw(**tables), root))
+    assert merged_history(spark, root).read().count() == 1200 + len(tables["erp_order_lines"])
+    assert shuffled(tasks) < 1.25 * size

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.expressions import literal
 from trastienda.operators.keyed import keep_matching, lookup
+from trastienda.operators.repeats import without_repeats
 from trastienda.operators.rows import union_sources, unseen_rows
 from trastienda.sales.audits import SALE_SIGNATURE
 from trastienda.sales.lines import (
@@ -74,8 +75,11 @@ def refresh_legacy_history(
     """
     if full_reload:
         return history.replace(with_month(legacy_invoice_lines(source, rules)))
-    unseen = unseen_rows(source, history.read_partitions_of(with_month(source)))
-    return history.append(with_month(unseen).withColumn("sales_channel", sales_channel(rules)))
+    if history.exists():
+        unseen = unseen_rows(source, history.read_partitions_of(with_month(source)))
+    else:
+        unseen = without_repeats(source)
+    return history.append(with_month(unseen).withColumn("sales_channel", sales_channel(rules)), regroup=False)
 
 
 def load_legacy_sales(spark: SparkSession, data_dir: str, root: str, full_reload: bool = False) -> DataFrame:
