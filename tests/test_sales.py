@@ -194,6 +194,20 @@ def test_a_daily_load_shuffles_each_line_once(spark, raw, root, tmp_path, config
     assert shuffled(tasks) < 1.25 * size
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_look_back_shuffles_only_the_reopened_days_again(spark, raw, root, tmp_path, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    tables, size = bulky_sales()
+    data_dir, run_at = raw(**tables), datetime(2025, 6, 30, 12)
+    sales.load_daily_sales(spark, data_dir, root, datetime(2025, 3, 12, 12))
+
+    def look_back() -> None:
+        audits = sales.sales_lookback_load(spark, data_dir, root, [run_at], lookback_days=5)
+        assert_rows(audits, [(run_at, date(2025, 3, 12), 100, 1174, 1100, 0, 1200)])
+
+    assert shuffled(tasks_of(spark, tmp_path / "log", look_back)) < 1.25 * size
+
+
 def test_the_range_of_document_numbers_reaches_the_scan_of_the_lines(spark, raw):
     data_dir = raw(erp_orders=[order("S5", None), order("S7", None)], erp_order_lines=map(line, ["S4", "S5", "S7"]))
     _, near = with_nearby_lines(read_raw(spark, data_dir, "erp_orders"), read_raw(spark, data_dir, "erp_order_lines"))

@@ -114,11 +114,11 @@ def load_new_sales(
     if not fetched:
         return audit
 
-    sales = _distinct_sales(visible, lines)
+    sales = _distinct_sales(visible.where(~is_late), lines)
     if mark and lookback_days:
         months = history.read().where(F.col("month") >= literal(first_day.replace(day=1)))
         reopened = months.where(F.col("day") >= literal(first_day))
-        sales = sales.where(~is_late).unionByName(unseen_rows(sales.where(is_late), reopened))
+        sales = sales.unionByName(unseen_rows(_distinct_sales(visible.where(is_late), lines), reopened))
     written = Observation()
     sales = sales.observe(written, F.count_if(is_late).alias("late"))
     added = history.append(sales, regroup=False, daily=1, latest_day=latest_day.toordinal())
