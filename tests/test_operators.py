@@ -1,9 +1,11 @@
 """The general operators, against brute-force versions in plain Python."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import cache
+from importlib import import_module
 from itertools import combinations
 
 import numpy as np
@@ -248,6 +250,27 @@ def test_a_vector_depends_on_its_text_alone(spark):
     assert vectors[0] @ vectors[1] > 0.5 > vectors[0] @ vectors[2]
 
 
+def test_a_worker_holds_few_vectors_however_many_texts_it_gets(spark):
+    def memory_reporting_encoder():
+        # Arrow would import it on first use, and its modules would count.
+        import_module("pandas")
+        tracemalloc.start()
+
+        def encode(texts: list[str]) -> np.ndarray:
+            vectors = np.full((len(texts), 1536), tracemalloc.get_traced_memory()[1], np.float32)
+            vectors[:, 0] = list(map(int, texts))
+            if "9999" in texts:
+                tracemalloc.stop()
+            return vectors
+
+        return encode
+
+    rows = spark.range(0, 10_000, 1, 1).withColumn("text", F.col("id").cast("string"))
+    embedded, vector = embed_column(rows, "text", "vector", memory_reporting_encoder), F.col("vector")
+    in_place, peak = embedded.agg(F.count_if(vector[0] == F.col("id")), F.max(vector[1])).first()
+    assert in_place == 10_000 and 0 < peak < 40e6
+
+
 @pytest.mark.parametrize(("vector", "message"), [([1.0], "one vector of 2 values"), ([1.0, np.nan], "not finite")])
 def test_unusable_vectors_are_rejected(spark, vector, message):
     rows = frame(spark, "text string", [("a",)])

@@ -16,6 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EMBEDDING_SIZE = 1536
 TEXTS_PER_CALL = 256
+# Spark sizes a batch by its texts, and their vectors are far larger. They go back in smaller batches.
+VECTORS_PER_BATCH = 1024
 
 # An encoder turns texts into one vector each. Its factory runs once per task, and may load a model.
 Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
@@ -82,6 +84,7 @@ def embed_column(
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = make_encoder()
         for texts in batches:
-            yield _embed_batch(encoder, texts, size)
+            for start in range(0, len(texts), VECTORS_PER_BATCH):
+                yield _embed_batch(encoder, texts.slice(start, VECTORS_PER_BATCH), size)
 
     return rows.withColumn(output, embed(F.coalesce(text, F.lit(""))))
