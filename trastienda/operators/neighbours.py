@@ -32,7 +32,7 @@ RECALL = 0.97
 TRIAL_QUERIES = 500
 CELL_SIZE = 512
 TILE_SIZE = 2048
-# Somewhat less than a tile, since hashing does not fill partitions evenly.
+# Somewhat less than a tile, since partitions are not filled quite evenly.
 QUERIES_PER_TASK = 1800
 ITEMS_PER_PARTITION = 8 * TILE_SIZE
 # Each slice of the items gives its own best matches for a query. There are more only if cores would be idle.
@@ -168,7 +168,7 @@ class _Cells:
         """Only the queries and their best matches in each slice are shuffled, however many cells they visit."""
         queries, found = materialize_with(queries.select("query", "vector"), queries=F.count("*"))
         tasks = max(math.ceil(found["queries"] / QUERIES_PER_TASK), 1)
-        tiles = _packed(queries.repartition(tasks, "query"), "queries")
+        tiles = _packed(queries.repartition(tasks), "queries")
         tiles = materialize(tiles.withColumn("tile", F.monotonically_increasing_id()))
         slices = max(MIN_SLICES, queries.sparkSession.sparkContext.defaultParallelism // tasks)
         # With this hint a task reads one stored partition of each side, and neither is shuffled or broadcast.
